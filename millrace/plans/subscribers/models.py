@@ -1,0 +1,84 @@
+"""Models that learn from the subscribers of the prior snapshot and score the others."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions import ColumnOrName
+from millrace.functions.parsing import parse_decimal
+from millrace.learning.regression import fit_linear_model, with_category_effect
+from millrace.operators.cleaning import tag
+from millrace.operators.duplicates import only_rows_of_their_key
+from millrace.operators.joins import lookup
+from millrace.plans.subscribers.mart import mart_rows
+from millrace.plans.subscribers.source import read_source
+from millrace.sources.parquet import read_table
+from millrace.storage.scratch import materialize
+
+
+def _with_history(accounts: DataFrame, data_dir: str) -> DataFrame:
+    """Add whether each account is ``established``, that is, in the prior snapshot."""
+    prior = read_table(accounts.sparkSession, data_dir, "students_prior").select("uuid").distinct()
+    return lookup(accounts, tag(prior, established=True), ["uuid"]).fillna({"established": False})
+
+
+def _log_amount(amount: ColumnOrName) -> Column:
+    """A scale on which one wild entry cannot steer the fit. Missing and negative count 0."""
+    return F.log1p(F.greatest(amount, F.lit(0)))
+
+
+def path_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new subscriber's probability of completing their path, beside what happened.
+
+    A logistic regression on courses taken, the path's length and the job; it never sees a
+    subscriber's study time.
+    """
+    rows = mart_rows(read_source(spark, data_dir)).selectExpr(
+        "uuid", "job_id", "num_course_taken", "hours_to_complete", "_completed_path AS completed"
+    )
+    rows = _with_history(only_rows_of_their_key(rows, "uuid"), data_dir)
+    label = F.when(F.col("established"), F.col("completed").cast("int"))
+    rows = materialize(rows.where("hours_to_complete > 0").withColumn("label", label))
+
+    courses = _log_amount("num_course_taken")
+    features = {
+        "courses": courses,
+        "courses_squared": courses * courses,
+        "no_courses": (courses == 0).cast("int"),
+        "path_length": _log_amount("hours_to_complete"),
+    }
+    rows = with_category_effect(rows, "job_id", "label", "job").withColumns(features)
+    probability = fit_linear_model(rows, [*features, "job"], "label", "binomial", fallback=0.5)
+    return rows.where("NOT established").select("uuid", "completed", probability.alias("probability"))
+
+
+def impute_courses_taken(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing course counts with an estimate from study time and job, instead of zero.
+
+    Established subscribers train the model; the known counts of new ones are held out to test it.
+    """
+    students = read_table(spark, data_dir, "students").distinct()
+    rows = students.select(
+        "uuid",
+        parse_decimal("num_course_taken").alias("actual"),
+        parse_decimal("time_spent_hrs").alias("hours"),
+        parse_decimal("job_id").cast("long").alias("job_id"),
+    )
+    rows = _with_history(only_rows_of_their_key(rows, "uuid"), data_dir)
+    rows = materialize(rows.withColumn("label", F.when(F.col("established"), F.col("actual"))))
+
+    no_hours = F.isnull("hours").cast("int")
+    features = {
+        "study_time": _log_amount("hours"),
+        "no_study_time": no_hours,
+        "job_without_study_time": F.col("job") * no_hours,
+    }
+    rows = with_category_effect(rows, "job_id", "label", "job").withColumns(features)
+    estimate = fit_linear_model(rows, [*features, "job"], "label", "gaussian", fallback=0.0)
+    split = F.when(F.isnull("actual"), "missing").when(F.col("established"), "train")
+    return rows.withColumn("estimate", F.greatest(estimate, F.lit(0.0))).select(
+        "uuid",
+        split.otherwise("test").alias("data_split"),
+        "actual",
+        "estimate",
+        F.coalesce("actual", "estimate").alias("filled"),
+    )
