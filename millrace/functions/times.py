@@ -40,9 +40,9 @@ def from_iso(text: ColumnOrName) -> Column:
     return as_column(text).try_cast("timestamp_ntz")
 
 
-def time_literal(time: datetime) -> Column:
+def time_literal(time: datetime | None) -> Column:
     """A zoneless constant. ``lit`` would read the time in the machine's own zone."""
-    return from_iso(F.lit(time.isoformat()))
+    return from_iso(F.lit(time and time.isoformat()))
 
 
 def batch_time(stamp: str) -> datetime:

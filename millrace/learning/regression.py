@@ -34,7 +34,7 @@ def standardized(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
 
 
 def fit_linear_model(
-    rows: DataFrame, features: Sequence[str], label: str, family: str, fallback: float
+    rows: DataFrame, features: Sequence[str], label: str, family: str, fallback: float | Column
 ) -> Column:
     """Fit on the rows with a non-null ``label`` and return the prediction as an expression.
 

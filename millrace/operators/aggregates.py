@@ -24,11 +24,11 @@ def group_sum(
 
 
 def qualification_threshold(
-    rows: DataFrame, group: str, counted: str, share: float, name: str, by: Sequence[str] = ()
+    rows: DataFrame, group: str, size: Column, share: float, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``share`` of the mean number of ``counted`` values per ``group``, rounded half to even."""
-    counts = group_aggregates(rows, [*by, group], _values=F.count(counted))
-    return counts.groupBy(*by).agg(F.rint(F.avg("_values") * share).cast("long").alias(name))
+    """``share`` of the mean ``size``, an aggregate, of each ``group``; rounded half to even."""
+    sizes = group_aggregates(rows, [*by, group], _size=size)
+    return sizes.groupBy(*by).agg(F.rint(F.avg("_size") * share).cast("long").alias(name))
 
 
 def bounds(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

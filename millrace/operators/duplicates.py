@@ -36,8 +36,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def only_rows_of_their_key(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not null and occurs in no other row."""
-    others = [F.first(column).alias(column) for column in rows.columns if column != key]
-    counted = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("_rows"), *others)
+def only_rows_of_their_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key has no null and occurs in no other row."""
+    others = [F.first(column).alias(column) for column in rows.columns if column not in keys]
+    keyed = rows.dropna(subset=list(keys))
+    counted = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"), *others)
     return counted.where("_rows = 1").select(*rows.columns)

@@ -1,11 +1,17 @@
 """The four column types of the warehouse: INT64, FLOAT, DATETIME and STRING."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.measures import nan_to_null
 from millrace.functions.nested import parse_variant
+from millrace.operators.joins import with_group_aggregates
+from millrace.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 def warehouse_type(data_type: T.DataType) -> str:
@@ -29,6 +35,7 @@ def normalize_types(rows: DataFrame) -> DataFrame:
 
     NaN becomes null, a date becomes its midnight, and nested values become JSON text.
     """
+    log.info("warehouse types: %s", warehouse_schema(rows))
     return rows.select(*[_narrowed(field).alias(field.name) for field in rows.schema])
 
 
@@ -64,3 +71,15 @@ def discover_fields(rows: DataFrame, by: str, text: str) -> DataFrame:
         .otherwise("FLOAT")
         .alias("warehouse_type"),
     )
+
+
+def with_first_seen(fields: DataFrame, by: str) -> DataFrame:
+    """Add to :func:`discover_fields` the least group with the field, as ``first_<by>``.
+
+    A field ``is_new`` in that group, unless it is the very first group.
+    """
+    first = f"first_{by}"
+    fields = materialize(fields)
+    dated = with_group_aggregates(fields, ["field_name"], **{first: F.min(by)})
+    earliest = fields.agg(F.min(by)).scalar()
+    return dated.withColumn("is_new", (F.col(first) == F.col(by)) & (F.col(by) > earliest))

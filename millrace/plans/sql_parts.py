@@ -6,9 +6,14 @@ from collections.abc import Iterable
 from millrace.sources.schemas import SCHEMAS
 
 
+def all_columns(table: str) -> dict[str, str]:
+    """The columns of a source table, with their Spark types."""
+    return dict(column.split() for column in re.split(r",\s", SCHEMAS[table]))
+
+
 def flat_columns(table: str) -> dict[str, str]:
-    """The bigint and string columns of a source table, with their types."""
-    return dict(re.findall(r"(\w+) (bigint|string)\b", SCHEMAS[table]))
+    """The bigint and string columns among them."""
+    return {name: kind for name, kind in all_columns(table).items() if kind in ("bigint", "string")}
 
 
 def real_date(text: str) -> str:

@@ -35,7 +35,7 @@ def path_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = mart_rows(read_source(spark, data_dir)).selectExpr(
         "uuid", "job_id", "num_course_taken", "hours_to_complete", "_completed_path AS completed"
     )
-    rows = _with_history(only_rows_of_their_key(rows, "uuid"), data_dir)
+    rows = _with_history(only_rows_of_their_key(rows, ["uuid"]), data_dir)
     label = F.when(F.col("established"), F.col("completed").cast("int"))
     rows = materialize(rows.where("hours_to_complete > 0").withColumn("label", label))
 
@@ -63,7 +63,7 @@ def impute_courses_taken(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_decimal("time_spent_hrs").alias("hours"),
         parse_decimal("job_id").cast("long").alias("job_id"),
     )
-    rows = _with_history(only_rows_of_their_key(rows, "uuid"), data_dir)
+    rows = _with_history(only_rows_of_their_key(rows, ["uuid"]), data_dir)
     rows = materialize(rows.withColumn("label", F.when(F.col("established"), F.col("actual"))))
 
     no_hours = F.isnull("hours").cast("int")

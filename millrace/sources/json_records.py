@@ -15,8 +15,8 @@ def read_json_records(spark: SparkSession, path: str, fields: str) -> DataFrame:
     return reader.json(path, mode="FAILFAST")
 
 
-def with_document(rows: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
-    """Add the JSON in column ``text`` as the typed column ``name``, null where unreadable.
+def with_document(rows: DataFrame, text: ColumnOrName, data_type: str, name: str) -> DataFrame:
+    """Add the JSON in ``text`` as the typed column ``name``, null where unreadable.
 
     The value comes out of a one-element generator. The optimizer does not push filters through
     that, so a later filter on the document does not parse the text a second time.

@@ -4,6 +4,7 @@ The file must lie under the same path on the machine that submits the job and on
 as on a mounted shared volume, and must not change while it is read.
 """
 
+import logging
 import sqlite3
 import sys
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.errors import SourceError
 
+log = logging.getLogger(__name__)
+
 # Tasks receive this module's code with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,7 +61,9 @@ def read_sqlite_table(
     Every row has exactly one row id, so the pieces neither overlap nor miss rows, whatever the
     table's own keys hold. A column of no known type is read as text.
     """
-    columns = list_tables(database).get(table)
+    tables = list_tables(database)
+    log.info("%s holds %s", database, tables)
+    columns = tables.get(table)
     if columns is None:
         raise SourceError(f"there is no table {table} in {database}")
     if pieces is None:

@@ -1,9 +1,10 @@
 """Staging: every load is kept as a time-stamped batch for a few days."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
@@ -17,6 +18,14 @@ log = logging.getLogger(__name__)
 RETENTION = timedelta(days=5)
 
 
+def in_batches(time: str, batch_ids: Collection[str]) -> Column:
+    """Whether the column ``time`` falls in one of the batches. Older files are skipped unread."""
+    if not batch_ids:
+        return F.lit(False)
+    recent = F.col(time) >= time_literal(batch_time(min(batch_ids)))
+    return recent & batch_stamp(time).isin(*batch_ids)
+
+
 class StagingTable(PartitionedTable):
     """A table with one partition per ``batch_id``, whose rows carry the batch's ``expires_at``."""
 
@@ -43,10 +52,6 @@ class StagingTable(PartitionedTable):
         """The rows of the batches that have not expired by ``now``."""
         return self.read().where(F.col("expires_at") > time_literal(now))
 
-    def inventory(self) -> DataFrame:
-        """Each stored batch's ``batch_id``, ``expires_at`` and ``row_count``."""
-        return self.read().groupBy("batch_id", "expires_at").agg(F.count("*").alias("row_count"))
-
     def purge(self, now: datetime) -> list[str]:
         """Remove the batches that expire at or before ``now`` and that this object staged.
 
