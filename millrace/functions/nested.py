@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
-from millrace.functions import ColumnOrName, as_column
+from millrace.functions import ColumnOrName, as_column, evaluated_once
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -26,9 +26,8 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
         f"value {data_type}, unread string",
         _STANDARD_JSON,
     )
-    # The lambda gives the attempt a name, so that it is parsed once and looked at twice.
-    typed = F.transform(F.array(attempt), lambda it: F.when(it["unread"].isNull(), it["value"]))
-    return F.coalesce(typed[0], parse_variant(text, data_type))
+    typed = evaluated_once(attempt, lambda it: F.when(it["unread"].isNull(), it["value"]))
+    return F.coalesce(typed, parse_variant(text, data_type))
 
 
 def parse_variant(text: ColumnOrName, data_type: str) -> Column:

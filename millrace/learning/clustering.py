@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.learning.regression import as_vectors, standardized
 from millrace.storage.scratch import cached
 
+_MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 500_000
 
 
@@ -24,7 +25,7 @@ def fit_clusters(
     inputs = standardized(rows, features)
     if not inputs:
         return F.lit(0).cast("long")
-    partitions = math.ceil(rows.count() / _ROWS_PER_PARTITION)
+    partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
     points = as_vectors(rows.repartition(partitions, *keys).sortWithinPartitions(*keys), inputs)
     with cached(points.select("features")) as vectors:
         models = [KMeans(k=k, seed=seed, maxIter=50, tol=5e-3).fit(vectors) for seed in range(starts)]

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import evaluated_once
 from millrace.operators.graph import connected_components
 from millrace.operators.joins import lookup, with_group_aggregates
 from millrace.sources.literals import literal_table
@@ -65,9 +66,10 @@ def link_records(
     matches = lookup(signatures, scored, [*levels, *keys], "inner")
 
     links = matches.where(F.col("match_probability") >= threshold).select("id", "hub")
-    best = matches.groupBy("id").agg(F.max(F.struct("match_probability", "evidence")).alias("best"))
     clusters = connected_components(records.select(id_column).distinct(), links)
-    best = best.select(F.col("id").alias(id_column), "best.*")
+    merit = F.struct("match_probability", sum(map(F.col, levels)), "evidence")
+    best = matches.groupBy(F.col("id").alias(id_column)).agg(F.max(merit).alias("best"))
+    best = best.select(id_column, "best.match_probability", "best.evidence")
     return lookup(clusters, best, [id_column]).fillna({"match_probability": 0.0})
 
 
@@ -79,14 +81,21 @@ def _shared_keys(
     A key that no other record holds cannot agree and is blanked, which leaves a typical record
     few signatures. A placeholder says nothing about who someone is, so its field is blanked too.
     """
-    cells = []
-    for name, (partial, exact) in fields.items():
-        known = partial.isNotNull() & exact.isNotNull()
-        for level, parts in ((_PARTIAL, [partial]), (_EXACT, [partial, exact])):
-            key = F.when(known, F.xxhash64(*parts)).alias("key")
-            cells.append(F.struct(F.lit(name).alias("field"), F.lit(level).alias("level"), key))
-    keyed = records.select(F.col(id_column).alias("id"), F.array(*cells).alias("cells")).distinct()
-    cells = materialize(keyed.select("id", F.xxhash64("cells").alias("record"), F.inline("cells")))
+    keys = [
+        F.struct(F.lit(name).alias("field"), _hashed(partial, "partial"), _hashed(exact, "exact"))
+        for name, (partial, exact) in fields.items()
+    ]
+    keyed = records.select(F.col(id_column).alias("id"), F.array(*keys).alias("keys")).distinct()
+    keyed = keyed.select("id", F.xxhash64("keys").alias("record"), F.inline("keys"))
+    # The exact key includes the partial one, so full agreement always implies the other.
+    known = F.isnotnull("partial") & F.isnotnull("exact")
+    nested = F.create_map(
+        F.lit(_PARTIAL),
+        F.when(known, F.col("partial")),
+        F.lit(_EXACT),
+        F.when(known, F.xxhash64("partial", "exact")),
+    )
+    cells = materialize(keyed.select("id", "record", "field", F.explode(nested).alias("level", "key")))
 
     values = cells.dropna().groupBy("field", "level", "key").agg(F.count("*").alias("holders"))
     values = with_group_aggregates(values, ["field", "level"], usual=F.avg("holders"))
@@ -105,6 +114,10 @@ def _shared_keys(
     return cells.groupBy("id", "record").agg(*[field_keys(name) for name in fields])
 
 
+def _hashed(key: Column, name: str) -> Column:
+    return evaluated_once(key, lambda it: F.when(it.isNotNull(), F.xxhash64(it))).alias(name)
+
+
 def _signatures(shared_keys: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record and pattern that it could reach, with that pattern's combined key."""
     for name in names:

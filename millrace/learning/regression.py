@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.measures import zero_if_null
 from millrace.operators.joins import with_group_aggregates
-from millrace.storage.scratch import cached
+from millrace.storage.scratch import materialize
 
 _INVERSE_LINKS = {
     "gaussian": lambda score: score,
@@ -42,17 +42,17 @@ def fit_linear_model(
     A light ridge penalty keeps tiny or separable inputs solvable. Without training rows the
     prediction is ``fallback``; with nothing to learn from, it is the mean label.
     """
-    examples = rows.select(*features, F.col(label).cast("double").alias("label")).dropna()
-    with cached(examples):
-        summary = examples.selectExpr("count(*)", "avg(label)", "min(label) < max(label)")
-        [(count, mean, varies)] = summary.collect()
-        if count == 0:
-            return F.lit(fallback)
-        inputs = standardized(examples, features) if varies else {}
-        if not inputs:
-            return F.lit(_steady(mean))
-        regression = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-5)
-        model = regression.fit(as_vectors(examples, inputs))
+    examples = rows.select(*features, F.col(label).cast("double").alias("label"))
+    examples = materialize(examples.dropna())
+    summary = examples.selectExpr("count(*)", "avg(label)", "min(label) < max(label)")
+    [(count, mean, varies)] = summary.collect()
+    if count == 0:
+        return F.lit(fallback)
+    inputs = standardized(examples, features) if varies else {}
+    if not inputs:
+        return F.lit(_steady(mean))
+    regression = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-5)
+    model = regression.fit(as_vectors(examples, inputs))
     terms = [value * _steady(weight) for value, weight in zip(inputs.values(), model.coefficients)]
     return _INVERSE_LINKS[family](sum(terms, F.lit(_steady(model.intercept))))
 

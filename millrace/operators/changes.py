@@ -31,7 +31,7 @@ def snapshot_changes(prior: DataFrame, current: DataFrame, key: str) -> DataFram
     fields = [column for column in current.columns if column != key]
     one_sided = F.least("_prior", "_current") == 0
     versions = _count_per_snapshot(_both_snapshots(prior, current), key, *fields)
-    suspects = semi_join(versions, versions.where(one_sided), [key])
+    suspects = semi_join(versions, versions.where(one_sided), [key], match_nulls=True)
     cells = as_cells(suspects, [key, "_prior", "_current"], fields)
     per_key = (
         _count_per_snapshot(cells, key, "column_name", "value")

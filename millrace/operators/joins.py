@@ -53,15 +53,20 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
 def semi_join(
     rows: DataFrame, others: DataFrame, on: JoinKeys, match_nulls: bool = False
 ) -> DataFrame:
-    """The rows whose key occurs in ``others``, each once however often it occurs there."""
-    return lookup(rows, _distinct_keys(others, on), list(on), "left_semi", match_nulls)
+    """The rows whose key occurs in ``others``, each once however often it occurs there.
+
+    It is an inner join with the distinct keys. Spark would move a true semi join ahead of an
+    earlier deduplication, and so shuffle all the copies which that step was there to remove.
+    """
+    return lookup(rows, _distinct_keys(others, on), list(on), "inner", match_nulls)
 
 
 def anti_join(
     rows: DataFrame, others: DataFrame, on: JoinKeys, match_nulls: bool = False
 ) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return lookup(rows, _distinct_keys(others, on), list(on), "left_anti", match_nulls)
+    """The rows whose key does not occur in ``others``; a left join, for the same reason."""
+    keys = _distinct_keys(others, on).withColumn("_found", F.lit(True))
+    return lookup(rows, keys, list(on), "left", match_nulls).where("_found IS NULL").drop("_found")
 
 
 def _distinct_keys(others: DataFrame, on: JoinKeys) -> DataFrame:

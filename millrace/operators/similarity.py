@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, semi_join
 from millrace.storage.scratch import materialize
 
 # A text is masked in at most this many places, so the work for a long one stays linear.
@@ -27,23 +27,23 @@ def one_edit_pairs(
     equal = texts.where("ids > 1").selectExpr(
         "block", "text AS text_a", "tiles AS tiles_a", "text AS text_b", "tiles AS tiles_b"
     )
-    matches = equal.unionByName(_neighbours(texts))
+    matches = equal.unionByName(_neighbours(materialize(_sharing_a_half(texts))))
     return _id_pairs(materialize(matches), members)
 
 
-def _masked(texts: DataFrame, extra_lengths: list[int]) -> DataFrame:
+def _masked(texts: DataFrame, extra_lengths: list[int], masks: int = _MAX_MASKS) -> DataFrame:
     """One ``signature`` per way of hiding a stretch of each text.
 
     The stretches divide a frame as long as the text plus an extra length. Two texts one edit
     apart agree before and after the stretch that holds the edit, in the frame of the longer one.
-    Up to ``_MAX_MASKS`` characters a stretch is one character, so only true matches agree.
+    Up to ``masks`` characters a stretch is one character, so only true matches agree.
     """
     frame, width, start = F.col("frame"), F.col("width"), F.col("start")
     return (
         texts.withColumn("extra", F.explode(F.lit(extra_lengths)))
         .withColumn("frame", F.length("text") + F.col("extra"))
         .where(frame > 0)
-        .withColumn("width", F.ceil(frame / _MAX_MASKS).cast("int"))
+        .withColumn("width", F.ceil(frame / masks).cast("int"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), frame - 1, width)))
         .withColumn(
             "signature",
@@ -54,6 +54,13 @@ def _masked(texts: DataFrame, extra_lengths: list[int]) -> DataFrame:
     )
 
 
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """The texts that can have a neighbour at all. Four signatures each rule out most texts."""
+    halves = _masked(texts, [0, 1], masks=2).select("signature", *texts.columns)
+    shared = halves.groupBy("signature").count().where("count > 1")
+    return semi_join(halves.hint("merge"), shared, ["signature"]).drop("signature").distinct()
+
+
 def _neighbours(texts: DataFrame) -> DataFrame:
     """Each pair of different texts of a block that are one edit apart."""
     longer = _masked(texts, [0]).selectExpr(

@@ -12,7 +12,8 @@ from millrace.operators.changes import changed_values, with_previous_version
 from millrace.operators.cleaning import stack, union_by_name
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.quality import orphans, split_by_faults
-from millrace.plans.hockey.archive import GAME_KEY, GOALIE, LANDING_ORDER, SKATER, read_games
+from millrace.plans.hockey.archive import GAME_KEY, GOALIE, LANDING_ORDER, SKATER, Role, read_games
+from millrace.session import side_by_side
 from millrace.sources.parquet import read_table, store, write_output
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
@@ -40,14 +41,19 @@ def game_record_validation(
         for part in split_by_faults(read_table(spark, data_dir, SKATER.table), faults)
     )
     output_dir = output_dir or new_folder(spark, "validation")
-    log.info("%d sound records", write_output(sound, files.join(output_dir, "sound_records")))
-    quarantine = store(faulty, files.join(output_dir, "quarantine"))
+    sound_records, quarantine = side_by_side(
+        spark,
+        lambda: write_output(sound, files.join(output_dir, "sound_records")),
+        lambda: store(faulty, files.join(output_dir, "quarantine")),
+    )
+    log.info("%d records are sound", sound_records)
     return quarantine.select("record_id", "game_id", "player_id", "game_date", "toi", "reasons")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team codes and player ids that game records use and no team or player record holds."""
-    games = stack({r.table: read_table(spark, data_dir, r.table) for r in (SKATER, GOALIE)}, "table_name")
+    tables = {role.table: read_table(spark, data_dir, role.table) for role in (SKATER, GOALIE)}
+    games = stack(tables, "table_name")
     references = {"team_abbrev": ("teams", "abbr"), "player_id": ("players", "id")}
     found = {
         column: orphans(games, column, read_table(spark, data_dir, parent), key).select(
@@ -100,7 +106,7 @@ def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games where a team's skaters scored other than the opposing goalies were charged."""
 
-    def side(role, team: str, goals: str, name: str) -> DataFrame:
+    def side(role: Role, team: str, goals: str, name: str) -> DataFrame:
         return read_games(spark, data_dir, role).select(
             "season_id", "game_id", F.col(team).alias("team"), zero_if_null(goals).alias(name)
         )

@@ -5,6 +5,7 @@ rosters, exported, staged and merged as one batch.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from millrace.errors import SourceError
 from millrace.functions.times import batch_stamp, batch_time, time_literal
-from millrace.operators.cleaning import split_by, split_missing, stack
+from millrace.operators.cleaning import split_by, split_missing, stack, tag
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import lookup, semi_join
 from millrace.plans.hockey import responses, warehouse
 from millrace.plans.hockey.archive import DAY_KEY, GOALIE, MATCHUP, PLAYER_COLUMNS, SKATER, Role
+from millrace.session import side_by_side
 from millrace.sources.csv_files import read_csv, write_csv
 from millrace.sources.parquet import read_for_parsing, read_table
 from millrace.storage import files
@@ -77,69 +79,75 @@ class SeasonIngest:
         self.production = warehouse.production_table(self.spark, self.warehouse_dir, table)
         self.staging = warehouse.staging_table(self.spark, self.warehouse_dir, self._feed)
         self._merged = warehouse.merged_batches(self.spark, self.warehouse_dir, self._feed)
-        self.failed_answers = self._findings_table("failed_answers")
-        self.rejected_games = self._findings_table("rejected")
 
     def run(self, data_dir: str) -> DataFrame:
         """Merge the pending runs, oldest first, and return production."""
-        rosters, logs = self._read_responses(data_dir)
-        runs = rosters.select("run_at").union(logs.select("run_at"))
+        teams = read_table(self.spark, data_dir, "teams").selectExpr("abbr AS team_abbr")
+        if teams.isEmpty():
+            raise SourceError(f"there are no teams in {data_dir}")
+        rosters, logs = (
+            read_for_parsing(self.spark, data_dir, name).where(F.col("season_id") == self.season_id)
+            for name in ("roster_responses", "gamelog_responses")
+        )
+        logs = logs.where(F.col("game_type") == self.game_type)
+        runs = semi_join(rosters, teams, ["team_abbr"]).select("run_at").union(logs.select("run_at"))
         pending = self._merged.pending(runs, "run_at")
-        rosters = responses.parse_rosters(rosters.where(in_batches("run_at", pending)))
-        logs = responses.parse_game_logs(logs.where(in_batches("run_at", pending)))
-        games = self._games_with_players(rosters, logs)
-        self.production.declare(games.select(*self._columns([]), "batch_id").schema)
+        is_pending = in_batches("run_at", pending)
+
+        with cached(responses.parse_rosters(rosters.where(is_pending))) as roster_answers:
+            log_answers = self._parse_logs(logs.where(is_pending), roster_answers, teams)
+            games = responses.game_entries(log_answers, keep=["batch_id", *PLAYER_COLUMNS])
+            rejected, accepted = split_missing(games, DAY_KEY)
+            stats_sent, *_ = side_by_side(
+                self.spark,
+                lambda: self._newer_stats_sent(games),
+                lambda: self._report("failed answers", self._failures(roster_answers, log_answers)),
+                lambda: self._report("rejected games", rejected.distinct()),
+            )
 
-        if pending:
-            with cached(rosters), cached(logs):
-                games = materialize(games)
-                self._report_failures(rosters, logs)
-            rejected, keyed = split_missing(games, DAY_KEY)
-            self.rejected_games.replace_partitions(rejected)
-            newer_stats = self._newer_stats_sent(games)
-            for batch_id, answers in pending.items():
-                self._merge_run(keyed, batch_id, newer_stats.get(batch_id, []))
-                self._merged.record({batch_id: answers})
-            self.staging.purge(now=batch_time(max(pending)))
+        self.production.declare(games.select(*self._columns([]), "batch_id").schema)
+        for batch_id, answers in pending.items():
+            self._merge_run(accepted, batch_id, stats_sent.get(batch_id, []))
+            self._merged.record({batch_id: answers})
+            self.staging.purge(now=batch_time(batch_id))
         return self.production.read().to(games.select(self._columns(self.role.newer_stats)).schema)
 
-    def _read_responses(self, data_dir: str) -> tuple[DataFrame, DataFrame]:
-        teams = read_table(self.spark, data_dir, "teams")
-        if teams.isEmpty():
-            raise SourceError(f"there are no teams in {data_dir}")
-        of_season = F.col("season_id") == self.season_id
-        rosters = read_for_parsing(self.spark, data_dir, "roster_responses").where(of_season)
-        logs = read_for_parsing(self.spark, data_dir, "gamelog_responses").where(of_season)
-        return (
-            semi_join(rosters, teams, {"team_abbr": "abbr"}),
-            logs.where(F.col("game_type") == self.game_type),
-        )
+    def findings(self, kind: str) -> PartitionedTable:
+        """The table of ``failed answers`` or of ``rejected games``, with one partition per run."""
+        folder = files.join(self.warehouse_dir, kind.replace(" ", "_"), self._feed)
+        return PartitionedTable(self.spark, folder, partition_by="batch_id")
+
+    def _parse_logs(self, logs: DataFrame, roster_answers: DataFrame, teams: DataFrame) -> DataFrame:
+        """The log answers of this role's players, each with their last roster entry of that run.
 
-    def _games_with_players(self, rosters: DataFrame, logs: DataFrame) -> DataFrame:
-        """Each game of a player in this role, with the player's last roster entry of that run."""
-        entries = responses.roster_entries(rosters)
+        The join comes first, so the bodies of all other players are never parsed.
+        """
+        entries = semi_join(responses.roster_entries(roster_answers), teams, ["team_abbr"])
         players = latest_per_key(entries, ["run_at", "id"], ["response_id", "entry_no"])
         goalies, skaters = split_by(players, F.col("position_code") == "G")
         players = (goalies if self.role == GOALIE else skaters).select("run_at", *PLAYER_COLUMNS)
-        games = responses.game_entries(logs).withColumn("batch_id", batch_stamp("run_at"))
-        return lookup(games, players, {"run_at": "run_at", "player_id": "id"}, "inner")
-
-    def _report_failures(self, rosters: DataFrame, logs: DataFrame) -> None:
-        answers = {"roster": rosters, "game_log": logs}
-        failed = stack({k: responses.failed_answers(a) for k, a in answers.items()}, "request")
-        failed = failed.distinct().withColumn("batch_id", batch_stamp("run_at"))
-        self.failed_answers.replace_partitions(failed)
-        log.info("failed answers are listed in %s", self.failed_answers.folder)
+        logs = tag(logs, player_id=F.col("player_id").cast("long"), batch_id=batch_stamp("run_at"))
+        wanted = lookup(logs, players, {"run_at": "run_at", "player_id": "id"}, "inner")
+        return materialize(responses.parse_game_logs(wanted), partition_by="batch_id")
+
+    def _failures(self, roster_answers: DataFrame, log_answers: DataFrame) -> DataFrame:
+        failed = {
+            "roster": responses.failed_answers(roster_answers),
+            "game_log": responses.failed_answers(log_answers).drop(*PLAYER_COLUMNS),
+        }
+        return stack(failed, "request").distinct().withColumn("batch_id", batch_stamp("run_at"))
+
+    def _report(self, kind: str, rows: DataFrame) -> None:
+        table = self.findings(kind)
+        table.replace_partitions(rows)
+        if count := table.read().count():
+            log.warning("%d %s are listed in %s", count, kind, table.folder)
 
     def _newer_stats_sent(self, games: DataFrame) -> dict[str, list[str]]:
-        """Report each run's rejected games, and find which newer statistics it has values for."""
-        rejected = F.count("*") - F.count(F.when(F.isnotnull("game_id"), F.col("game_date")))
-        counts = games.groupBy("batch_id").agg(rejected, *map(F.count, self.role.newer_stats))
-        sent = {}
-        for batch_id, rejected_games, *values in counts.collect():
-            log.info("run %s: %d games rejected for a missing key", batch_id, rejected_games)
-            sent[batch_id] = [stat for stat, n in zip(self.role.newer_stats, values) if n]
-        return sent
+        """For each run, the newer statistics that it has any value for."""
+        stats = self.role.newer_stats
+        counts = games.groupBy("batch_id").agg(*[F.count(stat).alias(stat) for stat in stats])
+        return {run.batch_id: [stat for stat in stats if run[stat]] for run in counts.collect()}
 
     def _merge_run(self, games: DataFrame, batch_id: str, stats_sent: list[str]) -> None:
         # A column that production already has is always carried, so a withdrawn value is cleared.
@@ -151,15 +159,11 @@ class SeasonIngest:
         export = files.join(self.warehouse_dir, "exports", f"{self._feed}_{batch_id}")
         write_csv(rows, export)
         loaded = read_csv(self.spark, export, rows.schema)
-        self.staging.stage(loaded, time_literal(batch_time(batch_id)))
+        staged_rows = self.staging.stage(loaded, time_literal(batch_time(batch_id)))
+        log.info("staged %d rows of run %s", staged_rows, batch_id)
         staged = self.staging.read([batch_id]).select(*columns, "batch_id")
-        log.info("run %s: %d rows staged", batch_id, staged.count())
-        merge_into(self.production, staged, DAY_KEY, order=["batch_id"], version=["batch_id"])
+        merge_into(self.production, staged, DAY_KEY, version=["batch_id"], known_unique=True)
 
-    def _columns(self, newer_stats) -> list[str]:
+    def _columns(self, newer_stats: Sequence[str]) -> list[str]:
         stats = (*self.role.stats, *newer_stats, "toi_in_seconds")
         return [*DAY_KEY, "season_id", *MATCHUP, *stats, *PLAYER_COLUMNS]
-
-    def _findings_table(self, kind: str) -> PartitionedTable:
-        folder = files.join(self.warehouse_dir, kind, self._feed)
-        return PartitionedTable(self.spark, folder, partition_by="batch_id")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from millrace.plans.hockey.archive import (
     flat_teams,
     typed_games,
 )
+from millrace.session import side_by_side
 from millrace.sources.parquet import read_table, write_output
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
@@ -113,13 +115,15 @@ def league_database_load(
 ) -> DataFrame:
     """Load all four tables, and report for each what was offered and what is now stored."""
     output_dir = output_dir or new_folder(spark, "league")
-    reports = {}
-    for declared in (TEAMS, PLAYERS, SKATER_LOGS, GOALIE_LOGS):
+
+    def load(declared: LeagueTable) -> tuple[str, DataFrame]:
         records = read_table(spark, data_dir, declared.source)
         stored = declared.load(records, output_dir).read()
         log.info("%s has the columns %s", declared.name, stored.schema.simpleString())
-        reports[declared.name] = _load_report(declared, records, stored)
-    return stack(reports, "table_name")
+        return declared.name, _load_report(declared, records, stored)
+
+    loads = [partial(load, declared) for declared in (TEAMS, PLAYERS, SKATER_LOGS, GOALIE_LOGS)]
+    return stack(dict(side_by_side(spark, *loads)), "table_name")
 
 
 def _load_report(declared: LeagueTable, records: DataFrame, stored: DataFrame) -> DataFrame:

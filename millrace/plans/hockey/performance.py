@@ -19,11 +19,13 @@ from millrace.plans.hockey.archive import (
     MATCHUP,
     PLAYER_COLUMNS,
     SKATER,
+    Role,
     latest_games,
     read_games,
     read_rosters,
     with_roster,
 )
+from millrace.session import side_by_side
 from millrace.sources.csv_files import write_csv
 from millrace.sources.parquet import read_table, store
 from millrace.storage import files
@@ -41,12 +43,16 @@ def player_performance(
 ) -> DataFrame:
     """Every game of every player with that season's roster entry, stored and exported per role."""
     output_dir = output_dir or new_folder(spark, "performance")
-    rosters, tables = read_rosters(spark, data_dir), {}
-    for role in (SKATER, GOALIE):
+    rosters = read_rosters(spark, data_dir)
+
+    def export(role: Role) -> tuple[str, DataFrame]:
         rows = with_roster(read_games(spark, data_dir, role), rosters)
         folder = files.join(output_dir, f"{role.name}_performance")
-        tables[role.name] = store(rows.select(_performance_columns(*role.stats)), folder)
-        write_csv(tables[role.name], f"{folder}_csv")
+        table = store(rows.select(_performance_columns(*role.stats)), folder)
+        write_csv(table, f"{folder}_csv")
+        return role.name, table
+
+    tables = dict(side_by_side(spark, lambda: export(SKATER), lambda: export(GOALIE)))
     columns = _performance_columns(*SKATER.stats, *GOALTENDING_STATS)
     return stack(tables, "player_role").select("player_role", *columns)
 
@@ -61,8 +67,8 @@ def games_of_nationals(spark: SparkSession, data_dir: str, country: str = "CAN")
     """The games of the skaters whom any roster record lists as born in ``country``."""
     players = read_table(spark, data_dir, "players")
     nationals = players.where(equals_ignoring_case("birth_country", country))
-    records = semi_join(read_table(spark, data_dir, SKATER.table), nationals, {"player_id": "id"})
-    return latest_games(records).select(
+    games = latest_games(read_table(spark, data_dir, SKATER.table))
+    return semi_join(games, nationals, {"player_id": "id"}).select(
         *GAME_KEY, "game_date", "team_abbrev", "goals", "assists", "points"
     )
 

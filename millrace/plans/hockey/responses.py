@@ -69,7 +69,7 @@ def _parse_answers(responses: DataFrame, document_type: str) -> DataFrame:
         .when(F.col("document").isNull(), "unreadable")
     )
     answers = with_document(responses, body, document_type, "document")
-    return answers.withColumns({"failure": failure, "body": F.when(failure.isNotNull(), F.col("body"))})
+    return tag(answers, failure=failure, body=F.when(failure.isNotNull(), F.col("body")))
 
 
 def parse_rosters(responses: DataFrame) -> DataFrame:
@@ -105,14 +105,15 @@ def raw_game_entries(answers: DataFrame, keep: Sequence[str]) -> DataFrame:
     return explode_records(answers, "document", keep).toDF(*keep, "entry_no", *_GAME_FIELDS)
 
 
-def game_entries(answers: DataFrame) -> DataFrame:
+def game_entries(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per game listed in the parsed answers, stamped with the request.
 
-    A game whose date or time on ice cannot be read is kept and ``flagged``.
+    A game whose date or time on ice cannot be read stays and is ``flagged``. The answers'
+    columns ``keep`` are passed on too.
     """
     request = ["response_id", "run_at", "player_id", "season_id", "game_type"]
     answers = answers.withColumns({c: F.col(c).cast("long") for c in ("player_id", "season_id")})
-    return typed_games(raw_game_entries(answers, request)).select(
+    return typed_games(raw_game_entries(answers, [*request, *keep])).select(
         "run_at",
         "response_id",
         "entry_no",
@@ -125,6 +126,7 @@ def game_entries(answers: DataFrame) -> DataFrame:
         *ALL_STATS,
         "toi_in_seconds",
         (F.isnull("game_date") | F.isnull("toi_in_seconds")).alias("flagged"),
+        *keep,
     )
 
 

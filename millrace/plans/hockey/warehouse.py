@@ -1,6 +1,7 @@
 """The warehouse: loads pass through expiring staging into day-partitioned production tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from millrace.plans.hockey.archive import (
     dated_games,
     split_by_date,
 )
+from millrace.session import side_by_side
 from millrace.sources.parquet import read_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
@@ -58,15 +60,19 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     records = read_table(spark, data_dir, SKATER.table)
     pending = merged.pending(records, "loaded_at")
     games, rejected = split_by_date(records.where(in_batches("loaded_at", pending)))
-    games = games.select(*SKATER.game_columns, *LANDING_ORDER)
     columns = [*SKATER.game_columns, "batch_id"]
-    production.declare(games.withColumn("batch_id", batch_stamp("loaded_at")).select(columns).schema)
+    games = games.withColumn("batch_id", batch_stamp("loaded_at")).select(*columns, *LANDING_ORDER)
+    production.declare(games.select(columns).schema)
     if not pending:
         return production.read()
 
-    quarantine = PartitionedTable(spark, files.join(output_dir, "rejected", SKATER.table), "season_id")
-    replace_into(quarantine, rejected, ["season_id", "record_id"], LANDING_ORDER)
-    staging.stage(games, "loaded_at")
+    quarantine_dir = files.join(output_dir, "rejected", SKATER.table)
+    quarantine = PartitionedTable(spark, quarantine_dir, partition_by="season_id")
+    side_by_side(
+        spark,
+        lambda: staging.stage(games, "loaded_at"),
+        lambda: replace_into(quarantine, rejected, ["season_id", "record_id"], LANDING_ORDER),
+    )
     *backlog, newest = pending
     for batch_ids in filter(None, [backlog, [newest]]):
         for batch_id in batch_ids:
@@ -90,14 +96,14 @@ def stage_with_retention(
     loads = stack(records, "table").groupBy("table", "loaded_at").count()
     [(now,)] = loads.agg(F.max("loaded_at")).collect()
 
-    kept = {}
-    for name, table in records.items():
+    def stage_and_purge(name: str) -> tuple[str, DataFrame]:
         staging = staging_table(spark, output_dir, name)
-        staging.stage(table, "loaded_at")
+        staging.stage(records[name], "loaded_at")
         if now is not None:
             staging.purge(now)
-        kept[name] = staging.read().groupBy("batch_id").agg(F.count("*").alias("readable_rows"))
+        return name, staging.read().groupBy("batch_id").agg(F.count("*").alias("readable_rows"))
 
+    kept = dict(side_by_side(spark, *[partial(stage_and_purge, name) for name in records]))
     batches = loads.groupBy(
         "table",
         batch_stamp("loaded_at").alias("batch_id"),

@@ -114,7 +114,7 @@ def run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     output_dir = output_dir or new_folder(spark, "run-ledger")
     ledger = SnapshotTable(spark, files.join(output_dir, "run_ledger"))
-    replace_into(ledger, entries, _RUN, order=["version"])
+    replace_into(ledger, entries, _RUN, known_unique=True)
     return ledger.read()
 
 

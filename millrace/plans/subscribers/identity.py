@@ -8,7 +8,7 @@ from millrace.learning.linkage import link_records
 from millrace.operators.graph import connected_components, link_sharers
 from millrace.operators.similarity import one_edit_pairs
 from millrace.plans.subscribers.mart import with_contact
-from millrace.sources.parquet import read_table
+from millrace.sources.parquet import read_for_parsing, read_table
 from millrace.storage.scratch import materialize
 
 
@@ -22,7 +22,7 @@ def _normalized(column: str) -> Column:
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_contact(read_table(spark, data_dir, "students").dropna(subset=["uuid"]))
+    return with_contact(read_for_parsing(spark, data_dir, "students").dropna(subset=["uuid"]))
 
 
 def duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:

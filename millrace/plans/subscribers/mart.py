@@ -13,6 +13,7 @@ from millrace.operators.duplicates import count_duplicates, distinct_with_copies
 from millrace.operators.joins import star_join
 from millrace.operators.quality import null_cells
 from millrace.plans.subscribers.source import SubscriberSource, read_source
+from millrace.session import side_by_side
 from millrace.sources.csv_files import write_csv
 from millrace.sources.json_records import unpack_fields
 from millrace.sources.parquet import store, write_output
@@ -122,34 +123,46 @@ def write_mart(source: SubscriberSource, folder: str) -> MartReport:
     students = students.withColumn("raw", F.struct(*source.students.columns))
     parsed = with_contact(with_numbers(students)).drop("contact_info")
     parsed = parsed.withColumn("raw", F.when(F.col("rejected") | F.col("unreadable"), F.col("raw")))
+
+    def set_aside(flag: str, name: str) -> int:
+        return write_output(parsed.where(flag).select("raw.*"), files.join(folder, name))
+
     with cached(parsed):
-        mart, written = enrich(_accepted(parsed), source), Observation()
-        mart = mart.observe(
-            written,
-            F.count("*").alias("table_rows"),
-            F.count_if("_completed_path").alias("completed_rows"),
-            null_cells(mart).alias("null_cells"),
-        )
-        write_csv(store(mart, files.join(folder, TABLE)), files.join(folder, CSV_EXPORT))
-        rejected, unreadable = (
-            write_output(parsed.where(flag).select("raw.*"), files.join(folder, name))
-            for flag, name in (("rejected", REJECTED), ("unreadable", UNREADABLE))
-        )
         [(distinct_rows, copies)] = parsed.agg(F.count("*"), total("copies")).collect()
-    dimensions = {
-        "courses": count_duplicates(source.courses),
-        "student_jobs": count_duplicates(source.student_jobs),
-    }
-    duplicates = dict(stack(dimensions, "name").select("name", "duplicate_rows").collect())
+        figures, rejected, unreadable, duplicates = side_by_side(
+            parsed.sparkSession,
+            lambda: _write_table(enrich(_accepted(parsed), source), folder),
+            lambda: set_aside("rejected", REJECTED),
+            lambda: set_aside("unreadable", UNREADABLE),
+            lambda: _dimension_duplicates(source),
+        )
     return MartReport(
         duplicates={"students": copies - distinct_rows, **duplicates},
         unreadable_contacts=unreadable,
         rejected_rows=rejected,
         rows_before_join=distinct_rows - rejected,
-        **written.get,
+        **figures,
     )
 
 
+def _write_table(mart: DataFrame, folder: str) -> dict[str, int]:
+    """Store and export the mart, counting on the way rather than in another pass."""
+    written = Observation()
+    mart = mart.observe(
+        written,
+        F.count("*").alias("table_rows"),
+        F.count_if("_completed_path").alias("completed_rows"),
+        null_cells(mart).alias("null_cells"),
+    )
+    write_csv(store(mart, files.join(folder, TABLE)), files.join(folder, CSV_EXPORT))
+    return written.get
+
+
+def _dimension_duplicates(source: SubscriberSource) -> dict[str, int]:
+    counts = {name: count_duplicates(getattr(source, name)) for name in ("courses", "student_jobs")}
+    return dict(stack(counts, "name").select("name", "duplicate_rows").collect())
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame | None:
     """The table of the current release in ``folder``, or ``None`` before the first."""
     release = Releases(spark, folder).current()

@@ -52,7 +52,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     cores = spark.sparkContext.defaultParallelism
     if len(table.inputFiles()) >= cores:
         return table
-    size = files.usage(spark, table_path(data_dir, name)).size_in_bytes
+    size = files.size_in_bytes(spark, table_path(data_dir, name))
     if not 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
         return table
     return table.repartition(min(cores, size // _TASK_BYTES))

@@ -3,8 +3,6 @@
 These helpers handle names and small bookkeeping files. Table data always moves through Spark.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 from millrace.errors import ForeignFiles
@@ -13,13 +11,6 @@ from millrace.errors import ForeignFiles
 _EXPORT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 
 
-class Usage(NamedTuple):
-    """How much a path holds."""
-
-    files: int
-    size_in_bytes: int
-
-
 def join(folder: str, *names: str) -> str:
     """Append ``names`` to a path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -42,11 +33,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def usage(spark: SparkSession, path: str) -> Usage:
-    """The number and total size of the files at or below ``path``."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below ``path``."""
     system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

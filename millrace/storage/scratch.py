@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import MillraceError
+from millrace.session import is_local
 from millrace.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise MillraceError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()
@@ -34,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), "millrace", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now into a Parquet table that lasts as long as the application.
 
     Later steps read only the columns they need, and Spark plans their joins with the real size.
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     files.make_temporary_folder(spark, folder)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -56,7 +57,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions in the block. Lost blocks are simply computed again."""
+    """Share ``rows`` between the actions in the block. Lost blocks are simply computed again.
+
+    Spark does not split hot keys in the last step of a cached plan, so a join that may have them
+    belongs in :func:`materialize` instead.
+    """
     rows.persist()
     try:
         yield rows

@@ -20,32 +20,38 @@ BatchHandler = Callable[[DataFrame, int], None]
 _MIN_BATCHES = 3
 _MAX_FILES_PER_BATCH = 1_000
 
+# By default Spark ignores a new file whose time is a week older than the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
+
 _PIECE_BYTES = 2**20
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> DataFrame:
-    """The source table as a stream under its declared schema.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The ``columns`` of a source table as a stream, under their declared types.
 
     A folder is followed in place, so files added later are picked up. A table that is one file
     cannot arrive in parts; it is replayed from pieces that are cut once under ``output_dir``.
     """
     folder = table_path(data_dir, name)
     if not files.is_folder(spark, folder):
-        folder = files.join(output_dir, "landing", name)
+        file, folder = folder, files.join(output_dir, "landing", name)
         if not files.exists(spark, files.join(folder, "_SUCCESS")):
-            _cut_into_pieces(spark, data_dir, name, folder)
+            _cut_into_pieces(read_table(spark, data_dir, name), columns, file, folder)
     waiting = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     per_batch = min(max(waiting // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(folder).select(*columns)
 
 
-def _cut_into_pieces(spark: SparkSession, data_dir: str, name: str, folder: str) -> None:
+def _cut_into_pieces(table: DataFrame, columns: Sequence[str], file: str, folder: str) -> None:
     """Write the rows as consecutive ranges of their id, the first column, as they would land."""
-    table = read_table(spark, data_dir, name)
-    size = files.usage(spark, table_path(data_dir, name)).size_in_bytes
-    per_batch = math.ceil(size / _MIN_BATCHES / _PIECE_BYTES)
-    pieces = _MIN_BATCHES * min(per_batch, spark.sparkContext.defaultParallelism)
-    write_output(table.repartitionByRange(pieces, table.columns[0]), folder)
+    spark = table.sparkSession
+    per_batch = math.ceil(files.size_in_bytes(spark, file) / _MIN_BATCHES / _PIECE_BYTES)
+    count = _MIN_BATCHES * min(per_batch, spark.sparkContext.defaultParallelism)
+    pieces = table.repartitionByRange(count, table.columns[0], "_metadata.row_index")
+    write_output(pieces.select(*columns), folder)
 
 
 def catch_up(

@@ -10,6 +10,7 @@ from millrace.plans.hockey.ingest import CURRENT_SEASON, REGULAR_SEASON
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
 from millrace.streaming.feeds import catch_up, keep_current, stream_table
+from millrace.streaming.repeats import drop_repeats
 from millrace.streaming.sinks import BatchLog
 from millrace.tables.stored import PartitionedTable
 
@@ -39,7 +40,8 @@ def stream_response_ingest(
         receipts.add(_receipts(answers, stored), batch_no)
 
     arrivals = stream_table(spark, data_dir, "gamelog_responses", output_dir)
-    catch_up(responses.parse_game_logs(arrivals.dropDuplicates(["response_id"])), ingest, output_dir)
+    new_answers = responses.parse_game_logs(drop_repeats(arrivals, ["response_id"]))
+    catch_up(new_answers, ingest, output_dir)
     return receipts.read().drop("batch_no")
 
 
@@ -76,7 +78,7 @@ def stream_fetch_completeness(
         "run_at", "CAST(player_id AS bigint)", "response_id", "failure IS NULL AS good"
     )
     progress = (
-        union_by_name([expected, attempts.dropDuplicates(["response_id"])])
+        union_by_name([expected, drop_repeats(attempts, ["response_id"])])
         .groupBy(F.col("run_at").cast("date").alias("day"), "run_at", "player_id")
         .agg(
             F.min("team_abbr").alias("team_abbr"),
@@ -98,8 +100,7 @@ def stream_fetch_health(
     answers = stream_table(spark, data_dir, "gamelog_responses", output_dir)
     status = F.col("http_status")
     windows = (
-        answers.select("response_id", "fetched_at", status)
-        .dropDuplicates(["response_id"])
+        drop_repeats(answers.select("response_id", "fetched_at", status), ["response_id"])
         .groupBy(F.window("fetched_at", f"{_WINDOW_SECONDS} seconds", f"{_SLIDE_SECONDS} seconds"))
         .agg(
             F.count("*").alias("requests"),

@@ -7,6 +7,7 @@ from millrace.functions.measures import zero_if_null
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import lookup, semi_join
 from millrace.operators.ranking import top_k
+from millrace.operators.upsert import replace_rows
 from millrace.plans.hockey.archive import (
     DAY_KEY,
     GAME_KEY,
@@ -21,10 +22,10 @@ from millrace.plans.hockey.goalies import FORM_GAMES, with_save_pct
 from millrace.plans.hockey.scoring import SCORING
 from millrace.plans.hockey.warehouse import production_table
 from millrace.storage import files
-from millrace.storage.scratch import cached, new_folder
+from millrace.storage.scratch import new_folder
 from millrace.streaming.feeds import catch_up, stream_table
 from millrace.streaming.sinks import BatchLog, CorrectionLog, add_to_totals
-from millrace.tables.loading import merge_into, replace_into
+from millrace.tables.loading import merge_into
 from millrace.tables.stored import PartitionedTable
 
 _LEADERBOARD = """
@@ -68,7 +69,8 @@ def stream_top_scorers(
     A correction adds only its difference to the player's stored totals, so it can lower them.
     """
     output_dir = output_dir or new_folder(spark, "scorer-stream")
-    records = stream_table(spark, data_dir, SKATER.table, output_dir)
+    columns = [*LANDING_ORDER, *GAME_KEY, *SCORING]
+    records = stream_table(spark, data_dir, SKATER.table, output_dir, columns)
     games = CorrectionLog(spark, files.join(output_dir, "games"), GAME_KEY, LANDING_ORDER)
     totals = PartitionedTable(spark, files.join(output_dir, "totals"), "season_id")
     leaderboard = PartitionedTable(spark, files.join(output_dir, "leaderboard"), "season_id")
@@ -85,7 +87,7 @@ def stream_top_scorers(
         leaders = top_k(players, k, [F.desc("points"), "player_id"], ["season_id"])
         leaderboard.replace_partitions(leaders)
 
-    catch_up(records.select(*GAME_KEY, *LANDING_ORDER, *SCORING), refresh, output_dir)
+    catch_up(records, refresh, output_dir)
     return leaderboard.read()
 
 
@@ -107,11 +109,12 @@ def stream_goalie_form(
         changed = games.accept(batch, batch_no)
         seasons = [int(season) for season in form.touched_by(changed)]
         history = games.read().where(F.col("season_id").isin(seasons)).drop("replaced")
-        standing = latest_per_key(semi_join(history, changed, PLAYER_SEASON), GAME_KEY, LANDING_ORDER)
-        with cached(_recent_form(standing)) as fresh:
-            replace_into(form, fresh, PLAYER_SEASON, order=["games"])
+        history = semi_join(history, changed, PLAYER_SEASON)
+        fresh = _recent_form(latest_per_key(history, GAME_KEY, LANDING_ORDER))
+        form.rewrite(changed, lambda stored: replace_rows(stored, fresh, PLAYER_SEASON))
 
-    catch_up(records.select(*GAME_KEY, *LANDING_ORDER, "game_date", "save_pct"), refresh, output_dir)
+    rates = records.select(*GAME_KEY, *LANDING_ORDER, "game_date", "save_pct")
+    catch_up(rates, refresh, output_dir)
     return form.read().where("games > 0")
 
 

@@ -1,0 +1,30 @@
+"""Dropping the rows of a stream that have been seen before, however long ago."""
+
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Tasks receive this module's code with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key over the whole life of the stream. The state holds only the keys.
+
+    Spark's streaming ``dropDuplicates`` shuffles every copy to the task that owns its key. So each
+    task first drops the copies among the rows in hand, and a flood of one row stays where it is.
+    """
+    thinned = stream.mapInArrow(partial(_first_per_key, keys=list(keys)), stream.schema)
+    return thinned.dropDuplicates(list(keys))
+
+
+def _first_per_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        yield batch.take(firsts["_row_min"].combine_chunks())

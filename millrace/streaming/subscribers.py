@@ -13,6 +13,7 @@ from millrace.sources.parquet import read_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
 from millrace.streaming.feeds import catch_up, keep_replaced, stream_table
+from millrace.streaming.repeats import drop_repeats
 from millrace.streaming.sinks import BatchLog, add_to_totals
 from millrace.tables.stored import SnapshotTable
 
@@ -55,7 +56,7 @@ def stream_subscriber_progress(
 
     arrivals = stream_table(spark, data_dir, "students", output_dir)
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    new_rows = arrivals.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    new_rows = drop_repeats(arrivals.withColumn("digest", digest), ["digest"]).drop("digest")
     catch_up(new_rows, count_batch, output_dir)
     return progress.read().drop("last_batch_no")
 
@@ -69,10 +70,9 @@ def stream_error_incidents(
     """
     output_dir = output_dir or new_folder(spark, "incident-stream")
     lines = stream_table(spark, data_dir, "run_logs", output_dir)
-    errors = parse_lines(lines).where("log_level = 'ERROR'")
+    errors, line = parse_lines(lines).where("log_level = 'ERROR'"), ["log_id", "line_no"]
     incidents = (
-        errors.select("log_id", "line_no", "logged_at", "message")
-        .dropDuplicates(["log_id", "line_no"])
+        drop_repeats(errors.select(*line, "logged_at", "message"), line)
         .groupBy("log_id", F.session_window("logged_at", f"{gap_hours} hours"))
         .agg(
             F.min("logged_at").alias("started_at"),

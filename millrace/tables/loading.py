@@ -17,14 +17,16 @@ def merge_into(
     columns: Sequence[str] | None = None,
     version: Sequence[str] = (),
     action_column: str | None = None,
+    known_unique: bool = False,
 ) -> None:
     """Create or widen ``table``, then update its matched rows from ``batch`` and insert the rest.
 
     Of rows with one key the greatest in ``order`` wins; without an order they are refused before
-    anything is written. Only ``columns`` are carried over, by default all. For ``version`` and
-    ``action_column`` see :func:`millrace.operators.upsert.merge`.
+    anything is written, a check that ``known_unique`` saves. Only ``columns`` are carried over,
+    by default all. For ``version`` and ``action_column`` see
+    :func:`millrace.operators.upsert.merge`.
     """
-    source = _prepare(table, batch, keys, order, columns)
+    source = _prepare(table, batch, keys, order, columns, known_unique)
     table.rewrite(batch, lambda stored: merge(stored, source, keys, version, action_column))
 
 
@@ -34,9 +36,10 @@ def replace_into(
     keys: Sequence[str],
     order: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    known_unique: bool = False,
 ) -> None:
     """Like :func:`merge_into`, but a row replaces the whole stored row of its key."""
-    source = _prepare(table, batch, keys, order, columns)
+    source = _prepare(table, batch, keys, order, columns, known_unique)
     table.rewrite(batch, lambda stored: replace_rows(stored, source, keys))
 
 
@@ -46,14 +49,16 @@ def _prepare(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str] | None,
+    known_unique: bool,
 ) -> DataFrame:
     """Reduce ``batch`` to one row per key and make sure that ``table`` can hold it."""
     if table.partition_by is not None and table.partition_by not in keys:
-        raise ValueError(f"the key must include {table.partition_by}, or a row could change folders")
+        raise ValueError(f"the key must include the partition column {table.partition_by}")
     if order:
         batch = latest_per_key(batch, keys, order)
-    else:
+    elif not known_unique:
         require_unique(batch, keys)
     source = batch.select(*columns) if columns else batch
     table.declare(source.schema)
-    return source
+    spellings = {name.lower(): name for name in table.schema().names}
+    return source.toDF(*[spellings[name.lower()] for name in source.columns])

@@ -34,19 +34,20 @@ class StagingTable(PartitionedTable):
         self.retention = retention
         self._own_batches = files.OwnFolders(spark)
 
-    def stage(self, rows: DataFrame, time: ColumnOrName) -> None:
-        """Store ``rows`` as one batch per whole second of ``time``.
+    def stage(self, rows: DataFrame, time: ColumnOrName) -> int:
+        """Store ``rows`` as one batch per whole second of ``time``, and return their number.
 
         Staging a batch again replaces it, so it is never doubled.
         """
         earlier = self.partitions()
         expiry = whole_seconds(time) + F.lit(self.retention)
-        self.replace_partitions(
+        staged_rows = self.replace_partitions(
             rows.withColumns({"batch_id": batch_stamp(time), "expires_at": expiry})
         )
         for batch_id, folder in self.partitions().items():
             if batch_id not in earlier:
                 self._own_batches.add(folder)
+        return staged_rows
 
     def read_live(self, now: datetime) -> DataFrame:
         """The rows of the batches that have not expired by ``now``."""

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,21 +132,27 @@ class PartitionedTable(StoredTable):
         self._write(rows, "append")
         return added
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they fall in; others keep their files."""
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Make ``rows`` the content of the partitions that they fall in, and return their number.
+
+        Other partitions keep their files.
+        """
         self.declare(rows.schema)
-        self._write(rows, "overwrite")
+        return self._write(rows, "overwrite")
 
     def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         touched = self.touched_by(batch) if self.partitions() else []
         self.replace_partitions(change(self.read(touched)))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> int:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         arranged = rows.to(self.schema()).hint("rebalance", self.partition_by)
+        written = Observation()
+        arranged = arranged.observe(written, F.count("*").alias("rows"))
         arranged = arranged.sortWithinPartitions(self.partition_by, *self.cluster_by)
         writer = arranged.write.partitionBy(self.partition_by).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        return written.get["rows"]
 
 
 class SnapshotTable(StoredTable):
