@@ -31,7 +31,7 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
 
 
 def parse_variant(text: ColumnOrName, data_type: str) -> Column:
-    """:func:`parse_json` by the variant parser alone, the faster way for a type full of variants."""
+    """:func:`parse_json` by the variant parser alone, which is faster for a type of variants."""
     return F.try_variant_get(F.try_parse_json(text), "$", data_type)
 
 

@@ -28,7 +28,9 @@ def fit_clusters(
     partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
     points = as_vectors(rows.repartition(partitions, *keys).sortWithinPartitions(*keys), inputs)
     with cached(points.select("features")) as vectors:
-        models = [KMeans(k=k, seed=seed, maxIter=50, tol=5e-3).fit(vectors) for seed in range(starts)]
+        # The default block solver fails when there are fewer different points than clusters.
+        kmeans = KMeans(k=k, maxIter=50, tol=5e-3, solver="row")
+        models = [kmeans.setSeed(seed).fit(vectors) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     distances = F.array(
         *[

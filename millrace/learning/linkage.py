@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _LEVELS = ("none", "partial", "exact")
 _PARTIAL, _EXACT = 1, 2
+_VERDICT_COLUMNS = "match_probability double, evidence string"
 
 # What is assumed of true matches before seeing data, as so many pairs at each level.
 _PRIOR_PAIRS = np.array([1.0, 1.0, 8.0])
@@ -59,7 +60,7 @@ def link_records(
             for pattern, probability in np.ndenumerate(probabilities)
             if any(pattern)
         ],
-        ", ".join(f"{level} int" for level in levels) + ", match_probability double, evidence string",
+        ", ".join([*(f"{name} int" for name in levels), _VERDICT_COLUMNS]),
     )
     # There is one pattern per combination of levels, whatever the data.
     scored = groups.where("hub < last").join(F.broadcast(patterns), levels)
@@ -95,7 +96,9 @@ def _shared_keys(
         F.lit(_EXACT),
         F.when(known, F.xxhash64("partial", "exact")),
     )
-    cells = materialize(keyed.select("id", "record", "field", F.explode(nested).alias("level", "key")))
+    cells = materialize(
+        keyed.select("id", "record", "field", F.explode(nested).alias("level", "key"))
+    )
 
     values = cells.dropna().groupBy("field", "level", "key").agg(F.count("*").alias("holders"))
     values = with_group_aggregates(values, ["field", "level"], usual=F.avg("holders"))

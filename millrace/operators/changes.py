@@ -88,7 +88,7 @@ def with_previous_version(
     columns: Sequence[str],
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``previous``, a struct of ``columns`` from the key's version before; null for the first."""
+    """Add ``previous``, a struct of ``columns`` from the key's version before, if there is one."""
     return scan(versions, keys, order, {"previous": previous(F.struct(*columns))}, sized_like)
 
 

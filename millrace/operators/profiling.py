@@ -24,7 +24,10 @@ def _one_row_per_column(
             F.lit(column).alias("column_name"),
             F.lit(rows.columns.index(column) + 1).cast("long").alias("column_no"),
             F.lit(rows.schema[column].dataType.simpleString()).alias("data_type"),
-            *[measure(known_value(rows, column)).alias(name) for name, measure in of_column.items()],
+            *[
+                measure(known_value(rows, column)).alias(name)
+                for name, measure in of_column.items()
+            ],
         )
         for column in columns
     ]

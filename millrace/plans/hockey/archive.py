@@ -24,7 +24,6 @@ DAY_KEY = ("game_date", "game_id", "player_id")
 PLAYER_SEASON = ("season_id", "player_id")
 
 MATCHUP = ("team_abbrev", "opponent_abbrev", "home_road_flag")
-TEAM_COLUMNS = ("id", "abbr", "name", "logo", "conference", "division")
 PLAYER_COLUMNS = (
     "id",
     "headshot",
@@ -114,7 +113,8 @@ def read_games(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
 
 def flat_teams(records: DataFrame) -> DataFrame:
     """Team records with the franchise as ``id``, and conference and division by name."""
-    return unwrap(records, ["conference", "division"], "name").withColumnRenamed("franchise_id", "id")
+    named = unwrap(records, ["conference", "division"], "name")
+    return named.withColumnRenamed("franchise_id", "id")
 
 
 def flat_players(records: DataFrame) -> DataFrame:

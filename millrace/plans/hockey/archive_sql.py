@@ -17,7 +17,8 @@ def typed(records: str) -> str:
         {seconds("toi")} AS toi_in_seconds FROM {records})"""
 
 
-GOALIE_RECORDS = """(SELECT * REPLACE (CASE WHEN NOT isnan(save_pctg) THEN save_pctg END AS save_pctg)
+GOALIE_RECORDS = """(SELECT * REPLACE (CASE WHEN NOT isnan(save_pctg) THEN save_pctg END
+    AS save_pctg)
     FROM goalie_games)"""
 RAW_SKATER_GAMES = latest("skater_games", GAME_KEY)
 RAW_GOALIE_GAMES = latest(GOALIE_RECORDS, GAME_KEY)

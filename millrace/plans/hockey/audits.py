@@ -26,7 +26,7 @@ _AUDITED_VALUES = ("game_date", "toi", "goals", "assists", "points", "shots", "p
 def game_record_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store sound and faulty skater records apart, and return the faulty ones with their reasons."""
+    """Store sound and faulty skater records apart; return the faulty ones with their reasons."""
     faults = {
         "bad_date": parse_date("game_date").isNull(),
         "bad_toi": parse_duration("toi").isNull(),
@@ -88,7 +88,8 @@ def load_merge_audit(spark: SparkSession, data_dir: str, late_after_days: int =
         F.count_if(repeated).alias("unchanged"),
         F.count_if(inserted & (delay > late_after_days)).alias("late_inserts"),
     )
-    return records.groupBy("loaded_at").agg(F.count("*").alias("raw_rows")).join(effects, "loaded_at")
+    sizes = records.groupBy("loaded_at").agg(F.count("*").alias("raw_rows"))
+    return sizes.join(effects, "loaded_at")
 
 
 def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ SELECT DISTINCT record_id, game_id, player_id, game_date, toi, concat_ws(',',
 FROM skater_games WHERE reasons <> ''"""
 
 ORPHAN_REFERENCES = union_all(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS orphan_value,
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+        {column}::VARCHAR AS orphan_value,
         count(DISTINCT record_id) AS orphan_records, min(loaded_at) AS first_loaded_at
     FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN ({parents}) GROUP BY 3"""
     for table in ("skater_games", "goalie_games")
@@ -32,7 +33,8 @@ WITH versions AS (
         lag(content) OVER (PARTITION BY {GAME_KEY} ORDER BY loaded_at) AS earlier
     FROM {latest("skater_games", f"loaded_at, {GAME_KEY}")})
 SELECT loaded_at, raw_rows, count(*) FILTER (earlier IS NULL) AS inserted,
-    count(*) FILTER (earlier <> content) AS updated, count(*) FILTER (earlier = content) AS unchanged,
+    count(*) FILTER (earlier <> content) AS updated,
+        count(*) FILTER (earlier = content) AS unchanged,
     count(*) FILTER (earlier IS NULL AND loaded_at::DATE - played_on > 7) AS late_inserts
 FROM versions
 JOIN (SELECT loaded_at, count(*) AS raw_rows FROM skater_games GROUP BY 1) USING (loaded_at)

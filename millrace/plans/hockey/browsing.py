@@ -1,6 +1,6 @@
 """Ways to look into game tables that are far too large to read."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import parse_date, parse_duration
@@ -69,7 +69,9 @@ def ice_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skater record's date as it was written and as a date; null if there is no such day."""
     return read_table(spark, data_dir, SKATER.table).select(
-        "record_id", F.col("game_date").alias("date_text"), parse_date("game_date").alias("game_date")
+        "record_id",
+        F.col("game_date").alias("date_text"),
+        parse_date("game_date").alias("game_date"),
     )
 
 
@@ -91,10 +93,12 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     The records are reduced to one sketch per day, and the longer spans merge those.
     """
     records = typed_games(read_table(spark, data_dir, SKATER.table))
-    days = group_aggregates(records, ["season_id", "game_date"], sketch=distinct_sketch("player_id"))
+    days = group_aggregates(
+        records, ["season_id", "game_date"], sketch=distinct_sketch("player_id")
+    )
     calendar = Window.partitionBy("season_id").orderBy(F.unix_date("game_date"))
 
-    def players_since(first_day: int):
+    def players_since(first_day: int) -> Column:
         span = calendar.rangeBetween(first_day, Window.currentRow)
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span))
 

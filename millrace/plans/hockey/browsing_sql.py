@@ -28,7 +28,8 @@ ARCHIVE_PROFILE = union_all(
 FIRST_AND_LAST_RECORDS = union_all(
     f"""SELECT '{table_end}' AS table_end,
         row_number() OVER (ORDER BY loaded_at {direction}, record_id {direction}) AS place, *
-    FROM (SELECT DISTINCT record_id, loaded_at, game_id, player_id, game_date, points FROM skater_games)
+    FROM (SELECT DISTINCT record_id, loaded_at, game_id, player_id, game_date, points
+    FROM skater_games)
     QUALIFY place <= 10"""
     for table_end, direction in [("head", "ASC"), ("tail", "DESC")]
 )

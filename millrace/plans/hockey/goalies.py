@@ -131,9 +131,9 @@ def rolling_save_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_rate_trend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The leading goalies' rolling save rate on one daily axis, with gaps filled in, for a chart."""
-    leaders = _leaders(spark, data_dir, k)
-    leaders = materialize(leaders.selectExpr(*PLAYER_SEASON, "save_pct AS season_save_pct", "label"))
+    """The leading goalies' rolling save rate on one daily axis, with the gaps filled in."""
+    leaders = _leaders(spark, data_dir, k).withColumnRenamed("save_pct", "season_save_pct")
+    leaders = materialize(leaders.select(*PLAYER_SEASON, "season_save_pct", "label"))
     records = semi_join(read_table(spark, data_dir, GOALIE.table), leaders, PLAYER_SEASON)
 
     closing_rate = F.max_by("rolling_save_pct", "game_id").alias("rolling_save_pct")
@@ -168,7 +168,9 @@ def goalie_vs_league_average(spark: SparkSession, data_dir: str) -> DataFrame:
         save_pct=pooled_rate,
     )
     goalies = materialize(goalies)
-    league = group_aggregates(goalies, ["season_id"], league_save_pct=pooled_rate, size=F.count("*"))
+    league = group_aggregates(
+        goalies, ["season_id"], league_save_pct=pooled_rate, size=F.count("*")
+    )
     ranked = count_before(goalies, ["season_id"], ["save_pct"], "below")
     return with_group_values(ranked, league, ["season_id"]).selectExpr(
         *goalies.columns,

@@ -23,7 +23,8 @@ _ON_THE_LINE = """(
     ASOF LEFT JOIN known a
         ON g.season_id = a.season_id AND g.player_id = a.player_id AND g.game_date >= a.game_date
     ASOF LEFT JOIN known b
-        ON g.season_id = b.season_id AND g.player_id = b.player_id AND g.game_date <= b.game_date)"""
+        ON g.season_id = b.season_id AND g.player_id = b.player_id
+            AND g.game_date <= b.game_date)"""
 
 GAME_SAVE_RATES = f"""
 SELECT {GAME_KEY}, shots_against, goals_against, {SAVE_PCT} AS save_pct FROM {GOALIE_GAMES}"""

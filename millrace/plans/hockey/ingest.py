@@ -90,7 +90,9 @@ class SeasonIngest:
             for name in ("roster_responses", "gamelog_responses")
         )
         logs = logs.where(F.col("game_type") == self.game_type)
-        runs = semi_join(rosters, teams, ["team_abbr"]).select("run_at").union(logs.select("run_at"))
+        runs = semi_join(rosters, teams, ["team_abbr"]).select("run_at").union(
+            logs.select("run_at")
+        )
         pending = self._merged.pending(runs, "run_at")
         is_pending = in_batches("run_at", pending)
 
@@ -117,7 +119,9 @@ class SeasonIngest:
         folder = files.join(self.warehouse_dir, kind.replace(" ", "_"), self._feed)
         return PartitionedTable(self.spark, folder, partition_by="batch_id")
 
-    def _parse_logs(self, logs: DataFrame, roster_answers: DataFrame, teams: DataFrame) -> DataFrame:
+    def _parse_logs(
+        self, logs: DataFrame, roster_answers: DataFrame, teams: DataFrame
+    ) -> DataFrame:
         """The log answers of this role's players, each with their last roster entry of that run.
 
         The join comes first, so the bodies of all other players are never parsed.
@@ -157,8 +161,8 @@ class SeasonIngest:
         rows = latest_per_key(run, DAY_KEY, ["run_at", "response_id", "entry_no"]).select(columns)
 
         export = files.join(self.warehouse_dir, "exports", f"{self._feed}_{batch_id}")
-        write_csv(rows, export)
-        loaded = read_csv(self.spark, export, rows.schema)
+        write_csv(rows, export, keep_empty=True)
+        loaded = read_csv(self.spark, export, rows.schema, keep_empty=True)
         staged_rows = self.staging.stage(loaded, time_literal(batch_time(batch_id)))
         log.info("staged %d rows of run %s", staged_rows, batch_id)
         staged = self.staging.read([batch_id]).select(*columns, "batch_id")

@@ -4,7 +4,8 @@ from millrace.plans.hockey.archive_sql import GAME_KEY, GOALIE_GAMES, MATCHUP, S
 from millrace.plans.sql_parts import latest, total, union_all
 
 TEAM_DIMENSION = f"""
-SELECT franchise_id AS id, abbr, name, logo, conference.name AS conference, division.name AS division
+SELECT franchise_id AS id, abbr, name, logo, conference.name AS conference,
+    division.name AS division
 FROM {latest("teams", "franchise_id")} WHERE franchise_id IS NOT NULL"""
 
 GOALIE_LOG_TABLE = f"""

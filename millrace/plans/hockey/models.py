@@ -49,7 +49,9 @@ def skater_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         amounts |= {f"games_{stat}": F.isnotnull(stat).cast("int") for stat in stats}
         before = totals_to_date(history, ["player_id"], "game_date", False, **amounts)
         form = [_shrunk_excess(stat, averages[stat]).alias(f"form_{stat}") for stat in stats]
-        return lookup(rows, before.select("player_id", "game_date", *form), ["player_id", "game_date"])
+        return lookup(
+            rows, before.select("player_id", "game_date", *form), ["player_id", "game_date"]
+        )
 
     features = ["at_home", *[f"form_{stat}" for stat in stats]]
     model = fit_linear_model(
@@ -119,7 +121,8 @@ def _with_team_edges(games: DataFrame, records: DataFrame, margins: tuple[str, .
         **{margin: F.col(margin) for margin in margins},
     )
     played = F.col("decisions") / 2 + _TEAM_PRIOR_GAMES
-    form = before.select("team", "game_date", F.struct(*[(F.col(m) / played).alias(m) for m in margins]))
+    averages = F.struct(*[(F.col(margin) / played).alias(margin) for margin in margins])
+    form = before.select("team", "game_date", averages)
     for venue in ("home", "road"):
         key = [f"{venue}_team", "game_date"]
         games = lookup(games, form.toDF(*key, venue), key)
@@ -135,4 +138,6 @@ def skater_style_clusters(
         read_games(spark, data_dir, SKATER), PLAYER_SEASON, games=F.count("*"), **rates
     )
     regulars = materialize(seasons.where(F.col("games") >= min_games))
-    return regulars.withColumn("style_id", fit_clusters(regulars, PLAYER_SEASON, list(rates), styles))
+    return regulars.withColumn(
+        "style_id", fit_clusters(regulars, PLAYER_SEASON, list(rates), styles)
+    )

@@ -21,7 +21,8 @@ def _spelling(column: str) -> str:
 
 ROSTER_ENTRIES = f"""(
     SELECT response_id, run_at, season_id::BIGINT AS season_id, team_abbr AS current_team, entry_no,
-        {_fields("BIGINT", ["id", "sweater_number", "height_in_centimeters", "weight_in_kilograms"])},
+        {_fields("BIGINT", ["id", "sweater_number"])},
+        {_fields("BIGINT", ["height_in_centimeters", "weight_in_kilograms"])},
         {_fields("VARCHAR", ["headshot", "position_code", "shoots_catches"])},
         {_fields("VARCHAR", ["birth_date", "birth_country"])},
         {_spelling("first_name")}, {_spelling("last_name")}
@@ -56,7 +57,8 @@ _LAST_LOGS = f"""(SELECT * FROM {_READABLE_LOGS} QUALIFY row_number() OVER (
 ROSTER_DIMENSION = f"""
 SELECT run_at, season_id, {PLAYER_COLUMNS} FROM {ROSTER_ENTRIES}
 QUALIFY row_number() OVER (
-    PARTITION BY run_at, season_id, current_team, id ORDER BY response_id DESC, entry_no DESC) = 1"""
+    PARTITION BY run_at, season_id, current_team, id ORDER BY response_id DESC,
+        entry_no DESC) = 1"""
 
 GAME_LOG_FACTS = f"""
 SELECT response_id, entry_no, player_id, season_id, game_type, game_id, game_date, {MATCHUP},

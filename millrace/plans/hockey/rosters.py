@@ -19,7 +19,8 @@ _WHO = ("season_id", "id", "first_name", "last_name")
 
 
 def _is_goalie_from(country: str) -> Column:
-    return equals_ignoring_case("birth_country", country) & equals_ignoring_case("position_code", "G")
+    is_goalie = equals_ignoring_case("position_code", "G")
+    return is_goalie & equals_ignoring_case("birth_country", country)
 
 
 def tallest_players(spark: SparkSession, data_dir: str) -> DataFrame:

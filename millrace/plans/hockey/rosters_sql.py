@@ -4,9 +4,8 @@ from millrace.plans.hockey.archive_sql import LABEL, PLAYER_COLUMNS, ROSTERS
 from millrace.plans.sql_parts import latest, union_all
 
 _CANADIAN_GOALIE = "upper(birth_country) = 'CAN' AND upper(position_code) = 'G'"
-_TEXT_COLUMNS = (
-    "headshot first_name last_name position_code shoots_catches birth_date birth_country current_team"
-).split()
+_NUMBER_COLUMNS = ("id", "sweater_number", "height_in_centimeters", "weight_in_kilograms")
+_TEXT_COLUMNS = [name for name in PLAYER_COLUMNS.split(", ") if name not in _NUMBER_COLUMNS]
 
 TALLEST_PLAYERS = f"""
 SELECT season_id, id, first_name, last_name, position_code, current_team, height_in_centimeters
@@ -19,7 +18,8 @@ OLDEST_GOALIES = f"""
 SELECT season_id, id, first_name, last_name, current_team, birth_date,
     birth_date = min(birth_date) OVER season AS oldest_overall
 FROM {ROSTERS} WINDOW season AS (PARTITION BY season_id)
-QUALIFY {_CANADIAN_GOALIE} AND birth_date = min(birth_date) FILTER ({_CANADIAN_GOALIE}) OVER season"""
+QUALIFY {_CANADIAN_GOALIE} AND birth_date = min(birth_date) FILTER ({_CANADIAN_GOALIE})
+    OVER season"""
 
 PLAYER_ROLES = f"""
 SELECT CASE WHEN position_code = 'G' THEN 'goalie' ELSE 'skater' END AS player_role, season_id, id,

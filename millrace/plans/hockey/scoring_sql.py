@@ -22,7 +22,8 @@ FROM (
 QUALIFY place <= 10"""
 
 BEST_GAMES = f"""
-SELECT row_number() OVER (ORDER BY points DESC NULLS LAST, goals DESC NULLS LAST, {GAME_KEY}) AS place,
+SELECT row_number() OVER (ORDER BY points DESC NULLS LAST, goals DESC NULLS LAST, {GAME_KEY})
+    AS place,
     {GAME_KEY}, goals, assists, points
 FROM {SKATER_GAMES} QUALIFY place <= 10"""
 

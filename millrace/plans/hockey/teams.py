@@ -38,10 +38,14 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.array_position(F.lit(list(_DECISIONS)), F.col("decision"))
     decided = read_games(spark, data_dir, GOALIE).where(place > 0)
     results = group_aggregates(decided, [*_TEAM_SEASON, "game_id"], result=F.min(place))
-    counts = {name: F.count_if(F.col("result") == n) for n, name in enumerate(_DECISIONS.values(), 1)}
+    counts = {
+        name: F.count_if(F.col("result") == n) for n, name in enumerate(_DECISIONS.values(), 1)
+    }
     records = group_aggregates(results, _TEAM_SEASON, **counts)
 
-    teams = latest_per_key(flat_teams(read_table(spark, data_dir, "teams")), ["abbr"], LANDING_ORDER)
+    teams = latest_per_key(
+        flat_teams(read_table(spark, data_dir, "teams")), ["abbr"], LANDING_ORDER
+    )
     table = lookup(records, teams.select("abbr", "division"), {"team_abbrev": "abbr"}).selectExpr(
         *_TEAM_SEASON,
         "coalesce(division, 'Unknown') AS division",

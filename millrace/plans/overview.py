@@ -39,7 +39,9 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {}
     for role in (SKATER, GOALIE):
         games = read_games(spark, data_dir, role).select(*role.stats, "toi_in_seconds")
-        tables[role.table] = games.select(*[name for name, kind in games.dtypes if kind != "string"])
+        tables[role.table] = games.select(
+            *[name for name, kind in games.dtypes if kind != "string"]
+        )
 
     study = ("num_course_taken", "time_spent_hrs")
     students = fill_defaults(read_table(spark, data_dir, "students"), dict.fromkeys(study, 0))

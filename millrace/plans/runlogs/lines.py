@@ -1,8 +1,11 @@
 """The layout of a log line: ``MM/dd/yyyy HH:mm:ss - LEVEL - [Version N: ]text``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.parquet import holds_tables, read_table
+from millrace.sources.text_files import read_numbered_lines
+
 # The same layout for Python's logging, so that the refresh writes what these jobs read.
 LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
 LOG_TIME_FORMAT = "%m/%d/%Y %H:%M:%S"
@@ -11,6 +14,14 @@ _HEADER = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} - ([
 _VERSION = r"\AVersion ([0-9]{1,18}): "
 
 
+def read_logs(spark: SparkSession, location: str) -> DataFrame:
+    """The ``run_logs`` table of a folder of tables, or else text files as one log each."""
+    if holds_tables(spark, location):
+        return read_table(spark, location, "run_logs")
+    lines = read_numbered_lines(spark, location)
+    return lines.selectExpr("xxhash64(file) AS log_id", "line_no", "text AS line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s ``logged_at``, ``log_level``, ``message``, ``version`` and ``text``.
 

@@ -11,8 +11,7 @@ from millrace.functions.measures import total
 from millrace.functions.times import seconds_between
 from millrace.operators.aggregates import first_non_null, last_non_null
 from millrace.operators.ordered import following, last_known, previous, remaining_sum, scan
-from millrace.plans.runlogs.lines import parse_lines
-from millrace.sources.parquet import read_table
+from millrace.plans.runlogs.lines import parse_lines, read_logs
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
 from millrace.tables.loading import replace_into
@@ -23,7 +22,7 @@ _RUN = ("log_id", "version")
 
 def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per logged event, with the lines that continue it as its ``detail``."""
-    logs = read_table(spark, data_dir, "run_logs")
+    logs = read_logs(spark, data_dir)
     is_event = F.col("logged_at").isNotNull()
     owner = {"event_line": last_known(F.when(is_event, F.col("line_no")))}
     lines = scan(parse_lines(logs.distinct()), ["log_id"], ["line_no"], owner, sized_like=logs)
@@ -48,7 +47,7 @@ def run_status_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line without a version belongs to the run of the nearest earlier line that has one.
     """
-    logs = read_table(spark, data_dir, "run_logs")
+    logs = read_logs(spark, data_dir)
     level = F.col("log_level")
     events = parse_lines(logs.distinct()).withColumn(
         "error", F.when(level == "ERROR", F.col("message"))
@@ -105,7 +104,7 @@ def run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     A run that is already in the table is replaced, so running again adds no second row.
     """
-    logs = read_table(spark, data_dir, "run_logs")
+    logs = read_logs(spark, data_dir)
     rebuild = F.when(F.col("outcome") == "rebuilt", F.struct("rows_after"))
     earlier = {"earlier": previous(rebuild)}
     runs = scan(_runs(logs.distinct()), ["log_id"], ["version"], earlier, sized_like=logs)
@@ -123,7 +122,7 @@ def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A skip after a failure is the sign of a change that was marked as handled too early.
     """
-    logs = read_table(spark, data_dir, "run_logs")
+    logs = read_logs(spark, data_dir)
     outcome = F.col("outcome")
     rebuild = F.when(outcome == "rebuilt", F.struct("version", "started_at", "skips_ahead"))
     ahead = {

@@ -46,7 +46,8 @@ WITH events AS (SELECT * FROM {LINES} WHERE logged_at IS NOT NULL)
 SELECT e.log_id, v.version, min(e.logged_at) AS started_at, max(e.logged_at) AS ended_at,
     count(*) AS line_count, count(*) FILTER (e.log_level = 'WARNING') AS warnings,
     count(*) FILTER (e.log_level = 'ERROR') AS errors,
-    arg_min(e.message, e.line_no) FILTER (e.log_level = 'ERROR') AS first_error, errors = 0 AS passed
+    arg_min(e.message, e.line_no) FILTER (e.log_level = 'ERROR') AS first_error,
+        errors = 0 AS passed
 FROM events e ASOF JOIN (SELECT * FROM events WHERE version IS NOT NULL) v
     ON e.log_id = v.log_id AND e.line_no >= v.line_no
 GROUP BY 1, 2"""

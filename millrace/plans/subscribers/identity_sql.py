@@ -33,4 +33,5 @@ links AS MATERIALIZED (
 reach AS (
     SELECT uuid, uuid AS other FROM accounts
     UNION SELECT uuid, b FROM reach JOIN links ON other = a)
-SELECT uuid, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size FROM reach GROUP BY 1"""
+SELECT uuid, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size FROM reach
+    GROUP BY 1"""

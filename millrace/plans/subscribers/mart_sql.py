@@ -28,7 +28,8 @@ def mart(table: str) -> str:
     return f"""(
     SELECT s.*, coalesce(c.career_path_name, 'Unknown') AS career_path_name,
         coalesce(c.hours_to_complete, 0) AS hours_to_complete,
-        coalesce(j.job_category, 'Unknown') AS job_category, coalesce(j.avg_salary, 0) AS avg_salary,
+        coalesce(j.job_category, 'Unknown') AS job_category,
+            coalesce(j.avg_salary, 0) AS avg_salary,
         s.time_spent_hrs > coalesce(c.hours_to_complete, 0) AS _completed_path
     FROM {clean_students(table)} s
     LEFT JOIN (SELECT DISTINCT * FROM courses) c ON s.career_path_id = c.career_path_id
@@ -62,7 +63,8 @@ judged AS (
     FROM checks)
 SELECT * EXCLUDE (turn), coalesce((
     SELECT arg_max(e.observed, e.turn) FROM judged e
-    WHERE e.published AND e.check_name = 'row_count' AND e.turn <= judged.turn), 0) AS production_rows
+    WHERE e.published AND e.check_name = 'row_count' AND e.turn <= judged.turn), 0)
+        AS production_rows
 FROM judged"""
 
 DISTINCT_STUDENTS = "SELECT DISTINCT * FROM students"

@@ -48,7 +48,9 @@ def path_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = with_category_effect(rows, "job_id", "label", "job").withColumns(features)
     probability = fit_linear_model(rows, [*features, "job"], "label", "binomial", fallback=0.5)
-    return rows.where("NOT established").select("uuid", "completed", probability.alias("probability"))
+    return rows.where("NOT established").select(
+        "uuid", "completed", probability.alias("probability")
+    )
 
 
 def impute_courses_taken(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def publish_subscribers(
         check_row_count(rejected, 0, name="numeric_text"),
     ]
     production = Releases(spark, _production_folder(output_dir))
-    audit_and_publish(production, staged, union_by_name(checks), _audit_folder(output_dir, candidate))
+    audit_and_publish(
+        production, staged, union_by_name(checks), _audit_folder(output_dir, candidate)
+    )
     return mart.read_published(spark, production.folder)
 
 

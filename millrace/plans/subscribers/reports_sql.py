@@ -30,7 +30,8 @@ SELECT uuid,
         AS change_type,
     CASE WHEN change_type = 'changed' THEN concat_ws(',', {_DIFFERENCES}) END AS changed_fields
 FROM (SELECT uuid, {_VALUE_SETS} FROM {clean_students("students_prior")} GROUP BY uuid) p
-FULL JOIN (SELECT uuid, {_VALUE_SETS} FROM {clean_students("students")} GROUP BY uuid) c USING (uuid)
+FULL JOIN (SELECT uuid, {_VALUE_SETS} FROM {clean_students("students")} GROUP BY uuid) c
+    USING (uuid)
 WHERE uuid IS NOT NULL AND changed_fields IS DISTINCT FROM ''"""
 
 SNAPSHOT_DRIFT = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import distinct_estimate
 from millrace.functions.text import ascii_words
 from millrace.operators.ordered import number_rows
-from millrace.sources.parquet import read_for_parsing, table_path
+from millrace.sources.parquet import holds_tables, read_for_parsing
 from millrace.sources.text_files import read_text, write_lines
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
@@ -28,8 +28,8 @@ def lower_case_words(corpus: DataFrame, *keep: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, location: str) -> DataFrame:
-    """The ``documents`` table in ``location`` or, without one, the UTF-8 text files there."""
-    if files.exists(spark, table_path(location, "documents")):
+    """The ``documents`` table of a folder of tables, or else the lines of UTF-8 text files."""
+    if holds_tables(spark, location):
         return read_for_parsing(spark, location, "documents")
     return read_text(spark, location)
 

@@ -1,10 +1,12 @@
 """CSV in the common dialect: UTF-8, a header in every file, inner quotes doubled.
 
 Spark's defaults escape quotes with a backslash and trim spaces; the options here keep every
-value as it is. Null is an empty field, so an empty string comes back as null.
+value as it is. Null is an empty field, and so is an empty string, which therefore comes back as
+null. With ``keep_empty`` on both sides an empty string is quoted instead, and survives.
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,16 +30,21 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, keep_empty: bool = False) -> None:
     """Export ``rows`` as part files in ``folder``, replacing an earlier export."""
     files.require_replaceable(rows.sparkSession, folder)
-    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(folder, mode="overwrite", emptyValue='""' if keep_empty else "")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = False
+) -> DataFrame:
     """Read CSV by column position under ``schema``, skipping headers and inferring nothing."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # A bare empty field is always null. A quoted one is too, unless null has another spelling.
+    null_spelling = uuid.uuid4().hex if keep_empty else ""
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue=null_spelling)
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str, table: str) -> DataFrame:

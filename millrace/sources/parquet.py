@@ -20,6 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def holds_tables(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder of source tables, rather than, say, of text files."""
+    return files.any_match(spark, table_path(location, "*"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table under its declared schema.
 

@@ -6,14 +6,16 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from millrace.operators.joins import lookup
+from millrace.operators.joins import anti_join
 from millrace.storage import files
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Fetch = Callable[[dict], tuple[int, str | None]]
 
+_ANSWER = pa.schema(
+    {
+        "fetched_at": pa.timestamp("us"),
+        "http_status": pa.int64(),
+        "payload": pa.string(),
+        "error": pa.string(),
+    }
+)
+
 # Payloads may be large, so a task hands them on in small batches.
 _ANSWERS_PER_BATCH = 500
 
@@ -35,8 +46,9 @@ def fetch_by_key(
     requests_per_second: float = 5.0,
     workers: int = 10,
 ) -> DataFrame:
-    """Ask once for every distinct key and return the stored ``keys``, ``payload`` and ``error``.
+    """Ask once for every distinct key and return the stored answers.
 
+    An answer has the ``keys``, ``fetched_at`` (in UTC), ``http_status``, ``payload`` and ``error``.
     ``fetch`` runs on the executors. It takes a request row as a dict and returns the HTTP status
     and the body, or raises. Any status but 200 and any exception becomes that key's ``error``
     and stops nothing else.
@@ -47,14 +59,12 @@ def fetch_by_key(
     if requests_per_second <= 0:
         raise ValueError("requests_per_second must be positive")
     spark = requests.sparkSession
-    schema = StructType(
-        [requests.schema[key] for key in keys]
-        + [StructField(name, StringType()) for name in ("payload", "error")]
-    )
+    answer_fields = from_arrow_schema(_ANSWER, prefer_timestamp_ntz=True).fields
+    schema = StructType([requests.schema[key] for key in keys] + answer_fields)
     pending = requests.dropDuplicates(list(keys))
     if files.exists(spark, folder):
-        answered = spark.read.schema(schema).parquet(folder).select(*keys)
-        pending = lookup(pending, answered, keys, "left_anti", match_nulls=True)
+        answered = spark.read.schema(schema).parquet(folder)
+        pending = anti_join(pending, answered, keys, match_nulls=True)
 
     worker = _Worker(list(keys), fetch, requests_per_second, workers)
     outcome = Observation()
@@ -78,9 +88,9 @@ class _Worker:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 requests = batch.slice(start, _ANSWERS_PER_BATCH)
                 answers = [self._ask(request) for request, _ in zip(requests.to_pylist(), turns)]
-                payloads, errors = (pa.array(part, pa.string()) for part in zip(*answers))
-                keys = requests.select(self.keys)
-                yield keys.append_column("payload", payloads).append_column("error", errors)
+                columns = pa.RecordBatch.from_pylist(answers, _ANSWER).columns
+                key_columns = requests.select(self.keys).columns
+                yield pa.record_batch(key_columns + columns, self.keys + _ANSWER.names)
 
     def _turns(self, worker: int) -> Iterator[None]:
         """Yield whenever this worker may send a request.
@@ -97,11 +107,13 @@ class _Worker:
                 time.sleep(wait)
             yield
 
-    def _ask(self, request: dict) -> tuple[str | None, str | None]:
+    def _ask(self, request: dict) -> dict:
+        sent = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
         try:
             status, body = self.fetch(request)
         except TimeoutError:
-            return None, "timeout"
+            return sent | {"error": "timeout"}
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-        return (body, None) if status == 200 else (None, f"http_{status}")
+            return sent | {"error": f"{type(error).__name__}: {error}"}
+        outcome = {"payload": body} if status == 200 else {"error": f"http_{status}"}
+        return sent | {"http_status": status} | outcome

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
+from millrace.operators.ordered import running_sum, scan
 from millrace.storage import files
 
 
@@ -19,9 +20,19 @@ def read_text(spark: SparkSession, path: str, whole_files: bool = False) -> Data
     )
 
 
-def write_lines(
-    rows: DataFrame, column: str, order: Sequence[ColumnOrName], folder: str
-) -> None:
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The columns ``file``, ``line_no`` from 1 and ``text``, also for files split between tasks."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    )
+    numbered = scan(lines, ["file"], ["split", "place"], {"line_no": running_sum(F.lit(1))})
+    return numbered.select("file", "line_no", "text")
+
+
+def write_lines(rows: DataFrame, column: str, order: Sequence[ColumnOrName], folder: str) -> None:
     """Write one value per line, replacing an earlier list.
 
     The lines are in ``order`` across the part files, taken by name.

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob ``pattern``."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder rather than a file or nothing."""
     system, location = _resolve(spark, path)

@@ -50,7 +50,9 @@ def _receipts(answers: DataFrame, stored_games: DataFrame) -> DataFrame:
         F.count("*").alias("games_stored"), F.count_if("flagged").alias("flagged_games")
     )
     outcome = F.coalesce("failure", F.when(F.size("document") == 0, "empty").otherwise("loaded"))
-    outcomes = answers.select("response_id", F.col("player_id").cast("long"), outcome.alias("outcome"))
+    outcomes = answers.select(
+        "response_id", F.col("player_id").cast("long"), outcome.alias("outcome")
+    )
     return lookup(outcomes, counts, ["response_id"]).fillna({"games_stored": 0, "flagged_games": 0})
 
 
@@ -95,7 +97,7 @@ def stream_fetch_completeness(
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep request, throttling and failure counts for ten-minute windows, one every five minutes."""
+    """Keep request, throttling and failure counts for sliding ten-minute windows."""
     output_dir = output_dir or new_folder(spark, "health-stream")
     answers = stream_table(spark, data_dir, "gamelog_responses", output_dir)
     status = F.col("http_status")

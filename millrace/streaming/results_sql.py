@@ -21,7 +21,8 @@ SELECT game_date, game_id, player_id, season_id, {MATCHUP}, {GOALIE_STATS}, toi_
 FROM {latest(typed(GOALIE_RECORDS), "game_date, game_id, player_id")} WHERE game_date IS NOT NULL"""
 
 STREAM_TOP_SCORERS = f"""
-SELECT season_id, row_number() OVER (PARTITION BY season_id ORDER BY points DESC, player_id) AS place,
+SELECT season_id, row_number() OVER (PARTITION BY season_id ORDER BY points DESC, player_id)
+    AS place,
     * EXCLUDE (season_id)
 FROM (SELECT season_id, player_id, count(*) AS games, {SCORING} FROM {SKATER_GAMES} GROUP BY 1, 2)
 QUALIFY place <= 10"""
@@ -88,7 +89,8 @@ WITH errors AS (
 SELECT log_id, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS errors,
     first(message ORDER BY logged_at, line_no) AS first_message
 FROM (
-    SELECT *, count(*) FILTER (starts_anew) OVER (PARTITION BY log_id ORDER BY logged_at) AS incident
+    SELECT *, count(*) FILTER (starts_anew)
+        OVER (PARTITION BY log_id ORDER BY logged_at) AS incident
     FROM errors)
 GROUP BY log_id, incident"""
 

@@ -64,7 +64,9 @@ class CorrectionLog(BatchLog):
         return semi_join(in_range.select(*batch.columns), batch, self.keys)
 
 
-def add_to_totals(table: StoredTable, changes: DataFrame, keys: Sequence[str], batch_no: int) -> None:
+def add_to_totals(
+    table: StoredTable, changes: DataFrame, keys: Sequence[str], batch_no: int
+) -> None:
     """Add the other columns of ``changes`` to the stored totals of their ``keys``.
 
     A total remembers the last batch that it includes, so no batch is added twice.

@@ -24,7 +24,9 @@ _PROGRESS = """
 """
 
 # Merge sessions within each task first, so that a flood of errors is shuffled as one row.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_SESSIONS_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 def stream_subscriber_progress(

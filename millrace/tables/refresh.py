@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import SourceError
 from millrace.operators.cleaning import stack
 from millrace.storage import files
 from millrace.storage.journal import Journal
@@ -31,6 +32,9 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     It is compared for equality, so a replacement with an older time is a change too.
     """
+    for path in paths:
+        if not files.exists(spark, path):
+            raise SourceError(f"there is nothing at {path}")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     stamps = listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
     return content_fingerprint({"files": stamps})

@@ -7,6 +7,9 @@ import pytest
 
 from millrace.operators.ordered import MAX_GROUP_ROWS_SETTING
 from millrace.session import build_session, session_settings
+from millrace.sources.literals import literal_table
+from tests.odd_rows import odd_tables
+from tests.support import load_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +31,28 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, data_root, tmp_path_factory) -> str:
+    """The smallest sample tables with awkward rows added to each."""
+    odd = odd_tables()
+    tables = {
+        name: rows + odd[name] for name, rows in load_rows(data_root / "sf0.001", *odd).items()
+    }
+    return write_tables(tmp_path_factory.mktemp("odd"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """All source tables, without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """``table(schema, *rows)`` builds a DataFrame."""
+    return lambda schema, *rows: literal_table(spark, rows, schema)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -35,6 +60,6 @@ def output_dir(tmp_path) -> str:
 
 @pytest.fixture
 def tiny_group_limit(spark):
-    """Make every group of more than five rows count as hot."""
-    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: "5"}):
+    """Make every group of more than two rows count as hot."""
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: "2"}):
         yield

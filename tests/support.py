@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,10 @@ _SPARK_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Ends a job half way in a test."""
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write one Parquet file of the source table ``name``. Fields that a row omits are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -37,6 +42,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def load_rows(data_dir: str | Path, *names: str) -> dict[str, list[dict]]:
+    """The rows of the named source tables."""
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names}
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
@@ -80,3 +90,20 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below ``folder``. A rewritten file has a new name."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def stop_at_call(monkeypatch, owner: object, name: str, call: int, error: type = Stop) -> None:
+    """Make the ``call``-th use of ``owner.name`` raise; all other uses work as before."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == call:
+            raise error
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, stopping)
