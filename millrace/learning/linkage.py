@@ -64,11 +64,12 @@ def link_records(
     )
     # There is one pattern per combination of levels, whatever the data.
     scored = groups.where("hub < last").join(F.broadcast(patterns), levels)
-    matches = lookup(signatures, scored, [*levels, *keys], "inner")
+    agreement = sum(map(F.col, levels))
+    matches = lookup(signatures.where(agreement > 0), scored, [*levels, *keys], "inner")
 
     links = matches.where(F.col("match_probability") >= threshold).select("id", "hub")
     clusters = connected_components(records.select(id_column).distinct(), links)
-    merit = F.struct("match_probability", sum(map(F.col, levels)), "evidence")
+    merit = F.struct("match_probability", agreement, "evidence")
     best = matches.groupBy(F.col("id").alias(id_column)).agg(F.max(merit).alias("best"))
     best = best.select(id_column, "best.match_probability", "best.evidence")
     return lookup(clusters, best, [id_column]).fillna({"match_probability": 0.0})

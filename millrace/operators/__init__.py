@@ -1 +1,5 @@
-"""Functions from DataFrames to a DataFrame. They take column names and know no domain."""
+"""Functions from DataFrames to a DataFrame. They take column names and know no domain.
+
+Most only build a plan. Those that measure their input or store an intermediate table, such as
+running values, quantiles and graphs, run Spark jobs when they are called.
+"""

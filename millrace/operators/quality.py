@@ -15,7 +15,8 @@ from millrace.functions.measures import total
 from millrace.functions.text import names_where
 from millrace.operators.cleaning import known_value
 from millrace.operators.duplicates import distinct_with_copies
-from millrace.operators.joins import anti_join
+from millrace.operators.joins import anti_join, semi_join
+from millrace.storage.scratch import materialize
 
 
 def null_cells(rows: DataFrame) -> Column:
@@ -58,8 +59,13 @@ def primary_key_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``column`` refers to no parent's ``key``. A null refers to nothing."""
-    return anti_join(children.where(F.col(column).isNotNull()), parents, {column: key})
+    """The rows whose ``column`` refers to no parent's ``key``. A null refers to nothing.
+
+    The unknown values are found first. They are usually few, and then the children are never
+    shuffled, however large both tables are.
+    """
+    values = children.select(column).where(F.col(column).isNotNull()).distinct()
+    return semi_join(children, materialize(anti_join(values, parents, {column: key})), [column])
 
 
 def split_by_faults(rows: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,7 @@ def top_k(
     """The first ``k`` rows in ``order`` of each group, or of the table, with their ``place``.
 
     Every task keeps its own first ``k`` per group before the shuffle, so groups may be any size.
+    Spark does that up to ``spark.sql.optimizer.windowGroupLimitThreshold``, a ``k`` of 1000.
     """
     if not by:
         rows = rows.orderBy(*order).limit(k)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import SourceError
 from millrace.functions.measures import nan_to_null
 from millrace.functions.parsing import parse_date, parse_duration
 from millrace.operators.cleaning import split_by, unwrap
@@ -111,6 +112,14 @@ def read_games(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
     return typed_games(latest_games(read_table(spark, data_dir, role.table)))
 
 
+def read_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``team_abbr`` of every team record. Without teams there is no league, so it fails."""
+    teams = read_table(spark, data_dir, "teams").select(F.col("abbr").alias("team_abbr"))
+    if teams.isEmpty():
+        raise SourceError(f"there are no teams in {data_dir}")
+    return teams
+
+
 def flat_teams(records: DataFrame) -> DataFrame:
     """Team records with the franchise as ``id``, and conference and division by name."""
     named = unwrap(records, ["conference", "division"], "name")

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.errors import SourceError
 from millrace.functions.measures import zero_if_null
 from millrace.functions.times import time_literal
 from millrace.operators.cleaning import tag
 from millrace.operators.joins import anti_join
 from millrace.operators.ordered import number_rows
-from millrace.plans.hockey.ingest import CURRENT_SEASON, REGULAR_SEASON
-from millrace.plans.hockey.responses import parse_rosters, roster_entries
+from millrace.plans.hockey.archive import read_team_codes
+from millrace.plans.hockey.responses import (
+    CURRENT_SEASON,
+    REGULAR_SEASON,
+    parse_rosters,
+    roster_entries,
+)
 from millrace.sources.literals import empty_table
-from millrace.sources.parquet import read_table, table_path
+from millrace.sources.parquet import table_path
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.service import Fetch, fetch_by_key
 from millrace.storage import files
@@ -50,9 +54,7 @@ class Fetcher:
         A player on two rosters is asked for once. Called again with the same ``run_at``, a
         stopped run goes on and a finished one does nothing.
         """
-        teams = read_table(spark, data_dir, "teams").selectExpr("abbr AS team_abbr")
-        if teams.isEmpty():
-            raise SourceError(f"there are no teams in {data_dir}")
+        teams = read_team_codes(spark, data_dir)
         run = {"run_at": time_literal(run_at), "season_id": season_id}
         payloads = files.join(data_dir, "_fetched", f"{run_at:%Y%m%d%H%M%S%f}-{season_id}")
 

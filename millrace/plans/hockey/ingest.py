@@ -6,21 +6,28 @@ rosters, exported, staged and merged as one batch.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.errors import SourceError
 from millrace.functions.times import batch_stamp, batch_time, time_literal
-from millrace.operators.cleaning import split_by, split_missing, stack, tag
+from millrace.operators.cleaning import split_by, split_missing, stack, union_by_name
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import lookup, semi_join
 from millrace.plans.hockey import responses, warehouse
-from millrace.plans.hockey.archive import DAY_KEY, GOALIE, MATCHUP, PLAYER_COLUMNS, SKATER, Role
+from millrace.plans.hockey.archive import (
+    DAY_KEY,
+    GOALIE,
+    MATCHUP,
+    PLAYER_COLUMNS,
+    SKATER,
+    Role,
+    read_team_codes,
+)
+from millrace.plans.hockey.responses import CURRENT_SEASON, REGULAR_SEASON
 from millrace.session import side_by_side
 from millrace.sources.csv_files import read_csv, write_csv
-from millrace.sources.parquet import read_for_parsing, read_table
+from millrace.sources.parquet import read_for_parsing
 from millrace.storage import files
 from millrace.storage.scratch import cached, materialize, new_folder
 from millrace.tables.loading import merge_into
@@ -29,11 +36,6 @@ from millrace.tables.stored import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-CURRENT_SEASON = "20242025"
-
-# The service's game types.
-PRE_SEASON, REGULAR_SEASON, PLAYOFFS = 1, 2, 3
-
 
 def skater_season_ingest(
     spark: SparkSession,
@@ -59,93 +61,82 @@ def goalie_season_ingest(
     return SeasonIngest(spark, output_dir, GOALIE, season_id, game_type).run(data_dir)
 
 
-@dataclass
 class SeasonIngest:
-    """The ingest of one role, season and game type into the warehouse at ``warehouse_dir``.
+    """The ingest of one role, season and game type into the warehouse at ``folder``.
 
     Runs that are already merged are skipped. Production rows remember their batch, so repeating a
     run, or restarting after a stop, gives the same table.
     """
 
-    spark: SparkSession
-    warehouse_dir: str
-    role: Role
-    season_id: str
-    game_type: int
-
-    def __post_init__(self) -> None:
-        table = f"{self.role.name}_performance"
-        self._feed = f"{table}_{self.season_id}_{self.game_type}"
-        self.production = warehouse.production_table(self.spark, self.warehouse_dir, table)
-        self.staging = warehouse.staging_table(self.spark, self.warehouse_dir, self._feed)
-        self._merged = warehouse.merged_batches(self.spark, self.warehouse_dir, self._feed)
+    def __init__(
+        self, spark: SparkSession, folder: str, role: Role, season_id: str, game_type: int
+    ):
+        self.spark, self.role, self.season_id, self.game_type = spark, role, season_id, game_type
+        table = f"{role.name}_performance"
+        feed = f"{table}_{season_id}_{game_type}"
+        self.production = warehouse.production_table(spark, folder, table)
+        self.staging = warehouse.staging_table(spark, folder, feed, coarse=True)
+        self.failed_answers, self.rejected_games = (
+            PartitionedTable(spark, files.join(folder, name, feed), partition_by="batch_id")
+            for name in ("failed_answers", "rejected")
+        )
+        self._merged = warehouse.merged_batches(spark, folder, feed)
+        self._export_prefix = files.join(folder, "exports", feed)
 
     def run(self, data_dir: str) -> DataFrame:
         """Merge the pending runs, oldest first, and return production."""
-        teams = read_table(self.spark, data_dir, "teams").selectExpr("abbr AS team_abbr")
-        if teams.isEmpty():
-            raise SourceError(f"there are no teams in {data_dir}")
-        rosters, logs = (
-            read_for_parsing(self.spark, data_dir, name).where(F.col("season_id") == self.season_id)
-            for name in ("roster_responses", "gamelog_responses")
-        )
+        teams = read_team_codes(self.spark, data_dir)
+        rosters = self._read_answers(data_dir, "roster_responses")
+        logs = self._read_answers(data_dir, "gamelog_responses")
         logs = logs.where(F.col("game_type") == self.game_type)
-        runs = semi_join(rosters, teams, ["team_abbr"]).select("run_at").union(
-            logs.select("run_at")
-        )
-        pending = self._merged.pending(runs, "run_at")
+
+        usable = union_by_name([semi_join(rosters, teams, ["team_abbr"]), logs])
+        pending = self._merged.pending(usable, "run_at")
         is_pending = in_batches("run_at", pending)
+        games = self._parse(teams, rosters.where(is_pending), logs.where(is_pending))
 
-        with cached(responses.parse_rosters(rosters.where(is_pending))) as roster_answers:
-            log_answers = self._parse_logs(logs.where(is_pending), roster_answers, teams)
-            games = responses.game_entries(log_answers, keep=["batch_id", *PLAYER_COLUMNS])
-            rejected, accepted = split_missing(games, DAY_KEY)
-            stats_sent, *_ = side_by_side(
-                self.spark,
-                lambda: self._newer_stats_sent(games),
-                lambda: self._report("failed answers", self._failures(roster_answers, log_answers)),
-                lambda: self._report("rejected games", rejected.distinct()),
-            )
-
-        self.production.declare(games.select(*self._columns([]), "batch_id").schema)
+        rejected, accepted = split_missing(games, DAY_KEY)
+        stats_sent, _ = side_by_side(
+            self.spark,
+            lambda: self._newer_stats_sent(games),
+            lambda: _report("games without a key", rejected, self.rejected_games),
+        )
+        self.production.declare(games.select(*self._columns(()), "batch_id").schema)
         for batch_id, answers in pending.items():
             self._merge_run(accepted, batch_id, stats_sent.get(batch_id, []))
             self._merged.record({batch_id: answers})
             self.staging.purge(now=batch_time(batch_id))
+        # A newer statistic that no run has brought yet is returned as null.
         return self.production.read().to(games.select(self._columns(self.role.newer_stats)).schema)
 
-    def findings(self, kind: str) -> PartitionedTable:
-        """The table of ``failed answers`` or of ``rejected games``, with one partition per run."""
-        folder = files.join(self.warehouse_dir, kind.replace(" ", "_"), self._feed)
-        return PartitionedTable(self.spark, folder, partition_by="batch_id")
+    def _read_answers(self, data_dir: str, name: str) -> DataFrame:
+        answers = read_for_parsing(self.spark, data_dir, name)
+        of_season = answers.where(F.col("season_id") == self.season_id)
+        return of_season.withColumn("batch_id", batch_stamp("run_at"))
 
-    def _parse_logs(
-        self, logs: DataFrame, roster_answers: DataFrame, teams: DataFrame
-    ) -> DataFrame:
-        """The log answers of this role's players, each with their last roster entry of that run.
+    def _parse(self, teams: DataFrame, rosters: DataFrame, logs: DataFrame) -> DataFrame:
+        """The games of this role's players with their roster entries; failed answers are reported.
 
-        The join comes first, so the bodies of all other players are never parsed.
+        Logs are joined with the players first, so the bodies of all others are never parsed.
         """
+        logs = logs.withColumn("player_id", F.col("player_id").cast("long"))
+        with cached(responses.parse_rosters(rosters)) as roster_answers:
+            players = self._players(roster_answers, teams)
+            wanted = lookup(logs, players, {"run_at": "run_at", "player_id": "id"}, "inner")
+            log_answers = materialize(responses.parse_game_logs(wanted), partition_by="batch_id")
+            failures = {
+                "roster": responses.failed_answers(roster_answers),
+                "game_log": responses.failed_answers(log_answers).drop(*PLAYER_COLUMNS),
+            }
+            _report("failed answers", stack(failures, "request"), self.failed_answers)
+        return responses.game_entries(log_answers, keep=["batch_id", *PLAYER_COLUMNS])
+
+    def _players(self, roster_answers: DataFrame, teams: DataFrame) -> DataFrame:
+        """Each run's players of this role. The last entry of a player decides, also the role."""
         entries = semi_join(responses.roster_entries(roster_answers), teams, ["team_abbr"])
         players = latest_per_key(entries, ["run_at", "id"], ["response_id", "entry_no"])
         goalies, skaters = split_by(players, F.col("position_code") == "G")
-        players = (goalies if self.role == GOALIE else skaters).select("run_at", *PLAYER_COLUMNS)
-        logs = tag(logs, player_id=F.col("player_id").cast("long"), batch_id=batch_stamp("run_at"))
-        wanted = lookup(logs, players, {"run_at": "run_at", "player_id": "id"}, "inner")
-        return materialize(responses.parse_game_logs(wanted), partition_by="batch_id")
-
-    def _failures(self, roster_answers: DataFrame, log_answers: DataFrame) -> DataFrame:
-        failed = {
-            "roster": responses.failed_answers(roster_answers),
-            "game_log": responses.failed_answers(log_answers).drop(*PLAYER_COLUMNS),
-        }
-        return stack(failed, "request").distinct().withColumn("batch_id", batch_stamp("run_at"))
-
-    def _report(self, kind: str, rows: DataFrame) -> None:
-        table = self.findings(kind)
-        table.replace_partitions(rows)
-        if count := table.read().count():
-            log.warning("%d %s are listed in %s", count, kind, table.folder)
+        return (goalies if self.role == GOALIE else skaters).select("run_at", *PLAYER_COLUMNS)
 
     def _newer_stats_sent(self, games: DataFrame) -> dict[str, list[str]]:
         """For each run, the newer statistics that it has any value for."""
@@ -154,13 +145,14 @@ class SeasonIngest:
         return {run.batch_id: [stat for stat in stats if run[stat]] for run in counts.collect()}
 
     def _merge_run(self, games: DataFrame, batch_id: str, stats_sent: list[str]) -> None:
+        """Take one run through its CSV export and staging into production."""
         # A column that production already has is always carried, so a withdrawn value is cleared.
         known = {*stats_sent, *self.production.schema().names}
         columns = self._columns([stat for stat in self.role.newer_stats if stat in known])
         run = games.where(F.col("batch_id") == batch_id)
         rows = latest_per_key(run, DAY_KEY, ["run_at", "response_id", "entry_no"]).select(columns)
 
-        export = files.join(self.warehouse_dir, "exports", f"{self._feed}_{batch_id}")
+        export = f"{self._export_prefix}_{batch_id}"
         write_csv(rows, export, keep_empty=True)
         loaded = read_csv(self.spark, export, rows.schema, keep_empty=True)
         staged_rows = self.staging.stage(loaded, time_literal(batch_time(batch_id)))
@@ -171,3 +163,8 @@ class SeasonIngest:
     def _columns(self, newer_stats: Sequence[str]) -> list[str]:
         stats = (*self.role.stats, *newer_stats, "toi_in_seconds")
         return [*DAY_KEY, "season_id", *MATCHUP, *stats, *PLAYER_COLUMNS]
+
+
+def _report(finding: str, rows: DataFrame, table: PartitionedTable) -> None:
+    if count := table.replace_partitions(rows.distinct()):
+        log.warning("%d %s are listed in %s", count, finding, table.folder)

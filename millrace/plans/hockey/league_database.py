@@ -49,7 +49,7 @@ class LeagueTable:
         if self.partition_by is None:
             table = SnapshotTable(spark, folder)
         else:
-            table = PartitionedTable(spark, folder, self.partition_by, cluster_by=self.key[:1])
+            table = PartitionedTable(spark, folder, self.partition_by, self.key[:1], coarse=True)
         table.declare(self.schema)
         _, keyed = split_missing(self.flatten(records), self.key)
         replace_into(table, keyed, self.key, LANDING_ORDER, table.schema().names)

@@ -26,6 +26,11 @@ from millrace.tables.staging import RETENTION
 
 log = logging.getLogger(__name__)
 
+CURRENT_SEASON = "20242025"
+
+# The service's game type of the regular season; 1 is the pre-season and 3 the playoffs.
+REGULAR_SEASON = 2
+
 ROSTER_GROUPS = ("forwards", "defensemen", "goalies")
 ALL_STATS = (*SKATER_STATS, "hits", *GOALTENDING_STATS, "saves")
 

@@ -35,9 +35,11 @@ def production_table(spark: SparkSession, warehouse_dir: str, name: str) -> Part
     return PartitionedTable(spark, folder, partition_by="game_date", cluster_by=["game_id"])
 
 
-def staging_table(spark: SparkSession, warehouse_dir: str, name: str) -> StagingTable:
+def staging_table(
+    spark: SparkSession, warehouse_dir: str, name: str, coarse: bool = False
+) -> StagingTable:
     """The staging table that feeds the production table ``name``."""
-    return StagingTable(spark, files.join(warehouse_dir, "staging", name))
+    return StagingTable(spark, files.join(warehouse_dir, "staging", name), coarse=coarse)
 
 
 def merged_batches(spark: SparkSession, warehouse_dir: str, name: str) -> MergedBatches:

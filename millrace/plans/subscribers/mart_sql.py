@@ -1,11 +1,12 @@
-"""The mart, its steps and its audit, stated in DuckDB SQL."""
+"""The mart and its audit, stated in DuckDB SQL."""
 
 from millrace.plans.sql_parts import decimal, json_of, union_all
 
 CONTACT = json_of("OBJECT", "contact_info")
 
 
-def _filled(column: str) -> str:
+def filled_number(column: str) -> str:
+    """Decimal text as a double, null as 0 and anything else as null."""
     return decimal(f"coalesce({column}, '0')")
 
 
@@ -15,10 +16,10 @@ def clean_students(table: str) -> str:
     SELECT * FROM (
         SELECT uuid, name, dob, sex,
             {CONTACT} ->> 'mailing_address' AS mailing_address, {CONTACT} ->> 'email' AS email,
-            trunc({_filled("job_id")})::BIGINT AS job_id,
-            trunc({_filled("num_course_taken")})::BIGINT AS num_course_taken,
-            trunc({_filled("current_career_path_id")})::BIGINT AS career_path_id,
-            {_filled("time_spent_hrs")} AS time_spent_hrs
+            trunc({filled_number("job_id")})::BIGINT AS job_id,
+            trunc({filled_number("num_course_taken")})::BIGINT AS num_course_taken,
+            trunc({filled_number("current_career_path_id")})::BIGINT AS career_path_id,
+            {filled_number("time_spent_hrs")} AS time_spent_hrs
         FROM (SELECT DISTINCT * FROM {table}))
     WHERE job_id + num_course_taken + career_path_id + time_spent_hrs IS NOT NULL)"""
 
@@ -41,7 +42,8 @@ def _null_cells(table: str) -> str:
         - count(mailing_address) - count(email) FROM {mart(table)})"""
 
 
-def _checks(table: str, turn: int) -> str:
+def audit_checks(table: str, turn: int) -> str:
+    """The four checks of the mart built from a student table."""
     distinct_rows = f"(SELECT DISTINCT * FROM {table})"
     accepted = f"(SELECT count(*) FROM {clean_students(table)})"
     return f"""
@@ -56,7 +58,7 @@ def _checks(table: str, turn: int) -> str:
 SUBSCRIBER_MART = f"SELECT * FROM {mart('students')}"
 
 SUBSCRIBER_AUDIT_AND_PUBLISH = f"""
-WITH checks AS ({union_all([_checks("students_prior", 1), _checks("students", 2)])}),
+WITH checks AS ({union_all([audit_checks("students_prior", 1), audit_checks("students", 2)])}),
 judged AS (
     SELECT *, observed = expected AS passed,
         bool_and(observed = expected) OVER (PARTITION BY turn) AS published
@@ -66,43 +68,3 @@ SELECT * EXCLUDE (turn), coalesce((
     WHERE e.published AND e.check_name = 'row_count' AND e.turn <= judged.turn), 0)
         AS production_rows
 FROM judged"""
-
-DISTINCT_STUDENTS = "SELECT DISTINCT * FROM students"
-
-STUDENT_CONTACTS = f"""
-SELECT DISTINCT uuid, contact_info, {CONTACT} ->> 'mailing_address' AS mailing_address,
-    {CONTACT} ->> 'email' AS email, {CONTACT} IS NULL AS unreadable
-FROM students"""
-
-STUDENT_NUMBER_TEXTS = """
-SELECT uuid, job_id, num_course_taken, current_career_path_id AS career_path_id, time_spent_hrs
-FROM students"""
-
-FILLED_NUMBER_TEXTS = f"""
-SELECT uuid, coalesce(COLUMNS(* EXCLUDE (uuid)), '0') FROM ({STUDENT_NUMBER_TEXTS})"""
-
-STUDENT_NUMBERS = f"""
-SELECT uuid, trunc({decimal("t.job_id")})::BIGINT AS job_id,
-    trunc({decimal("t.num_course_taken")})::BIGINT AS num_course_taken,
-    trunc({decimal("t.career_path_id")})::BIGINT AS career_path_id,
-    {decimal("t.time_spent_hrs")} AS time_spent_hrs,
-    {_filled("t.job_id")} + {_filled("t.num_course_taken")} + {_filled("t.career_path_id")}
-        + {_filled("t.time_spent_hrs")} IS NULL AS rejected
-FROM ({STUDENT_NUMBER_TEXTS}) t"""
-
-STUDENTS_WITH_DIMENSIONS = f"""
-SELECT * FROM {clean_students("students")}
-LEFT JOIN (SELECT DISTINCT * FROM courses) USING (career_path_id)
-LEFT JOIN (SELECT DISTINCT * FROM student_jobs) USING (job_id)"""
-
-PATH_COMPLETIONS = f"""
-SELECT uuid, career_path_id, time_spent_hrs, hours_to_complete, _completed_path
-FROM {mart("students")}"""
-
-MART_ROW_COUNT_CHECK = f"""
-SELECT check_name, observed, expected, observed = expected AS passed
-FROM ({_checks("students", 1)}) WHERE check_name = 'row_count'"""
-
-MART_NULL_CHECK = f"""
-SELECT check_name, observed, expected, observed = expected AS passed
-FROM ({_checks("students", 1)}) WHERE check_name = 'no_nulls'"""

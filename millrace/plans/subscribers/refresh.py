@@ -1,12 +1,13 @@
 """The scheduled refresh: rebuild the mart if its source has changed, and keep a ledger of runs."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.subscribers.mart import write_mart
-from millrace.plans.subscribers.source import read_source, source_paths
+from millrace.plans.subscribers.mart import MartReport, write_mart
+from millrace.plans.subscribers.source import SubscriberSource, read_source, source_paths
 from millrace.tables.refresh import Refresher, content_fingerprint, file_fingerprint
 
 _LEDGER_FIGURES = """
@@ -15,12 +16,17 @@ _LEDGER_FIGURES = """
 
 
 def refresh_subscribers(
-    spark: SparkSession, data_dir: str, output_dir: str, compare_content: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    compare_content: bool = False,
+    write: Callable[[SubscriberSource, str], MartReport] = write_mart,
 ) -> DataFrame:
     """Do one numbered run and return the ledger of all runs so far.
 
     The mart is rebuilt if any source file differs in name, size or time from the last completed
     rebuild. ``compare_content`` scans the rows instead, for stores whose file times mean nothing.
+    ``write`` fills the new release; whatever it adds there is committed together with the mart.
     """
 
     def fingerprint() -> str:
@@ -29,7 +35,7 @@ def refresh_subscribers(
         return file_fingerprint(spark, source_paths(data_dir))
 
     def build(folder: str, version: int) -> dict:
-        report = write_mart(read_source(spark, data_dir), folder)
+        report = write(read_source(spark, data_dir), folder)
         report.log(prefix=f"Version {version}: ")
         return asdict(report)
 

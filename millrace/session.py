@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job of many steps has more generated classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as files arrive, on Structured Streaming.
 
-A job handles what has arrived and then stops; started again with the same ``output_dir``, it goes
-on where it left off. None uses a watermark: a late row always counts, and the result does not
-depend on the order of arrival or on where the batches are cut.
+A job handles what has arrived and then stops; started again with the same ``output_dir``, which
+no other stream may use, it goes on where it left off. None uses a watermark: a late row always
+counts, and the result does not depend on the order of arrival or on where the batches are cut.
 """

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.upsert import replace_rows
+from millrace.session import is_local, session_settings
 from millrace.sources.parquet import read_table, table_path, write_output
 from millrace.sources.schemas import SCHEMAS
 from millrace.storage import files
@@ -15,8 +16,10 @@ from millrace.tables.stored import SnapshotTable, StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A backlog is taken in at least so many batches, each of a bounded number of files. The bound
-# also limits what any one task of a batch can receive, however skewed the keys are.
+# Set this to a time such as "1 minute", and a stream keeps running instead of catching up once.
+INTERVAL_SETTING = "spark.millrace.streamInterval"
+
+# A backlog is taken in at least so many batches, each of a bounded number of files.
 _MIN_BATCHES = 3
 _MAX_FILES_PER_BATCH = 1_000
 
@@ -24,9 +27,10 @@ _MAX_FILES_PER_BATCH = 1_000
 _ANY_FILE_AGE = "36500d"
 
 _PIECE_BYTES = 2**20
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def stream_table(
+def read_stream(
     spark: SparkSession, data_dir: str, name: str, output_dir: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
     """The ``columns`` of a source table as a stream, under their declared types.
@@ -96,6 +100,14 @@ def keep_replaced(table: SnapshotTable, aggregation: DataFrame, output_dir: str)
 
 
 def _run(stream: DataFrame, handle: BatchHandler, output_dir: str, output_mode: str) -> None:
+    spark, settings = stream.sparkSession, {}
+    if is_local(spark.sparkContext.master) and spark.conf.get(_PARTITIONS, None) is None:
+        # State is never coalesced, and on one machine the default of 200 stores is mostly overhead.
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.option("checkpointLocation", files.join(output_dir, "checkpoint"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with session_settings(spark, settings):
+        query = writer.trigger(**trigger).start()
+    query.awaitTermination()

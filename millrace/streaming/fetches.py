@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from millrace.operators.cleaning import union_by_name
 from millrace.operators.joins import lookup
 from millrace.plans.hockey import responses
-from millrace.plans.hockey.ingest import CURRENT_SEASON, REGULAR_SEASON
+from millrace.plans.hockey.responses import CURRENT_SEASON, REGULAR_SEASON
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
-from millrace.streaming.feeds import catch_up, keep_current, stream_table
+from millrace.streaming.feeds import catch_up, keep_current, read_stream
 from millrace.streaming.repeats import drop_repeats
 from millrace.streaming.sinks import BatchLog
 from millrace.tables.stored import PartitionedTable
@@ -39,7 +39,7 @@ def stream_response_ingest(
         failed.add(responses.failed_answers(answers), batch_no)
         receipts.add(_receipts(answers, stored), batch_no)
 
-    arrivals = stream_table(spark, data_dir, "gamelog_responses", output_dir)
+    arrivals = read_stream(spark, data_dir, "gamelog_responses", output_dir)
     new_answers = responses.parse_game_logs(drop_repeats(arrivals, ["response_id"]))
     catch_up(new_answers, ingest, output_dir)
     return receipts.read().drop("batch_no")
@@ -70,7 +70,7 @@ def stream_fetch_completeness(
     """
     output_dir = output_dir or new_folder(spark, "completeness-stream")
     rosters, logs = (
-        stream_table(spark, data_dir, name, output_dir).where(F.col("season_id") == season_id)
+        read_stream(spark, data_dir, name, output_dir).where(F.col("season_id") == season_id)
         for name in ("roster_responses", "gamelog_responses")
     )
     expected = responses.roster_entries(responses.parse_rosters(rosters)).selectExpr(
@@ -88,7 +88,7 @@ def stream_fetch_completeness(
             F.count_if("good").alias("good_attempts"),
         )
     )
-    table = PartitionedTable(spark, files.join(output_dir, "fetch_progress"), "day")
+    table = PartitionedTable(spark, files.join(output_dir, "fetch_progress"), "day", coarse=True)
     keep_current(table, progress, ["day", "run_at", "player_id"], output_dir)
     missing = table.read().where("team_abbr IS NOT NULL AND good_attempts = 0")
     return missing.drop("day", "good_attempts")
@@ -99,7 +99,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keep request, throttling and failure counts for sliding ten-minute windows."""
     output_dir = output_dir or new_folder(spark, "health-stream")
-    answers = stream_table(spark, data_dir, "gamelog_responses", output_dir)
+    answers = read_stream(spark, data_dir, "gamelog_responses", output_dir)
     status = F.col("http_status")
     windows = (
         drop_repeats(answers.select("response_id", "fetched_at", status), ["response_id"])

@@ -23,7 +23,7 @@ from millrace.plans.hockey.scoring import SCORING
 from millrace.plans.hockey.warehouse import production_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
-from millrace.streaming.feeds import catch_up, stream_table
+from millrace.streaming.feeds import catch_up, read_stream
 from millrace.streaming.sinks import BatchLog, CorrectionLog, add_to_totals
 from millrace.tables.loading import merge_into
 from millrace.tables.stored import PartitionedTable
@@ -46,7 +46,7 @@ def stream_incremental_upsert(
     Rows keep their load time and record id, so an older record never overwrites a newer one.
     """
     output_dir = output_dir or new_folder(spark, "goalie-stream")
-    records = stream_table(spark, data_dir, GOALIE.table, output_dir)
+    records = read_stream(spark, data_dir, GOALIE.table, output_dir)
     columns = [*GOALIE.game_columns, *LANDING_ORDER]
     production = production_table(spark, output_dir, GOALIE.table)
     production.declare(typed_games(records).select(columns).schema)
@@ -70,9 +70,9 @@ def stream_top_scorers(
     """
     output_dir = output_dir or new_folder(spark, "scorer-stream")
     columns = [*LANDING_ORDER, *GAME_KEY, *SCORING]
-    records = stream_table(spark, data_dir, SKATER.table, output_dir, columns)
+    records = read_stream(spark, data_dir, SKATER.table, output_dir, columns)
     games = CorrectionLog(spark, files.join(output_dir, "games"), GAME_KEY, LANDING_ORDER)
-    totals = PartitionedTable(spark, files.join(output_dir, "totals"), "season_id")
+    totals = PartitionedTable(spark, files.join(output_dir, "totals"), "season_id", coarse=True)
     leaderboard = PartitionedTable(spark, files.join(output_dir, "leaderboard"), "season_id")
     leaderboard.declare(_LEADERBOARD)
 
@@ -100,9 +100,9 @@ def stream_goalie_form(
     a batch changes are worked out again from their stored games of that season.
     """
     output_dir = output_dir or new_folder(spark, "form-stream")
-    records = with_save_pct(typed_games(stream_table(spark, data_dir, GOALIE.table, output_dir)))
+    records = with_save_pct(typed_games(read_stream(spark, data_dir, GOALIE.table, output_dir)))
     games = CorrectionLog(spark, files.join(output_dir, "games"), GAME_KEY, LANDING_ORDER)
-    form = PartitionedTable(spark, files.join(output_dir, "form"), "season_id")
+    form = PartitionedTable(spark, files.join(output_dir, "form"), "season_id", coarse=True)
     form.declare(_FORM)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:

@@ -12,7 +12,7 @@ from millrace.session import session_settings
 from millrace.sources.parquet import read_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
-from millrace.streaming.feeds import catch_up, keep_replaced, stream_table
+from millrace.streaming.feeds import catch_up, keep_replaced, read_stream
 from millrace.streaming.repeats import drop_repeats
 from millrace.streaming.sinks import BatchLog, add_to_totals
 from millrace.tables.stored import SnapshotTable
@@ -56,7 +56,7 @@ def stream_subscriber_progress(
         )
         add_to_totals(progress, changes, _PATH, batch_no)
 
-    arrivals = stream_table(spark, data_dir, "students", output_dir)
+    arrivals = read_stream(spark, data_dir, "students", output_dir)
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
     new_rows = drop_repeats(arrivals.withColumn("digest", digest), ["digest"]).drop("digest")
     catch_up(new_rows, count_batch, output_dir)
@@ -71,7 +71,7 @@ def stream_error_incidents(
     An error at most ``gap_hours`` after another joins its incident, so a late line can join two.
     """
     output_dir = output_dir or new_folder(spark, "incident-stream")
-    lines = stream_table(spark, data_dir, "run_logs", output_dir)
+    lines = read_stream(spark, data_dir, "run_logs", output_dir)
     errors, line = parse_lines(lines).where("log_level = 'ERROR'"), ["log_id", "line_no"]
     incidents = (
         drop_repeats(errors.select(*line, "logged_at", "message"), line)

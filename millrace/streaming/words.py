@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.plans.words.vocabulary import lower_case_words, word_length
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
-from millrace.streaming.feeds import keep_current, stream_table
+from millrace.streaming.feeds import keep_current, read_stream
 from millrace.tables.stored import PartitionedTable
 
 
@@ -15,7 +15,7 @@ def stream_vocabulary(
 ) -> DataFrame:
     """Keep the stored vocabulary current, with the least document of each word, and return it."""
     output_dir = output_dir or new_folder(spark, "vocabulary-stream")
-    documents = stream_table(spark, data_dir, "documents", output_dir)
+    documents = read_stream(spark, data_dir, "documents", output_dir)
     words = (
         lower_case_words(documents, "doc_id")
         .groupBy("word")

@@ -29,8 +29,14 @@ def in_batches(time: str, batch_ids: Collection[str]) -> Column:
 class StagingTable(PartitionedTable):
     """A table with one partition per ``batch_id``, whose rows carry the batch's ``expires_at``."""
 
-    def __init__(self, spark: SparkSession, folder: str, retention: timedelta = RETENTION):
-        super().__init__(spark, folder, partition_by="batch_id")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        retention: timedelta = RETENTION,
+        coarse: bool = False,
+    ):
+        super().__init__(spark, folder, partition_by="batch_id", coarse=coarse)
         self.retention = retention
         self._own_batches = files.OwnFolders(spark)
 

@@ -90,14 +90,23 @@ class PartitionedTable(StoredTable):
 
     A rewrite reads and replaces only the partitions that its batch touches. Spark swaps them in
     one by one once all tasks have finished; that short step is not atomic.
+
+    Rows are shuffled by partition before a write, or every task would leave a small file in every
+    folder. Set ``coarse`` where a write spans only a few partitions, to save that shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, partition_by: str, cluster_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: str,
+        cluster_by: Sequence[str] = (),
+        coarse: bool = False,
     ):
         super().__init__(spark, folder)
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self.coarse = coarse
 
     def partitions(self) -> dict[str | None, str]:
         """The folder of each stored partition, by its value as text."""
@@ -145,9 +154,10 @@ class PartitionedTable(StoredTable):
         self.replace_partitions(change(self.read(touched)))
 
     def _write(self, rows: DataFrame, mode: str) -> int:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        arranged = rows.to(self.schema()).hint("rebalance", self.partition_by)
-        written = Observation()
+        arranged, written = rows.to(self.schema()), Observation()
+        if not self.coarse:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            arranged = arranged.hint("rebalance", self.partition_by)
         arranged = arranged.observe(written, F.count("*").alias("rows"))
         arranged = arranged.sortWithinPartitions(self.partition_by, *self.cluster_by)
         writer = arranged.write.partitionBy(self.partition_by).mode(mode)

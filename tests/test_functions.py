@@ -31,7 +31,21 @@ def check(apply):
 
 def test_decimal_text(check):
     numbers = {"7": 7, " 7.0 ": 7, "-6.8": -6.8, "+.5": 0.5, "7.": 7, "1e1": 10, "9.9E+14": 9.9e14}
-    junk = ["", " ", ".", "n/a", "NaN", "Infinity", "7d", "12,5", "1e15", "1e999", "7\n", "\u0667", None]
+    junk = [
+        "",
+        " ",
+        ".",
+        "n/a",
+        "NaN",
+        "Infinity",
+        "7d",
+        "12,5",
+        "1e15",
+        "1e999",
+        "7\n",
+        "\u0667",
+        None,
+    ]
     check(parsing.parse_decimal, "t string", numbers | dict.fromkeys(junk))
 
 

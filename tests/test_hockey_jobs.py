@@ -67,9 +67,9 @@ def test_from_the_service_to_production(spark, tmp_path, output_dir):
     job, rows = fetch_and_ingest(6, goals=1)
     assert_rows(rows, [(1, "Al", "BBB", 1, None)])
     assert "hits" not in job.production.schema().names
-    failures = job.findings("failed answers").read().select("team_abbr", "player_id", "failure")
+    failures = job.failed_answers.read().select("team_abbr", "player_id", "failure")
     assert_rows(failures, [("CCC", None, "http_error"), (None, 2, "unreadable")])
-    assert_rows(job.findings("rejected games").read().select("game_id"), [[11]])
+    assert_rows(job.rejected_games.read().select("game_id"), [[11]])
     assert_rows(job.staging.read().select("expires_at"), [[datetime(2024, 10, 11)]])
 
     for _ in range(2):

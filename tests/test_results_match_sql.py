@@ -40,6 +40,7 @@ from millrace.plans.subscribers import (
     reports,
     reports_sql,
     steps,
+    steps_sql,
 )
 from millrace.plans.words import vocabulary, vocabulary_sql
 from millrace.streaming import fetches, games, results_sql, subscribers, words
@@ -48,15 +49,15 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     mart.subscriber_mart: mart_sql.SUBSCRIBER_MART,
     publish.subscriber_audit_and_publish: mart_sql.SUBSCRIBER_AUDIT_AND_PUBLISH,
-    steps.distinct_students: mart_sql.DISTINCT_STUDENTS,
-    steps.student_contacts: mart_sql.STUDENT_CONTACTS,
-    steps.student_number_texts: mart_sql.STUDENT_NUMBER_TEXTS,
-    steps.filled_number_texts: mart_sql.FILLED_NUMBER_TEXTS,
-    steps.student_numbers: mart_sql.STUDENT_NUMBERS,
-    steps.students_with_dimensions: mart_sql.STUDENTS_WITH_DIMENSIONS,
-    steps.path_completions: mart_sql.PATH_COMPLETIONS,
-    steps.mart_row_count_check: mart_sql.MART_ROW_COUNT_CHECK,
-    steps.mart_null_check: mart_sql.MART_NULL_CHECK,
+    steps.distinct_students: steps_sql.DISTINCT_STUDENTS,
+    steps.student_contacts: steps_sql.STUDENT_CONTACTS,
+    steps.student_number_texts: steps_sql.STUDENT_NUMBER_TEXTS,
+    steps.filled_number_texts: steps_sql.FILLED_NUMBER_TEXTS,
+    steps.student_numbers: steps_sql.STUDENT_NUMBERS,
+    steps.students_with_dimensions: steps_sql.STUDENTS_WITH_DIMENSIONS,
+    steps.path_completions: steps_sql.PATH_COMPLETIONS,
+    steps.mart_row_count_check: steps_sql.MART_ROW_COUNT_CHECK,
+    steps.mart_null_check: steps_sql.MART_NULL_CHECK,
     inspection.subscriber_source_profile: inspection_sql.SUBSCRIBER_SOURCE_PROFILE,
     inspection.source_duplicates: inspection_sql.SOURCE_DUPLICATES,
     inspection.student_null_shares: inspection_sql.STUDENT_NULL_SHARES,

@@ -2,12 +2,15 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from millrace.streaming import fetches, games, results_sql, subscribers, words
+from millrace.session import session_settings
+from millrace.streaming import feeds, fetches, games, results_sql, subscribers, words
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, assert_rows, write_table, write_tables
 
@@ -29,11 +32,11 @@ STREAMS = {
 
 
 def land(feed: Path, name: str, rows: list[dict]) -> Path:
-    """Add one file to the folder of a table."""
+    """Add one file to the folder of a table, under a hidden name until it is whole."""
     folder = feed / f"{name}.parquet"
     file = folder / f"{len(list(folder.glob('*')))}.parquet"
-    write_table(file, name, rows)
-    return file
+    write_table(folder / "_draft", name, rows)
+    return (folder / "_draft").rename(file)
 
 
 def forget_last_commit(output_dir: str) -> None:
@@ -68,6 +71,22 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_d
     assert len(list(Path(output_dir, "checkpoint", "commits").glob("[0-9]*"))) == 3
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, output_dir):
+    land(tmp_path, "documents", [{"doc_id": 1, "text": "early"}])
+    with session_settings(
+        spark, {feeds.INTERVAL_SETTING: "1 second"}
+    ), ThreadPoolExecutor() as pool:
+        running = pool.submit(words.stream_vocabulary, spark, str(tmp_path), output_dir)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            land(tmp_path, "documents", [{"doc_id": 2, "text": "late"}])
+            query.processAllAvailable()
+            query.stop()
+    assert_rows(running.result().select("word"), [["early"], ["late"]])
+
+
 def test_a_late_error_joins_two_incidents(spark, tmp_path, output_dir):
     def incidents_after(*times: str):
         # The log lines are made up for the test.
