@@ -26,6 +26,16 @@ def tag(rows: DataFrame, **values: object) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that a later filter must not compute a second time.
+
+    The optimizer copies an expression into every filter on it, but not through a generator. So
+    the columns come out of one that yields exactly one row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def split_by(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """The rows that meet ``condition``, and all others, those where it is null included."""
     return rows.where(condition), rows.where(~condition.eqNullSafe(True))

@@ -21,7 +21,10 @@ from millrace.sources.literals import literal_table
 from millrace.storage.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 500_000
+_DEFAULT_MAX_GROUP_ROWS = 100_000
+
+# Slices are hashed onto tasks, and several to a task even out the luck of that.
+_SLICES_PER_TASK = 4
 
 # Group sizes are estimated from so many rows per group at the limit: an error of about 3%.
 _PROBE_ROWS = 1_000
@@ -127,8 +130,8 @@ def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame |
     [(hot_rows,)] = hot.agg(F.sum("_rows")).collect()
     if hot_rows is None:
         return None, 0
-    slices = max(math.ceil(hot_rows / limit), spark.sparkContext.defaultParallelism)
-    return materialize(hot.select(*keys)), slices
+    tasks = min(math.ceil(hot_rows / limit), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return materialize(hot.select(*keys)), tasks * _SLICES_PER_TASK
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
@@ -156,21 +159,21 @@ def _scan_in_slices(
     rows = rows.repartitionByRange(slices, *keys, *order)
     rows = rows.withColumn("_slice", F.spark_partition_id())
     for name, running in columns.items():
-        # The rows are read twice below, and both readers must see the same slices.
-        rows = materialize(rows)
         within = _window(slice_keys, order, running.backward)
-        summaries = rows.select(
-            *slice_keys,
-            running.fold(running.value, within, Window.currentRow).alias("_summary"),
-            F.lead("_slice").over(within).isNull().alias("_closes_slice"),
-        ).where("_closes_slice")
+        folds = {
+            "_local": running.fold(running.value, within, running.end),
+            "_summary": running.fold(running.value, within, Window.currentRow),
+            "_closes_slice": F.lead("_slice").over(within).isNull(),
+        }
+        # The rows are read twice below, and both readers must see the same slices.
+        rows = materialize(rows.withColumns(folds))
         across = _window(keys, ["_slice"], running.backward)
-        carried = summaries.select(
+        carried = rows.where("_closes_slice").select(
             *slice_keys, running.fold(F.col("_summary"), across, -1).alias("_carried")
         )
-        rows = rows.withColumn(name, running.fold(running.value, within, running.end))
         rows = lookup(rows, carried, slice_keys, match_nulls=True)
-        rows = rows.withColumn(name, running.chain(F.col("_carried"), F.col(name))).drop("_carried")
+        rows = rows.withColumn(name, running.chain(F.col("_carried"), F.col("_local")))
+        rows = rows.drop("_carried", *folds)
     return rows.drop("_slice")
 
 

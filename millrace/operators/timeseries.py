@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName
 from millrace.functions.measures import total, zero_if_null
 from millrace.operators.cleaning import union_by_name
-from millrace.operators.joins import lookup, semi_join, with_group_aggregates
+from millrace.operators.joins import lookup, with_group_aggregates
 from millrace.operators.ordered import last_known, running_sum, scan, trailing
 from millrace.operators.ranking import top_k
 from millrace.storage.scratch import materialize
@@ -106,12 +106,15 @@ def replay_leaders(
     can lead. What is left, and spread over the days, does not grow with the competitors.
     """
     next_day = F.lead(day).over(Window.partitionBy(*by, competitor).orderBy(day))
-    stands = standings.withColumn("_until", F.date_sub(next_day, 1))
+    stands = standings.withColumn("_until", next_day)
     contenders = materialize(top_k(stands, k, order, [*by, day, "_until"]).drop("place"))
-    days = F.sequence(day, F.coalesce("_until", "_last_day"))
-    daily = with_group_aggregates(contenders, by, _last_day=F.max(day))
-    daily = daily.withColumn(day, F.explode(days)).select(*standings.columns)
-    return top_k(semi_join(daily, contenders, [*by, day], match_nulls=True), k, order, [*by, day])
+
+    def stands_on(other_day: Column) -> Column:
+        return (F.col(day) <= other_day) & (F.isnull("_until") | (other_day < F.col("_until")))
+
+    daily = with_group_aggregates(contenders, by, _days=F.collect_set(day))
+    daily = daily.withColumn(day, F.explode(F.filter("_days", stands_on)))
+    return top_k(daily.select(*standings.columns), k, order, [*by, day])
 
 
 def streaks(

@@ -27,7 +27,7 @@ from millrace.plans.hockey.archive import (
 from millrace.plans.hockey.responses import CURRENT_SEASON, REGULAR_SEASON
 from millrace.session import side_by_side
 from millrace.sources.csv_files import read_csv, write_csv
-from millrace.sources.parquet import read_for_parsing
+from millrace.sources.parquet import read_for_parsing, read_table
 from millrace.storage import files
 from millrace.storage.scratch import cached, materialize, new_folder
 from millrace.tables.loading import merge_into
@@ -86,8 +86,8 @@ class SeasonIngest:
     def run(self, data_dir: str) -> DataFrame:
         """Merge the pending runs, oldest first, and return production."""
         teams = read_team_codes(self.spark, data_dir)
-        rosters = self._read_answers(data_dir, "roster_responses")
-        logs = self._read_answers(data_dir, "gamelog_responses")
+        rosters = self._of_season(read_for_parsing(self.spark, data_dir, "roster_responses"))
+        logs = self._of_season(read_table(self.spark, data_dir, "gamelog_responses"))
         logs = logs.where(F.col("game_type") == self.game_type)
 
         usable = union_by_name([semi_join(rosters, teams, ["team_abbr"]), logs])
@@ -109,17 +109,16 @@ class SeasonIngest:
         # A newer statistic that no run has brought yet is returned as null.
         return self.production.read().to(games.select(self._columns(self.role.newer_stats)).schema)
 
-    def _read_answers(self, data_dir: str, name: str) -> DataFrame:
-        answers = read_for_parsing(self.spark, data_dir, name)
+    def _of_season(self, answers: DataFrame) -> DataFrame:
         of_season = answers.where(F.col("season_id") == self.season_id)
         return of_season.withColumn("batch_id", batch_stamp("run_at"))
 
     def _parse(self, teams: DataFrame, rosters: DataFrame, logs: DataFrame) -> DataFrame:
         """The games of this role's players with their roster entries; failed answers are reported.
 
-        Logs are joined with the players first, so the bodies of all others are never parsed.
+        Copies and the logs of all other players are dropped first, so they are never parsed.
         """
-        logs = logs.withColumn("player_id", F.col("player_id").cast("long"))
+        logs = logs.distinct().withColumn("player_id", F.col("player_id").cast("long"))
         with cached(responses.parse_rosters(rosters)) as roster_answers:
             players = self._players(roster_answers, teams)
             wanted = lookup(logs, players, {"run_at": "run_at", "player_id": "id"}, "inner")

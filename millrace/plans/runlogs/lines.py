@@ -1,8 +1,11 @@
 """The layout of a log line: ``MM/dd/yyyy HH:mm:ss - LEVEL - [Version N: ]text``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import ColumnOrName
+from millrace.functions.times import from_iso
+from millrace.operators.cleaning import with_costly_columns
 from millrace.sources.parquet import holds_tables, read_table
 from millrace.sources.text_files import read_numbered_lines
 
@@ -12,6 +15,10 @@ LOG_TIME_FORMAT = "%m/%d/%Y %H:%M:%S"
 
 _HEADER = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} - ([A-Z]++) - "
 _VERSION = r"\AVersion ([0-9]{1,18}): "
+_HEADER_FRAME = "MM/dd/yyyy HH:mm:ss -  - "
+_VERSION_FRAME = "Version : "
+
+_STEPS = ("_level", "_time", "_message", "_digits")
 
 
 def read_logs(spark: SparkSession, location: str) -> DataFrame:
@@ -28,28 +35,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``text`` is the message without its version prefix. All five are null for a line that is not
     well-formed, which includes one with an impossible time.
     """
-    level = F.regexp_extract("line", _HEADER, 1)
     month, day, year, clock = (
         F.substring("line", start, length) for start, length in ((1, 2), (4, 2), (7, 4), (11, 9))
     )
-    time = F.concat(F.concat_ws("-", year, month, day), clock).try_cast("timestamp_ntz")
-    parsed = lines.withColumn("log_level", level)
-    parsed = parsed.withColumn("logged_at", F.when(F.col("log_level") != "", time))
-
-    well_formed = F.col("logged_at").isNotNull()
-    header_length = len("MM/dd/yyyy HH:mm:ss -  - ") + F.length("log_level")
-    parsed = parsed.withColumns(
-        {
-            "log_level": F.when(well_formed, F.col("log_level")),
-            "message": F.when(well_formed, F.substr("line", header_length + 1)),
-        }
-    )
-
-    digits = F.regexp_extract("message", _VERSION, 1)
-    prefix_length = F.when(digits != "", len("Version : ") + F.length(digits)).otherwise(0)
-    return parsed.withColumns(
-        {
-            "version": F.when(digits != "", digits.cast("long")),
-            "text": F.substr("message", prefix_length + 1),
-        }
+    iso_time = F.concat(F.concat_ws("-", year, month, day), clock)
+    level, time, message, digits = (F.col(name) for name in _STEPS)
+    steps = (
+        lines.withColumn("_level", F.regexp_extract("line", _HEADER, 1))
+        .withColumn("_time", F.when(level != "", from_iso(iso_time)))
+        .withColumn("_message", F.when(time.isNotNull(), _after("line", _HEADER_FRAME, level)))
+        .withColumn("_digits", F.regexp_extract(message, _VERSION, 1))
     )
+    return with_costly_columns(
+        steps,
+        logged_at=time,
+        log_level=F.when(time.isNotNull(), level),
+        message=message,
+        version=F.when(digits != "", digits.cast("long")),
+        text=F.when(digits != "", _after(message, _VERSION_FRAME, digits)).otherwise(message),
+    ).drop(*_STEPS)
+
+
+def _after(text: ColumnOrName, frame: str, filling: Column) -> Column:
+    """The rest of ``text`` behind a prefix that is a fixed ``frame`` around ``filling``."""
+    return F.substr(text, len(frame) + F.length(filling) + 1)

@@ -49,9 +49,8 @@ def run_status_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = read_logs(spark, data_dir)
     level = F.col("log_level")
-    events = parse_lines(logs.distinct()).withColumn(
-        "error", F.when(level == "ERROR", F.col("message"))
-    )
+    error = F.when(level == "ERROR", F.col("message")).alias("error")
+    events = parse_lines(logs).select(*_RUN, "line_no", "logged_at", level, error).distinct()
     run_of_line = {"version": last_known("version")}
     events = scan(events, ["log_id"], ["line_no"], run_of_line, sized_like=logs)
     return (
@@ -69,33 +68,36 @@ def run_status_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _runs(lines: DataFrame) -> DataFrame:
-    """One row per run, from the lines that name their version."""
+def _facts(logs: DataFrame) -> DataFrame:
+    """What each line that names its version says about its run, without the text."""
 
     def number_after(wording: str) -> Column:
         digits = F.regexp_extract("text", rf"\A{wording}: ([0-9]{{1,18}})\z", 1)
         return F.nullif(digits, F.lit("")).cast("long")
 
-    def said(text: str) -> Column:
-        return F.bool_or(F.col("text") == text)
-
-    outcome = (
-        F.when(F.bool_or(F.col("log_level") == "ERROR"), "failed")
-        .when(said("export finished"), "rebuilt")
-        .when(said("source unchanged"), "skipped")
-        .otherwise("incomplete")
+    versioned = parse_lines(logs).where(F.col("version").isNotNull())
+    return versioned.select(
+        *_RUN,
+        "line_no",
+        "logged_at",
+        (F.col("log_level") == "ERROR").alias("failed"),
+        (F.col("text") == "export finished").alias("rebuilt"),
+        (F.col("text") == "source unchanged").alias("skipped"),
+        number_after("duplicates in [^ ]+").alias("duplicates"),
+        number_after("rows before join").alias("rows_before"),
+        number_after("rows after join").alias("rows_after"),
     )
-    return (
-        parse_lines(lines)
-        .dropna(subset=["version"])
-        .groupBy(*_RUN)
-        .agg(
-            outcome.alias("outcome"),
-            F.min("logged_at").alias("started_at"),
-            total(number_after("duplicates in [^ ]+")).alias("duplicates"),
-            last_non_null(number_after("rows before join"), ["line_no"]).alias("rows_before"),
-            last_non_null(number_after("rows after join"), ["line_no"]).alias("rows_after"),
-        )
+
+
+def _runs(facts: DataFrame) -> DataFrame:
+    """One row per run. Only ``duplicates`` would change if a line came twice."""
+    outcomes = [F.when(F.bool_or(name), name) for name in ("failed", "rebuilt", "skipped")]
+    return facts.groupBy(*_RUN).agg(
+        F.coalesce(*outcomes, F.lit("incomplete")).alias("outcome"),
+        F.min("logged_at").alias("started_at"),
+        total("duplicates").alias("duplicates"),
+        last_non_null("rows_before", ["line_no"]).alias("rows_before"),
+        last_non_null("rows_after", ["line_no"]).alias("rows_after"),
     )
 
 
@@ -107,7 +109,7 @@ def run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None
     logs = read_logs(spark, data_dir)
     rebuild = F.when(F.col("outcome") == "rebuilt", F.struct("rows_after"))
     earlier = {"earlier": previous(rebuild)}
-    runs = scan(_runs(logs.distinct()), ["log_id"], ["version"], earlier, sized_like=logs)
+    runs = scan(_runs(_facts(logs).distinct()), ["log_id"], ["version"], earlier, sized_like=logs)
     growth = rebuild["rows_after"] - F.col("earlier.rows_after")
     entries = runs.withColumn("row_growth", growth).drop("started_at", "earlier")
 
@@ -129,7 +131,7 @@ def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         "skips_ahead": remaining_sum((outcome == "skipped").cast("long")),
         "repair": following(rebuild),
     }
-    runs = scan(_runs(logs), ["log_id"], ["version"], ahead, sized_like=logs)
+    runs = scan(_runs(_facts(logs)), ["log_id"], ["version"], ahead, sized_like=logs)
     return runs.where(outcome == "failed").select(
         *_RUN,
         F.col("started_at").alias("failed_at"),

@@ -1,7 +1,6 @@
 """The vocabulary of a corpus: its distinct words of ASCII letters.
 
-A document's repeats are removed before its words are shuffled, and each task sends a word once,
-so the commonest word weighs no more than the rarest.
+Each task combines the repeats of a word before the shuffle, so common words are no hot keys.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

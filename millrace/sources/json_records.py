@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
 from millrace.functions.nested import concat_arrays, parse_json
+from millrace.operators.cleaning import with_costly_columns
 
 
 def read_json_records(spark: SparkSession, path: str, fields: str) -> DataFrame:
@@ -16,12 +17,8 @@ def read_json_records(spark: SparkSession, path: str, fields: str) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: ColumnOrName, data_type: str, name: str) -> DataFrame:
-    """Add the JSON in ``text`` as the typed column ``name``, null where unreadable.
-
-    The value comes out of a one-element generator. The optimizer does not push filters through
-    that, so a later filter on the document does not parse the text a second time.
-    """
-    return rows.select("*", F.explode(F.array(parse_json(text, data_type))).alias(name))
+    """Add the JSON in ``text`` as the typed column ``name``, null where unreadable."""
+    return with_costly_columns(rows, **{name: parse_json(text, data_type)})
 
 
 def unpack_fields(rows: DataFrame, text: str, fields: Sequence[str], flag: str) -> DataFrame:

@@ -144,10 +144,15 @@ def test_interpolation_refuses_two_values_for_one_day(table):
 
 
 def test_an_idle_competitor_comes_back_when_the_leader_falls(table):
-    standings = [(0, "a", day(1), 5), (0, "b", day(1), 4), (0, "c", day(2), 1), (0, "a", day(9), 3)]
+    standings = [
+        (0, "a", day(1), 5),
+        (0, "b", day(1), 4),
+        (0, "c", day(2), 1),
+        (0, "a", date.max, 3),
+    ]
     rows = table("season int, who string, d date, points int", *standings)
     leaders = timeseries.replay_leaders(rows, ["season"], "who", "d", [F.desc("points")], k=1)
-    assert_rows(leaders.select("d", "who"), [(day(1), "a"), (day(2), "a"), (day(9), "b")])
+    assert_rows(leaders.select("d", "who"), [(day(1), "a"), (day(2), "a"), (date.max, "b")])
 
 
 def test_an_event_sees_the_state_of_its_own_time_and_no_later_one(table, any_group_limit):
