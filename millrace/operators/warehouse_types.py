@@ -13,6 +13,13 @@ from millrace.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+SPARK_TYPES = {
+    "INT64": "bigint",
+    "FLOAT": "double",
+    "DATETIME": "timestamp_ntz",
+    "STRING": "string",
+}
+
 
 def warehouse_type(data_type: T.DataType) -> str:
     """The warehouse type that holds a Spark type."""
@@ -43,14 +50,8 @@ def _narrowed(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
         return F.to_json(value)
-    match warehouse_type(field.dataType):
-        case "INT64":
-            return value.cast("bigint")
-        case "FLOAT":
-            return nan_to_null(value.cast("double"))
-        case "DATETIME":
-            return value.cast("timestamp_ntz")
-    return value.cast("string")
+    narrow_type = SPARK_TYPES[warehouse_type(field.dataType)]
+    return nan_to_null(value.cast("double")) if narrow_type == "double" else value.cast(narrow_type)
 
 
 def discover_fields(rows: DataFrame, by: str, text: str) -> DataFrame:

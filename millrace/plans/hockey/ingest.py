@@ -43,10 +43,11 @@ def skater_season_ingest(
     output_dir: str | None = None,
     season_id: str = CURRENT_SEASON,
     game_type: int = REGULAR_SEASON,
+    discover: bool = False,
 ) -> DataFrame:
     """Bring the skaters' production table up to date with the fetched runs, and return it."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    return SeasonIngest(spark, output_dir, SKATER, season_id, game_type).run(data_dir)
+    return SeasonIngest(spark, output_dir, SKATER, season_id, game_type).run(data_dir, discover)
 
 
 def goalie_season_ingest(
@@ -55,10 +56,11 @@ def goalie_season_ingest(
     output_dir: str | None = None,
     season_id: str = CURRENT_SEASON,
     game_type: int = REGULAR_SEASON,
+    discover: bool = False,
 ) -> DataFrame:
     """Bring the goalies' production table up to date with the fetched runs, and return it."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    return SeasonIngest(spark, output_dir, GOALIE, season_id, game_type).run(data_dir)
+    return SeasonIngest(spark, output_dir, GOALIE, season_id, game_type).run(data_dir, discover)
 
 
 class SeasonIngest:
@@ -83,8 +85,12 @@ class SeasonIngest:
         self._merged = warehouse.merged_batches(spark, folder, feed)
         self._export_prefix = files.join(folder, "exports", feed)
 
-    def run(self, data_dir: str) -> DataFrame:
-        """Merge the pending runs, oldest first, and return production."""
+    def run(self, data_dir: str, discover: bool = False) -> DataFrame:
+        """Merge the pending runs, oldest first, and return production's declared columns.
+
+        ``discover`` takes one more pass over the answers to find game fields that are not
+        declared, and gives production a column for each.
+        """
         teams = read_team_codes(self.spark, data_dir)
         rosters = self._of_season(read_for_parsing(self.spark, data_dir, "roster_responses"))
         logs = self._of_season(read_table(self.spark, data_dir, "gamelog_responses"))
@@ -92,18 +98,19 @@ class SeasonIngest:
 
         usable = union_by_name([semi_join(rosters, teams, ["team_abbr"]), logs])
         pending = self._merged.pending(usable, "run_at")
-        is_pending = in_batches("run_at", pending)
-        games = self._parse(teams, rosters.where(is_pending), logs.where(is_pending))
+        rosters, logs = (part.where(in_batches("run_at", pending)) for part in (rosters, logs))
+        extra_fields = self._extra_fields(logs) if discover else {}
+        games = self._parse(teams, rosters, logs, extra_fields)
 
         rejected, accepted = split_missing(games, DAY_KEY)
-        stats_sent, _ = side_by_side(
+        stats_by_run, _ = side_by_side(
             self.spark,
-            lambda: self._newer_stats_sent(games),
+            lambda: self._stats_to_carry(games, [*self.role.newer_stats, *extra_fields]),
             lambda: _report("games without a key", rejected, self.rejected_games),
         )
         self.production.declare(games.select(*self._columns(()), "batch_id").schema)
         for batch_id, answers in pending.items():
-            self._merge_run(accepted, batch_id, stats_sent.get(batch_id, []))
+            self._merge_run(accepted, batch_id, stats_by_run.get(batch_id, []))
             self._merged.record({batch_id: answers})
             self.staging.purge(now=batch_time(batch_id))
         # A newer statistic that no run has brought yet is returned as null.
@@ -113,7 +120,17 @@ class SeasonIngest:
         of_season = answers.where(F.col("season_id") == self.season_id)
         return of_season.withColumn("batch_id", batch_stamp("run_at"))
 
-    def _parse(self, teams: DataFrame, rosters: DataFrame, logs: DataFrame) -> DataFrame:
+    def _extra_fields(self, logs: DataFrame) -> dict[str, str]:
+        """The undeclared fields, each as wide as production has it, if that is wider."""
+        stored = dict(self.production.read([]).dtypes) if self.production.exists() else {}
+        return {
+            name: max(kind, stored.get(name, kind), key=("bigint", "double", "string").index)
+            for name, kind in responses.undeclared_game_fields(logs).items()
+        }
+
+    def _parse(
+        self, teams: DataFrame, rosters: DataFrame, logs: DataFrame, extra_fields: dict[str, str]
+    ) -> DataFrame:
         """The games of this role's players with their roster entries; failed answers are reported.
 
         Copies and the logs of all other players are dropped first, so they are never parsed.
@@ -122,7 +139,7 @@ class SeasonIngest:
         with cached(responses.parse_rosters(rosters)) as roster_answers:
             players = self._players(roster_answers, teams)
             wanted = lookup(logs, players, {"run_at": "run_at", "player_id": "id"}, "inner")
-            log_answers = materialize(responses.parse_game_logs(wanted), partition_by="batch_id")
+            log_answers = materialize(responses.parse_game_logs(wanted, extra_fields), "batch_id")
             failures = {
                 "roster": responses.failed_answers(roster_answers),
                 "game_log": responses.failed_answers(log_answers).drop(*PLAYER_COLUMNS),
@@ -137,17 +154,22 @@ class SeasonIngest:
         goalies, skaters = split_by(players, F.col("position_code") == "G")
         return (goalies if self.role == GOALIE else skaters).select("run_at", *PLAYER_COLUMNS)
 
-    def _newer_stats_sent(self, games: DataFrame) -> dict[str, list[str]]:
-        """For each run, the newer statistics that it has any value for."""
-        stats = self.role.newer_stats
+    def _stats_to_carry(self, games: DataFrame, stats: list[str]) -> dict[str, list[str]]:
+        """For each run, those of ``stats`` that it or any run before it has brought.
+
+        Once production has a column, every run carries it, so that a withdrawn value is cleared.
+        """
+        known = set(self.production.schema().names) if self.production.exists() else set()
         counts = games.groupBy("batch_id").agg(*[F.count(stat).alias(stat) for stat in stats])
-        return {run.batch_id: [stat for stat in stats if run[stat]] for run in counts.collect()}
+        carried = {}
+        for run in sorted(counts.collect()):
+            known.update(stat for stat in stats if run[stat])
+            carried[run.batch_id] = [stat for stat in stats if stat in known]
+        return carried
 
-    def _merge_run(self, games: DataFrame, batch_id: str, stats_sent: list[str]) -> None:
+    def _merge_run(self, games: DataFrame, batch_id: str, newer_stats: list[str]) -> None:
         """Take one run through its CSV export and staging into production."""
-        # A column that production already has is always carried, so a withdrawn value is cleared.
-        known = {*stats_sent, *self.production.schema().names}
-        columns = self._columns([stat for stat in self.role.newer_stats if stat in known])
+        columns = self._columns(newer_stats)
         run = games.where(F.col("batch_id") == batch_id)
         rows = latest_per_key(run, DAY_KEY, ["run_at", "response_id", "entry_no"]).select(columns)
 

@@ -1,6 +1,7 @@
 """Typed rows from the statistics service's raw answers about rosters and game logs."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import batch_stamp, from_iso, to_iso
 from millrace.operators.cleaning import tag
 from millrace.operators.duplicates import latest_per_key
-from millrace.operators.warehouse_types import discover_fields, with_first_seen
+from millrace.operators.warehouse_types import SPARK_TYPES, discover_fields, with_first_seen
 from millrace.plans.hockey.archive import (
     GOALTENDING_STATS,
     MATCHUP,
@@ -53,6 +54,8 @@ _GAME_FIELDS = {
     **dict.fromkeys(("game_date", *MATCHUP, "decision", "toi"), "string"),
     "save_pctg": "double",
 }
+_NICKNAMES = ("common_name", "opponent_common_name")
+_DERIVED = ("entry_no", "toi_in_seconds", "flagged", "expires_at")
 
 
 def json_key(column: str) -> str:
@@ -61,6 +64,10 @@ def json_key(column: str) -> str:
     return first + "".join(word.capitalize() for word in others)
 
 
+def _column_name(key: str) -> str:
+    return re.sub("(?=[A-Z])", "_", key).lower()
+
+
 def _array_of(fields: Mapping[str, str]) -> str:
     return f"array<struct<{','.join(f'{json_key(name)}:{kind}' for name, kind in fields.items())}>>"
 
@@ -83,9 +90,24 @@ def parse_rosters(responses: DataFrame) -> DataFrame:
     return _parse_answers(responses, f"struct<{groups}>")
 
 
-def parse_game_logs(responses: DataFrame) -> DataFrame:
+def parse_game_logs(
+    responses: DataFrame, extra_fields: Mapping[str, str] | None = None
+) -> DataFrame:
     """Like :func:`parse_rosters`, for answers that hold an array of games."""
-    return _parse_answers(responses, _array_of(_GAME_FIELDS))
+    return _parse_answers(responses, _array_of({**_GAME_FIELDS, **(extra_fields or {})}))
+
+
+def undeclared_game_fields(responses: DataFrame) -> dict[str, str]:
+    """The column name and type of each further camelCase field in the answers' games."""
+    sent = discover_fields(responses.where("http_status = 200"), "http_status", "body")
+    taken = {*_GAME_FIELDS, *_NICKNAMES, *_DERIVED, *PLAYER_COLUMNS, *responses.columns}
+    fields = {}
+    for key, kind in sorted(sent.select("field_name", "warehouse_type").collect()):
+        if not re.fullmatch("[a-z][A-Za-z0-9]*", key) or json_key(_column_name(key)) != key:
+            log.warning("the field %r cannot be a column", key)
+        elif _column_name(key) not in taken:
+            fields[_column_name(key)] = SPARK_TYPES[kind]
+    return fields
 
 
 def failed_answers(answers: DataFrame) -> DataFrame:
@@ -97,7 +119,7 @@ def roster_entries(answers: DataFrame) -> DataFrame:
     """One flat row per player listed in the parsed answers, stamped with the request."""
     request = ["response_id", "run_at", "team_abbr", "season_id"]
     entries = explode_groups(answers, "document", ROSTER_GROUPS, request)
-    entries = entries.toDF(*request, "entry_no", *_PLAYER_FIELDS).where(F.col("id").isNotNull())
+    entries = entries.toDF(*map(_column_name, entries.columns)).where(F.col("id").isNotNull())
     return tag(
         flat_players(entries),
         current_team=F.col("team_abbr"),
@@ -107,7 +129,8 @@ def roster_entries(answers: DataFrame) -> DataFrame:
 
 def raw_game_entries(answers: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per game listed in the parsed answers, its fields as they were sent."""
-    return explode_records(answers, "document", keep).toDF(*keep, "entry_no", *_GAME_FIELDS)
+    entries = explode_records(answers, "document", keep)
+    return entries.toDF(*map(_column_name, entries.columns))
 
 
 def game_entries(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -118,6 +141,7 @@ def game_entries(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     request = ["response_id", "run_at", "player_id", "season_id", "game_type"]
     answers = answers.withColumns({c: F.col(c).cast("long") for c in ("player_id", "season_id")})
+    fields = map(_column_name, answers.schema["document"].dataType.elementType.names)
     return typed_games(raw_game_entries(answers, [*request, *keep])).select(
         "run_at",
         "response_id",
@@ -129,6 +153,7 @@ def game_entries(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "game_date",
         *MATCHUP,
         *ALL_STATS,
+        *[field for field in fields if field not in _GAME_FIELDS],
         "toi_in_seconds",
         (F.isnull("game_date") | F.isnull("toi_in_seconds")).alias("flagged"),
         *keep,

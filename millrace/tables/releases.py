@@ -46,3 +46,9 @@ class Releases:
         """The last published release, if there is one."""
         entry = self._journal.last()
         return entry and Release(files.join(self.folder, entry["name"]), entry["facts"])
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier releases that are still there, oldest first, for clearing out."""
+        present = set(files.list_names(self.spark, self.folder))
+        earlier = [entry["name"] for entry in self._journal.entries()[:-1]]
+        return [files.join(self.folder, name) for name in earlier if name in present]

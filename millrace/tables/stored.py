@@ -24,8 +24,9 @@ _NARROWER_TYPES = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
 }
-# Spark's folder name for a null partition value.
+# Spark's names for a null partition value, and for the folder where new partitions wait.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WORK_FOLDER_PREFIX = ".spark-staging-"
 
 
 class StoredTable(ABC):
@@ -89,7 +90,8 @@ class PartitionedTable(StoredTable):
     """A table with one folder per value of ``partition_by``, its files sorted by ``cluster_by``.
 
     A rewrite reads and replaces only the partitions that its batch touches. Spark swaps them in
-    one by one once all tasks have finished; that short step is not atomic.
+    one by one once all tasks have finished. A stop in that short step leaves some partitions old
+    and some new, and repeating the write completes it.
 
     Rows are shuffled by partition before a write, or every task would leave a small file in every
     folder. Set ``coarse`` where a write spans only a few partitions, to save that shuffle.
@@ -150,9 +152,24 @@ class PartitionedTable(StoredTable):
         return self._write(rows, "overwrite")
 
     def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        self._finish_interrupted_swap()
         touched = self.touched_by(batch) if self.partitions() else []
         self.replace_partitions(change(self.read(touched)))
 
+    def _finish_interrupted_swap(self) -> None:
+        """Move in any partition whose old folder was already gone when its writer was killed.
+
+        Its only copy then lies in Spark's work folder, and a rewrite without it would lose rows.
+        """
+        names = set(files.list_names(self.spark, self.folder))
+        for work_folder in sorted(name for name in names if name.startswith(_WORK_FOLDER_PREFIX)):
+            origin = files.join(self.folder, work_folder)
+            for name in files.list_names(self.spark, origin):
+                if name.startswith(f"{self.partition_by}=") and name not in names:
+                    files.move(self.spark, files.join(origin, name), files.join(self.folder, name))
+                    names.add(name)
+                    log.warning("recovered %s of %s from a stopped write", name, self.folder)
+
     def _write(self, rows: DataFrame, mode: str) -> int:
         arranged, written = rows.to(self.schema()), Observation()
         if not self.coarse:

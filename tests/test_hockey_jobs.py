@@ -86,6 +86,18 @@ def test_from_the_service_to_production(spark, tmp_path, output_dir):
     assert_rows(rows, [(1, "Al", "BBB", None, None)])
 
 
+def test_production_can_grow_by_fields_that_nobody_declared(spark, tmp_path, output_dir):
+    write_table(tmp_path / "teams.parquet", "teams", [{"abbr": "BBB"}])
+    job = ingest.SeasonIngest(spark, output_dir, SKATER, "20242025", 2)
+    runs = [{"topSpeed": 30.5, "odd key": 1, "commonName": {}}, {"topSpeed": 31, "rink": "north"}]
+    for day, game in enumerate(runs, start=6):
+        service(**game).run(spark, str(tmp_path), datetime(2024, 10, day))
+        declared = job.run(str(tmp_path), discover=True).columns
+    added = job.production.read().drop(*declared, "batch_id")
+    assert added.dtypes == [("top_speed", "double"), ("rink", "string")]
+    assert_rows(added, [(31.0, "north")])
+
+
 def test_the_ingest_survives_a_stop_and_late_answers(
     spark, odd_dir, tmp_path, output_dir, monkeypatch
 ):

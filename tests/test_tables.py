@@ -13,6 +13,7 @@ from millrace.session import side_by_side
 from millrace.storage import files
 from millrace.storage.scratch import materialize, shared_folder
 from millrace.tables.loading import merge_into, replace_into
+from millrace.tables.releases import Releases
 from millrace.tables.staging import StagingTable
 from millrace.tables.stored import PartitionedTable, SnapshotTable
 from tests.support import Stop, assert_rows, data_files
@@ -104,6 +105,16 @@ def test_only_touched_partitions_are_rewritten(spark, table, output_dir, kind, t
     assert pq.ParquetFile(rewritten).read()["k"].to_pylist() == [1, 2, 3]
 
 
+def test_a_partition_caught_between_delete_and_rename_is_recovered(spark, table, output_dir):
+    stored = PartitionedTable(spark, output_dir, "p")
+    stored.append(table("p int, k int", (1, 1), (1, 2), (2, 1)))
+    waiting = Path(output_dir, ".spark-staging-killed")
+    waiting.mkdir()
+    Path(output_dir, "p=1").rename(waiting / "p=1")
+    merge_into(stored, table("p int, k int", (1, 2), (2, 2)), ["p", "k"])
+    assert_rows(stored.read(), [(1, 1), (1, 2), (2, 1), (2, 2)])
+
+
 def test_the_partition_column_must_be_part_of_the_key(spark, table, output_dir):
     with pytest.raises(ValueError, match="partition column"):
         merge_into(PartitionedTable(spark, output_dir, "p"), table("p int, k int"), ["k"])
@@ -117,6 +128,7 @@ def test_a_run_removes_only_snapshots_of_its_own(spark, table, output_dir):
         snapshots.replace(table("n int", [number]))
     assert from_earlier_run.exists() and len(list(Path(output_dir).glob("release-*"))) == 3
     assert_rows(snapshots.read(), [[4]])
+    assert_rows(spark.read.parquet(*Releases(spark, output_dir).superseded()), [[0], [3]])
     with pytest.raises(ValueError):
         files.OwnFolders(spark).remove(str(from_earlier_run))
 
