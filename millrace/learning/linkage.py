@@ -7,7 +7,8 @@ table, with no blocking and no candidate left out. The model is learned from tho
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ _VERDICT_COLUMNS = "match_probability double, evidence string"
 _PRIOR_PAIRS = np.array([1.0, 1.0, 8.0])
 _EM_STEPS = 200
 
+# The share of full agreements on an identifying field that is put down to chance.
+_COINCIDENCE = 0.002
+
 # A value held this many times more often than its field's average one is a form's default.
 _PLACEHOLDER_FACTOR = 20
 
@@ -38,11 +42,13 @@ def link_records(
     id_column: str,
     fields: Mapping[str, tuple[Column, Column]],
     threshold: float,
+    identifying: Collection[str] = (),
 ) -> DataFrame:
     """One row per id: its cluster, and the probability and evidence of its best match.
 
     ``fields`` gives each field's partial and exact key; null agrees with nothing. Ids are linked
     where their match probability reaches ``threshold``, and clusters follow links to any depth.
+    ``identifying`` fields, such as an email, are those that different people hardly ever share.
     """
     names = list(fields)
     levels, keys = [f"{name}_level" for name in names], [f"{name}_key" for name in names]
@@ -52,7 +58,8 @@ def link_records(
     )
     groups = materialize(groups.where("size > 1"))
 
-    probabilities = _match_probabilities(_pairs_per_pattern(groups, levels))
+    pairs = _pairs_per_pattern(groups, levels)
+    probabilities = _match_probabilities(pairs, [names.index(name) for name in identifying])
     patterns = literal_table(
         records.sparkSession,
         [
@@ -142,27 +149,25 @@ def _pairs_per_pattern(groups: DataFrame, levels: Sequence[str]) -> np.ndarray:
     return pairs.astype(float)
 
 
-def _match_probabilities(pairs: np.ndarray) -> np.ndarray:
-    """The chance that a pair with each pattern is one person, by expectation maximisation."""
+def _match_probabilities(pairs: np.ndarray, identifying_axes: Sequence[int]) -> np.ndarray:
+    """The chance that a pair with each pattern is one person, by expectation maximisation.
+
+    Nearly all pairs are strangers, so all pairs together show how often strangers agree. What is
+    learned is how many pairs are matches, and how often those agree on each field.
+    """
     all_pairs = pairs.sum()
     if all_pairs == 0:
         return pairs
-
-    def likelihood(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        """The chance of each pattern if fields agree independently, as often as in ``counts``."""
-        chance = np.ones(counts.shape)
-        for axis in range(counts.ndim):
-            others = tuple(other for other in range(counts.ndim) if other != axis)
-            by_level = counts.sum(axis=others) + prior
-            chance = chance * np.expand_dims(by_level / by_level.sum(), others)
-        return chance
+    among_strangers = _agreement_rates(pairs, prior=0.5)
+    for axis in identifying_axes:
+        among_strangers[axis][_EXACT] *= _COINCIDENCE
+    if_strangers = reduce(np.multiply.outer, among_strangers)
 
     # The start assumes that matches grow with the records, which is the root of the pairs.
     matches, share = np.zeros(pairs.shape), 0.1 / np.sqrt(all_pairs)
     for _ in range(_EM_STEPS):
-        if_match = share * likelihood(matches, _PRIOR_PAIRS)
-        if_not = (1 - share) * likelihood(pairs - matches, np.full(len(_LEVELS), 0.5))
-        probabilities = if_match / (if_match + if_not)
+        if_match = reduce(np.multiply.outer, _agreement_rates(matches, _PRIOR_PAIRS))
+        probabilities = share * if_match / (share * if_match + (1 - share) * if_strangers)
         matches = pairs * probabilities
         share = matches.sum() / all_pairs
     log.info("about %.0f of %.0f pairs of records are one person", matches.sum(), all_pairs)
@@ -172,5 +177,12 @@ def _match_probabilities(pairs: np.ndarray) -> np.ndarray:
     return probabilities
 
 
+def _agreement_rates(pairs: np.ndarray, prior: np.ndarray | float) -> list[np.ndarray]:
+    """For each field, the share of ``pairs`` at each level."""
+    by_field = (np.moveaxis(pairs, axis, 0).reshape(len(_LEVELS), -1) for axis in range(pairs.ndim))
+    counts = [field.sum(axis=1) + prior for field in by_field]
+    return [count / count.sum() for count in counts]
+
+
 def _evidence(names: Sequence[str], pattern: Sequence[int]) -> str:
     return ",".join(f"{name}:{_LEVELS[level]}" for name, level in zip(names, pattern) if level)

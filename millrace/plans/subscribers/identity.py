@@ -66,7 +66,8 @@ def learned_subscriber_linkage(
     account: its ``person_id``, that person's ``accounts``, and the ``match_probability`` of its
     likeliest partner with the ``evidence`` for it.
     """
-    people = link_records(_accounts(spark, data_dir), "uuid", _comparison_keys(), threshold)
+    accounts = _accounts(spark, data_dir)
+    people = link_records(accounts, "uuid", _comparison_keys(), threshold, identifying=["email"])
     return people.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "accounts"})
 
 

@@ -55,10 +55,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    if not 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
+    file_count, size = files.count_and_size(spark, table_path(data_dir, name))
+    if file_count > cores or not 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
         return table
     return table.repartition(min(cores, size // _TASK_BYTES))
 

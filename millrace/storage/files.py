@@ -39,10 +39,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or below ``path``."""
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path`` and their size in bytes, without their names."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -43,7 +43,7 @@ def read_stream(
         file, folder = folder, files.join(output_dir, "landing", name)
         if not files.exists(spark, files.join(folder, "_SUCCESS")):
             _cut_into_pieces(read_table(spark, data_dir, name), columns, file, folder)
-    waiting = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    waiting, _ = files.count_and_size(spark, folder)
     per_batch = min(max(waiting // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(folder).select(*columns)
@@ -52,7 +52,8 @@ def read_stream(
 def _cut_into_pieces(table: DataFrame, columns: Sequence[str], file: str, folder: str) -> None:
     """Write the rows as consecutive ranges of their id, the first column, as they would land."""
     spark = table.sparkSession
-    per_batch = math.ceil(files.size_in_bytes(spark, file) / _MIN_BATCHES / _PIECE_BYTES)
+    _, size = files.count_and_size(spark, file)
+    per_batch = math.ceil(size / _MIN_BATCHES / _PIECE_BYTES)
     count = _MIN_BATCHES * min(per_batch, spark.sparkContext.defaultParallelism)
     pieces = table.repartitionByRange(count, table.columns[0], "_metadata.row_index")
     write_output(pieces.select(*columns), folder)
