@@ -15,7 +15,6 @@ from millrace import plans, streaming
 from millrace.errors import MillraceError
 from millrace.plans.runlogs.lines import LOG_FORMAT, LOG_TIME_FORMAT
 from millrace.session import build_session
-from millrace.sources.parquet import write_output
 
 log = logging.getLogger("millrace")
 
@@ -61,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         try:
             result = job(build_session(options.master), options.data_dir, **arguments)
             if options.save:
-                log.info("saved %d rows to %s", write_output(result, options.save), options.save)
+                result.write.parquet(options.save)
             else:
                 result.show(options.rows, truncate=40)
         except MillraceError as error:
@@ -82,7 +81,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="where the source tables lie")
     parser.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
     parser.add_argument("--output", metavar="DIR", help="where the job keeps its tables and state")
-    parser.add_argument("--save", metavar="DIR", help="store the result instead of showing it")
+    parser.add_argument("--save", metavar="DIR", help="store the result in this new folder")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
     parser.add_argument("--log-file", metavar="FILE", help="append the log to this file too")
     parser.add_argument("--master", help="such as local[*]; leave out under spark-submit")

@@ -39,9 +39,8 @@ def variant_member(value: ColumnOrName, key: str) -> Column:
     """The text under ``key`` if the variant is an object, otherwise the scalar itself as text."""
     value = as_column(value)
     is_object = F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
-    return F.when(is_object, F.try_variant_get(value, f"$['{key}']", "string")).otherwise(
-        F.try_variant_get(value, "$", "string")
-    )
+    inner, scalar = (F.try_variant_get(value, path, "string") for path in (f"$['{key}']", "$"))
+    return F.when(is_object, inner).otherwise(scalar)
 
 
 def member(value: ColumnOrName, data_type: DataType, key: str) -> Column:

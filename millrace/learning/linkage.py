@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import evaluated_once
@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 
 _LEVELS = ("none", "partial", "exact")
 _PARTIAL, _EXACT = 1, 2
-_VERDICT_COLUMNS = "match_probability double, evidence string"
 
 # What is assumed of true matches before seeing data, as so many pairs at each level.
 _PRIOR_PAIRS = np.array([1.0, 1.0, 8.0])
@@ -52,7 +51,8 @@ def link_records(
     """
     names = list(fields)
     levels, keys = [f"{name}_level" for name in names], [f"{name}_key" for name in names]
-    signatures = _signatures(materialize(_shared_keys(records, id_column, fields)), names)
+    cells = materialize(_key_cells(records, id_column, fields))
+    signatures = _signatures(materialize(_shared_keys(cells, names)), names)
     groups = signatures.groupBy(*levels, *keys).agg(
         F.count("*").alias("size"), F.min("id").alias("hub"), F.max("id").alias("last")
     )
@@ -60,17 +60,9 @@ def link_records(
 
     pairs = _pairs_per_pattern(groups, levels)
     probabilities = _match_probabilities(pairs, [names.index(name) for name in identifying])
-    patterns = literal_table(
-        records.sparkSession,
-        [
-            (*pattern, round(float(probability), 6), _evidence(names, pattern))
-            for pattern, probability in np.ndenumerate(probabilities)
-            if any(pattern)
-        ],
-        ", ".join([*(f"{name} int" for name in levels), _VERDICT_COLUMNS]),
-    )
-    # There is one pattern per combination of levels, whatever the data.
-    scored = groups.where("hub < last").join(F.broadcast(patterns), levels)
+    # There is one verdict per combination of levels, whatever the data.
+    verdicts = F.broadcast(_verdicts(records.sparkSession, names, probabilities))
+    scored = groups.where("hub < last").join(verdicts, levels)
     agreement = sum(map(F.col, levels))
     matches = lookup(signatures.where(agreement > 0), scored, [*levels, *keys], "inner")
 
@@ -82,14 +74,10 @@ def link_records(
     return lookup(clusters, best, [id_column]).fillna({"match_probability": 0.0})
 
 
-def _shared_keys(
+def _key_cells(
     records: DataFrame, id_column: str, fields: Mapping[str, tuple[Column, Column]]
 ) -> DataFrame:
-    """One row per distinct record with, per field, an array of its key at each level.
-
-    A key that no other record holds cannot agree and is blanked, which leaves a typical record
-    few signatures. A placeholder says nothing about who someone is, so its field is blanked too.
-    """
+    """One row per distinct ``record`` of an ``id``, ``field`` and ``level``, with its ``key``."""
     keys = [
         F.struct(F.lit(name).alias("field"), _hashed(partial, "partial"), _hashed(exact, "exact"))
         for name, (partial, exact) in fields.items()
@@ -104,10 +92,15 @@ def _shared_keys(
         F.lit(_EXACT),
         F.when(known, F.xxhash64("partial", "exact")),
     )
-    cells = materialize(
-        keyed.select("id", "record", "field", F.explode(nested).alias("level", "key"))
-    )
+    return keyed.select("id", "record", "field", F.explode(nested).alias("level", "key"))
 
+
+def _shared_keys(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record with, per field, an array of its key at each level.
+
+    A key that no other record holds cannot agree and is blanked, which leaves a typical record
+    few signatures. A placeholder says nothing about who someone is, so its field is blanked too.
+    """
     values = cells.dropna().groupBy("field", "level", "key").agg(F.count("*").alias("holders"))
     values = with_group_aggregates(values, ["field", "level"], usual=F.avg("holders"))
     cells = lookup(cells, values.where("holders > 1"), ["field", "level", "key"])
@@ -122,7 +115,7 @@ def _shared_keys(
         keys = F.array(anything, at(_PARTIAL, F.col("key")), at(_EXACT, F.col("key")))
         return F.when(placeholder, F.array(anything)).otherwise(keys).alias(name)
 
-    return cells.groupBy("id", "record").agg(*[field_keys(name) for name in fields])
+    return cells.groupBy("id", "record").agg(*[field_keys(name) for name in names])
 
 
 def _hashed(key: Column, name: str) -> Column:
@@ -184,5 +177,12 @@ def _agreement_rates(pairs: np.ndarray, prior: np.ndarray | float) -> list[np.nd
     return [count / count.sum() for count in counts]
 
 
-def _evidence(names: Sequence[str], pattern: Sequence[int]) -> str:
-    return ",".join(f"{name}:{_LEVELS[level]}" for name, level in zip(names, pattern) if level)
+def _verdicts(spark: SparkSession, names: Sequence[str], probabilities: np.ndarray) -> DataFrame:
+    """Each pattern with any agreement, its ``match_probability`` and its ``evidence`` in words."""
+    rows = []
+    for pattern, probability in np.ndenumerate(probabilities):
+        evidence = [f"{name}:{_LEVELS[level]}" for name, level in zip(names, pattern) if level]
+        if evidence:
+            rows.append((*pattern, round(float(probability), 6), ",".join(evidence)))
+    levels = ", ".join(f"{name}_level int" for name in names)
+    return literal_table(spark, rows, f"{levels}, match_probability double, evidence string")

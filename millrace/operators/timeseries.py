@@ -46,8 +46,9 @@ def densify_calendar(
 ) -> DataFrame:
     """Give every key a row for each day from the first to the last day of all keys.
 
-    ``daily`` has one row per key and day; added rows are null in its other columns. Each group
-    of ``within``, a part of ``keys``, has a calendar of its own.
+    ``daily`` has one row per key and day; added rows are null in its other columns. A row without
+    a day only puts its key on the calendar. Each group of ``within``, a part of ``keys``, has a
+    calendar of its own.
     """
     spans = daily.groupBy(*keys).agg(F.min(day).alias("_from"), F.max(day).alias("_to"))
     spans = with_group_aggregates(spans, within, _first=F.min("_from"), _last=F.max("_to"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.measures import pooled_success_rate, success_rate, total
 from millrace.functions.text import label
 from millrace.operators.aggregates import group_aggregates, qualification_threshold
+from millrace.operators.cleaning import union_by_name
 from millrace.operators.joins import above_threshold, lookup, semi_join, with_group_values
 from millrace.operators.ordered import count_before
 from millrace.operators.ranking import top_k
@@ -139,7 +140,8 @@ def rolling_rate_trend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     closing_rate = F.max_by("rolling_save_pct", "game_id").alias("rolling_save_pct")
     game_days = materialize(_rolling_rates(records).groupBy(*_GOALIE_DAY).agg(closing_rate))
     played = game_days.select(*_GOALIE_DAY, F.lit(True).alias("played"))
-    calendar = densify_calendar(played, PLAYER_SEASON, "game_date", within=["season_id"])
+    everyone = union_by_name([played, leaders.select(*PLAYER_SEASON)])
+    calendar = densify_calendar(everyone, PLAYER_SEASON, "game_date", within=["season_id"])
     line = interpolate_inside(game_days, PLAYER_SEASON, "game_date", "rolling_save_pct")
     trend = lookup(calendar.fillna({"played": False}), line.drop("interpolated"), _GOALIE_DAY)
     return lookup(trend, leaders, PLAYER_SEASON)

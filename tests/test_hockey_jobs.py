@@ -6,7 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from millrace.plans.hockey import audits, ingest, league_database, performance, responses, warehouse
+from millrace.plans.hockey import (
+    audits,
+    goalies,
+    ingest,
+    league_database,
+    performance,
+    responses,
+    warehouse,
+)
 from millrace.plans.hockey.archive import SKATER
 from millrace.plans.hockey.fetcher import Fetcher
 from millrace.plans.hockey.ingest_sql import SKATER_SEASON_INGEST
@@ -154,6 +162,18 @@ def test_loading_the_league_again_changes_nothing(spark, odd_dir, output_dir):
         assert_matches_sql(report, odd_dir, LEAGUE_DATABASE_LOAD)
 
 
+def test_a_leader_without_a_dated_game_is_still_on_the_daily_axis(spark, tmp_path):
+    landed = {"season_id": 1, "loaded_at": datetime(2024, 2, 1)}
+    players = [landed | {"record_id": n, "id": n, "current_team": f"T{n}"} for n in (1, 2)]
+    games = [
+        landed | {"record_id": n, "game_id": n, "player_id": n, "game_date": day}
+        for n, day in ((1, "2024-1-1"), (2, "TBD"))
+    ]
+    data_dir = write_tables(tmp_path, players=players, goalie_games=games)
+    trend = goalies.rolling_rate_trend(spark, data_dir)
+    assert_rows(trend.select("player_id", "played"), [(1, True), (2, False)])
+
+
 def test_sound_and_faulty_records_are_all_records(spark, odd_dir, output_dir):
     faulty = audits.game_record_validation(spark, odd_dir, output_dir).select("record_id")
     sound = spark.read.parquet(f"{output_dir}/sound_records").select("record_id")

@@ -1,5 +1,6 @@
 """Stored tables: widening, upserts, staging and what a failure leaves behind."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -64,6 +65,18 @@ def test_an_older_version_changes_nothing(table, target):
     assert_rows(target.read(), [(1, "new", "x", 2), (2, "b", "y", None)])
 
 
+def test_merging_batch_by_batch_equals_updating_a_dict(table, target):
+    rng, expected = random.Random(6), {k: {"v": v, "t": t} for k, v, t in START}
+    for _ in range(6):
+        column = rng.choice("vt")
+        batch = [(rng.randrange(6), rng.choice([None, "p", "q"]), turn) for turn in range(5)]
+        rows = table(f"k bigint, {column} string, turn int", *batch)
+        merge_into(target, rows, ["k"], order=["turn"], columns=["k", column])
+        for key, value, _turn in batch:
+            expected.setdefault(key, {"v": None, "t": None})[column] = value
+    assert_rows(target.read(), [(key, *values.values()) for key, values in expected.items()])
+
+
 def test_a_bad_batch_is_refused_before_anything_changes(table, target):
     before = data_files(target.folder)
     with pytest.raises(RepeatedKeys):
