@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.measures import total
 from millrace.operators.cleaning import tag, union_by_name
 from millrace.operators.joins import semi_join, with_group_aggregates
-from millrace.operators.ordered import following, previous, running_sum, scan
+from millrace.operators.ordered import Groups, following, previous, running_sum
 from millrace.operators.profiling import as_cells
 from millrace.sources.literals import literal_table
 from millrace.storage.scratch import materialize
@@ -82,14 +82,10 @@ def distribution_drift(prior: DataFrame, current: DataFrame, columns: Sequence[s
 
 
 def with_previous_version(
-    versions: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    sized_like: DataFrame | None = None,
+    versions: Groups, order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's version before, if there is one."""
-    return scan(versions, keys, order, {"previous": previous(F.struct(*columns))}, sized_like)
+    return versions.scan(order, {"previous": previous(F.struct(*columns))})
 
 
 def changed_values(versions: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
@@ -113,13 +109,7 @@ def changed_values(versions: DataFrame, keep: Sequence[str], name: str) -> DataF
     )
 
 
-def validity_periods(
-    versions: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Sequence[str],
-    sized_like: DataFrame | None = None,
-) -> DataFrame:
+def validity_periods(versions: Groups, time: str, columns: Sequence[str]) -> DataFrame:
     """Fold each key's consecutive versions that are equal in ``columns`` into numbered periods.
 
     ``versions`` has one row per key and time. A period is valid from its first version to the
@@ -132,8 +122,9 @@ def validity_periods(
         "_next_time": following(time),
     }
     return (
-        scan(versions.select(*keys, time, *columns), keys, [time], running, sized_like)
-        .groupBy(*keys, "period_no", *columns)
+        versions.transform(lambda rows: rows.select(*versions.keys, time, *columns))
+        .scan([time], running)
+        .groupBy(*versions.keys, "period_no", *columns)
         .agg(
             F.min(time).alias("valid_from"),
             F.max_by("_next_time", time).alias("valid_to"),

@@ -1,7 +1,7 @@
 """Running values along ordered groups of any size.
 
 A window sends each group to one task, which is fine until one group holds much of the table.
-:func:`scan` therefore looks for such hot groups first. Ordinary groups take a plain window. Hot
+:class:`Groups` therefore sets such hot groups apart. Ordinary groups take a plain window. Hot
 groups are cut into consecutive slices that are scanned side by side; one summary row per slice
 then carries the running value from slice to slice. Both ways give the same rows.
 """
@@ -10,19 +10,23 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.functions.measures import zero_if_null
-from millrace.operators.joins import anti_join, lookup, semi_join
+from millrace.operators.joins import lookup
 from millrace.sources.literals import literal_table
 from millrace.storage.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# With more hot groups than this, they are not told apart and all groups are treated as hot.
+_MAX_LISTED_GROUPS = 1_000
+
 # Slices are hashed onto tasks, and several to a task even out the luck of that.
 _SLICES_PER_TASK = 4
 
@@ -94,44 +98,70 @@ def trailing(value: ColumnOrName, size: int) -> Running:
     return Running(F.array(value), fold, lambda earlier, later: tail(F.concat(earlier, later)))
 
 
-def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, Running],
-    sized_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add running ``columns`` over each group of ``keys`` in ascending ``order``.
+@dataclass(frozen=True)
+class Groups:
+    """A table's rows grouped by ``keys``, with the groups too large for one task kept apart.
 
-    ``order`` must tell a group's rows apart. A column may use those listed before it. If ``rows``
-    is costly to compute, pass as ``sized_like`` a table with the same keys whose groups are at
-    least as large, such as the raw input; it is measured instead.
+    Ordinary groups are shuffled once, and all work within them, such as deduplicating and then
+    scanning, shares that shuffle. Hot groups stay spread out and shuffle as each step needs.
     """
-    hot_keys, slices = _find_hot_groups(rows if sized_like is None else sized_like, keys)
-    if hot_keys is None:
-        return _scan_whole_groups(rows, keys, order, columns)
-    ordinary = anti_join(rows, hot_keys, keys, match_nulls=True)
-    hot = semi_join(rows, hot_keys, keys, match_nulls=True)
-    return _scan_whole_groups(ordinary, keys, order, columns).unionByName(
-        _scan_in_slices(hot, keys, order, columns, slices)
-    )
+
+    keys: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    slices: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> Self:
+        """Measure the groups of ``rows``, which reads only the key columns of a stored table.
+
+        If ``rows`` is costly to compute, pass as ``sized_like`` a table with the same keys whose
+        groups are at least as large; it is measured instead.
+        """
+        is_hot, slices = _find_hot_groups(rows if sized_like is None else sized_like, keys)
+        if is_hot is None:
+            return cls(tuple(keys), rows.repartition(*keys))
+        return cls(tuple(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot), slices)
+
+    def transform(self, step: Callable[..., DataFrame], *arguments, **options) -> Self:
+        """Apply ``step(rows, ...)``, which must treat each group on its own."""
+        hot = None if self.hot is None else step(self.hot, *arguments, **options)
+        return replace(self, ordinary=step(self.ordinary, *arguments, **options), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def scan(self, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+        """The rows with running ``columns`` over each group in ascending ``order``.
+
+        ``order`` must tell a group's rows apart. A column may use those listed before it.
+        """
+        scanned = _scan_whole_groups(self.ordinary, self.keys, order, columns)
+        if self.hot is None:
+            return scanned
+        sliced = _scan_in_slices(self.hot, self.keys, order, columns, self.slices)
+        return scanned.unionByName(sliced)
 
 
-def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The keys of groups too large for one task, if any, and how many slices they need.
+def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """A condition for the groups too large for one task, if any, and the slices that they need.
 
     The sizes are estimates. They only choose how a group is processed, never which rows are.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    share = min(1.0, _PROBE_ROWS / limit)
-    probe = rows.select(*keys).sample(share, seed=0)
-    hot = probe.groupBy(*keys).agg((F.count("*") / share).alias("_rows")).where(f"_rows > {limit}")
-    [(hot_rows,)] = hot.agg(F.sum("_rows")).collect()
-    if hot_rows is None:
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    group, share = F.xxhash64(*keys), min(1.0, _PROBE_ROWS / limit)
+    probe = rows.select(*keys).sample(share, seed=0).groupBy(group).count()
+    largest = probe.where(F.col("count") > limit * share).orderBy(F.desc("count"))
+    hot = dict(largest.limit(_MAX_LISTED_GROUPS + 1).collect())
+    if not hot:
         return None, 0
-    tasks = min(math.ceil(hot_rows / limit), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return materialize(hot.select(*keys)), tasks * _SLICES_PER_TASK
+    if len(hot) > _MAX_LISTED_GROUPS:
+        return F.lit(True), tasks * _SLICES_PER_TASK
+    tasks = min(tasks, math.ceil(sum(hot.values()) / share / limit))
+    return group.isin(*hot), tasks * _SLICES_PER_TASK
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
@@ -186,7 +216,7 @@ def count_before(
     """
     steps = rows.groupBy(*keys, *order).agg(F.count("*").alias("_tied"))
     earlier = replace(running_sum("_tied"), end=-1, backward=descending)
-    steps = scan(steps, keys, order, {name: earlier}).drop("_tied")
+    steps = Groups.of(steps, keys).scan(order, {name: earlier}).drop("_tied")
     return lookup(rows, steps, [*keys, *order], match_nulls=True)
 
 

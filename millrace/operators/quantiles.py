@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.cleaning import known_value, stack
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import running_sum, scan
+from millrace.operators.ordered import Groups, running_sum
 from millrace.sources.literals import literal_table
 from millrace.storage.scratch import materialize
 
@@ -31,7 +31,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         F.sum(weight).alias("value_count"),
         F.try_divide(F.sum(value * weight), F.sum(weight)).alias("mean"),
     )
-    counted = scan(histogram, keys, ["_value"], {"_reached": running_sum(weight)})
+    counted = Groups.of(histogram, keys).scan(["_value"], {"_reached": running_sum(weight)})
     squares = F.sum(weight * (value - F.col("mean")) ** 2)
     return (
         lookup(counted, totals, keys, match_nulls=True)

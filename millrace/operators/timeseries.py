@@ -1,7 +1,7 @@
 """Series of dated rows per key: rolling means, daily grids, streaks and as-of joins.
 
 Where a function has one row per key and day, the calendar bounds each group and a plain window
-is safe. Everything else goes through :func:`millrace.operators.ordered.scan`.
+is safe. Everything else goes through :class:`millrace.operators.ordered.Groups`.
 """
 
 from collections.abc import Sequence
@@ -13,26 +13,20 @@ from millrace.functions import ColumnOrName
 from millrace.functions.measures import total, zero_if_null
 from millrace.operators.cleaning import union_by_name
 from millrace.operators.joins import lookup, with_group_aggregates
-from millrace.operators.ordered import last_known, running_sum, scan, trailing
+from millrace.operators.ordered import Groups, last_known, running_sum, trailing
 from millrace.operators.ranking import top_k
 from millrace.storage.scratch import materialize
 
 
 def rolling_mean(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    column: str,
-    size: int,
-    min_values: int = 1,
-    sized_like: DataFrame | None = None,
+    groups: Groups, order: Sequence[str], column: str, size: int, min_values: int = 1
 ) -> DataFrame:
     """Add the ``rolling_mean`` and ``rolling_count`` of the values in each row's last ``size``.
 
     A null takes up a place in the window but is not averaged. The mean is null with fewer than
     ``min_values`` values.
     """
-    windows = scan(rows, keys, order, {"_window": trailing(column, size)}, sized_like)
+    windows = groups.scan(order, {"_window": trailing(column, size)})
     values = F.array_compact("_window")
     count = F.size(values).cast("long")
     mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value), count)
@@ -108,7 +102,7 @@ def replay_leaders(
     """
     next_day = F.lead(day).over(Window.partitionBy(*by, competitor).orderBy(day))
     stands = standings.withColumn("_until", next_day)
-    contenders = materialize(top_k(stands, k, order, [*by, day, "_until"]).drop("place"))
+    contenders = materialize(top_k(stands, k, order, [day, "_until", *by]).drop("place"))
 
     def stands_on(other_day: Column) -> Column:
         return (F.col(day) <= other_day) & (F.isnull("_until") | (other_day < F.col("_until")))
@@ -118,19 +112,13 @@ def replay_leaders(
     return top_k(daily.select(*standings.columns), k, order, [*by, day])
 
 
-def streaks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    continues: Column,
-    sized_like: DataFrame | None = None,
-) -> DataFrame:
+def streaks(groups: Groups, order: Sequence[str], continues: Column) -> DataFrame:
     """The rows that meet ``continues``, with a ``streak_id`` that grows from streak to streak.
 
     Any other row ends a streak, also one where the condition is null.
     """
     breaks = running_sum(F.when(continues, 0).otherwise(1))
-    return scan(rows, keys, order, {"streak_id": breaks}, sized_like).where(continues)
+    return groups.scan(order, {"streak_id": breaks}).where(continues)
 
 
 def as_of_join(
@@ -150,5 +138,6 @@ def as_of_join(
     known = known.select(*keys, time, F.struct(*carried).alias("_state"))
     # A state has no turn and so comes first; the hash lets events of one moment be split.
     timeline = union_by_name([events.withColumn("_turn", F.xxhash64(*events.columns)), known])
-    timeline = scan(timeline, keys, [time, "_turn"], {"_state": last_known("_state")}, sized_like)
+    groups = Groups.of(timeline, keys, sized_like)
+    timeline = groups.scan([time, "_turn"], {"_state": last_known("_state")})
     return timeline.where(F.col("_turn").isNotNull()).select(*events.columns, "_state.*")

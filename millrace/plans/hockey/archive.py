@@ -4,6 +4,7 @@ Loads overlap and correct each other, so a team, player or game has many records
 counts is the last landed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from millrace.functions.parsing import parse_date, parse_duration
 from millrace.operators.cleaning import split_by, unwrap
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import lookup
+from millrace.operators.ordered import Groups
 from millrace.sources.parquet import read_table
 
 LANDING_ORDER = ("loaded_at", "record_id")
@@ -102,9 +104,9 @@ def latest_games(records: DataFrame) -> DataFrame:
     return latest_per_key(records, GAME_KEY, LANDING_ORDER)
 
 
-def dated_games(records: DataFrame) -> DataFrame:
-    """The records that count, typed, without those that have no real date."""
-    return typed_games(latest_games(records)).where(F.col("game_date").isNotNull())
+def with_real_date(games: DataFrame) -> DataFrame:
+    """The typed games whose date could be read."""
+    return games.where(F.col("game_date").isNotNull())
 
 
 def read_games(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
@@ -112,6 +114,19 @@ def read_games(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
     return typed_games(latest_games(read_table(spark, data_dir, role.table)))
 
 
+def group_games(records: DataFrame, keys: Sequence[str]) -> Groups:
+    """One typed row per player and game, grouped by a part of ``GAME_KEY``.
+
+    Finding the record that counts, and whatever follows within a group, then take one shuffle.
+    """
+    return Groups.of(records, keys).transform(latest_games).transform(typed_games)
+
+
+def read_grouped_games(spark: SparkSession, data_dir: str, role: Role, *keys: str) -> Groups:
+    """:func:`group_games` over a whole archive table."""
+    return group_games(read_table(spark, data_dir, role.table), keys)
+
+
 def read_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``team_abbr`` of every team record. Without teams there is no league, so it fails."""
     teams = read_table(spark, data_dir, "teams").select(F.col("abbr").alias("team_abbr"))

@@ -5,14 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import zero_if_null
 from millrace.functions.parsing import parse_date, parse_duration
-from millrace.operators.aggregates import group_aggregates
+from millrace.operators.aggregates import group_aggregates, group_sum
 from millrace.operators.changes import changed_values, with_previous_version
-from millrace.operators.cleaning import stack, union_by_name
+from millrace.operators.cleaning import stack
 from millrace.operators.duplicates import latest_per_key
+from millrace.operators.ordered import Groups
 from millrace.operators.quality import orphans, split_by_faults
-from millrace.plans.hockey.archive import GAME_KEY, GOALIE, LANDING_ORDER, SKATER, Role, read_games
+from millrace.plans.hockey.archive import (
+    GAME_KEY,
+    GOALIE,
+    LANDING_ORDER,
+    SKATER,
+    Role,
+    read_grouped_games,
+)
 from millrace.session import side_by_side
 from millrace.sources.parquet import read_table, store, write_output
 from millrace.storage import files
@@ -72,14 +79,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_merge_audit(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
     """For every skater load: the games it inserted, changed or only repeated, and the late ones."""
     records = read_table(spark, data_dir, SKATER.table)
-    per_load = latest_per_key(records, [*GAME_KEY, "loaded_at"], ["record_id"])
-    versions = with_previous_version(
-        per_load.select(*GAME_KEY, "loaded_at", *_AUDITED_VALUES),
-        GAME_KEY,
-        ["loaded_at"],
-        _AUDITED_VALUES,
-        sized_like=records,
-    )
+    games = Groups.of(records.select(*GAME_KEY, *LANDING_ORDER, *_AUDITED_VALUES), GAME_KEY)
+    in_load = [*GAME_KEY, "loaded_at"]
+    per_load = games.transform(lambda raw: latest_per_key(raw, in_load, ["record_id"]))
+    versions = with_previous_version(per_load, ["loaded_at"], _AUDITED_VALUES)
     inserted, repeated = F.isnull("previous"), F.col("previous") == F.struct(*_AUDITED_VALUES)
     delay = F.datediff(F.col("loaded_at").cast("date"), parse_date("game_date"))
     effects = versions.groupBy("loaded_at").agg(
@@ -95,10 +98,9 @@ def load_merge_audit(spark: SparkSession, data_dir: str, late_after_days: int =
 def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skater statistic that a later record changed, with its old and new value."""
     records = read_table(spark, data_dir, SKATER.table)
-    distinct = records.select(*GAME_KEY, *LANDING_ORDER, *SKATER.stats).distinct()
-    versions = with_previous_version(
-        distinct, GAME_KEY, LANDING_ORDER, SKATER.stats, sized_like=records
-    )
+    games = Groups.of(records.select(*GAME_KEY, *LANDING_ORDER, *SKATER.stats), GAME_KEY)
+    without_copies = games.transform(lambda raw: raw.distinct())
+    versions = with_previous_version(without_copies, LANDING_ORDER, SKATER.stats)
     return changed_values(versions, [*GAME_KEY, *LANDING_ORDER], "stat_name").select(
         "record_id", "stat_name", *GAME_KEY, "loaded_at", "old_value", "new_value"
     )
@@ -108,20 +110,13 @@ def goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games where a team's skaters scored other than the opposing goalies were charged."""
 
     def side(role: Role, team: str, goals: str, name: str) -> DataFrame:
-        return read_games(spark, data_dir, role).select(
-            "season_id", "game_id", F.col(team).alias("team"), zero_if_null(goals).alias(name)
-        )
+        games = read_grouped_games(spark, data_dir, role, "game_id")
+        sums = games.transform(group_sum, ["season_id", "game_id", team], [goals])
+        return sums.rows().withColumnsRenamed({team: "team", goals: name})
 
-    feeds = [
-        side(SKATER, "team_abbrev", "goals", "scored"),
-        side(GOALIE, "opponent_abbrev", "goals_against", "charged"),
-    ]
-    totals = group_aggregates(
-        union_by_name(feeds),
-        ["season_id", "game_id", "team"],
-        goals_scored=F.sum("scored"),
-        goals_charged=F.sum("charged"),
-    )
+    skaters = side(SKATER, "team_abbrev", "goals", "goals_scored")
+    goalies = side(GOALIE, "opponent_abbrev", "goals_against", "goals_charged")
+    totals = skaters.join(goalies, ["season_id", "game_id", "team"], "full_outer")
     scored, charged = F.col("goals_scored"), F.col("goals_charged")
     finding = (
         F.when(scored.isNull(), "no_skaters")

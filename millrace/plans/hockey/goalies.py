@@ -15,10 +15,12 @@ from millrace.plans.hockey.archive import (
     GAME_KEY,
     GOALIE,
     PLAYER_SEASON,
-    dated_games,
+    group_games,
     latest_games,
     read_games,
+    read_grouped_games,
     read_rosters,
+    with_real_date,
     with_roster,
 )
 from millrace.sources.parquet import read_table
@@ -116,11 +118,12 @@ def qualified_rate_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def _rolling_rates(records: DataFrame) -> DataFrame:
-    games = with_save_pct(dated_games(records))
-    games = games.select(*PLAYER_SEASON, "game_id", "game_date", "save_pct")
-    rolled = rolling_mean(
-        games, PLAYER_SEASON, ["game_date", "game_id"], "save_pct", FORM_GAMES, sized_like=records
-    )
+    def rates(games: DataFrame) -> DataFrame:
+        rated = with_save_pct(with_real_date(games))
+        return rated.select(*PLAYER_SEASON, "game_id", "game_date", "save_pct")
+
+    seasons = group_games(records, PLAYER_SEASON).transform(rates)
+    rolled = rolling_mean(seasons, ["game_date", "game_id"], "save_pct", FORM_GAMES)
     return rolled.withColumnsRenamed(
         {"rolling_count": "rates_in_window", "rolling_mean": "rolling_save_pct"}
     )
@@ -149,7 +152,8 @@ def rolling_rate_trend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def daily_save_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every goalie's save rate for each day between their first and last game of a season."""
-    games = dated_games(read_table(spark, data_dir, GOALIE.table)).where(_FACED_SHOTS)
+    seasons = read_grouped_games(spark, data_dir, GOALIE, *PLAYER_SEASON)
+    games = with_real_date(seasons.rows()).where(_FACED_SHOTS)
     closing_rate = F.max_by("save_pct", "game_id").alias("save_pct")
     game_days = with_save_pct(games).groupBy(*_GOALIE_DAY).agg(closing_rate)
     return interpolate_inside(game_days, PLAYER_SEASON, "game_date", "save_pct")

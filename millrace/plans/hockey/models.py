@@ -14,8 +14,14 @@ from millrace.operators.aggregates import group_aggregates
 from millrace.operators.duplicates import only_rows_of_their_key
 from millrace.operators.joins import lookup
 from millrace.operators.timeseries import totals_to_date
-from millrace.plans.hockey.archive import GOALIE, PLAYER_SEASON, SKATER, dated_games, read_games
-from millrace.sources.parquet import read_table
+from millrace.plans.hockey.archive import (
+    GOALIE,
+    PLAYER_SEASON,
+    SKATER,
+    read_games,
+    read_grouped_games,
+    with_real_date,
+)
 from millrace.storage.scratch import materialize
 
 # Form is an average over past games plus this many average ones, so a newcomer starts as average.
@@ -36,7 +42,7 @@ def skater_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A linear model of the skater's points, shots and ice time per earlier game, and of home ice.
     """
-    games = dated_games(read_table(spark, data_dir, SKATER.table)).dropna(subset=["points"])
+    games = with_real_date(read_games(spark, data_dir, SKATER)).dropna(subset=["points"])
     stats = ("points", "shots", "toi_in_seconds")
     at_home = F.col("home_road_flag").eqNullSafe("H").cast("int").alias("at_home")
     games = materialize(games.select(*PLAYER_SEASON, "game_id", "game_date", at_home, *stats))
@@ -73,7 +79,7 @@ def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A logistic regression on how the two teams' earlier wins, goals and shots compare.
     """
-    records = dated_games(read_table(spark, data_dir, GOALIE.table)).selectExpr(
+    records = with_real_date(read_games(spark, data_dir, GOALIE)).selectExpr(
         "season_id",
         "game_id",
         "game_date",
@@ -134,10 +140,10 @@ def skater_style_clusters(
 ) -> DataFrame:
     """Group the skaters' seasons into playing styles by their per-game production."""
     rates = {f"{stat}_per_game": total(stat) / F.count("*") for stat in _STYLE_STATS}
-    seasons = group_aggregates(
-        read_games(spark, data_dir, SKATER), PLAYER_SEASON, games=F.count("*"), **rates
+    seasons = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON).transform(
+        group_aggregates, PLAYER_SEASON, games=F.count("*"), **rates
     )
-    regulars = materialize(seasons.where(F.col("games") >= min_games))
+    regulars = materialize(seasons.rows().where(F.col("games") >= min_games))
     return regulars.withColumn(
         "style_id", fit_clusters(regulars, PLAYER_SEASON, list(rates), styles)
     )

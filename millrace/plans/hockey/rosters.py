@@ -8,6 +8,7 @@ from millrace.operators.changes import validity_periods
 from millrace.operators.cleaning import split_by, stack, unwrap
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import rows_at_extreme, with_group_values
+from millrace.operators.ordered import Groups
 from millrace.operators.profiling import value_counts
 from millrace.plans.hockey.archive import flat_teams, read_rosters
 from millrace.sources.csv_files import read_csv, write_csv
@@ -88,12 +89,10 @@ def coded_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's periods with one team, position and number, from load to load."""
-    records = read_table(spark, data_dir, "players")
-    periods = validity_periods(
-        latest_per_key(records, ["id", "loaded_at"], ["record_id"]),
-        keys=["id"],
-        time="loaded_at",
-        columns=["current_team", "position_code", "sweater_number"],
-        sized_like=records,
+    players = Groups.of(read_table(spark, data_dir, "players"), ["id"])
+    per_load = players.transform(
+        lambda raw: latest_per_key(raw, ["id", "loaded_at"], ["record_id"])
     )
+    tracked = ["current_team", "position_code", "sweater_number"]
+    periods = validity_periods(per_load, "loaded_at", tracked)
     return periods.withColumnRenamed("versions", "loads")

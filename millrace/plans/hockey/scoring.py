@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.measures import total
 from millrace.functions.text import label
-from millrace.operators.aggregates import first_non_null, group_sum, last_non_null
+from millrace.operators.aggregates import first_non_null, group_aggregates, group_sum, last_non_null
 from millrace.operators.joins import with_group_aggregates, with_group_values
 from millrace.operators.ranking import top_k
 from millrace.operators.timeseries import replay_leaders, streaks, totals_to_date
@@ -13,12 +13,12 @@ from millrace.plans.hockey.archive import (
     GAME_KEY,
     PLAYER_SEASON,
     SKATER,
-    dated_games,
     read_games,
+    read_grouped_games,
     read_rosters,
+    with_real_date,
     with_roster,
 )
-from millrace.sources.parquet import read_table
 from millrace.storage.scratch import materialize
 
 SCORING = ("goals", "assists", "points")
@@ -30,7 +30,8 @@ def top_scorers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     A scorer is a name on a current team, as on the chart, so namesakes on one team merge.
     """
     who = ["first_name", "last_name", "current_team"]
-    per_player = group_sum(read_games(spark, data_dir, SKATER), PLAYER_SEASON, SCORING)
+    seasons = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON)
+    per_player = seasons.transform(group_sum, PLAYER_SEASON, SCORING).rows()
     named = with_roster(per_player, read_rosters(spark, data_dir), "inner")
     scorers = group_sum(named, ["season_id", *who], SCORING)
     leaders = top_k(scorers, k, [F.desc("points"), *who], ["season_id"])
@@ -54,8 +55,8 @@ def skater_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latter counts only the points of games whose time on ice is known.
     """
-    totals = group_sum(
-        read_games(spark, data_dir, SKATER),
+    totals = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON).transform(
+        group_sum,
         PLAYER_SEASON,
         [*SCORING, "plus_minus", "shots", "pim", "toi_in_seconds"],
         games=F.count("*"),
@@ -65,14 +66,15 @@ def skater_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "shooting_rate": F.try_divide("goals", "shots"),
         "points_per_60": F.try_divide(F.col("timed_points") * 3600.0, "toi_in_seconds"),
     }
-    return totals.withColumns(rates).drop("timed_points")
+    return totals.rows().withColumns(rates).drop("timed_points")
 
 
 def team_scoring_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` leading scorers of every team and season, with their share of its points."""
     team = ["season_id", "team_abbrev"]
-    games = read_games(spark, data_dir, SKATER)
-    players = materialize(group_sum(games, [*team, "player_id"], ["goals", "points"]))
+    seasons = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON)
+    totals = seasons.transform(group_sum, [*team, "player_id"], ["goals", "points"])
+    players = materialize(totals.rows())
     leaders = top_k(players, k, [F.desc("points"), F.desc("goals"), "player_id"], team)
     team_points = players.groupBy(*team).agg(F.sum("points").alias("team_points"))
     return with_group_values(leaders, team_points, team).select(
@@ -86,13 +88,14 @@ def team_scoring_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     )
 
 
+def _dated_points(games: DataFrame) -> DataFrame:
+    return with_real_date(games).select(*GAME_KEY, "game_date", "points")
+
+
 def point_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skater's longest run of games with a point per season, the earliest on a tie."""
-    records = read_table(spark, data_dir, SKATER.table)
-    games = dated_games(records).select(*PLAYER_SEASON, "game_date", "game_id", "points")
-    scoring_games = streaks(
-        games, PLAYER_SEASON, ["game_date", "game_id"], F.col("points") > 0, sized_like=records
-    )
+    seasons = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON).transform(_dated_points)
+    scoring_games = streaks(seasons, ["game_date", "game_id"], F.col("points") > 0)
     streak = F.struct(
         F.count("*").alias("streak_games"),
         F.sum("points").alias("streak_points"),
@@ -111,8 +114,9 @@ def point_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_race(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The scoring leaderboard as it stood after every game day of each season."""
-    standings = totals_to_date(
-        dated_games(read_table(spark, data_dir, SKATER.table)),
+    seasons = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON).transform(_dated_points)
+    standings = seasons.transform(
+        totals_to_date,
         PLAYER_SEASON,
         "game_date",
         including_day=True,
@@ -120,7 +124,8 @@ def points_race(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         points_to_date=F.col("points"),
     )
     order = [F.desc("points_to_date"), "player_id"]
-    return replay_leaders(standings, ["season_id"], "player_id", "game_date", order, k).select(
+    leaders = replay_leaders(standings.rows(), ["season_id"], "player_id", "game_date", order, k)
+    return leaders.select(
         "season_id", "game_date", "place", "player_id", "games_to_date", "points_to_date"
     )
 
@@ -128,16 +133,18 @@ def points_race(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def skater_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skater's first and last appearance and team, beside the bounds of the whole archive."""
     order = ["game_date", "game_id", "season_id"]
-    games = dated_games(read_table(spark, data_dir, SKATER.table))
-    careers = games.groupBy("player_id").agg(
-        F.count("*").alias("games"),
-        F.min("game_date").alias("first_date"),
-        F.max("game_date").alias("last_date"),
-        first_non_null("team_abbrev", order).alias("first_team"),
-        last_non_null("team_abbrev", order).alias("last_team"),
+    players = read_grouped_games(spark, data_dir, SKATER, "player_id").transform(with_real_date)
+    careers = players.transform(
+        group_aggregates,
+        ["player_id"],
+        games=F.count("*"),
+        first_date=F.min("game_date"),
+        last_date=F.max("game_date"),
+        first_team=first_non_null("team_abbrev", order),
+        last_team=last_non_null("team_abbrev", order),
     )
     return with_group_aggregates(
-        materialize(careers),
+        materialize(careers.rows()),
         by=[],
         archive_first_date=F.min("first_date"),
         archive_last_date=F.max("last_date"),

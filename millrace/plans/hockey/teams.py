@@ -14,9 +14,9 @@ from millrace.plans.hockey.archive import (
     GOALIE,
     LANDING_ORDER,
     SKATER,
-    dated_games,
     flat_teams,
     read_games,
+    read_grouped_games,
 )
 from millrace.sources.parquet import read_table
 from millrace.storage.scratch import materialize
@@ -30,6 +30,13 @@ _AVERAGE_RATING = 100
 _PRIOR_GAMES = 5
 
 
+def _team_games(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The skaters' goals and shots per team, game and ``details``, where all of those are known."""
+    games = read_grouped_games(spark, data_dir, SKATER, "game_id")
+    keys = [*_TEAM_SEASON, "game_id", *details]
+    return games.transform(group_sum, keys, ["goals", "shots"]).rows()
+
+
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's division standings, from the goalies' decisions.
 
@@ -70,19 +77,15 @@ def home_road_splits(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(goals, games).alias(f"{name}_goals_per_game"),
         ]
 
-    rows = read_games(spark, data_dir, SKATER).where(F.col("home_road_flag").isin("H", "R"))
-    team_games = group_sum(rows, [*_TEAM_SEASON, "home_road_flag", "game_id"], ["goals", "shots"])
+    team_games = _team_games(spark, data_dir, "home_road_flag")
+    team_games = team_games.where(F.col("home_road_flag").isin("H", "R"))
     return team_games.groupBy(*_TEAM_SEASON).agg(*side("home", "H"), *side("road", "R"))
 
 
 def team_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's games and goals for each day of the season; goals are null on days off."""
-    daily = group_sum(
-        dated_games(read_table(spark, data_dir, SKATER.table)),
-        [*_TEAM_SEASON, "game_date"],
-        ["goals"],
-        games=F.count_distinct("game_id"),
-    )
+    team_games = _team_games(spark, data_dir, "game_date")
+    daily = group_sum(team_games, [*_TEAM_SEASON, "game_date"], ["goals"], games=F.count("*"))
     calendar = densify_calendar(materialize(daily), _TEAM_SEASON, "game_date", ["season_id"])
     return calendar.fillna({"games": 0})
 
@@ -92,7 +95,7 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only games with exactly two teams count. Five assumed draws steady teams with few games.
     """
-    scores = group_sum(read_games(spark, data_dir, SKATER), [*_TEAM_SEASON, "game_id"], ["goals"])
+    scores = _team_games(spark, data_dir)
     score = F.struct("team_abbrev", "goals")
     games = scores.groupBy("season_id", "game_id").agg(
         F.count("*").alias("teams"), F.min(score).alias("one"), F.max(score).alias("other")

@@ -15,8 +15,9 @@ from millrace.plans.hockey.archive import (
     GOALIE,
     LANDING_ORDER,
     SKATER,
-    dated_games,
+    read_games,
     split_by_date,
+    with_real_date,
 )
 from millrace.session import side_by_side
 from millrace.sources.parquet import read_table
@@ -130,7 +131,7 @@ def goalie_games_by_day(
     The table takes its columns from the games if it does not exist yet.
     """
     output_dir = output_dir or new_folder(spark, "warehouse")
-    games = dated_games(read_table(spark, data_dir, GOALIE.table)).select(*GOALIE.game_columns)
+    games = with_real_date(read_games(spark, data_dir, GOALIE)).select(*GOALIE.game_columns)
     table = production_table(spark, output_dir, "goalie_games_by_day")
     table.replace_partitions(games)
     return table.read().groupBy("game_date").agg(

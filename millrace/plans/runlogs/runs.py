@@ -1,7 +1,7 @@
 """What the logs say about each run: its events, its verdict, its figures and its repair.
 
 One installation's log may dwarf all others, so every step along a log goes through
-:func:`millrace.operators.ordered.scan`.
+:class:`millrace.operators.ordered.Groups`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.measures import total
 from millrace.functions.times import seconds_between
 from millrace.operators.aggregates import first_non_null, last_non_null
-from millrace.operators.ordered import following, last_known, previous, remaining_sum, scan
+from millrace.operators.ordered import Groups, following, last_known, previous, remaining_sum
 from millrace.plans.runlogs.lines import parse_lines, read_logs
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
@@ -20,12 +20,17 @@ from millrace.tables.stored import SnapshotTable
 _RUN = ("log_id", "version")
 
 
+def _parsed_logs(spark: SparkSession, data_dir: str) -> Groups:
+    """Each installation's distinct lines, parsed."""
+    logs = Groups.of(read_logs(spark, data_dir), ["log_id"])
+    return logs.transform(lambda lines: parse_lines(lines.distinct()))
+
+
 def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per logged event, with the lines that continue it as its ``detail``."""
-    logs = read_logs(spark, data_dir)
     is_event = F.col("logged_at").isNotNull()
     owner = {"event_line": last_known(F.when(is_event, F.col("line_no")))}
-    lines = scan(parse_lines(logs.distinct()), ["log_id"], ["line_no"], owner, sized_like=logs)
+    lines = _parsed_logs(spark, data_dir).scan(["line_no"], owner)
 
     event = F.struct("logged_at", "log_level", "version", F.col("text").alias("message"))
     events = lines.groupBy("log_id", "event_line").agg(
@@ -47,14 +52,13 @@ def run_status_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line without a version belongs to the run of the nearest earlier line that has one.
     """
-    logs = read_logs(spark, data_dir)
     level = F.col("log_level")
     error = F.when(level == "ERROR", F.col("message")).alias("error")
-    events = parse_lines(logs).select(*_RUN, "line_no", "logged_at", level, error).distinct()
-    run_of_line = {"version": last_known("version")}
-    events = scan(events, ["log_id"], ["line_no"], run_of_line, sized_like=logs)
     return (
-        events.dropna(subset=["logged_at", "version"])
+        _parsed_logs(spark, data_dir)
+        .transform(lambda lines: lines.select(*_RUN, "line_no", "logged_at", level, error))
+        .scan(["line_no"], {"version": last_known("version")})
+        .dropna(subset=["logged_at", "version"])
         .groupBy(*_RUN)
         .agg(
             F.min("logged_at").alias("started_at"),
@@ -68,14 +72,14 @@ def run_status_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _facts(logs: DataFrame) -> DataFrame:
-    """What each line that names its version says about its run, without the text."""
+def _facts(lines: DataFrame) -> DataFrame:
+    """What each parsed line that names its version says about its run, without the text."""
 
     def number_after(wording: str) -> Column:
         digits = F.regexp_extract("text", rf"\A{wording}: ([0-9]{{1,18}})\z", 1)
         return F.nullif(digits, F.lit("")).cast("long")
 
-    versioned = parse_lines(logs).where(F.col("version").isNotNull())
+    versioned = lines.where(F.col("version").isNotNull())
     return versioned.select(
         *_RUN,
         "line_no",
@@ -89,10 +93,10 @@ def _facts(logs: DataFrame) -> DataFrame:
     )
 
 
-def _runs(facts: DataFrame) -> DataFrame:
+def _runs(lines: DataFrame) -> DataFrame:
     """One row per run. Only ``duplicates`` would change if a line came twice."""
     outcomes = [F.when(F.bool_or(name), name) for name in ("failed", "rebuilt", "skipped")]
-    return facts.groupBy(*_RUN).agg(
+    return _facts(lines).groupBy(*_RUN).agg(
         F.coalesce(*outcomes, F.lit("incomplete")).alias("outcome"),
         F.min("logged_at").alias("started_at"),
         total("duplicates").alias("duplicates"),
@@ -106,10 +110,9 @@ def run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     A run that is already in the table is replaced, so running again adds no second row.
     """
-    logs = read_logs(spark, data_dir)
     rebuild = F.when(F.col("outcome") == "rebuilt", F.struct("rows_after"))
     earlier = {"earlier": previous(rebuild)}
-    runs = scan(_runs(_facts(logs).distinct()), ["log_id"], ["version"], earlier, sized_like=logs)
+    runs = _parsed_logs(spark, data_dir).transform(_runs).scan(["version"], earlier)
     growth = rebuild["rows_after"] - F.col("earlier.rows_after")
     entries = runs.withColumn("row_growth", growth).drop("started_at", "earlier")
 
@@ -131,7 +134,7 @@ def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         "skips_ahead": remaining_sum((outcome == "skipped").cast("long")),
         "repair": following(rebuild),
     }
-    runs = scan(_runs(_facts(logs)), ["log_id"], ["version"], ahead, sized_like=logs)
+    runs = Groups.of(_runs(parse_lines(logs)), ["log_id"], sized_like=logs).scan(["version"], ahead)
     return runs.where(outcome == "failed").select(
         *_RUN,
         F.col("started_at").alias("failed_at"),

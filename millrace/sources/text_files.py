@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
-from millrace.operators.ordered import running_sum, scan
+from millrace.operators.ordered import Groups, running_sum
 from millrace.storage import files
 
 
@@ -28,7 +28,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
     )
-    numbered = scan(lines, ["file"], ["split", "place"], {"line_no": running_sum(F.lit(1))})
+    counter = {"line_no": running_sum(F.lit(1))}
+    numbered = Groups.of(lines, ["file"]).scan(["split", "place"], counter)
     return numbered.select("file", "line_no", "text")
 
 

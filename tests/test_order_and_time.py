@@ -49,8 +49,16 @@ def test_running_values(table, any_group_limit):
         "after": ordered.following("v"),
         "recent": ordered.trailing("v", 5),
     }
-    scanned = ordered.scan(table("k string, at int, v bigint", *rows), ["k"], ["at"], columns)
-    assert_rows(scanned, [expected(*row) for row in rows])
+    grouped = ordered.Groups.of(table("k string, at int, v bigint", *rows), ["k"])
+    assert_rows(grouped.scan(["at"], columns), [expected(*row) for row in rows])
+
+
+def test_more_hot_groups_than_can_be_listed(spark, tiny_group_limit):
+    rows = spark.range(6001).selectExpr("id DIV 3 AS k", "id")
+    groups = ordered.Groups.of(rows, ["k"])
+    assert groups.ordinary.isEmpty()
+    counted = groups.scan(["id"], {"n": ordered.running_sum(F.lit(1))})
+    assert_rows(counted, [(row // 3, row, row % 3 + 1) for row in range(6001)])
 
 
 def test_ties_have_equally_many_rows_before_them(table, any_group_limit):
@@ -110,7 +118,7 @@ def test_a_null_takes_a_place_in_the_rolling_window(table, any_group_limit):
     rows = table("k int, at int, v double", *[(0, place, rate) for place, rate in enumerate(rates)])
 
     def means(min_values):
-        rolled = timeseries.rolling_mean(rows, ["k"], ["at"], "v", 5, min_values)
+        rolled = timeseries.rolling_mean(ordered.Groups.of(rows, ["k"]), ["at"], "v", 5, min_values)
         return rolled.select("at", "rolling_mean")
 
     assert_rows(means(1), enumerate([None, 0.9, 0.85, 0.85, 0.9, 0.85, 0.75]))

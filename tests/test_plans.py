@@ -51,7 +51,7 @@ def test_a_join_with_group_aggregates_splits_the_hot_key(skewed):
 
 
 def test_a_scan_splits_the_hot_group(skewed):
-    counted = ordered.scan(skewed, ["k"], ["id"], {"n": ordered.running_sum(F.lit(1))})
+    counted = ordered.Groups.of(skewed, ["k"]).scan(["id"], {"n": ordered.running_sum(F.lit(1))})
     assert largest_task_share(counted) < 0.15
     assert counted.where("k = -1 AND n != id / 3 + 1").isEmpty()
 
@@ -67,6 +67,21 @@ def test_versions_are_reduced_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        runs.parse_run_logs,
+        scoring.point_streaks,
+        scoring.skater_season_totals,
+        goalies.daily_save_rates,
+        audits.stat_corrections,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_deduplicating_and_the_work_after_it_share_one_shuffle(spark, odd_dir, job):
+    assert executed_plan(job(spark, odd_dir)).count("Exchange") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, odd_dir):
     plan = executed_plan(scoring.team_scoring(spark, odd_dir))
     read = set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1]))

@@ -156,9 +156,11 @@ STATEMENTS = {
 
 NEEDS_TEAMS = (ingest.skater_season_ingest, ingest.goalie_season_ingest)
 
-ALONG_ORDERED_GROUPS = (
+WITH_A_PATH_FOR_HOT_GROUPS = (
+    audits.goal_reconciliation,
     audits.load_merge_audit,
     audits.stat_corrections,
+    goalies.daily_save_rates,
     goalies.goalie_vs_league_average,
     goalies.rolling_save_rates,
     inspection.study_time_outliers,
@@ -169,6 +171,13 @@ ALONG_ORDERED_GROUPS = (
     runs.run_ledger,
     runs.run_status_from_logs,
     scoring.point_streaks,
+    scoring.points_race,
+    scoring.skater_careers,
+    scoring.skater_season_totals,
+    scoring.team_scoring_leaders,
+    scoring.top_scorers,
+    teams.home_road_splits,
+    teams.team_calendar,
     teams.team_standings,
 )
 
@@ -182,8 +191,8 @@ def test_on_sample_and_odd_rows(spark, odd_dir, job):
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
 
 
-@each(ALONG_ORDERED_GROUPS)
-def test_when_groups_are_cut_into_slices(spark, odd_dir, tiny_group_limit, job):
+@each(WITH_A_PATH_FOR_HOT_GROUPS)
+def test_when_most_groups_are_hot(spark, odd_dir, tiny_group_limit, job):
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
 
 
