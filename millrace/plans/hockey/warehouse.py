@@ -71,11 +71,13 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     quarantine_dir = files.join(output_dir, "rejected", SKATER.table)
     quarantine = PartitionedTable(spark, quarantine_dir, partition_by="season_id")
-    side_by_side(
+    staged_rows, _ = side_by_side(
         spark,
         lambda: staging.stage(games, "loaded_at"),
         lambda: replace_into(quarantine, rejected, ["season_id", "record_id"], LANDING_ORDER),
     )
+    log.info("staged %d records and set %d aside", staged_rows, sum(pending.values()) - staged_rows)
+
     *backlog, newest = pending
     for batch_ids in filter(None, [backlog, [newest]]):
         for batch_id in batch_ids:

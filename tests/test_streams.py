@@ -82,7 +82,9 @@ def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, output_dir):
         for query in spark.streams.active:
             query.processAllAvailable()
             land(tmp_path, "documents", [{"doc_id": 2, "text": "late"}])
-            query.processAllAvailable()
+            # The first wait may end with a trigger that listed the folder just too early.
+            for _ in range(2):
+                query.processAllAvailable()
             query.stop()
     assert_rows(running.result().select("word"), [["early"], ["late"]])
 
