@@ -1,7 +1,7 @@
 """Repeated rows and repeated keys.
 
-Each operator reduces within its task before it shuffles, so a row or key with a billion copies
-sends one row per task.
+Where an operator has to shuffle, it reduces within each task first, so a row or key with a billion
+copies sends one row per task.
 """
 
 from collections.abc import Sequence

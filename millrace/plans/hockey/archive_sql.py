@@ -17,8 +17,9 @@ def typed(records: str) -> str:
         {seconds("toi")} AS toi_in_seconds FROM {records})"""
 
 
-GOALIE_RECORDS = """(SELECT * REPLACE (CASE WHEN NOT isnan(save_pctg) THEN save_pctg END
-    AS save_pctg)
+# NaN is found by its text: Parquet statistics leave it out, and DuckDB decides isnan from them.
+GOALIE_RECORDS = """(
+    SELECT * REPLACE (CASE WHEN save_pctg::VARCHAR NOT LIKE '%nan' THEN save_pctg END AS save_pctg)
     FROM goalie_games)"""
 RAW_SKATER_GAMES = latest("skater_games", GAME_KEY)
 RAW_GOALIE_GAMES = latest(GOALIE_RECORDS, GAME_KEY)
