@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import NotConverged
 from millrace.operators.joins import lookup, with_group_aggregates
-from millrace.storage.scratch import materialize
+from millrace.storage.scratch import Passes
 
 # Tasks receive this module's code with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,19 +43,23 @@ def connected_components(
     about ``links_per_chunk`` links in memory at a time.
     """
     node = nodes.columns[0]
-    roots = _star_forest(links, links_per_chunk).toDF(node, "cluster_id")
+    roots = star_forest(links, links_per_chunk).toDF(node, "cluster_id")
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     labelled = lookup(nodes, roots, [node]).withColumn("cluster_id", F.coalesce("cluster_id", node))
     return lookup(labelled, sizes, ["cluster_id"]).fillna({"cluster_size": 1})
 
 
-def _star_forest(links: DataFrame, links_per_chunk: int) -> DataFrame:
-    """Rewire ``links`` until every node points straight at the least node of its component."""
+def star_forest(links: DataFrame, links_per_chunk: int = 2_000_000) -> DataFrame:
+    """Rewire ``links`` until every ``node`` has the least node of its component as ``parent``.
+
+    That least node has no row of its own.
+    """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    passes = Passes(links.sparkSession)
     for _ in range(_MAX_PASSES):
         links = links.where("node != parent").distinct()
-        links = materialize(
+        links = passes.store(
             links.mapInArrow(
                 lambda batches: _collapse_chunks(batches, links_per_chunk),
                 "node bigint, parent bigint",

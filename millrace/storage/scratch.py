@@ -40,8 +40,26 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Later steps read only the columns they need, and Spark plans their joins with the real size.
     """
+    return _write_temporary(rows, new_folder(rows.sparkSession, "intermediate"), partition_by)
+
+
+class Passes:
+    """The state of an iterative job. Each pass's table replaces that of the pass before."""
+
+    def __init__(self, spark: SparkSession):
+        self._folders = files.OwnFolders(spark)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the table stored before this one is then removed."""
+        folder = new_folder(rows.sparkSession, "pass")
+        stored = _write_temporary(rows, folder)
+        self._folders.add(folder)
+        self._folders.keep_newest(1)
+        return stored
+
+
+def _write_temporary(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
     files.make_temporary_folder(spark, folder)
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
