@@ -130,25 +130,35 @@ class HashTable:
     keys: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def empty(cls, capacity: int, dtype: type) -> "HashTable":
+        """A table that ``capacity`` keys fill at most by half. ``dtype`` is a signed type."""
+        size = 2 << max(capacity - 1, 1).bit_length()
+        return cls(np.zeros(size, np.uint64), np.full(size, -1, dtype))
+
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> "HashTable":
-        """The table of distinct ``keys``, at most half full. ``values`` has a signed type."""
-        size = 2 << max(len(keys) - 1, 1).bit_length()
-        table = cls(np.zeros(size, np.uint64), np.full(size, -1, values.dtype))
-        slots = table._home(keys)
-        while len(keys):
-            free = table.values[slots] < 0
-            table.keys[slots[free]] = keys[free]
-            seated = free & (table.keys[slots] == keys)
-            table.values[slots[seated]] = values[seated]
-            keys, values, slots = keys[~seated], values[~seated], (slots[~seated] + 1) % size
+        """The table of distinct ``keys``."""
+        table = cls.empty(len(keys), values.dtype)
+        table.add(keys, values)
         return table
 
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Enter distinct new keys, within the table's capacity."""
+        slots = self._home(keys)
+        while len(keys):
+            free = self.values[slots] < 0
+            self.keys[slots[free]] = keys[free]
+            seated = free & (self.keys[slots] == keys)
+            self.values[slots[seated]] = values[seated]
+            keys, values = keys[~seated], values[~seated]
+            slots = (slots[~seated] + 1) & (len(self.keys) - 1)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, or -1."""
         slots = self._home(keys)
-        found = self.values[slots]
-        pending = np.flatnonzero((found >= 0) & (self.keys[slots] != keys))
+        found = self.values.take(slots)
+        pending = np.flatnonzero((found >= 0) & (self.keys.take(slots) != keys))
         slots = slots[pending]
         while len(pending):
             slots = (slots + 1) & (len(self.keys) - 1)

@@ -117,7 +117,9 @@ class Vocabulary:
             ],
             np.int32,
         ).reshape(-1, 3)
-        self._merges = arrays.HashTable.of(self._pair(*merges.T[:2]), merges[:, 2])
+        # Most lookups fail, and in a sparse table they do so at the first slot.
+        self._merges = arrays.HashTable.empty(4 * len(merges), np.int32)
+        self._merges.add(self._pair(*merges.T[:2])[::-1], merges[::-1, 2])
 
         self._symbols = np.full(0x110000, self.size, np.int32)
         for piece in (piece for piece in ids if len(piece) == 1):

@@ -35,7 +35,7 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Bytes that are not UTF-8 become U+FFFD."""
-    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     return [text.decode(errors="replace") for text in raw]
 
 

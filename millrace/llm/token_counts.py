@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import HashTable, row_sums
 from millrace.llm.tasks import PerWorker, map_texts, portions
-from millrace.llm.texts import hash_spans, utf8_bytes
-from millrace.llm.tokenizing import CachingTokenizer, read_tokenizer
+from millrace.llm.tokenizing import CachingTokenizer, pretoken_keys, read_tokenizer
 
 _PORTION_BYTES = 8 * 2**20
 _LONGEST_LISTED = 64
@@ -51,17 +50,12 @@ class _TwoTierCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         pretokens, bounds = self._tokenizer.pretokens(texts)
-        lengths = self._frequent.get(_keys(pretokens)).astype(np.int64)
+        lengths = self._frequent.get(pretoken_keys(pretokens)).astype(np.int64)
         misses = np.flatnonzero(lengths < 0)
-        lengths[misses] = np.diff(self._tokenizer.ids_of(pretokens.take(misses))[1])
+        lengths[misses] = self._tokenizer.lengths_of(pretokens.take(misses))
         return pa.array(row_sums(lengths, bounds))
 
 
-def _keys(pretokens: pa.Array) -> np.ndarray:
-    data, bounds = utf8_bytes(pretokens)
-    return hash_spans(data, bounds[:-1], np.diff(bounds))
-
-
 def _frequent_lengths(
     docs: DataFrame, model: tuple[str, bytes], table_size: int, sample_docs: int
 ) -> HashTable:
@@ -78,8 +72,8 @@ def _frequent_lengths(
             totals = totals.rename_columns({"counts_sum": "counts"})
             top = totals.sort_by([("counts", "descending")])[:table_size]
         for part in top.to_batches(2**14):
-            lengths = np.diff(tokenizer.ids_of(part["values"])[1])
-            yield pa.record_batch({"key": _keys(part["values"]).view(np.int64), "length": lengths})
+            keys = pretoken_keys(part["values"]).view(np.int64)
+            yield pa.record_batch({"key": keys, "length": tokenizer.lengths_of(part["values"])})
 
     fraction = min(sample_docs / max(docs.count(), 1), 1.0)
     sample = docs.select(F.col("text").cast("string")).sample(fraction, seed=0).repartition(1)

@@ -3,27 +3,34 @@
 A pre-token is a stretch of text that the tokenizer never merges with its neighbours: a run of
 spaces and all that follows it up to the next space. A tokenizer whose file does not prove this
 gets each text in one piece, which is slower and gives the same ids as its library all the same.
+Pre-tokens are told apart by 64-bit hashes.
 """
 
 import json
 import os
-from itertools import chain, islice
+import re
+from collections.abc import Callable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 
-from millrace.llm.arrays import bounds_of
-from millrace.llm.texts import binary_array, strings, utf8_bytes
+from millrace.llm.arrays import HashTable, bounds_of, ranges
+from millrace.llm.texts import binary_array, hash_spans, strings, utf8_bytes
 
 SPACE_MARK = "▁"
 
 # Text that changes under every normalisation that a tokenizer may apply.
-_NORMALISATION_PROBE = "  Aﬁ \tＡ é  \x01\n "
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "᠎"
-_LONGEST_CACHED = 64
+_NORMALISATION_PROBE = "  Aﬁ \tＡ\xa0é  \x01\n "
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "\u180e"
+_IDS_PER_ENTRY = 5
+
+# The pattern by which byte-level tokenizers split a text.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> tuple[str, bytes]:
@@ -96,22 +103,60 @@ class _JsonModel:
             and not any(t["rstrip"] or " " in t["content"] for t in spec["added_tokens"])
         )
         self.blanks = _WHITE_SPACE if can_cut else None
+        self._by_rank = _rank_encoder(spec["model"], self._model) if can_cut else None
+        # Short, free of added tokens, and in scripts that every Unicode version classes alike.
+        special = "".join(re.escape(token["content"][0]) for token in spec["added_tokens"])
+        self._is_ordinary = re.compile(f"[^{special}\u0500-\U0010ffff]{{1,256}}").fullmatch
 
     def prepare(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return data, bounds
 
     def encode(self, pretokens: list[str]) -> list[list[int]]:
-        encoded = self._model.encode_batch_fast(pretokens, add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
+        by_rank, is_ordinary = self._by_rank, self._is_ordinary
+        return [
+            by_rank(text)
+            if by_rank and is_ordinary(text)
+            else self._model.encode(text, add_special_tokens=False).ids
+            for text in pretokens
+        ]
+
+
+def _rank_encoder(spec: dict, tokenizer: tokenizers.Tokenizer) -> Callable | None:
+    """The same byte-level BPE in tiktoken, which is faster, if that is sure to give the same ids.
+
+    It merges by the rank of the result, not of the pair. The two agree if the ids follow the
+    order of the merges and every token is encoded as itself.
+    """
+    if spec.get("type") != "BPE" or spec["continuing_subword_prefix"] or spec["end_of_word_suffix"]:
+        return None
+    alphabet = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    merged = ["".join(merge).replace(" ", "") for merge in spec["merges"]]
+    ids = {token: spec["vocab"].get(token) for token in alphabet + merged}
+    if any([t.id for t in tokenizer.model.tokenize(token)] != [n] for token, n in ids.items()):
+        return None
+    if any(ids[first] >= ids[second] for first, second in pairwise(merged)):
+        return None
+    # A printable byte is spelled as itself, and the others, in order, from U+0100 on.
+    hidden = [byte for byte in range(256) if chr(byte) not in alphabet]
+    spelling = dict(enumerate(hidden, 0x100))
+    ranks = {token.translate(spelling).encode("latin-1"): n for token, n in ids.items()}
+    options = {"pat_str": _BYTE_LEVEL_SPLIT, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("by_rank", **options).encode_ordinary
+
+
+def pretoken_keys(pretokens: pa.Array) -> np.ndarray:
+    """The 64-bit hashes by which pre-tokens are looked up."""
+    data, bounds = utf8_bytes(pretokens)
+    return hash_spans(data, bounds[:-1], np.diff(bounds))
 
 
 class CachingTokenizer:
-    """A tokenizer that remembers the ids of up to ``cache_size`` short pre-tokens."""
+    """A tokenizer that remembers about ``cache_size`` pre-tokens, and starts anew when full."""
 
-    def __init__(self, suffix: str, content: bytes, cache_size: int = 2**19):
+    def __init__(self, suffix: str, content: bytes, cache_size: int = 2**21):
         self._model = _PieceModel(content) if suffix == ".model" else _JsonModel(content)
-        self._cache: dict[bytes, bytes] = {}
         self._cache_size = cache_size
+        self._clear(0, 0)
 
     def pretokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts, and each text's bounds among them."""
@@ -119,32 +164,39 @@ class CachingTokenizer:
         cuts = _cut_before_spaces(data, bounds, self._model.blanks)
         return binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
-    def ids_of(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of the pre-tokens, as a ragged array."""
-        coded = pretokens.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._cache.get, distinct))
-        if missing := [place for place, ids in enumerate(known) if ids is None]:
-            for place, ids in zip(missing, self._encode(coded.dictionary.take(missing))):
-                known[place] = ids
-            self._remember({distinct[place]: known[place] for place in missing})
-        data, bounds = utf8_bytes(pa.array(known, pa.large_binary()).take(coded.indices))
-        return data.view("<u4"), bounds // 4
+    def lengths_of(self, pretokens: pa.Array) -> np.ndarray:
+        """The number of tokens in each pre-token."""
+        return self._look_up(pretokens)[1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of the texts, without special tokens added, as a ragged array."""
         pretokens, text_bounds = self.pretokens(texts)
-        ids, bounds = self.ids_of(pretokens)
-        return ids, bounds[text_bounds]
-
-    def _encode(self, pretokens: pa.Array) -> np.ndarray:
-        encoded = self._model.encode(strings(pretokens))
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64))
-        return binary_array(ids, bounds).to_numpy(zero_copy_only=False)
-
-    def _remember(self, encoded: dict[bytes, bytes]) -> None:
-        self._cache.update(item for item in encoded.items() if len(item[0]) <= _LONGEST_CACHED)
-        if len(self._cache) > self._cache_size:
-            # Frequent pre-tokens turn up early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), self._cache_size // 2))
+        starts, lengths = self._look_up(pretokens)
+        return self._ids.take(ranges(starts, lengths)), bounds_of(lengths)[text_bounds]
+
+    def _clear(self, entries: int, ids: int) -> None:
+        """Start an empty cache with room for its usual load and for this much more."""
+        self._entries = HashTable.empty(max(self._cache_size, entries), np.int32)
+        self._bounds = np.zeros(max(self._cache_size, entries) + 1, np.int32)
+        self._ids = np.zeros(_IDS_PER_ENTRY * self._cache_size + ids, "<u4")
+        self._used = 0
+
+    def _look_up(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pre-token's ids start in the cache, and how many they are."""
+        keys = pretoken_keys(pretokens)
+        entries = self._entries.get(keys)
+        misses = np.flatnonzero(entries < 0)
+        new_keys, firsts, numbers = np.unique(keys[misses], return_index=True, return_inverse=True)
+        new = pretokens.take(misses[firsts])
+        encoded = self._model.encode(strings(new))
+        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64)) + self._bounds[self._used]
+        if self._used + len(new) >= len(self._bounds) or bounds[-1] > len(self._ids):
+            self._clear(len(keys), int(bounds[-1]) if not self._used else 0)
+            return self._look_up(pretokens)
+        self._ids[bounds[0] : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), "<u4")
+        self._bounds[self._used : self._used + len(bounds)] = bounds
+        self._entries.add(new_keys, self._used + np.arange(len(new)))
+        entries[misses] = self._used + numbers
+        self._used += len(new)
+        starts = self._bounds.take(entries)
+        return starts, self._bounds.take(entries + 1) - starts

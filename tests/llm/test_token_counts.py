@@ -40,6 +40,11 @@ def test_cutting_and_caching_never_change_the_ids(library_ids, name):
     check()
 
 
+def test_merging_by_rank_agrees_with_the_library_on_every_character_it_takes(library_ids):
+    text = " ".join(f"a{c}b {c}{c} 1{c} .{c}\n{c}" for c in map(chr, range(0x600)))
+    assert small_cache(FILES[1]).encode(pa.array([text]))[0].tolist() == library_ids(FILES[1])(text)
+
+
 @pytest.mark.parametrize("name", FILES[:2])
 def test_the_common_tokenizers_are_cut_at_words(name):
     assert np.diff(small_cache(name).pretokens(pa.array(["a b  c", None]))[1]).tolist() == [3, 0]
