@@ -8,7 +8,8 @@ blocks, and the trees are built and traversed per block:
 2. The documents that share such a shingle join the block named after the least of them. Near
    copies share many shingles but meet in only a few blocks. The block of a frequent shingle is
    looked up in a broadcast table, so no hot shingle is ever shuffled.
-3. A large block is cut into tiles. Each pair of tiles is joined by :mod:`signature_tree`.
+3. A large block is cut into tiles, and each pair of tiles is joined by :mod:`signature_tree`:
+   first on compact signatures, and then exactly, on the texts of the documents that are left.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.llm import arrays
 from millrace.llm.linking import (
@@ -30,9 +32,9 @@ from millrace.llm.linking import (
     tile_sides,
     with_classes,
 )
-from millrace.llm.signature_tree import Sets, similar_pairs
+from millrace.llm.signature_tree import Pairs, Sets, candidate_pairs, similar_pairs
 from millrace.llm.tasks import PerWorker, portions, text_slices
-from millrace.llm.texts import shingle_sets, split_words
+from millrace.llm.texts import binary_array, shingle_sets, split_words
 from millrace.operators.joins import anti_join, lookup, semi_join
 from millrace.storage.scratch import materialize
 
@@ -42,6 +44,9 @@ _REPEATS_IN_PORTION = 3
 _LEAST_WEIGHT = 512
 _FREQUENT = np.uint64(2**63)
 
+# Packed columns for one shard: shingles, ids and set sizes, or blocks and their members' ids.
+_PARCEL = pa.schema({"shard": pa.int64(), "columns": pa.list_(pa.binary())})
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -67,20 +72,26 @@ def jaccard_classes(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
+    texts = texts.withColumn("version", _version("text"))
 
     census = materialize(_take_census(texts, width))
-    items = _one_row_per_id(census.select(F.inline("documents")))
+    rows = census.select(F.inline("documents"))
+    items = _one_row_per_id(rows, "n_shingles", "fingerprint")
+    items = items.unionByName(rows.where("id IS NULL").select(items.columns))
     distinct = materialize(representatives(items, "n_shingles"))
 
-    total = census.select(F.inline("documents")).agg(F.sum("n_shingles")).first()[0] or 0
-    shards = int(total * (1 - least)) // _SHARD_POSTINGS + 1
+    shards = int((rows.agg(F.sum("n_shingles")).first()[0] or 0) * (1 - least)) // _SHARD_POSTINGS
     frequent = _frequent_table(census, frequent_shingles)
-    memberships = _join_blocks(texts.where("id IS NOT NULL"), frequent, width, least, shards)
+    members = _join_blocks(texts.where("id IS NOT NULL"), frequent, width, least, shards + 1)
+    members = members.join(distinct.drop("fingerprint"), "id")
+    seats = _seats(members.join(_one_row_per_id(rows, "signature"), "id"), tile_shingles)
 
-    chosen = texts.groupBy("id").agg(F.min_by("text", _version()).alias("text"))
-    seats = _seats(memberships, distinct, tile_shingles).join(chosen, "id")
-    pairs = deal_to_tile_pairs(seats, F.col("tiles")).groupBy("block", *TILE_PAIR)
-    tallies = pairs.applyInArrow(lambda pair: _join_tiles(pair, width, least), TALLY_SCHEMA)
+    tile_pair = ("block", *TILE_PAIR)
+    promising = seats.groupBy(*tile_pair).applyInArrow(
+        lambda pair: _screen_tiles(pair, least), seats.drop("signature").schema.toNullable()
+    )
+    promising = promising.join(_one_row_per_id(texts, "text"), "id").groupBy(*tile_pair)
+    tallies = promising.applyInArrow(lambda pair: _join_tiles(pair, width, least), TALLY_SCHEMA)
     return with_classes(items, distinct, tallies).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
@@ -103,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return kept.select("row.*")
 
 
-def _version(text: str = "text") -> Column:
+def _version(text: str) -> Column:
     """Orders the differing texts of one id."""
     return F.xxhash64(F.col(text).cast("string"))
 
@@ -115,26 +126,32 @@ def _shingles(texts: pa.Array, width: int) -> Sets:
 
 
 def _take_census(texts: DataFrame, width: int) -> DataFrame:
-    """Per portion of the corpus: its documents' fingerprints and the shingles that recur in it."""
+    """Per portion of the corpus: its documents' sets in brief, and the shingles that recur."""
 
     def take_census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, _PORTION_BYTES):
             sets = _shingles(portion["text"], width)
             sizes = np.diff(sets.bounds)
             prints = [xxhash.xxh3_128_digest(s) for s in np.split(sets.tokens, sets.bounds[1:-1])]
-            documents = pa.StructArray.from_arrays(
-                [portion["id"], portion["version"], sizes, pa.array(prints, mask=sizes == 0)],
-                ["id", "version", "n_shingles", "fingerprint"],
-            )
+            documents = pa.record_batch(
+                {
+                    "id": portion["id"],
+                    "version": portion["version"],
+                    "n_shingles": sizes,
+                    "fingerprint": pa.array(prints, pa.binary(), mask=sizes == 0),
+                    "signature": binary_array(*sets.signatures()).cast(pa.binary()),
+                }
+            ).to_struct_array()
             recurring = _recurring(sets, portion["id"].fill_null(0).to_numpy())
             lists = [arrays.list_array(rows, [0, len(rows)]) for rows in (documents, recurring)]
             yield pa.record_batch(lists, ["documents", "recurring"])
 
     schema = """
-        documents array<struct<id:bigint, version:bigint, n_shingles:bigint, fingerprint:binary>>,
+        documents array<struct<
+            id:bigint, version:bigint, n_shingles:bigint, fingerprint:binary, signature:binary>>,
         recurring array<struct<shingle:bigint, holders:bigint, block:bigint>>
     """
-    return texts.withColumn("version", _version()).mapInArrow(take_census, schema)
+    return texts.mapInArrow(take_census, schema)
 
 
 def _recurring(sets: Sets, ids: np.ndarray) -> pa.StructArray:
@@ -148,10 +165,9 @@ def _recurring(sets: Sets, ids: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["shingle", "holders", "block"])
 
 
-def _one_row_per_id(rows: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("n_shingles", "fingerprint"), "version").alias("first")
-    named = rows.where("id IS NOT NULL").groupBy("id").agg(first).select("id", "first.*")
-    return named.unionByName(rows.where("id IS NULL").drop("version"))
+def _one_row_per_id(rows: DataFrame, *columns: str) -> DataFrame:
+    first = F.min_by(F.struct(*columns), "version").alias("first")
+    return rows.where("id IS NOT NULL").groupBy("id").agg(first).select("id", "first.*")
 
 
 class _FrequentShingles:
@@ -173,7 +189,7 @@ def _frequent_table(census: DataFrame, limit: int) -> PerWorker:
 def _join_blocks(
     texts: DataFrame, frequent: PerWorker, width: int, least: Fraction, shards: int
 ) -> DataFrame:
-    """The ``block`` and ``id`` of every membership that a prefix shingle brings about."""
+    """Each ``id`` that has a prefix shingle in common with another, and its ``blocks``."""
 
     def post_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, _PORTION_BYTES):
@@ -187,10 +203,24 @@ def _join_blocks(
             yield from _parcels(arrays.mix(members.view(np.uint64)), shards, blocks, members)
             yield from _parcels(keys, shards, keys, ids[~hot], sizes[~hot])
 
-    parcels = texts.mapInArrow(post_prefixes, "shard bigint, columns array<binary>")
-    return parcels.groupBy("shard").applyInArrow(
-        lambda shard: _name_blocks(shard, least), "block bigint, id bigint"
-    )
+    def name_blocks(shard: pa.Table) -> pa.Table:
+        parcels = _opened(shard)
+        memberships = [parcel for parcel in parcels if len(parcel) == 2]
+        if postings := [parcel for parcel in parcels if len(parcel) == 3]:
+            memberships.append(_group_holders(*_stacked(postings), least))
+        blocks, ids = _distinct_pairs(*_stacked(memberships))
+        by_member = _parcels(arrays.mix(ids.view(np.uint64)), shards, blocks, ids)
+        return pa.Table.from_batches(by_member, _PARCEL)
+
+    def list_blocks(shard: pa.Table) -> pa.Table:
+        blocks, ids = _distinct_pairs(*_stacked(_opened(shard)))
+        bounds = arrays.run_bounds(ids)
+        return pa.table({"id": ids[bounds[:-1]], "blocks": arrays.list_array(blocks, bounds)})
+
+    schema = from_arrow_schema(_PARCEL)
+    by_shingle = texts.mapInArrow(post_prefixes, schema).groupBy("shard")
+    by_member = by_shingle.applyInArrow(name_blocks, schema).groupBy("shard")
+    return by_member.applyInArrow(list_blocks, "id bigint, blocks array<bigint>")
 
 
 def _prefixes(
@@ -217,17 +247,15 @@ def _parcels(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[
     order = np.argsort(hashes)
     if parts := arrays.shard_slices(hashes[order], shards):
         packed = [[arrays.pack(c[order[part]]) for c in columns] for part in parts.values()]
-        yield pa.record_batch({"shard": list(parts), "columns": packed})
+        yield pa.record_batch([list(parts), packed], _PARCEL)
+
+
+def _opened(shard: pa.Table) -> list[list[np.ndarray]]:
+    return [list(map(arrays.unpack, parcel)) for parcel in shard["columns"].to_pylist()]
 
 
-def _name_blocks(shard: pa.Table, least: Fraction) -> pa.Table:
-    """Turn a shard's parcels of postings into memberships; those of two columns already are."""
-    parcels = [list(map(arrays.unpack, parcel)) for parcel in shard["columns"].to_pylist()]
-    memberships = [parcel for parcel in parcels if len(parcel) == 2]
-    if postings := [parcel for parcel in parcels if len(parcel) == 3]:
-        memberships.append(_group_holders(*map(np.concatenate, zip(*postings)), least))
-    blocks, ids = _distinct_pairs(*map(np.concatenate, zip(*memberships)))
-    return pa.table({"block": blocks, "id": ids})
+def _stacked(parcels: list) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parcels)]
 
 
 def _group_holders(
@@ -244,15 +272,13 @@ def _group_holders(
     return np.repeat(np.minimum.reduceat(ids, starts), counts)[in_company], ids[in_company]
 
 
-def _seats(memberships: DataFrame, distinct: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each representative's blocks that are worth joining, with their number of ``tiles``.
+def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """A row for each member and pair of tiles that it is in, with its ``earlier`` blocks.
 
     A pair belongs to the first block in which it meets. So a block is spare if all its members
     have the same, earlier first block.
     """
-    joined = memberships.groupBy("id").agg(F.collect_set("block").alias("blocks"))
-    members = materialize(joined.join(distinct.drop("fingerprint"), "id"))
-    seats = members.withColumn("block", F.explode("blocks"))
+    seats = materialize(members).withColumn("block", F.explode("blocks"))
     first = F.array_min("blocks")
     is_spare = (F.min(first) == F.max(first)) & (F.max(first) < F.col("block"))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
@@ -262,16 +288,32 @@ def _seats(memberships: DataFrame, distinct: DataFrame, tile_shingles: int) -> D
     )
     seats = lookup(seats, blocks.where("wanted").drop("wanted"), ["block"], "inner")
     earlier = F.filter("blocks", lambda block: block < F.col("block"))
-    return seats.select("id", "copies", "block", "tiles", earlier.alias("earlier"))
+    seats = seats.withColumn("earlier", earlier).drop("blocks")
+    return deal_to_tile_pairs(seats, F.col("tiles")).drop("tiles")
+
+
+def _screen_tiles(pair: pa.Table, least: Fraction) -> pa.Table:
+    """The rows of two tiles whose signatures allow a link."""
+    signatures, sizes = pair["signature"].to_numpy(), pair["n_shingles"].to_numpy()
+    promising = np.zeros(len(pair), bool)
+    for a, b in _first_meetings(pair, candidate_pairs(signatures, sizes, *tile_sides(pair), least)):
+        promising[a] = promising[b] = True
+    return pair.drop_columns("signature").filter(promising)
 
 
 def _join_tiles(pair: pa.Table, width: int, least: Fraction) -> pa.Table:
-    """Tally the similar pairs of two tiles that have not met in an earlier block."""
-    left, right = tile_sides(pair)
-    earlier = Sets(*arrays.ragged(pair["earlier"]))
-    visited = earlier.bitmaps(np.arange(len(pair)), earlier.shared_tokens(left, right))
-    tally = LinkTally(pair)
-    for a, b in similar_pairs(_shingles(pair["text"].combine_chunks(), width), left, right, least):
-        is_new = ~(visited[a] & visited[b]).any(axis=1)
-        tally.add(a[is_new], b[is_new])
+    sets, tally = _shingles(pair["text"].combine_chunks(), width), LinkTally(pair)
+    for a, b in _first_meetings(pair, similar_pairs(sets, *tile_sides(pair), least)):
+        tally.add(a, b)
     return tally.table()
+
+
+def _first_meetings(pair: pa.Table, batches: Pairs) -> Pairs:
+    """Of the pairs of rows, those that have not met in an earlier block."""
+    visited = None
+    for a, b in (batch for batch in batches if len(batch[0])):
+        if visited is None:
+            earlier, rows = Sets(*arrays.ragged(pair["earlier"])), np.arange(len(pair))
+            visited = earlier.bitmaps(rows, earlier.shared_tokens(rows, rows))
+        is_new = ~(visited[a] & visited[b]).any(axis=1)
+        yield a[is_new], b[is_new]

@@ -1,20 +1,24 @@
 """Signature trees, and the dual traversal that finds all similar pairs of sets in two of them.
 
 A leaf is one set. Every node holds the OR of the token bitmaps below it and the range of their set
-sizes. The bits that two nodes share are the most tokens that any two of their sets can share, so a
-pair of nodes is dropped as soon as that overlap cannot reach the threshold. Only tokens that occur
-on both sides get a bit, each its own, which makes the bound exact at the leaves.
+sizes. The bits that two nodes share bound the tokens that any two of their sets can share, so a
+pair of nodes is dropped as soon as that overlap cannot reach the threshold.
+
+There are two kinds of bitmap. A signature hashes a set into a few bits per token; it is cheap to
+shuffle and yields candidates. With the sets at hand, every token that occurs on both sides gets a
+bit of its own, which makes the bound exact at the leaves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 
-from millrace.llm.arrays import changes, owners, ranges
+from millrace.llm.arrays import bounds_of, changes, owners, ranges
 
 _FAN_OUT = 4
+_BITS_PER_TOKEN = 3
 _LEAF_BITS = 2**28
 _STEP_WORDS = 2**17
 
@@ -52,17 +56,29 @@ class Sets:
             np.add.at(bitmaps.ravel(), words, 1 << (bits[known] % 64).astype(np.uint64))
         return bitmaps
 
+    def signatures(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each set's signature as a ragged array of words. Its width is a power of two."""
+        sizes = np.diff(self.bounds)
+        widths = 1 << np.frexp(sizes * _BITS_PER_TOKEN // 64)[1].astype(np.int64)
+        bounds = bounds_of(widths)
+        bits = self.tokens.view(np.int64) & np.repeat(64 * widths - 1, sizes)
+        bits += np.repeat(64 * bounds[:-1], sizes)
+        marks = np.zeros(64 * bounds[-1], bool)
+        marks[bits] = True
+        return np.packbits(marks).view(np.uint64), bounds
+
     def _tokens_of(self, rows: np.ndarray) -> np.ndarray:
         return self.tokens[ranges(self.bounds[rows], self.sizes(rows))]
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes at one height of a tree."""
+    """The nodes at one height; up to ``hidden`` tokens of a set lie on a bit with another."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
     largest: np.ndarray
+    hidden: np.ndarray
 
     def parents(self) -> "_Level":
         firsts = np.arange(0, len(self.bitmaps), _FAN_OUT)
@@ -70,22 +86,41 @@ class _Level:
             np.bitwise_or.reduceat(self.bitmaps, firsts),
             np.minimum.reduceat(self.smallest, firsts),
             np.maximum.reduceat(self.largest, firsts),
+            np.maximum.reduceat(self.hidden, firsts),
         )
 
 
 class _Tree:
     """``levels[0]`` holds the leaves, which stand for the sets ``rows``."""
 
-    def __init__(self, sets: Sets, rows: np.ndarray, vocabulary: np.ndarray, height: int):
-        bitmaps, sizes = sets.bitmaps(rows, vocabulary), sets.sizes(rows)
-        # Neighbours begin with the same tokens and are alike in size, which keeps nodes tight.
-        order = np.lexsort((sizes, (bitmaps != 0).argmax(axis=1)))
+    def __init__(self, rows: np.ndarray, leaves: _Level, height: int):
+        # Neighbours begin with the same bits and are alike in size, which keeps nodes tight.
+        order = np.lexsort((leaves.smallest, (leaves.bitmaps != 0).argmax(axis=1)))
         self.rows = rows[order]
-        self.levels = [_Level(bitmaps[order], sizes[order], sizes[order])]
+        self.levels = [_Level(*(values[order] for values in vars(leaves).values()))]
         for _ in range(height):
             self.levels.append(self.levels[-1].parents())
 
 
+def candidate_pairs(
+    signatures: Sequence[bytes],
+    sizes: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    threshold: Fraction,
+) -> Pairs:
+    """Like :func:`similar_pairs` from signatures alone, so with a few pairs too many."""
+    width = min(map(len, signatures)) // 8
+    folds = [np.frombuffer(signature, np.uint64).reshape(-1, width) for signature in signatures]
+    bitmaps = np.array([np.bitwise_or.reduce(fold) for fold in folds])
+    hidden = sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+    def leaves(rows: np.ndarray) -> _Level:
+        return _Level(bitmaps[rows], sizes[rows], sizes[rows], hidden[rows])
+
+    return _join(leaves, left, right, threshold)
+
+
 def similar_pairs(sets: Sets, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> Pairs:
     """In batches, every pair from ``left`` and ``right`` with at least this Jaccard similarity.
 
@@ -94,16 +129,29 @@ def similar_pairs(sets: Sets, left: np.ndarray, right: np.ndarray, threshold: Fr
     vocabulary = sets.shared_tokens(left, right)
     if not len(vocabulary):
         return
-    widest = max(len(left), len(right))
-    if widest > 2 and (len(left) + len(right)) * len(vocabulary) > _LEAF_BITS:
+    if max(len(left), len(right)) > 2 and (len(left) + len(right)) * len(vocabulary) > _LEAF_BITS:
         for sides in _halved(left, right):
             yield from similar_pairs(sets, *sides, threshold)
         return
-    height = next(height for height in range(widest + 1) if _FAN_OUT**height >= widest)
-    first = _Tree(sets, left, vocabulary, height)
-    second = first if right is left else _Tree(sets, right, vocabulary, height)
-    root = np.zeros(1, np.int64)
-    yield from _traverse(first, second, height, root, root, threshold)
+
+    def leaves(rows: np.ndarray) -> _Level:
+        sizes = sets.sizes(rows)
+        return _Level(sets.bitmaps(rows, vocabulary), sizes, sizes, np.zeros_like(sizes))
+
+    yield from _join(leaves, left, right, threshold)
+
+
+def _join(
+    leaves: Callable[[np.ndarray], _Level], left: np.ndarray, right: np.ndarray, threshold: Fraction
+) -> Pairs:
+    """Build a tree on each side, both of one height, and traverse them from their roots."""
+    if len(left) and len(right):
+        widest = max(len(left), len(right))
+        height = next(height for height in range(widest + 1) if _FAN_OUT**height >= max(widest, 2))
+        first = _Tree(left, leaves(left), height)
+        second = first if right is left else _Tree(right, leaves(right), height)
+        root = np.zeros(1, np.int64)
+        yield from _traverse(first, second, height, root, root, threshold)
 
 
 def _halved(left: np.ndarray, right: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -140,6 +188,7 @@ def _may_match(
     first: _Level, a: np.ndarray, second: _Level, b: np.ndarray, threshold: Fraction
 ) -> np.ndarray:
     overlap = np.bitwise_count(first.bitmaps[a] & second.bitmaps[b]).sum(axis=1, dtype=np.int64)
+    overlap += np.minimum(first.hidden[a], second.hidden[b])
     overlap = np.minimum(overlap, np.minimum(first.largest[a], second.largest[b]))
     sizes = np.maximum(first.smallest[a], overlap) + np.maximum(second.smallest[b], overlap)
     return overlap * threshold.denominator >= np.maximum(sizes - overlap, 1) * threshold.numerator

@@ -35,6 +35,14 @@ def tree_pairs(sets, left, right, threshold) -> list[tuple]:
     return sorted((min(pair), max(pair)) for a, b in batches for pair in zip(a, b))
 
 
+def candidates(sets, left, right, threshold) -> set[tuple]:
+    words, bounds = as_sets(sets).signatures()
+    signatures = [one.tobytes() for one in np.split(words, bounds[1:-1])]
+    sizes = np.array(list(map(len, sets)))
+    batches = signature_tree.candidate_pairs(signatures, sizes, left, right, threshold)
+    return {(min(pair), max(pair)) for a, b in batches for pair in zip(a, b)}
+
+
 def are_similar(a: set, b: set, threshold: Fraction) -> bool:
     return bool(a & b) and len(a & b) >= threshold * len(a | b)
 
@@ -50,7 +58,7 @@ def brute_force(texts: dict, width: int = 5, threshold: Fraction = Fraction(3, 4
 
 @settings(deadline=None)
 @given(
-    st.lists(st.sets(st.integers(0, 9)), min_size=2, max_size=40),
+    st.lists(st.sets(st.sampled_from(range(0, 160, 16))), min_size=2, max_size=40),
     st.sampled_from([Fraction(1, 3), Fraction(3, 4), Fraction(1)]),
 )
 def test_the_traversal_finds_exactly_the_similar_pairs(sets, threshold):
@@ -60,6 +68,15 @@ def test_the_traversal_finds_exactly_the_similar_pairs(sets, threshold):
     for sides, pairs in joins:
         expected = [(a, b) for a, b in pairs if are_similar(sets[a], sets[b], threshold)]
         assert tree_pairs(sets, *sides, threshold) == expected
+        assert candidates(sets, *sides, threshold) >= set(expected)
+
+
+def test_signatures_tell_near_copies_from_sets_that_share_only_a_passage():
+    generator = random.Random(0)
+    passage, *bodies = (generator.sample(range(2**60), n) for n in [100, *range(150, 350, 5)])
+    sets = [{*passage, *body[cut:]} for body in bodies for cut in (0, 20)]
+    rows, twins = np.arange(len(sets)), {(n, n + 1) for n in range(0, len(sets), 2)}
+    assert candidates(sets, rows, rows, Fraction(3, 4)) == twins
 
 
 def test_the_traversal_prunes_sets_that_share_only_a_passage(monkeypatch):
