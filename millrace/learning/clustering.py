@@ -7,11 +7,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import NotConverged
 from millrace.learning.regression import as_vectors, standardized
 from millrace.storage.scratch import cached
 
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 500_000
+_MAX_STEPS = 1_000
 
 
 def fit_clusters(
@@ -29,9 +31,11 @@ def fit_clusters(
     points = as_vectors(rows.repartition(partitions, *keys).sortWithinPartitions(*keys), inputs)
     with cached(points.select("features")) as vectors:
         # The default block solver fails when there are fewer different points than clusters.
-        kmeans = KMeans(k=k, maxIter=50, tol=5e-3, solver="row")
+        kmeans = KMeans(k=k, maxIter=_MAX_STEPS, tol=5e-3, solver="row")
         models = [kmeans.setSeed(seed).fit(vectors) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_STEPS:
+        raise NotConverged(f"the centres were still moving after {_MAX_STEPS} steps")
     distances = F.array(
         *[
             sum((value - coordinate) ** 2 for value, coordinate in zip(inputs.values(), centre))

@@ -4,16 +4,22 @@ Two records agree on a field not at all, in part or fully, and the levels of all
 pattern. Agreement is equality of a derived key. So the pairs that reach a pattern are exactly
 those inside the groups of its combined key, and group sizes count them: over all pairs of the
 table, with no blocking and no candidate left out. The model is learned from those few counts.
+
+Agreement on a value is worth less the more people hold it. Its holders count as different people
+as far as they differ in the other fields. So a form's default weighs next to nothing, while the
+email of one person with thousands of accounts weighs as much as any other.
 """
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from math import prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import NotConverged
 from millrace.functions import evaluated_once
 from millrace.operators.graph import connected_components
 from millrace.operators.joins import lookup, with_group_aggregates
@@ -27,14 +33,12 @@ _PARTIAL, _EXACT = 1, 2
 
 # What is assumed of true matches before seeing data, as so many pairs at each level.
 _PRIOR_PAIRS = np.array([1.0, 1.0, 8.0])
-_EM_STEPS = 200
+_EM_TOLERANCE = 1e-9
+_MAX_EM_STEPS = 100_000
 
 # The share of full agreements on an identifying field that is put down to chance.
 _COINCIDENCE = 0.002
 
-# A value held this many times more often than its field's average one is a form's default.
-_PLACEHOLDER_FACTOR = 20
-
 
 def link_records(
     records: DataFrame,
@@ -51,39 +55,64 @@ def link_records(
     """
     names = list(fields)
     levels, keys = [f"{name}_level" for name in names], [f"{name}_key" for name in names]
-    cells = materialize(_key_cells(records, id_column, fields))
-    signatures = _signatures(materialize(_shared_keys(cells, names)), names)
+    ids = materialize(_profiles_of_ids(records, id_column, fields))
+    # However many ids have one profile, they are evidence of one pair.
+    profiles = ids.groupBy("profile", "keys").agg(
+        F.least(F.count("*"), F.lit(2)).alias("size"),
+        F.min("id").alias("first"),
+        F.max("id").alias("last"),
+    )
+    profiles = materialize(profiles)
+    signatures = _signatures(materialize(_shared_keys(profiles, names)), names)
     groups = signatures.groupBy(*levels, *keys).agg(
-        F.count("*").alias("size"), F.min("id").alias("hub"), F.max("id").alias("last")
+        F.sum("size").alias("size"), F.min("first").alias("hub"), F.max("last").alias("last")
     )
     groups = materialize(groups.where("size > 1"))
 
-    pairs = _pairs_per_pattern(groups, levels)
-    probabilities = _match_probabilities(pairs, [names.index(name) for name in identifying])
+    pairs = _pairs_per_pattern(groups, levels, keys)
+    odds, by_chance = _match_odds(pairs, [names.index(name) for name in identifying])
     # There is one verdict per combination of levels, whatever the data.
-    verdicts = F.broadcast(_verdicts(records.sparkSession, names, probabilities))
+    verdicts = F.broadcast(_verdicts(records.sparkSession, names, odds))
+    probability = _probability(names, by_chance, profiles.count()).alias("match_probability")
+    merit = F.struct(probability, sum(map(F.col, levels)).alias("agreement"), "evidence")
     scored = groups.where("hub < last").join(verdicts, levels)
-    agreement = sum(map(F.col, levels))
-    matches = lookup(signatures.where(agreement > 0), scored, [*levels, *keys], "inner")
+    scored = scored.select(*levels, *keys, "hub", merit.alias("merit"))
+    agreeing = signatures.where(sum(map(F.col, levels)) > 0)
+    matches = materialize(
+        lookup(agreeing, scored, [*levels, *keys], "inner").select("profile", "hub", "merit")
+    )
 
-    links = matches.where(F.col("match_probability") >= threshold).select("id", "hub")
-    clusters = connected_components(records.select(id_column).distinct(), links)
-    merit = F.struct("match_probability", agreement, "evidence")
-    best = matches.groupBy(F.col("id").alias(id_column)).agg(F.max(merit).alias("best"))
-    best = best.select(id_column, "best.match_probability", "best.evidence")
-    return lookup(clusters, best, [id_column]).fillna({"match_probability": 0.0})
+    is_link = F.col("merit.match_probability") >= threshold
+    outcomes = matches.groupBy("profile").agg(
+        F.max("merit").alias("merit"), F.collect_set(F.when(is_link, F.col("hub"))).alias("hubs")
+    )
+    outcomes = materialize(lookup(ids.drop("keys"), outcomes, ["profile"]))
+    best = outcomes.groupBy(F.col("id").alias(id_column)).agg(F.max("merit").alias("merit"))
+    clusters = connected_components(best, outcomes.select("id", F.explode("hubs")))
+    return clusters.select(
+        id_column, "cluster_id", "cluster_size", "merit.match_probability", "merit.evidence"
+    ).fillna({"match_probability": 0.0})
 
 
-def _key_cells(
+def _profiles_of_ids(
     records: DataFrame, id_column: str, fields: Mapping[str, tuple[Column, Column]]
 ) -> DataFrame:
-    """One row per distinct ``record`` of an ``id``, ``field`` and ``level``, with its ``key``."""
+    """Each distinct ``id`` and ``profile``, which names an array of all fields' ``keys``."""
     keys = [
         F.struct(F.lit(name).alias("field"), _hashed(partial, "partial"), _hashed(exact, "exact"))
         for name, (partial, exact) in fields.items()
     ]
     keyed = records.select(F.col(id_column).alias("id"), F.array(*keys).alias("keys")).distinct()
-    keyed = keyed.select("id", F.xxhash64("keys").alias("record"), F.inline("keys"))
+    return keyed.withColumn("profile", F.xxhash64("keys"))
+
+
+def _shared_keys(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per profile with, per field, an array of its key at each level.
+
+    A key that no other record holds cannot agree and is blanked, which leaves a typical record
+    few signatures. The others come with how many ``strangers`` hold them besides any one pair,
+    and with a ``weight`` that is less than 1 as far as those are more than a usual key's owners.
+    """
     # The exact key includes the partial one, so full agreement always implies the other.
     known = F.isnotnull("partial") & F.isnotnull("exact")
     nested = F.create_map(
@@ -92,30 +121,33 @@ def _key_cells(
         F.lit(_EXACT),
         F.when(known, F.xxhash64("partial", "exact")),
     )
-    return keyed.select("id", "record", "field", F.explode(nested).alias("level", "key"))
+    cells = profiles.select("*", F.inline("keys"))
+    cells = cells.select(*profiles.columns, "field", F.explode(nested).alias("level", "key"))
+
+    # A key has as many owners as its holders have different values in the median other field.
+    elsewhere = [F.coalesce(F.col("keys")[n]["partial"], "profile") for n in range(len(names))]
+    owners = F.sort_array(F.array(*map(F.count_distinct, elsewhere)))[len(names) // 2]
+    values = cells.dropna(subset="key").groupBy("field", "level", "key")
+    values = materialize(values.agg(F.sum("size").alias("holders"), owners.alias("owners")))
+    values = with_group_aggregates(values, ["field", "level"], usual=F.avg("owners"))
+    strangers = F.greatest(F.col("owners") - 2, F.lit(0))
+    shared = _key(F.col("key"), strangers, F.col("usual") / F.greatest("usual", strangers))
+    values = values.where("holders > 1").select("field", "level", "key", shared.alias("shared"))
+    cells = lookup(cells.drop("keys"), values, ["field", "level", "key"])
 
+    def field_keys(name: str) -> Column:
+        def at(level: int) -> Column:
+            is_there = (F.col("field") == name) & (F.col("level") == level)
+            return F.max(F.when(is_there, F.col("shared")))
 
-def _shared_keys(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record with, per field, an array of its key at each level.
+        anything = _key(F.lit(0), F.lit(0), F.lit(1.0))
+        return F.array(anything, at(_PARTIAL), at(_EXACT)).alias(name)
 
-    A key that no other record holds cannot agree and is blanked, which leaves a typical record
-    few signatures. A placeholder says nothing about who someone is, so its field is blanked too.
-    """
-    values = cells.dropna().groupBy("field", "level", "key").agg(F.count("*").alias("holders"))
-    values = with_group_aggregates(values, ["field", "level"], usual=F.avg("holders"))
-    cells = lookup(cells, values.where("holders > 1"), ["field", "level", "key"])
-
-    def field_keys(name: str) -> Column:
-        def at(level: int, value: Column) -> Column:
-            shared = (F.col("field") == name) & (F.col("level") == level) & (F.col("holders") > 1)
-            return F.max(F.when(shared, value))
+    return cells.groupBy("profile", "size", "first", "last").agg(*map(field_keys, names))
 
-        placeholder = at(_EXACT, F.col("holders") > F.col("usual") * _PLACEHOLDER_FACTOR)
-        anything = F.lit(0).cast("long")
-        keys = F.array(anything, at(_PARTIAL, F.col("key")), at(_EXACT, F.col("key")))
-        return F.when(placeholder, F.array(anything)).otherwise(keys).alias(name)
 
-    return cells.groupBy("id", "record").agg(*[field_keys(name) for name in names])
+def _key(value: Column, strangers: Column, weight: Column) -> Column:
+    return F.struct(value.alias("value"), strangers.alias("strangers"), weight.alias("weight"))
 
 
 def _hashed(key: Column, name: str) -> Column:
@@ -123,51 +155,69 @@ def _hashed(key: Column, name: str) -> Column:
 
 
 def _signatures(shared_keys: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record and pattern that it could reach, with that pattern's combined key."""
+    """One row per profile and pattern that it could reach, with that pattern's combined key."""
     for name in names:
         choices = F.posexplode(name).alias(f"{name}_level", f"{name}_key")
         shared_keys = shared_keys.select("*", choices).dropna(subset=[f"{name}_key"])
     return shared_keys
 
 
-def _pairs_per_pattern(groups: DataFrame, levels: Sequence[str]) -> np.ndarray:
-    """How many pairs of records have exactly each pattern, with one axis per field."""
-    size = F.col("size").cast("decimal(18,0)")
+def _pairs_per_pattern(groups: DataFrame, levels: Sequence[str], keys: Sequence[str]) -> np.ndarray:
+    """How many pairs of records have exactly each pattern, with one axis per field.
+
+    A record counts in a group by its keys' weights, so common values do not swamp the rest.
+    """
+    size, weight = F.col("size").cast("double"), prod(F.col(key)["weight"] for key in keys)
+    weighted = (size * (size - 1) / 2 * weight**2).cast("decimal(32,6)")
     pairs = np.zeros([len(_LEVELS)] * len(levels), dtype=object)
-    for *pattern, doubled in groups.groupBy(*levels).agg(F.sum(size * (size - 1))).collect():
-        pairs[tuple(pattern)] = int(doubled) // 2
+    for *pattern, count in groups.groupBy(*levels).agg(F.sum(weighted)).collect():
+        pairs[tuple(pattern)] = count
     # These are the pairs at a level or above; the difference to the next leaves those at it.
     for axis in range(pairs.ndim):
         pairs = -np.diff(pairs, axis=axis, append=0)
-    return pairs.astype(float)
+    return pairs.astype(float).clip(min=0)
 
 
-def _match_probabilities(pairs: np.ndarray, identifying_axes: Sequence[int]) -> np.ndarray:
-    """The chance that a pair with each pattern is one person, by expectation maximisation.
+def _match_odds(
+    pairs: np.ndarray, identifying_axes: Sequence[int]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The odds that a pair with each pattern is one person, and how often strangers agree.
 
-    Nearly all pairs are strangers, so all pairs together show how often strangers agree. What is
-    learned is how many pairs are matches, and how often those agree on each field.
+    Nearly all pairs are strangers, so all pairs together show the latter. Expectation
+    maximisation learns how many pairs are matches, and how often those agree on each field.
     """
-    all_pairs = pairs.sum()
+    all_pairs, by_chance = pairs.sum(), _agreement_rates(pairs, prior=0.5)
     if all_pairs == 0:
-        return pairs
-    among_strangers = _agreement_rates(pairs, prior=0.5)
+        return pairs, by_chance
     for axis in identifying_axes:
-        among_strangers[axis][_EXACT] *= _COINCIDENCE
-    if_strangers = reduce(np.multiply.outer, among_strangers)
+        by_chance[axis][_EXACT] *= _COINCIDENCE
+    if_strangers = reduce(np.multiply.outer, by_chance)
 
     # The start assumes that matches grow with the records, which is the root of the pairs.
     matches, share = np.zeros(pairs.shape), 0.1 / np.sqrt(all_pairs)
-    for _ in range(_EM_STEPS):
+    for _ in range(_MAX_EM_STEPS):
         if_match = reduce(np.multiply.outer, _agreement_rates(matches, _PRIOR_PAIRS))
-        probabilities = share * if_match / (share * if_match + (1 - share) * if_strangers)
-        matches = pairs * probabilities
-        share = matches.sum() / all_pairs
+        odds = share * if_match / ((1 - share) * if_strangers)
+        earlier, matches = matches, pairs * odds / (1 + odds)
+        share = matches.sum() / (all_pairs + 1)
+        if np.abs(matches - earlier).sum() <= _EM_TOLERANCE * max(matches.sum(), 1):
+            break
+    else:
+        raise NotConverged(f"the linkage model was still changing after {_MAX_EM_STEPS} steps")
     log.info("about %.0f of %.0f pairs of records are one person", matches.sum(), all_pairs)
     # A group also holds pairs that agree better, so a pattern is only as sure as all above it.
     for axis in range(pairs.ndim):
-        probabilities = np.flip(np.minimum.accumulate(np.flip(probabilities, axis), axis), axis)
-    return probabilities
+        odds = np.flip(np.minimum.accumulate(np.flip(odds, axis), axis), axis)
+    return odds, by_chance
+
+
+def _probability(names: Sequence[str], by_chance: Sequence[np.ndarray], profiles: int) -> Column:
+    """A group's chance of being one person: its pattern's ``odds``, less for its common values."""
+    odds = F.col("odds")
+    for name, rates in zip(names, by_chance):
+        usual = F.lit(rates.tolist())[F.col(f"{name}_level")]
+        odds *= usual / F.greatest(usual, F.col(f"{name}_key.strangers") / max(profiles, 1))
+    return F.round(odds / (1 + odds), 6)
 
 
 def _agreement_rates(pairs: np.ndarray, prior: np.ndarray | float) -> list[np.ndarray]:
@@ -177,12 +227,12 @@ def _agreement_rates(pairs: np.ndarray, prior: np.ndarray | float) -> list[np.nd
     return [count / count.sum() for count in counts]
 
 
-def _verdicts(spark: SparkSession, names: Sequence[str], probabilities: np.ndarray) -> DataFrame:
-    """Each pattern with any agreement, its ``match_probability`` and its ``evidence`` in words."""
+def _verdicts(spark: SparkSession, names: Sequence[str], odds: np.ndarray) -> DataFrame:
+    """Each pattern with any agreement, its ``odds`` and its ``evidence`` in words."""
     rows = []
-    for pattern, probability in np.ndenumerate(probabilities):
+    for pattern, value in np.ndenumerate(odds):
         evidence = [f"{name}:{_LEVELS[level]}" for name, level in zip(names, pattern) if level]
         if evidence:
-            rows.append((*pattern, round(float(probability), 6), ",".join(evidence)))
+            rows.append((*pattern, float(value), ",".join(evidence)))
     levels = ", ".join(f"{name}_level int" for name in names)
-    return literal_table(spark, rows, f"{levels}, match_probability double, evidence string")
+    return literal_table(spark, rows, f"{levels}, odds double, evidence string")

@@ -137,3 +137,21 @@ def test_linkage_gives_every_odd_account_one_row(spark, odd_dir, empty_dir):
     valid = people.where("person_id <= uuid AND match_probability BETWEEN 0 AND 1")
     assert_rows(valid.select("uuid"), accounts)
     assert learned_subscriber_linkage(spark, empty_dir).isEmpty()
+
+
+def test_a_person_with_very_many_accounts_is_one_person(spark, tmp_path):
+    # These people are made up for the test.
+    accounts, person_of = invented_accounts(random.Random(5))
+    for person, count, moves in ((10_000, 40, False), (20_000, 4000, False), (30_000, 60, True)):
+        for number in range(count):
+            address = f"{person + number * moves} Long Road, Oak"
+            contact = f'{{"email": "p{person}@a.example", "mailing_address": "{address}"}}'
+            name, dob = f"Many {'BLR'[person // 10_000 - 1]}ox", f"193{person // 10_000}-1-2"
+            accounts.append(
+                {"uuid": person + number, "name": name, "dob": dob, "contact_info": contact}
+            )
+    people = learned_subscriber_linkage(spark, write_tables(tmp_path, students=accounts)).collect()
+    many = {(row.person_id, row.accounts) for row in people if row.uuid not in person_of}
+    assert many == {(10_000, 40), (20_000, 4000), (30_000, 60)}
+    placeholders = {account["uuid"] for account in accounts if account["dob"] == "1900-01-01"}
+    assert all(row.accounts == 1 for row in people if row.uuid in placeholders)
