@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import distinct_estimate
 from millrace.functions.text import ascii_words
 from millrace.operators.ordered import number_rows
-from millrace.sources.parquet import holds_tables, read_for_parsing
+from millrace.sources.parquet import holds_tables, read_table
 from millrace.sources.text_files import read_text, write_lines
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
@@ -29,7 +29,7 @@ def lower_case_words(corpus: DataFrame, *keep: str) -> DataFrame:
 def read_corpus(spark: SparkSession, location: str) -> DataFrame:
     """The ``documents`` table of a folder of tables, or else the lines of UTF-8 text files."""
     if holds_tables(spark, location):
-        return read_for_parsing(spark, location, "documents")
+        return read_table(spark, location, "documents")
     return read_text(spark, location)
 
 
@@ -46,7 +46,7 @@ def build_vocabulary(
 
 def words_of_length(spark: SparkSession, data_dir: str, length: int = 5) -> DataFrame:
     """The words of one length in upper case, with their occurrences and documents."""
-    tokens = read_for_parsing(spark, data_dir, "documents").select(
+    tokens = read_table(spark, data_dir, "documents").select(
         "doc_id", F.explode(ascii_words("text", length)).alias("token")
     )
     return tokens.groupBy(F.upper("token").alias("word")).agg(

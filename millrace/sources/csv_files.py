@@ -9,8 +9,10 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.cleaning import union_by_name
 from millrace.sources.parquet import write_output
 from millrace.storage import files
 
@@ -20,7 +22,6 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -29,29 +30,60 @@ _DIALECT = {
 # A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
 _ROWS_PER_FILE = 1_000_000
 
+_HEADER_BYTES = 2**12
+
 
 def write_csv(rows: DataFrame, folder: str, keep_empty: bool = False) -> None:
     """Export ``rows`` as part files in ``folder``, replacing an earlier export."""
-    files.require_replaceable(rows.sparkSession, folder)
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(folder, mode="overwrite", emptyValue='""' if keep_empty else "")
+    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = writer.option("emptyValue", '""' if keep_empty else "").mode("append")
+    files.replace_export(rows.sparkSession, folder, writer.csv)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    keep_empty: bool = False,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """Read CSV by column position under ``schema``, skipping headers and inferring nothing."""
+    """Read CSV by column position under ``schema``, skipping headers and inferring nothing.
+
+    Each file's records may end in LF or in CRLF. If the caller knows that there are no
+    ``quoted_line_breaks``, a large file is split between tasks.
+    """
     # A bare empty field is always null. A quoted one is too, unless null has another spelling.
-    null_spelling = uuid.uuid4().hex if keep_empty else ""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue=null_spelling)
+    options = _DIALECT | {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex if keep_empty else ""}
+    by_line = spark.read.options(**options).csv(path, schema)
+    if not quoted_line_breaks:
+        return by_line
+    # The parser leaves quoted line breaks as they are only if it is told how records end.
+    by_ending = {}
+    for file in by_line.inputFiles():
+        by_ending.setdefault(_line_ending(spark, file), []).append(files.literal_path(file))
+    parts = [
+        spark.read.options(**options).csv(some, schema, multiLine=True, lineSep=ending)
+        for ending, some in by_ending.items()
+    ]
+    return union_by_name(parts or [by_line])
+
+
+def _line_ending(spark: SparkSession, file: str) -> str:
+    """What ends the file's header."""
+    size = _HEADER_BYTES
+    while b"\n" not in (start := files.read_start(spark, file, size)) and len(start) == size:
+        size *= 16
+    return "\r\n" if start.partition(b"\n")[0].endswith(b"\r") else "\n"
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str, table: str) -> DataFrame:
     """Load CSV into the Parquet table at ``table`` and report the number of rows.
 
-    The load parses every field, so a malformed record fails it rather than a later query.
+    The load parses every field, so a malformed record fails it rather than a later query, and
+    leaves the table as it was. Files are split between tasks unless a line has an open quote.
     """
-    loaded = write_output(read_csv(spark, path, schema), table)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    has_open_quotes = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    loaded = write_output(read_csv(spark, path, schema, quoted_line_breaks=has_open_quotes), table)
     log.info("loaded %d rows from %s", loaded, path)
     return spark.read.schema(schema).parquet(table)

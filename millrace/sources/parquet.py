@@ -10,10 +10,6 @@ from millrace.errors import SourceError
 from millrace.sources.schemas import SCHEMAS
 from millrace.storage import files
 
-# Spark's default split size, and the least input that is worth a task of its own.
-_SPLIT_BYTES = 128 * 2**20
-_TASK_BYTES = 128 * 2**10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies: one Parquet file or a folder of them."""
@@ -48,24 +44,14 @@ def require_columns(table: str, found: Sequence[str], declared: Sequence[str]) -
         raise SourceError(f"table {table} lacks the columns {', '.join(missing)}")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of texts that are costly to parse, keeping every core busy.
+def write_output(rows: DataFrame, folder: str) -> int:
+    """Store ``rows`` in place of an earlier output of the same job, and return their number.
 
-    Only a table too small to give each core a split is shuffled; a larger one is read in place.
+    If the write fails, the earlier output is still there.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    file_count, size = files.count_and_size(spark, table_path(data_dir, name))
-    if file_count > cores or not 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
-        return table
-    return table.repartition(min(cores, size // _TASK_BYTES))
-
-
-def write_output(rows: DataFrame, folder: str) -> int:
-    """Store ``rows`` in place of an earlier output of the same job, and return their number."""
-    files.require_replaceable(rows.sparkSession, folder)
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(folder)
+    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
+    files.replace_export(rows.sparkSession, folder, writer.parquet)
     return written.get["rows"]
 
 

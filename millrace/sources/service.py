@@ -55,6 +55,8 @@ def fetch_by_key(
 
     Answers are stored in ``folder``, so reading the result sends no request, and calling again
     asks only for keys that are not there yet. A task that is lost asks for its keys again.
+
+    The budget is shared evenly by at most ``workers`` tasks, and no more than can run at once.
     """
     if requests_per_second <= 0:
         raise ValueError("requests_per_second must be positive")
@@ -66,9 +68,10 @@ def fetch_by_key(
         answered = spark.read.schema(schema).parquet(folder)
         pending = anti_join(pending, answered, keys, match_nulls=True)
 
+    workers = min(workers, spark.sparkContext.defaultParallelism)
     worker = _Worker(list(keys), fetch, requests_per_second, workers)
     outcome = Observation()
-    answers = pending.repartition(workers, *keys).mapInArrow(worker.answer, schema)
+    answers = pending.repartition(workers).mapInArrow(worker.answer, schema)
     answers = answers.observe(outcome, F.count("*").alias("keys"), F.count("error").alias("failed"))
     answers.write.mode("append").parquet(folder)
     log.info("asked for %(keys)d keys, of which %(failed)d failed", outcome.get)

@@ -38,5 +38,5 @@ def write_lines(rows: DataFrame, column: str, order: Sequence[ColumnOrName], fol
 
     The lines are in ``order`` across the part files, taken by name.
     """
-    files.require_replaceable(rows.sparkSession, folder)
-    rows.orderBy(*order).select(column).write.mode("overwrite").text(folder)
+    writer = rows.orderBy(*order).select(column).write.mode("append")
+    files.replace_export(rows.sparkSession, folder, writer.text)

@@ -3,6 +3,11 @@
 These helpers handle names and small bookkeeping files. Table data always moves through Spark.
 """
 
+import re
+import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from millrace.errors import ForeignFiles
@@ -10,14 +15,22 @@ from millrace.errors import ForeignFiles
 # What Spark's writers leave in an output folder; checksum files put a dot in front.
 _EXPORT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 
+# Beside a replaced folder, this hidden one keeps the earlier versions.
+SUPERSEDED = ".superseded"
+
 
 def join(folder: str, *names: str) -> str:
     """Append ``names`` to a path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers find exactly the file that ``inputFiles`` calls ``uri``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,11 +52,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below ``path`` and their size in bytes, without their names."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in the files at or below ``path``."""
     system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -70,6 +82,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, decompressed if its name says that it is compressed."""
+    hadoop = spark._jvm.org.apache.hadoop
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    settings = spark._jsc.hadoopConfiguration()
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It is an error if the file exists."""
     system, location = _resolve(spark, path)
@@ -90,15 +115,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse an export location that holds anything but the part files of an earlier export."""
-    foreign = [
-        name
-        for name in list_names(spark, folder)
-        if not name.lstrip(".").startswith(_EXPORT_PREFIXES)
-    ]
-    if foreign:
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Keep ``folder`` as an earlier version, out of its readers' sight."""
+    _, location = _resolve(spark, folder)
+    archive = join(location.getParent().toString() or ".", SUPERSEDED)
+    make_folder(spark, archive)
+    move(spark, folder, join(archive, f"{location.getName()}-{uuid.uuid4().hex}"))
+
+
+def replace_export(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Fill ``folder`` by ``write(path)``, which appends part files at ``path``.
+
+    An earlier export stays in place until the new one is complete, and is then set aside. A
+    location that holds anything but an export is refused.
+    """
+    names = list_names(spark, folder)
+    if foreign := [name for name in names if not name.lstrip(".").startswith(_EXPORT_PREFIXES)]:
         raise ForeignFiles(f"{folder} holds {foreign[0]!r}, which is not part of an export")
+    if not names:
+        write(folder)
+        return
+    _, location = _resolve(spark, folder)
+    draft = join(location.getParent().toString() or ".", f".draft-{uuid.uuid4().hex}")
+    write(draft)
+    set_aside(spark, folder)
+    move(spark, draft, folder)
 
 
 class OwnFolders:

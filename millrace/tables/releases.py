@@ -3,8 +3,10 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from millrace.errors import SourceError
 from millrace.storage import files
 from millrace.storage.journal import Journal
 
@@ -52,3 +54,20 @@ class Releases:
         present = set(files.list_names(self.spark, self.folder))
         earlier = [entry["name"] for entry in self._journal.entries()[:-1]]
         return [files.join(self.folder, name) for name in earlier if name in present]
+
+
+def replace_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Give the table at ``folder`` the columns and rows of ``rows`` in one step, and return it."""
+    releases = Releases(rows.sparkSession, folder)
+    draft = releases.new_draft()
+    rows.write.parquet(draft)
+    releases.publish(draft, {"schema": rows.schema.jsonValue()})
+    return read_current(rows.sparkSession, folder)
+
+
+def read_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`replace_table` last completed at ``folder``."""
+    release = Releases(spark, folder).current()
+    if release is None:
+        raise SourceError(f"there is no table at {folder}")
+    return spark.read.schema(StructType.fromJson(release.facts["schema"])).parquet(release.folder)

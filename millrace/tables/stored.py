@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema that can grow."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaConflict, SourceError
+from millrace.operators.cleaning import union_by_name
 from millrace.sources.literals import empty_table
 from millrace.storage import files
 from millrace.storage.journal import Journal
@@ -24,9 +26,11 @@ _NARROWER_TYPES = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
 }
-# Spark's names for a null partition value, and for the folder where new partitions wait.
+# Spark's name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WORK_FOLDER_PREFIX = ".spark-staging-"
+
+# New partitions wait in a work folder under this one, and this file marks them as complete.
+_INCOMING, _COMPLETE = "_incoming", "_COMPLETE"
 
 
 class StoredTable(ABC):
@@ -89,9 +93,10 @@ class StoredTable(ABC):
 class PartitionedTable(StoredTable):
     """A table with one folder per value of ``partition_by``, its files sorted by ``cluster_by``.
 
-    A rewrite reads and replaces only the partitions that its batch touches. Spark swaps them in
-    one by one once all tasks have finished. A stop in that short step leaves some partitions old
-    and some new, and repeating the write completes it.
+    A rewrite reads and replaces only the partitions that its batch touches. They are written to a
+    work folder, which is marked once it is complete, and then moved into place. From the mark on
+    they count, so after a stop readers see all of them and the next write finishes the move.
+    Partitions that an earlier run wrote are set aside rather than deleted.
 
     Rows are shuffled by partition before a write, or every task would leave a small file in every
     folder. Set ``coarse`` where a write spans only a few partitions, to save that shuffle.
@@ -109,15 +114,13 @@ class PartitionedTable(StoredTable):
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
         self.coarse = coarse
+        self._own_folders = files.OwnFolders(spark)
 
     def partitions(self) -> dict[str | None, str]:
         """The folder of each stored partition, by its value as text."""
-        prefix = f"{self.partition_by}="
-        folders = {}
-        for name in files.list_names(self.spark, self.folder):
-            if name.startswith(prefix):
-                value = unquote(name.removeprefix(prefix))
-                folders[None if value == _NULL_PARTITION else value] = files.join(self.folder, name)
+        folders = self._partitions_in(self.folder)
+        for work_folder in self._complete_work():
+            folders |= self._partitions_in(work_folder)
         return folders
 
     def touched_by(self, batch: DataFrame) -> list[str | None]:
@@ -127,58 +130,88 @@ class PartitionedTable(StoredTable):
 
     def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no others are listed."""
-        schema = self.schema()
-        paths = [self.folder]
-        if partitions is not None:
-            stored = self.partitions()
-            paths = [stored[value] for value in set(partitions) if value in stored]
-        if not paths:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*schema.names)
+        schema, stored, by_parent = self.schema(), self.partitions(), {}
+        for value in stored if partitions is None else stored.keys() & set(partitions):
+            by_parent.setdefault(stored[value].rpartition("/")[0], []).append(stored[value])
+        parts = [
+            self.spark.read.schema(schema).option("basePath", parent).parquet(*folders)
+            for parent, folders in by_parent.items()
+        ]
+        return union_by_name(parts or [empty_table(self.spark, schema)]).to(schema)
 
     def append(self, rows: DataFrame) -> list[str]:
         """Add ``rows``, matching columns by name, and return the columns added for them."""
         added = self.declare(rows.schema)
-        self._write(rows, "append")
+        self._move_complete_work()
+        self._write(rows, self.folder)
         return added
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[str | None] = ()) -> int:
         """Make ``rows`` the content of the partitions that they fall in, and return their number.
 
-        Other partitions keep their files.
+        The partitions ``emptied`` are replaced even if no row falls in them. Others keep their
+        files.
         """
         self.declare(rows.schema)
-        return self._write(rows, "overwrite")
+        work_folder = files.join(self.folder, _INCOMING, uuid.uuid4().hex)
+        self._own_folders.add(work_folder)
+        written = self._write(rows, work_folder)
+        self._move_complete_work()
+        stored = self.partitions()
+        for value in stored.keys() & set(emptied) - self._partitions_in(work_folder).keys():
+            files.make_folder(self.spark, files.join(work_folder, stored[value].rpartition("/")[2]))
+        files.write_text(self.spark, files.join(work_folder, _COMPLETE), "")
+        self._move_complete_work()
+        self._own_folders.remove(work_folder)
+        return written
 
     def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        self._finish_interrupted_swap()
         touched = self.touched_by(batch) if self.partitions() else []
-        self.replace_partitions(change(self.read(touched)))
-
-    def _finish_interrupted_swap(self) -> None:
-        """Move in any partition whose old folder was already gone when its writer was killed.
+        self.replace_partitions(change(self.read(touched)), touched)
+
+    def drop_own_partitions(self, partitions: Iterable[str | None]) -> list[str]:
+        """Remove those of the partitions that this object wrote, and return the others' folders."""
+        stored, left = self.partitions(), []
+        for folder in map(stored.get, partitions):
+            if folder in self._own_folders:
+                self._own_folders.remove(folder)
+            else:
+                left.append(folder)
+        return left
+
+    def _partitions_in(self, parent: str) -> dict[str | None, str]:
+        prefix, folders = f"{self.partition_by}=", {}
+        for name in files.list_names(self.spark, parent):
+            if name.startswith(prefix):
+                value = unquote(name.removeprefix(prefix))
+                folders[None if value == _NULL_PARTITION else value] = files.join(parent, name)
+        return folders
 
-        Its only copy then lies in Spark's work folder, and a rewrite without it would lose rows.
-        """
-        names = set(files.list_names(self.spark, self.folder))
-        for work_folder in sorted(name for name in names if name.startswith(_WORK_FOLDER_PREFIX)):
-            origin = files.join(self.folder, work_folder)
-            for name in files.list_names(self.spark, origin):
-                if name.startswith(f"{self.partition_by}=") and name not in names:
-                    files.move(self.spark, files.join(origin, name), files.join(self.folder, name))
-                    names.add(name)
-                    log.warning("recovered %s of %s from a stopped write", name, self.folder)
-
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _complete_work(self) -> list[str]:
+        incoming = files.join(self.folder, _INCOMING)
+        folders = [files.join(incoming, name) for name in files.list_names(self.spark, incoming)]
+        return [one for one in folders if files.exists(self.spark, files.join(one, _COMPLETE))]
+
+    def _move_complete_work(self) -> None:
+        for work_folder in self._complete_work():
+            for source in self._partitions_in(work_folder).values():
+                target = files.join(self.folder, source.rpartition("/")[2])
+                if target in self._own_folders:
+                    self._own_folders.remove(target)
+                elif files.exists(self.spark, target):
+                    files.set_aside(self.spark, target)
+                files.move(self.spark, source, target)
+                if work_folder in self._own_folders:
+                    self._own_folders.add(target)
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
         arranged, written = rows.to(self.schema()), Observation()
         if not self.coarse:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             arranged = arranged.hint("rebalance", self.partition_by)
         arranged = arranged.observe(written, F.count("*").alias("rows"))
         arranged = arranged.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        writer = arranged.write.partitionBy(self.partition_by).mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        arranged.write.parquet(folder, "append", self.partition_by)
         return written.get["rows"]
 
 

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import shutil
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.schemas import SCHEMAS
+from millrace.storage.files import SUPERSEDED
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -42,6 +44,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def as_folders(data_dir: str, folder: Path) -> str:
+    """The same tables, each as a folder with one file, which a stream can follow."""
+    for name in SCHEMAS:
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        shutil.copy(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
 def load_rows(data_dir: str | Path, *names: str) -> dict[str, list[dict]]:
     """The rows of the named source tables."""
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names}
@@ -93,8 +103,8 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files below ``folder``. A rewritten file has a new name."""
-    return set(Path(folder).rglob("part-*.parquet"))
+    """The current Parquet files below ``folder``. A rewritten file has a new name."""
+    return {file for file in Path(folder).rglob("part-*.parquet") if SUPERSEDED not in file.parts}
 
 
 def stop_at_call(monkeypatch, owner: object, name: str, call: int, error: type = Stop) -> None:

@@ -1,6 +1,7 @@
 """Readers and writers. The damaged files and failing services here are made up for the tests."""
 
 import csv
+import gzip
 import sqlite3
 import time
 from contextlib import closing
@@ -86,10 +87,43 @@ def test_an_export_replaces_only_an_earlier_export(table, tmp_path):
 
 
 @pytest.mark.parametrize("record", ["x,a", "1,a,extra", "1"])
-def test_a_malformed_record_fails_the_load(spark, tmp_path, output_dir, record):
+def test_a_malformed_record_fails_the_load_and_spares_the_table(
+    spark, table, tmp_path, output_dir, record
+):
+    table("n int, t string", (0, "before")).write.parquet(output_dir)
     (tmp_path / "in.csv").write_text(f"n,t\n1,a\n{record}\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
         load_csv(spark, f"{tmp_path}/in.csv", "n int, t string", output_dir)
+    assert_rows(spark.read.parquet(output_dir), [(0, "before")])
+
+
+@pytest.mark.parametrize(
+    "export", [write_csv, lambda rows, folder: write_lines(rows, "t", ["t"], folder)]
+)
+def test_a_failed_export_leaves_the_one_before(spark, table, output_dir, export):
+    export(table("t string", ["before"]), output_dir)
+    with pytest.raises(Exception, match="lost"):
+        export(spark.range(1).selectExpr("string(raise_error('lost')) AS t"), output_dir)
+    assert lines_in(Path(output_dir))[-1] == "before"
+
+
+@pytest.mark.parametrize("texts", [TRICKY[:3], TRICKY], ids=["plain", "quoted line breaks"])
+def test_each_file_may_have_its_own_line_ending(spark, tmp_path, output_dir, texts):
+    folder, rows = tmp_path / "in", list(enumerate([*texts, "a", None]))
+    folder.mkdir()
+    for name, ending in (("unix.csv", "\n"), ("dos [1].csv", "\r\n"), ("dos.csv.gz", "\r\n")):
+        opener = gzip.open if name.endswith(".gz") else open
+        with opener(folder / name, "wt", newline="", encoding="utf-8") as stream:
+            csv.writer(stream, lineterminator=ending).writerows([("n", "t"), *rows])
+    assert_rows(load_csv(spark, str(folder), "n int, t string", output_dir), rows * 3)
+
+
+def test_a_large_plain_csv_is_loaded_by_several_tasks(spark, tmp_path, output_dir):
+    (tmp_path / "in.csv").write_text("n,t\n" + "".join(f'{n},"a,b"\n' for n in range(1000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = load_csv(spark, f"{tmp_path}/in.csv", "n int, t string", output_dir)
+    assert_rows(loaded, [(n, "a,b") for n in range(1000)])
+    assert len(loaded.inputFiles()) > 3
 
 
 def test_json_files_give_null_for_absent_keys(spark, tmp_path):
@@ -193,3 +227,13 @@ def test_all_workers_together_keep_to_the_budget(spark, output_dir):
     answers = fetch_by_key(spark.range(40), ["id"], tell_time, output_dir, 20, workers=4)
     sent = sorted(float(row.payload) for row in answers.collect())
     assert min(later - earlier for earlier, later in zip(sent, sent[20:])) >= 0.95
+
+
+def test_the_budget_is_used_even_with_more_workers_than_cores(spark, output_dir):
+    def tell_time(_request):
+        return 200, str(time.time())
+
+    workers = spark.sparkContext.defaultParallelism + 2
+    answers = fetch_by_key(spark.range(160), ["id"], tell_time, output_dir, 25, workers)
+    sent = sorted(float(row.payload) for row in answers.collect())[30:-30]
+    assert 20 <= (len(sent) - 1) / (sent[-1] - sent[0]) <= 25.5

@@ -14,10 +14,10 @@ from millrace.session import side_by_side
 from millrace.storage import files
 from millrace.storage.scratch import materialize, shared_folder
 from millrace.tables.loading import merge_into, replace_into
-from millrace.tables.releases import Releases
+from millrace.tables.releases import Releases, read_current, replace_table
 from millrace.tables.staging import StagingTable
 from millrace.tables.stored import PartitionedTable, SnapshotTable
-from tests.support import Stop, assert_rows, data_files
+from tests.support import Stop, assert_rows, data_files, stop_at_call
 
 START = [(1, "a", "x"), (2, "b", "y")]
 
@@ -118,14 +118,37 @@ def test_only_touched_partitions_are_rewritten(spark, table, output_dir, kind, t
     assert pq.ParquetFile(rewritten).read()["k"].to_pylist() == [1, 2, 3]
 
 
-def test_a_partition_caught_between_delete_and_rename_is_recovered(spark, table, output_dir):
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_a_write_stopped_while_moving_partitions_counts_in_full(
+    spark, table, output_dir, monkeypatch, step
+):
+    PartitionedTable(spark, output_dir, "p").append(table("p int, k int", (1, 1), (2, 1)))
+    stop_at_call(monkeypatch, files, "move", step)
+    with pytest.raises(Stop):
+        batch = table("p int, k int", (1, 2), (2, 2))
+        merge_into(PartitionedTable(spark, output_dir, "p"), batch, ["p", "k"])
+    stored, whole = PartitionedTable(spark, output_dir, "p"), [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert_rows(stored.read(), whole)
+    merge_into(stored, table("p int, k int", (1, 3)), ["p", "k"])
+    assert_rows(spark.read.parquet(output_dir).select("p", "k"), [*whole, (1, 3)])
+
+
+def test_an_unfinished_write_is_never_adopted(spark, table, output_dir, monkeypatch):
     stored = PartitionedTable(spark, output_dir, "p")
-    stored.append(table("p int, k int", (1, 1), (1, 2), (2, 1)))
-    waiting = Path(output_dir, ".spark-staging-killed")
-    waiting.mkdir()
-    Path(output_dir, "p=1").rename(waiting / "p=1")
-    merge_into(stored, table("p int, k int", (1, 2), (2, 2)), ["p", "k"])
-    assert_rows(stored.read(), [(1, 1), (1, 2), (2, 1), (2, 2)])
+    stored.append(table("p int, k int", (1, 1)))
+    stop_at_call(monkeypatch, files, "write_text", 1)
+    with pytest.raises(Stop):
+        stored.replace_partitions(table("p int, k int", (1, 9), (2, 9)))
+    merge_into(stored, table("p int, k int", (3, 1)), ["p", "k"])
+    assert_rows(stored.read(), [(1, 1), (3, 1)])
+
+
+def test_replacing_a_table_changes_its_columns_and_rows_or_nothing(spark, table, output_dir):
+    replace_table(table("n int", [1]), output_dir)
+    with pytest.raises(Exception, match="lost"):
+        replace_table(spark.range(1).select(F.raise_error("lost").cast("int")), output_dir)
+    assert_rows(read_current(spark, output_dir), [[1]])
+    assert_rows(replace_table(table("t string, x double", ("a", 0.5)), output_dir), [("a", 0.5)])
 
 
 def test_the_partition_column_must_be_part_of_the_key(spark, table, output_dir):
