@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The top-level column of exactly this name, which may hold dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing a costly ``value`` once however often ``use`` looks at it."""
     return F.transform(F.array(value), use)[0]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from millrace.functions import named
 from millrace.functions.measures import nan_to_null
 from millrace.functions.nested import member
 from millrace.functions.parsing import parse_decimal
@@ -18,7 +19,7 @@ def project(
     rows: DataFrame, columns: Sequence[str], rename: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Rename columns (old name to new), then keep ``columns`` in that order."""
-    return rows.withColumnsRenamed(dict(rename or {})).select(*columns)
+    return rows.withColumnsRenamed(dict(rename or {})).select(*map(named, columns))
 
 
 def tag(rows: DataFrame, **values: object) -> DataFrame:
@@ -44,7 +45,7 @@ def split_by(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
 def known_value(rows: DataFrame, column: str) -> Column:
     """The column with null for every missing value; in a floating-point column NaN is missing."""
     is_float = isinstance(rows.schema[column].dataType, DoubleType | FloatType)
-    return nan_to_null(column) if is_float else F.col(column)
+    return nan_to_null(named(column)) if is_float else named(column)
 
 
 def missing_names(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -76,13 +77,13 @@ def cast_numeric(rows: DataFrame, types: Mapping[str, str], flag: str | None = N
     """
     columns, unreadable = {}, F.lit(False)
     for name, numeric_type in types.items():
-        number = F.col(name)
+        number = raw = named(name)
         if isinstance(rows.schema[name].dataType, StringType):
-            number = parse_decimal(name)
-            junk = F.col(name).isNotNull() & number.isNull()
+            number = parse_decimal(raw)
+            junk = raw.isNotNull() & number.isNull()
             unreadable = unreadable | junk
             if flag is None:
-                failure = F.raise_error(F.concat(F.lit(f"{name} is no number: "), name))
+                failure = F.raise_error(F.concat(F.lit(f"{name} is no number: "), raw))
                 number = F.when(junk, failure).otherwise(number)
         columns[name] = number.cast(numeric_type)
     return rows.withColumns(columns if flag is None else {**columns, flag: unreadable})
@@ -90,7 +91,7 @@ def cast_numeric(rows: DataFrame, types: Mapping[str, str], flag: str | None = N
 
 def unwrap(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Replace each map, struct or variant in ``columns`` with its value under ``key``."""
-    return rows.withColumns({c: member(c, rows.schema[c].dataType, key) for c in columns})
+    return rows.withColumns({c: member(named(c), rows.schema[c].dataType, key) for c in columns})
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions import named
 from millrace.functions.measures import nan_to_null
 from millrace.functions.nested import parse_variant
 from millrace.operators.joins import with_group_aggregates
@@ -47,7 +48,7 @@ def normalize_types(rows: DataFrame) -> DataFrame:
 
 
 def _narrowed(field: T.StructField) -> Column:
-    value = F.col(field.name)
+    value = named(field.name)
     if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
         return F.to_json(value)
     narrow_type = SPARK_TYPES[warehouse_type(field.dataType)]

@@ -32,7 +32,7 @@ def refresh_subscribers(
     def fingerprint() -> str:
         if compare_content:
             return content_fingerprint(read_source(spark, data_dir)._asdict())
-        return file_fingerprint(spark, source_paths(data_dir))
+        return file_fingerprint(spark, source_paths(spark, data_dir))
 
     def build(folder: str, version: int) -> dict:
         report = write(read_source(spark, data_dir), folder)

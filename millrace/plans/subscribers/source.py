@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from millrace.sources.parquet import read_table, require_columns, table_path
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.sqlite import read_sqlite_table
+from millrace.storage import files
 
 _DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
@@ -30,10 +31,13 @@ def read_source(
     return SubscriberSource(*[read(spark, location, name) for name in names])
 
 
-def source_paths(location: str) -> list[str]:
+def source_paths(spark: SparkSession, location: str) -> list[str]:
     """The files and folders that make up the source, and nothing else that lies beside them."""
     if _is_database(location):
-        return [str(location)]
+        # Committed changes may lie in the write-ahead log alone.
+        log = f"{location}-wal"
+        has_changes = files.exists(spark, log) and files.total_size(spark, log) > 0
+        return [str(location), log] if has_changes else [str(location)]
     return [table_path(location, name) for name in SubscriberSource._fields]
 
 

@@ -86,6 +86,14 @@ def test_the_source_may_be_a_database_file(spark, tmp_path, output_dir):
             connection.execute(f"INSERT INTO {name} VALUES (:{', :'.join(row)})", row)
     assert_rows(refresh_subscribers(spark, str(database), output_dir), [(2, "rebuilt", 0, 1, 1, 1)])
 
+    with closing(sqlite3.connect(database, isolation_level=None)) as connection:
+        connection.execute("PRAGMA journal_mode = WAL")
+        refresh_subscribers(spark, str(database), output_dir)
+        connection.execute(f"INSERT INTO students VALUES (:{', :'.join(student(2))})", student(2))
+        for _ in range(2):
+            ledger = refresh_subscribers(spark, str(database), output_dir).where("version > 3")
+    assert_rows(ledger.select("outcome", "table_rows"), [("rebuilt", 2), ("skipped", 2)])
+
 
 @pytest.mark.parametrize("ending", [Stop, KeyboardInterrupt], ids=["error", "kill"])
 def test_a_change_is_handled_only_once_its_output_is_committed(
