@@ -43,6 +43,19 @@ def lookup(
     return facts.join(dimension, matches, how).drop(*probes.values())
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, on: JoinKeys, how: str) -> DataFrame:
+    """Like :func:`lookup` for two tables with one row per key.
+
+    No key can be hot, so plain equality will do, and a side that was just grouped by the key is
+    not shuffled again.
+    """
+    if not isinstance(on, Mapping):
+        on = {key: key for key in on}
+    keyed = right.withColumns({key: F.col(other) for key, other in on.items() if key != other})
+    others = [column for column in right.columns if column not in on]
+    return left.join(keyed, list(on), how).select(*left.columns, *others)
+
+
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join each dimension on the shared column that it is listed under."""
     for key, dimension in dimensions.items():

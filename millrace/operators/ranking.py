@@ -18,10 +18,14 @@ def top_k(
     """The first ``k`` rows in ``order`` of each group, or of the table, with their ``place``.
 
     Every task keeps its own first ``k`` per group before the shuffle, so groups may be any size.
-    Spark does that up to ``spark.sql.optimizer.windowGroupLimitThreshold``, a ``k`` of 1000.
+    Spark does that only for a small ``k``; for a larger one, groups are first thinned in parts.
     """
     if not by:
         rows = rows.orderBy(*order).limit(k)
+    elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        parts = rows.withColumn("_part", F.spark_partition_id())
+        in_part = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order))
+        rows = parts.withColumn("_part", in_part).where(F.col("_part") <= k).drop("_part")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     leaders = rows.withColumn("place", place).where(F.col("place") <= k)
     return leaders.withColumn("place", F.col("place").cast("long"))

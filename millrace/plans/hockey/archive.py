@@ -15,7 +15,7 @@ from millrace.functions.measures import nan_to_null
 from millrace.functions.parsing import parse_date, parse_duration
 from millrace.operators.cleaning import split_by, unwrap
 from millrace.operators.duplicates import latest_per_key
-from millrace.operators.joins import lookup
+from millrace.operators.joins import join_one_to_one, lookup
 from millrace.operators.ordered import Groups
 from millrace.sources.parquet import read_table
 
@@ -25,6 +25,7 @@ LANDING_ORDER = ("loaded_at", "record_id")
 GAME_KEY = ("game_id", "player_id", "season_id")
 DAY_KEY = ("game_date", "game_id", "player_id")
 PLAYER_SEASON = ("season_id", "player_id")
+_ROSTER_KEYS = {"season_id": "season_id", "player_id": "id"}
 
 MATCHUP = ("team_abbrev", "opponent_abbrev", "home_road_flag")
 PLAYER_COLUMNS = (
@@ -155,4 +156,9 @@ def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_roster(games: DataFrame, rosters: DataFrame, how: str = "left") -> DataFrame:
     """Attach the player's roster entry of the same season."""
-    return lookup(games, rosters, {"season_id": "season_id", "player_id": "id"}, how)
+    return lookup(games, rosters, _ROSTER_KEYS, how)
+
+
+def rostered(totals: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Of one row per player and season, those with a roster entry, which is attached."""
+    return join_one_to_one(totals, rosters, _ROSTER_KEYS, "inner")

@@ -20,8 +20,8 @@ from millrace.plans.hockey.archive import (
     read_games,
     read_grouped_games,
     read_rosters,
+    rostered,
     with_real_date,
-    with_roster,
 )
 from millrace.sources.parquet import read_table
 from millrace.storage.scratch import materialize
@@ -74,7 +74,7 @@ def _rostered_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_team",
         label("first_name", "last_name", "current_team").alias("label"),
     )
-    return with_roster(goalie_season_totals(spark, data_dir), rosters, "inner")
+    return rostered(goalie_season_totals(spark, data_dir), rosters)
 
 
 def _min_games(totals: DataFrame) -> DataFrame:

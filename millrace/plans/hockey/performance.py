@@ -9,7 +9,6 @@ from millrace.functions.text import equals_ignoring_case
 from millrace.functions.times import completed_years
 from millrace.operators.cleaning import stack
 from millrace.operators.duplicates import latest_per_key
-from millrace.operators.joins import semi_join
 from millrace.operators.timeseries import as_of_join
 from millrace.plans.hockey.archive import (
     GAME_KEY,
@@ -67,8 +66,10 @@ def games_of_nationals(spark: SparkSession, data_dir: str, country: str = "CAN")
     """The games of the skaters whom any roster record lists as born in ``country``."""
     players = read_table(spark, data_dir, "players")
     nationals = players.where(equals_ignoring_case("birth_country", country))
-    games = latest_games(read_table(spark, data_dir, SKATER.table))
-    return semi_join(games, nationals, {"player_id": "id"}).select(
+    records = read_table(spark, data_dir, SKATER.table)
+    # If this join has to shuffle, the choice of the latest record shares that shuffle.
+    theirs = records.join(nationals.select(F.col("id").alias("player_id")), "player_id", "semi")
+    return latest_games(theirs).select(
         *GAME_KEY, "game_date", "team_abbrev", "goals", "assists", "points"
     )
 

@@ -16,8 +16,8 @@ from millrace.plans.hockey.archive import (
     read_games,
     read_grouped_games,
     read_rosters,
+    rostered,
     with_real_date,
-    with_roster,
 )
 from millrace.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def top_scorers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     who = ["first_name", "last_name", "current_team"]
     seasons = read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON)
     per_player = seasons.transform(group_sum, PLAYER_SEASON, SCORING).rows()
-    named = with_roster(per_player, read_rosters(spark, data_dir), "inner")
+    named = rostered(per_player, read_rosters(spark, data_dir))
     scorers = group_sum(named, ["season_id", *who], SCORING)
     leaders = top_k(scorers, k, [F.desc("points"), *who], ["season_id"])
     return leaders.select("season_id", "place", *who, *SCORING, label(*who).alias("label"))

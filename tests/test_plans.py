@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import ordered
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import with_group_aggregates
+from millrace.operators.ranking import top_k
 from millrace.plans.hockey import audits, goalies, performance, responses, scoring, teams
 from millrace.plans.runlogs import runs
 from millrace.plans.subscribers import identity, reports, steps
@@ -82,6 +83,22 @@ def test_deduplicating_and_the_work_after_it_share_one_shuffle(spark, odd_dir, j
     assert executed_plan(job(spark, odd_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "job, exchanges",
+    [(scoring.top_scorers, 4), (goalies.qualifying_games, 5), (performance.games_of_nationals, 2)],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_joins_reuse_the_shuffles_around_them(spark, odd_dir, job, exchanges):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert executed_plan(job(spark, odd_dir)).count("Exchange") == exchanges
+
+
+def test_a_large_top_k_thins_the_hot_group_in_parts(skewed):
+    leaders = top_k(skewed, 1500, ["id"], ["k"])
+    assert executed_plan(leaders).count("Exchange") == 2
+    assert_rows(leaders.where("k = -1").select("id"), [[3 * n] for n in range(1500)])
+
+
 def test_only_the_needed_columns_are_read(spark, odd_dir):
     plan = executed_plan(scoring.team_scoring(spark, odd_dir))
     read = set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1]))
