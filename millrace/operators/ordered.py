@@ -66,6 +66,15 @@ def remaining_sum(value: ColumnOrName) -> Running:
     return replace(running_sum(value), backward=True)
 
 
+def greatest_before(value: ColumnOrName) -> Running:
+    """The greatest value among the rows before each row."""
+
+    def fold(values: Column, window: WindowSpec, end: int) -> Column:
+        return F.max(values).over(window.rowsBetween(Window.unboundedPreceding, end))
+
+    return Running(as_column(value), fold, F.greatest, end=-1)
+
+
 def last_known(value: ColumnOrName) -> Running:
     """The row's value or, if that is null, the nearest non-null one before it."""
 

@@ -1,62 +1,55 @@
 """Source tables as streams, and running a stream until it has caught up."""
 
-import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators.upsert import replace_rows
-from millrace.session import is_local, session_settings
-from millrace.sources.parquet import read_table, table_path, write_output
+from millrace.errors import SourceError
+from millrace.sources.parquet import table_path
 from millrace.sources.schemas import SCHEMAS
 from millrace.storage import files
 from millrace.storage.scratch import cached
-from millrace.tables.stored import SnapshotTable, StoredTable
+from millrace.streaming.sinks import ChangeLog
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 # Set this to a time such as "1 minute", and a stream keeps running instead of catching up once.
 INTERVAL_SETTING = "spark.millrace.streamInterval"
 
-# A backlog is taken in at least so many batches, each of a bounded number of files.
-_MIN_BATCHES = 3
-_MAX_FILES_PER_BATCH = 1_000
+# A batch takes all waiting files of a table, up to this many bytes.
+BATCH_BYTES_SETTING = "spark.millrace.streamBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 * 2**30
 
 # By default Spark ignores a new file whose time is a week older than the newest that it has seen.
 _ANY_FILE_AGE = "36500d"
 
-_PIECE_BYTES = 2**20
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_SALTS = 256
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, output_dir: str, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """The ``columns`` of a source table as a stream, under their declared types.
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table as a stream under its declared schema.
 
-    A folder is followed in place, so files added later are picked up. A table that is one file
-    cannot arrive in parts; it is replayed from pieces that are cut once under ``output_dir``.
+    The table must be a folder, to which rows are added as new files. A single file is refused,
+    because rows added to it would never be seen.
     """
     folder = table_path(data_dir, name)
     if not files.is_folder(spark, folder):
-        file, folder = folder, files.join(output_dir, "landing", name)
-        if not files.exists(spark, files.join(folder, "_SUCCESS")):
-            _cut_into_pieces(read_table(spark, data_dir, name), columns, file, folder)
-    waiting, _ = files.count_and_size(spark, folder)
-    per_batch = min(max(waiting // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(folder).select(*columns)
+        raise SourceError(f"a stream follows a folder of files, and {folder} is not one")
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
-def _cut_into_pieces(table: DataFrame, columns: Sequence[str], file: str, folder: str) -> None:
-    """Write the rows as consecutive ranges of their id, the first column, as they would land."""
-    spark = table.sparkSession
-    _, size = files.count_and_size(spark, file)
-    per_batch = math.ceil(size / _MIN_BATCHES / _PIECE_BYTES)
-    count = _MIN_BATCHES * min(per_batch, spark.sparkContext.defaultParallelism)
-    pieces = table.repartitionByRange(count, table.columns[0], "_metadata.row_index")
-    write_output(pieces.select(*columns), folder)
+def drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row per key over the whole life of the stream. The state holds only the keys.
+
+    A stream cannot combine copies before its shuffle. So they are first dropped within salted
+    shares, and of a flood of one row only one per share reaches the task that owns its key.
+    """
+    shares = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return shares.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 def catch_up(
@@ -79,36 +72,14 @@ def catch_up(
             finally:
                 spark.catalog.dropGlobalTempView(view)
 
-    _run(stream, handle_once, output_dir, output_mode)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_once)
+    writer = writer.option("checkpointLocation", files.join(output_dir, "checkpoint"))
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
 
 
-def keep_current(
-    table: StoredTable, aggregation: DataFrame, keys: Sequence[str], output_dir: str
-) -> None:
+def keep_current(table: ChangeLog, aggregation: DataFrame, output_dir: str) -> None:
     """Catch up on a streaming ``aggregation``, storing the groups that each batch changes."""
-
-    def store_changes(changed: DataFrame, _batch_no: int) -> None:
-        table.rewrite(changed, lambda stored: replace_rows(stored, changed, keys))
-
     table.declare(aggregation.schema)
-    catch_up(aggregation, store_changes, output_dir, "update")
-
-
-def keep_replaced(table: SnapshotTable, aggregation: DataFrame, output_dir: str) -> None:
-    """Like :func:`keep_current`, for groups that can merge: each batch stores all of them anew."""
-    table.declare(aggregation.schema)
-    _run(aggregation, lambda groups, _batch_no: table.replace(groups), output_dir, "complete")
-
-
-def _run(stream: DataFrame, handle: BatchHandler, output_dir: str, output_mode: str) -> None:
-    spark, settings = stream.sparkSession, {}
-    if is_local(spark.sparkContext.master) and spark.conf.get(_PARTITIONS, None) is None:
-        # State is never coalesced, and on one machine the default of 200 stores is mostly overhead.
-        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer = writer.option("checkpointLocation", files.join(output_dir, "checkpoint"))
-    interval = spark.conf.get(INTERVAL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_settings(spark, settings):
-        query = writer.trigger(**trigger).start()
-    query.awaitTermination()
+    catch_up(aggregation, table.add, output_dir, "update")

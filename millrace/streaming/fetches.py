@@ -8,18 +8,15 @@ from millrace.operators.joins import lookup
 from millrace.plans.hockey import responses
 from millrace.plans.hockey.responses import CURRENT_SEASON, REGULAR_SEASON
 from millrace.storage import files
-from millrace.storage.scratch import new_folder
-from millrace.streaming.feeds import catch_up, keep_current, read_stream
-from millrace.streaming.repeats import drop_repeats
-from millrace.streaming.sinks import BatchLog
-from millrace.tables.stored import PartitionedTable
+from millrace.storage.scratch import cached, new_folder
+from millrace.streaming.feeds import catch_up, drop_repeats, keep_current, read_stream
+from millrace.streaming.sinks import BatchLog, ChangeLog
 
 _WINDOW_SECONDS = 600
 _SLIDE_SECONDS = 300
 
 _RECEIPTS = """
-    response_id bigint, player_id bigint, outcome string, games_stored bigint, flagged_games bigint,
-    batch_no bigint
+    response_id bigint, player_id bigint, outcome string, games_stored bigint, flagged_games bigint
 """
 
 
@@ -28,21 +25,22 @@ def stream_response_ingest(
 ) -> DataFrame:
     """Append each new answer's games to a table, divert failed answers, and return the receipts."""
     output_dir = output_dir or new_folder(spark, "response-stream")
-    games, failed, receipts = (
-        BatchLog(spark, files.join(output_dir, name))
-        for name in ("games", "failed_answers", "receipts")
+    games, failed = (
+        BatchLog(spark, files.join(output_dir, name)) for name in ("games", "failed_answers")
     )
+    receipts = ChangeLog(spark, files.join(output_dir, "receipts"), ["response_id"])
     receipts.declare(_RECEIPTS)
 
-    def ingest(answers: DataFrame, batch_no: int) -> None:
-        stored = games.add(responses.game_entries(answers), batch_no)
-        failed.add(responses.failed_answers(answers), batch_no)
-        receipts.add(_receipts(answers, stored), batch_no)
+    def ingest(batch: DataFrame, batch_no: int) -> None:
+        seen = receipts.before(batch_no, batch.select("response_id"))
+        new = batch.dropDuplicates(["response_id"]).join(seen, "response_id", "anti")
+        with cached(responses.parse_game_logs(new)) as answers:
+            stored = games.add(responses.game_entries(answers), batch_no)
+            failed.add(responses.failed_answers(answers), batch_no)
+            receipts.add(_receipts(answers, stored), batch_no)
 
-    arrivals = read_stream(spark, data_dir, "gamelog_responses", output_dir)
-    new_answers = responses.parse_game_logs(drop_repeats(arrivals, ["response_id"]))
-    catch_up(new_answers, ingest, output_dir)
-    return receipts.read().drop("batch_no")
+    catch_up(read_stream(spark, data_dir, "gamelog_responses"), ingest, output_dir)
+    return receipts.read()
 
 
 def _receipts(answers: DataFrame, stored_games: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def stream_fetch_completeness(
     """
     output_dir = output_dir or new_folder(spark, "completeness-stream")
     rosters, logs = (
-        read_stream(spark, data_dir, name, output_dir).where(F.col("season_id") == season_id)
+        read_stream(spark, data_dir, name).where(F.col("season_id") == season_id)
         for name in ("roster_responses", "gamelog_responses")
     )
     expected = responses.roster_entries(responses.parse_rosters(rosters)).selectExpr(
@@ -80,18 +78,18 @@ def stream_fetch_completeness(
         "run_at", "CAST(player_id AS bigint)", "response_id", "failure IS NULL AS good"
     )
     progress = (
-        union_by_name([expected, drop_repeats(attempts, ["response_id"])])
-        .groupBy(F.col("run_at").cast("date").alias("day"), "run_at", "player_id")
+        union_by_name([expected, drop_repeats(attempts, "response_id")])
+        .groupBy("run_at", "player_id")
         .agg(
             F.min("team_abbr").alias("team_abbr"),
             F.count("response_id").alias("attempts"),
             F.count_if("good").alias("good_attempts"),
         )
     )
-    table = PartitionedTable(spark, files.join(output_dir, "fetch_progress"), "day", coarse=True)
-    keep_current(table, progress, ["day", "run_at", "player_id"], output_dir)
+    table = ChangeLog(spark, files.join(output_dir, "fetch_progress"), ["run_at", "player_id"])
+    keep_current(table, progress, output_dir)
     missing = table.read().where("team_abbr IS NOT NULL AND good_attempts = 0")
-    return missing.drop("day", "good_attempts")
+    return missing.drop("good_attempts")
 
 
 def stream_fetch_health(
@@ -99,10 +97,10 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keep request, throttling and failure counts for sliding ten-minute windows."""
     output_dir = output_dir or new_folder(spark, "health-stream")
-    answers = read_stream(spark, data_dir, "gamelog_responses", output_dir)
+    answers = read_stream(spark, data_dir, "gamelog_responses")
     status = F.col("http_status")
     windows = (
-        drop_repeats(answers.select("response_id", "fetched_at", status), ["response_id"])
+        drop_repeats(answers.select("response_id", "fetched_at", status), "response_id")
         .groupBy(F.window("fetched_at", f"{_WINDOW_SECONDS} seconds", f"{_SLIDE_SECONDS} seconds"))
         .agg(
             F.count("*").alias("requests"),
@@ -112,12 +110,11 @@ def stream_fetch_health(
         )
     )
     health = windows.selectExpr(
-        "CAST(window.start AS date) AS day",
         "window.start AS window_start",
         "* EXCEPT (window)",
         "failures / requests AS failure_rate",
         f"requests / {_WINDOW_SECONDS} AS requests_per_second",
     )
-    table = PartitionedTable(spark, files.join(output_dir, "fetch_health"), "day")
-    keep_current(table, health, ["day", "window_start"], output_dir)
-    return table.read().drop("day")
+    table = ChangeLog(spark, files.join(output_dir, "fetch_health"), ["window_start"])
+    keep_current(table, health, output_dir)
+    return table.read()

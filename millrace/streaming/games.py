@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import zero_if_null
-from millrace.operators.duplicates import latest_per_key
-from millrace.operators.joins import lookup, semi_join
+from millrace.operators.joins import lookup
 from millrace.operators.ranking import top_k
-from millrace.operators.upsert import replace_rows
 from millrace.plans.hockey.archive import (
     DAY_KEY,
     GAME_KEY,
@@ -24,10 +22,15 @@ from millrace.plans.hockey.warehouse import production_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
 from millrace.streaming.feeds import catch_up, read_stream
-from millrace.streaming.sinks import BatchLog, CorrectionLog, add_to_totals
+from millrace.streaming.sinks import BatchLog, ChangeLog, CorrectionLog, add_to_totals
 from millrace.tables.loading import merge_into
 from millrace.tables.stored import PartitionedTable
 
+_BY_PLAYER = (*PLAYER_SEASON, "game_id")
+
+_TOTALS = """
+    season_id bigint, player_id bigint, games bigint, goals bigint, assists bigint, points bigint
+"""
 _LEADERBOARD = """
     season_id bigint, place bigint, player_id bigint, games bigint, goals bigint, assists bigint,
     points bigint
@@ -46,7 +49,7 @@ def stream_incremental_upsert(
     Rows keep their load time and record id, so an older record never overwrites a newer one.
     """
     output_dir = output_dir or new_folder(spark, "goalie-stream")
-    records = read_stream(spark, data_dir, GOALIE.table, output_dir)
+    records = read_stream(spark, data_dir, GOALIE.table)
     columns = [*GOALIE.game_columns, *LANDING_ORDER]
     production = production_table(spark, output_dir, GOALIE.table)
     production.declare(typed_games(records).select(columns).schema)
@@ -70,9 +73,10 @@ def stream_top_scorers(
     """
     output_dir = output_dir or new_folder(spark, "scorer-stream")
     columns = [*LANDING_ORDER, *GAME_KEY, *SCORING]
-    records = read_stream(spark, data_dir, SKATER.table, output_dir, columns)
-    games = CorrectionLog(spark, files.join(output_dir, "games"), GAME_KEY, LANDING_ORDER)
-    totals = PartitionedTable(spark, files.join(output_dir, "totals"), "season_id", coarse=True)
+    records = read_stream(spark, data_dir, SKATER.table).select(columns)
+    games = CorrectionLog(records, files.join(output_dir, "games"), GAME_KEY, LANDING_ORDER)
+    totals = ChangeLog(spark, files.join(output_dir, "totals"), PLAYER_SEASON)
+    totals.declare(_TOTALS)
     leaderboard = PartitionedTable(spark, files.join(output_dir, "leaderboard"), "season_id")
     leaderboard.declare(_LEADERBOARD)
 
@@ -82,8 +86,8 @@ def stream_top_scorers(
             F.isnull("replaced").cast("long").alias("games"),
             *[(zero_if_null(s) - zero_if_null(f"replaced.{s}")).alias(s) for s in SCORING],
         )
-        add_to_totals(totals, differences, PLAYER_SEASON, batch_no)
-        players = totals.read(totals.touched_by(differences)).drop("last_batch_no")
+        seasons = leaderboard.touched_by(add_to_totals(totals, differences, batch_no))
+        players = totals.read().where(F.col("season_id").isin([int(one) for one in seasons]))
         leaders = top_k(players, k, [F.desc("points"), "player_id"], ["season_id"])
         leaderboard.replace_partitions(leaders)
 
@@ -100,20 +104,16 @@ def stream_goalie_form(
     a batch changes are worked out again from their stored games of that season.
     """
     output_dir = output_dir or new_folder(spark, "form-stream")
-    records = with_save_pct(typed_games(read_stream(spark, data_dir, GOALIE.table, output_dir)))
-    games = CorrectionLog(spark, files.join(output_dir, "games"), GAME_KEY, LANDING_ORDER)
-    form = PartitionedTable(spark, files.join(output_dir, "form"), "season_id", coarse=True)
+    records = with_save_pct(typed_games(read_stream(spark, data_dir, GOALIE.table)))
+    rates = records.select(*GAME_KEY, *LANDING_ORDER, "game_date", "save_pct")
+    games = CorrectionLog(rates, files.join(output_dir, "games"), _BY_PLAYER, LANDING_ORDER)
+    form = ChangeLog(spark, files.join(output_dir, "form"), PLAYER_SEASON)
     form.declare(_FORM)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        changed = games.accept(batch, batch_no)
-        seasons = [int(season) for season in form.touched_by(changed)]
-        history = games.read().where(F.col("season_id").isin(seasons)).drop("replaced")
-        history = semi_join(history, changed, PLAYER_SEASON)
-        fresh = _recent_form(latest_per_key(history, GAME_KEY, LANDING_ORDER))
-        form.rewrite(changed, lambda stored: replace_rows(stored, fresh, PLAYER_SEASON))
+        changed = games.accept(batch, batch_no).select(*PLAYER_SEASON)
+        form.add(_recent_form(games.before(batch_no + 1, changed)), batch_no)
 
-    rates = records.select(*GAME_KEY, *LANDING_ORDER, "game_date", "save_pct")
     catch_up(rates, refresh, output_dir)
     return form.read().where("games > 0")
 

@@ -1,16 +1,19 @@
-"""Ways to store a stream's batches so that a repeated batch changes nothing."""
+"""Ways to store a stream's batches: each writes what it brings, and a repeat changes nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.operators.aggregates import bounds
 from millrace.operators.cleaning import tag
+from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import semi_join
 from millrace.sources.parquet import store
 from millrace.storage import files
-from millrace.tables.stored import PartitionedTable, StoredTable
+from millrace.tables.stored import PartitionedTable
+
+_SPANS_PER_MERGE = 8
 
 
 class BatchLog(PartitionedTable):
@@ -19,70 +22,108 @@ class BatchLog(PartitionedTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, partition_by="batch_no")
 
-    def declare_like(self, rows: DataFrame) -> None:
-        """Create or widen the log for batches shaped like ``rows``, which may be a stream."""
-        self.declare(tag(rows, batch_no=F.lit(0).cast("long")).schema)
-
     def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows of a batch, in place of an earlier attempt, and return them as stored."""
-        self.declare_like(rows)
+        self.declare(tag(rows, batch_no=F.lit(0).cast("long")).schema)
         return store(rows, files.join(self.folder, f"batch_no={batch_no}"))
 
 
-class CorrectionLog(BatchLog):
-    """The versions that each key has gone through, where the greatest in ``order`` stands.
+class ChangeLog:
+    """A table with non-null ``keys``. A batch appends the rows it changes, and the newest stands.
 
-    A batch adds only what it changes, and reads only the history of its own keys.
+    Each partition holds a span of batches. Eight batches are merged into one span, eight of those
+    into a longer one, and so on, so there are few partitions and a row is rewritten few times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, folder)
-        self.keys, self.order = list(keys), list(order)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._table = PartitionedTable(spark, folder, "batches", cluster_by=keys, coarse=True)
+
+    def declare(self, schema: StructType | str) -> None:
+        """Create the table if it is absent, or add the columns that it lacks."""
+        self._table.declare(schema)
+        self._table.declare("batch_no bigint, batches string")
+
+    def read(self) -> DataFrame:
+        """The standing row of every key."""
+        return self._standing(self._read_spans(self._spans()))
+
+    def before(self, batch_no: int, wanted: DataFrame) -> DataFrame:
+        """The rows that stood before a batch, for the values in ``wanted`` of some of the keys."""
+        rows = self._read_spans([span for span in self._spans() if span[1] < batch_no])
+        # Ids grow with time, so their ranges let Parquet skip most old files.
+        ranges = wanted.agg(*[F.array(F.min(key), F.max(key)) for key in wanted.columns]).first()
+        for key, (low, high) in zip(wanted.columns, ranges):
+            rows = rows.where(F.col(key).between(low, high))
+        return self._standing(semi_join(rows, wanted, wanted.columns))
+
+    def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch's changed rows, one per key, and return them as stored."""
+        self._write_span(tag(rows, batch_no=F.lit(batch_no).cast("long")), (batch_no, batch_no))
+        self._merge_spans(batch_no)
+        return self._read_spans([(batch_no, batch_no)]).select(*rows.columns)
+
+    def _standing(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, ["batch_no"]).drop("batch_no")
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first and last batch of each partition that has not been merged into another."""
+        stored = [tuple(map(int, name.split("-"))) for name in self._table.partitions()]
+        spans = []
+        for first, last in sorted(stored, key=lambda span: (span[0], -span[1])):
+            if not spans or first > spans[-1][1]:
+                spans.append((first, last))
+        return spans
+
+    def _read_spans(self, spans: list[tuple[int, int]]) -> DataFrame:
+        return self._table.read(map(_span_name, spans)).drop("batches")
+
+    def _write_span(self, rows: DataFrame, span: tuple[int, int]) -> None:
+        self._table.replace_partitions(tag(rows, batches=_span_name(span)), [_span_name(span)])
+
+    def _merge_spans(self, batch_no: int) -> None:
+        """Merge only batches before ``batch_no``, since that one may still be repeated."""
+        length = 1
+        while batch_no and batch_no % (length * _SPANS_PER_MERGE) == 0:
+            length *= _SPANS_PER_MERGE
+        spans = [span for span in self._spans() if batch_no - length <= span[0] < batch_no]
+        if len(spans) > 1:
+            merged = latest_per_key(self._read_spans(spans), self.keys, ["batch_no"])
+            self._write_span(merged, (batch_no - length, batch_no - 1))
+            self._table.drop_own_partitions(map(_span_name, spans))
+
+
+def _span_name(span: tuple[int, int]) -> str:
+    return "{}-{}".format(*span)
+
+
+class CorrectionLog(ChangeLog):
+    """A :class:`ChangeLog` of records, where each key's greatest in ``order`` stands."""
+
+    def __init__(self, records: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str]):
+        """Open the log for batches of the stream ``records``."""
+        super().__init__(records.sparkSession, folder, keys)
+        values = [column for column in records.columns if column not in [*keys, *order]]
+        self._version = F.struct(*order, *values)
+        self.declare(tag(records, replaced=self._version).schema)
 
     def accept(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Store and return the versions in ``batch`` that now stand.
 
         ``replaced`` is a struct of the version that stood before, null for a new key.
         """
-        values = [column for column in batch.columns if column not in self.keys + self.order]
-        version = F.struct(*self.order, *values)
-        candidates = tag(batch, _stored=False)
-        if self.exists():
-            candidates = candidates.unionByName(tag(self._history(batch, batch_no), _stored=True))
+        stored = self.before(batch_no, batch.select(*self.keys)).drop("replaced")
+        candidates = tag(batch, _stored=False).unionByName(tag(stored, _stored=True))
         outcomes = candidates.groupBy(*self.keys).agg(
-            F.max(version).alias("_standing"),
-            F.max(F.when(F.col("_stored"), version)).alias("replaced"),
+            F.max(self._version).alias("_standing"),
+            F.max(F.when(F.col("_stored"), self._version)).alias("replaced"),
         )
         changes = outcomes.where("_standing IS DISTINCT FROM replaced")
         return self.add(changes.select(*self.keys, "_standing.*", "replaced"), batch_no)
 
-    def _history(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        # Ids grow with time, so the range of the leading key lets Parquet skip most old files.
-        [(low, high)] = bounds(batch, self.keys[:1]).collect()
-        earlier = self.read().where(F.col("batch_no") < batch_no)
-        in_range = earlier.where(F.col(self.keys[0]).between(low, high))
-        return semi_join(in_range.select(*batch.columns), batch, self.keys)
 
-
-def add_to_totals(
-    table: StoredTable, changes: DataFrame, keys: Sequence[str], batch_no: int
-) -> None:
-    """Add the other columns of ``changes`` to the stored totals of their ``keys``.
-
-    A total remembers the last batch that it includes, so no batch is added twice.
-    """
-    amounts = [column for column in changes.columns if column not in keys]
-    changes = tag(changes, last_batch_no=F.lit(batch_no).cast("long"))
-    table.declare(changes.schema)
-
-    def add(totals: DataFrame) -> DataFrame:
-        stored = F.col("_stored")
-        included = F.max(F.when(stored, F.col("last_batch_no"))) >= batch_no
-        sums = [
-            F.when(included, F.sum(F.when(stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-            for name in amounts
-        ]
-        both = tag(totals, _stored=True).unionByName(tag(changes, _stored=False))
-        return both.groupBy(*keys).agg(*sums, F.max("last_batch_no").alias("last_batch_no"))
-
-    table.rewrite(changes, add)
+def add_to_totals(totals: ChangeLog, changes: DataFrame, batch_no: int) -> DataFrame:
+    """Add the other columns of ``changes`` to the totals of their keys, and return those totals."""
+    earlier = totals.before(batch_no, changes.select(*totals.keys))
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in totals.keys]
+    return totals.add(changes.unionByName(earlier).groupBy(*totals.keys).agg(*sums), batch_no)

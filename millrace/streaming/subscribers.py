@@ -1,32 +1,31 @@
 """Following the subscriber rows, and the logs of their refresh, as they arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import exceeds
-from millrace.operators.cleaning import fill_defaults
+from millrace.operators.cleaning import fill_defaults, tag, union_by_name
 from millrace.operators.joins import lookup
+from millrace.operators.ordered import Groups, greatest_before, last_known
 from millrace.plans.runlogs.lines import parse_lines
 from millrace.plans.subscribers.mart import COURSE_DEFAULTS, with_numbers
-from millrace.session import session_settings
 from millrace.sources.parquet import read_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
-from millrace.streaming.feeds import catch_up, keep_replaced, read_stream
-from millrace.streaming.repeats import drop_repeats
-from millrace.streaming.sinks import BatchLog, add_to_totals
-from millrace.tables.stored import SnapshotTable
+from millrace.streaming.feeds import catch_up, drop_repeats, read_stream
+from millrace.streaming.sinks import BatchLog, ChangeLog, add_to_totals
 
 _PATH = ("career_path_id", "career_path_name")
 _PROGRESS = """
     career_path_id bigint, career_path_name string, row_count bigint, completed bigint,
     total_hours double
 """
-
-# Merge sessions within each task first, so that a flood of errors is shuffled as one row.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+_INCIDENTS = """
+    log_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, errors bigint,
+    first_message string, first_line_no bigint
+"""
 
 
 def stream_subscriber_progress(
@@ -40,7 +39,7 @@ def stream_subscriber_progress(
     output_dir = output_dir or new_folder(spark, "progress-stream")
     courses = read_table(spark, data_dir, "courses").distinct()
     rejected = BatchLog(spark, files.join(output_dir, "rejected_students"))
-    progress = SnapshotTable(spark, files.join(output_dir, "path_progress"))
+    progress = ChangeLog(spark, files.join(output_dir, "path_progress"), _PATH)
     progress.declare(_PROGRESS)
 
     def count_batch(batch: DataFrame, batch_no: int) -> None:
@@ -54,11 +53,11 @@ def stream_subscriber_progress(
             exceeds("time_spent_hrs", "hours_to_complete").cast("long").alias("completed"),
             F.col("time_spent_hrs").alias("total_hours"),
         )
-        add_to_totals(progress, changes, _PATH, batch_no)
+        add_to_totals(progress, changes, batch_no)
 
-    arrivals = read_stream(spark, data_dir, "students", output_dir)
+    arrivals = read_stream(spark, data_dir, "students")
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    new_rows = drop_repeats(arrivals.withColumn("digest", digest), ["digest"]).drop("digest")
+    new_rows = drop_repeats(arrivals.withColumn("digest", digest), "digest").drop("digest")
     catch_up(new_rows, count_batch, output_dir)
     return progress.read().drop("last_batch_no")
 
@@ -71,20 +70,47 @@ def stream_error_incidents(
     An error at most ``gap_hours`` after another joins its incident, so a late line can join two.
     """
     output_dir = output_dir or new_folder(spark, "incident-stream")
-    lines = read_stream(spark, data_dir, "run_logs", output_dir)
-    errors, line = parse_lines(lines).where("log_level = 'ERROR'"), ["log_id", "line_no"]
-    incidents = (
-        drop_repeats(errors.select(*line, "logged_at", "message"), line)
-        .groupBy("log_id", F.session_window("logged_at", f"{gap_hours} hours"))
-        .agg(
-            F.min("logged_at").alias("started_at"),
-            F.max("logged_at").alias("ended_at"),
-            F.count("*").alias("errors"),
-            F.min_by("message", F.struct("logged_at", "line_no")).alias("first_message"),
-        )
-        .drop("session_window")
+    incidents = ChangeLog(spark, files.join(output_dir, "incidents"), ["log_id", "started_at"])
+    incidents.declare(_INCIDENTS)
+
+    def add_errors(errors: DataFrame, batch_no: int) -> None:
+        known = incidents.before(batch_no, errors.select("log_id")).where("errors > 0")
+        incidents.add(_changed_incidents(known, errors, timedelta(hours=gap_hours)), batch_no)
+
+    lines = parse_lines(read_stream(spark, data_dir, "run_logs"))
+    errors = lines.where("log_level = 'ERROR'").selectExpr(
+        "log_id",
+        "logged_at AS started_at",
+        "logged_at AS ended_at",
+        "1L AS errors",
+        "message AS first_message",
+        "line_no AS first_line_no",
+    )
+    catch_up(drop_repeats(errors, "log_id", "first_line_no"), add_errors, output_dir)
+    return incidents.read().where("errors > 0").drop("first_line_no")
+
+
+def _changed_incidents(known: DataFrame, errors: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge new ``errors``, each an incident of one line, with the ``known`` ones of their logs.
+
+    A known incident that now has an earlier start is returned once more, with 0 errors.
+    """
+    spans = tag(known, is_new=False).unionByName(tag(errors, is_new=True))
+    order, start = ["started_at", "first_line_no"], F.col("started_at")
+    opens = F.isnull("reach") | (start > F.col("reach") + F.lit(gap))
+    running = {"reach": greatest_before("ended_at"), "opened_at": last_known(F.when(opens, start))}
+    spans = Groups.of(spans, ["log_id"]).scan(order, running)
+    first = F.min(F.struct(*order, "first_message")).alias("first")
+    merged = spans.groupBy("log_id", "opened_at").agg(
+        first,
+        F.max("ended_at").alias("ended_at"),
+        F.sum("errors").alias("errors"),
+        F.bool_or("is_new").alias("is_new"),
+    )
+    absorbed = spans.where(~F.col("is_new") & (start > F.col("opened_at")))
+    return union_by_name(
+        [
+            merged.where("is_new").select("log_id", "first.*", "ended_at", "errors"),
+            absorbed.selectExpr("log_id", "started_at", "0L AS errors"),
+        ]
     )
-    table = SnapshotTable(spark, files.join(output_dir, "incidents"))
-    with session_settings(spark, _MERGE_SESSIONS_EARLY):
-        keep_replaced(table, incidents, output_dir)
-    return table.read()

@@ -7,7 +7,7 @@ from millrace.plans.words.vocabulary import lower_case_words, word_length
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
 from millrace.streaming.feeds import keep_current, read_stream
-from millrace.tables.stored import PartitionedTable
+from millrace.streaming.sinks import ChangeLog
 
 
 def stream_vocabulary(
@@ -15,12 +15,12 @@ def stream_vocabulary(
 ) -> DataFrame:
     """Keep the stored vocabulary current, with the least document of each word, and return it."""
     output_dir = output_dir or new_folder(spark, "vocabulary-stream")
-    documents = read_stream(spark, data_dir, "documents", output_dir)
+    documents = read_stream(spark, data_dir, "documents")
     words = (
         lower_case_words(documents, "doc_id")
         .groupBy("word")
         .agg(word_length(), F.min("doc_id").alias("first_doc_id"))
     )
-    table = PartitionedTable(spark, files.join(output_dir, "vocabulary"), "word_length", ["word"])
-    keep_current(table, words, ["word_length", "word"], output_dir)
+    table = ChangeLog(spark, files.join(output_dir, "vocabulary"), ["word"])
+    keep_current(table, words, output_dir)
     return table.read()

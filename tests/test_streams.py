@@ -7,12 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from millrace.errors import SourceError
 from millrace.session import session_settings
-from millrace.streaming import feeds, fetches, games, results_sql, subscribers, words
+from millrace.streaming import feeds, fetches, games, results_sql, sinks, subscribers, words
+from millrace.streaming.sinks import ChangeLog
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, assert_rows, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    load_rows,
+    write_table,
+    write_tables,
+)
 
 STREAMS = {
     games.stream_incremental_upsert: (results_sql.STREAM_INCREMENTAL_UPSERT, "goalie_games"),
@@ -65,14 +75,61 @@ def test_a_repeated_batch_and_late_files_change_nothing(spark, tmp_path, output_
     assert_matches_sql(job(spark, str(feed), output_dir), whole_dir, statement)
 
 
-def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_dir, output_dir):
-    for _ in range(2):
-        fetches.stream_fetch_health(spark, odd_dir, output_dir)
-    assert len(list(Path(output_dir, "checkpoint", "commits").glob("[0-9]*"))) == 3
-
-
-def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, output_dir):
-    land(tmp_path, "documents", [{"doc_id": 1, "text": "early"}])
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_batch_of_one_row_writes_little(spark, data_root, tmp_path, output_dir, job):
+    _, name, *others = STREAMS[job]
+    tables = load_rows(data_root / "sf0.01", name, *others, "courses")
+    write_table(tmp_path / "courses.parquet", "courses", tables.pop("courses"))
+    last_row = tables[name].pop()
+    for table, rows in tables.items():
+        land(tmp_path, table, rows)
+    job(spark, str(tmp_path), output_dir)
+    before = {file: pq.read_metadata(file).num_rows for file in data_files(output_dir)}
+
+    land(tmp_path, name, [last_row])
+    job(spark, str(tmp_path), output_dir)
+    written = [pq.read_metadata(file).num_rows for file in data_files(output_dir) - before.keys()]
+    assert sum(written) <= 0.1 * sum(before.values())
+
+
+def test_a_change_log_merges_its_batches_and_forgets_nothing(spark, table, output_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "_SPANS_PER_MERGE", 3)
+    expected, every_key = {}, table("k int", *[[key] for key in range(20)])
+    for batch_numbers in (range(5), range(4, 10), [9]):
+        log = ChangeLog(spark, output_dir, ["k"])
+        log.declare("k int, v int")
+        for batch_no in batch_numbers:
+            changes = {batch_no % 4: batch_no, 10 + batch_no: batch_no} if batch_no != 2 else {}
+            log.add(table("k int, v int", *changes.items()), batch_no)
+            expected[batch_no] = expected.get(batch_no - 1, {}) | changes
+        assert_rows(log.read(), expected[batch_no].items())
+        assert_rows(log.before(batch_no, every_key), expected[batch_no - 1].items())
+    spans = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert spans == {"batches=0-8", "batches=9-9"}
+
+
+def batches_of(output_dir: str) -> int:
+    return len(list(Path(output_dir, "checkpoint", "commits").glob("[0-9]*")))
+
+
+def test_a_backlog_is_cut_by_bytes_and_taken_only_once(spark, tmp_path, output_dir):
+    files = [land(tmp_path, "documents", [{"doc_id": n, "text": "word"}]) for n in range(6)]
+    with session_settings(spark, {feeds.BATCH_BYTES_SETTING: str(2 * files[0].stat().st_size)}):
+        for _ in range(2):
+            words.stream_vocabulary(spark, str(tmp_path), output_dir)
+    assert batches_of(output_dir) == 3
+
+
+def test_a_single_file_is_refused_since_added_rows_would_be_missed(spark, odd_dir):
+    with pytest.raises(SourceError, match="folder of files"):
+        fetches.stream_fetch_health(spark, odd_dir)
+
+
+def test_a_running_stream_takes_a_burst_of_files_in_one_batch(spark, tmp_path, output_dir):
+    # The table is a link, so that all files of the burst can appear at the same moment.
+    table, burst = tmp_path / "documents.parquet", tmp_path / "burst"
+    early, late = {"doc_id": 1, "text": "early"}, {"doc_id": 2, "text": "late"}
+    table.symlink_to(land(tmp_path / "start", "documents", [early]).parent)
     with session_settings(
         spark, {feeds.INTERVAL_SETTING: "1 second"}
     ), ThreadPoolExecutor() as pool:
@@ -81,15 +138,20 @@ def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, output_dir):
             time.sleep(0.1)
         for query in spark.streams.active:
             query.processAllAvailable()
-            land(tmp_path, "documents", [{"doc_id": 2, "text": "late"}])
+            for number in range(6):
+                write_table(burst / f"burst-{number}.parquet", "documents", [late])
+            (burst / "0.parquet").hardlink_to(table / "0.parquet")
+            (tmp_path / "next").symlink_to(burst)
+            (tmp_path / "next").replace(table)
             # The first wait may end with a trigger that listed the folder just too early.
             for _ in range(2):
                 query.processAllAvailable()
             query.stop()
     assert_rows(running.result().select("word"), [["early"], ["late"]])
+    assert batches_of(output_dir) == 2
 
 
-def test_a_late_error_joins_two_incidents(spark, tmp_path, output_dir):
+def test_a_late_error_joins_two_incidents(spark, tmp_path, output_dir, tiny_group_limit):
     def incidents_after(*times: str):
         # The log lines are made up for the test.
         rows = [
