@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.measures import zero_if_null
 from millrace.functions.times import time_literal
 from millrace.operators.cleaning import tag
-from millrace.operators.joins import anti_join
+from millrace.operators.joins import anti_join, lookup
 from millrace.operators.ordered import number_rows
 from millrace.plans.hockey.archive import read_team_codes
 from millrace.plans.hockey.responses import (
@@ -35,11 +35,16 @@ class Fetcher:
 
     ``roster`` is given ``team_abbr`` and ``season_id``; ``game_log`` is given ``player_id``,
     ``season_id`` and ``game_type``. See :func:`millrace.sources.service.fetch_by_key`.
+
+    A call that needs more, such as a token per team, gets it from ``roster_details`` or
+    ``game_log_details``: a table with one row per ``team_abbr`` or ``player_id``.
     """
 
     roster: Fetch
     game_log: Fetch
     requests_per_second: float = 5.0
+    roster_details: DataFrame | None = None
+    game_log_details: DataFrame | None = None
 
     def run(
         self,
@@ -58,16 +63,22 @@ class Fetcher:
         run = {"run_at": time_literal(run_at), "season_id": season_id}
         payloads = files.join(data_dir, "_fetched", f"{run_at:%Y%m%d%H%M%S%f}-{season_id}")
 
-        rosters = self._ask(self.roster, tag(teams, **run), files.join(payloads, "rosters"))
+        requests = tag(teams, **run)
+        rosters = self._ask(self.roster, requests, self.roster_details, f"{payloads}/rosters")
         _land(rosters, data_dir, "roster_responses")
         listed = roster_entries(parse_rosters(tag(rosters, response_id=None)))
         players = listed.select(F.col("id").cast("string").alias("player_id"))
         requests = tag(players, **run, game_type=F.lit(game_type).cast("long"))
-        logs = self._ask(self.game_log, requests, files.join(payloads, "game_logs"))
+        logs = self._ask(self.game_log, requests, self.game_log_details, f"{payloads}/game_logs")
         _land(logs, data_dir, "gamelog_responses")
 
-    def _ask(self, fetch: Fetch, requests: DataFrame, folder: str) -> DataFrame:
-        answers = fetch_by_key(requests, requests.columns, fetch, folder, self.requests_per_second)
+    def _ask(
+        self, fetch: Fetch, requests: DataFrame, details: DataFrame | None, folder: str
+    ) -> DataFrame:
+        keys = requests.columns
+        if details is not None:
+            requests = lookup(requests.distinct(), details, keys[:1])
+        answers = fetch_by_key(requests, keys, fetch, folder, self.requests_per_second)
         return answers.withColumnRenamed("payload", "body").drop("error")
 
 

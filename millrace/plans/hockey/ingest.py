@@ -1,20 +1,20 @@
 """The season ingest: raw service answers, through CSV and staging, into production.
 
 Each run of the fetcher brings the whole season again. Its games are joined with that run's
-rosters, exported, staged and merged as one batch.
+rosters, exported and staged as one batch, and all pending batches are merged together.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import batch_stamp, batch_time, time_literal
-from millrace.operators.cleaning import split_by, split_missing, stack, union_by_name
+from millrace.functions.times import batch_stamp
+from millrace.operators.cleaning import split_missing, stack
 from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import lookup, semi_join
-from millrace.plans.hockey import responses, warehouse
+from millrace.plans.hockey import responses
 from millrace.plans.hockey.archive import (
     DAY_KEY,
     GOALIE,
@@ -25,16 +25,15 @@ from millrace.plans.hockey.archive import (
     read_team_codes,
 )
 from millrace.plans.hockey.responses import CURRENT_SEASON, REGULAR_SEASON
+from millrace.plans.hockey.season_feed import SeasonFeed
+from millrace.plans.hockey.warehouse import set_rows_aside
 from millrace.session import side_by_side
-from millrace.sources.csv_files import read_csv, write_csv
-from millrace.sources.parquet import read_for_parsing, read_table
+from millrace.sources.parquet import read_table
 from millrace.storage import files
 from millrace.storage.scratch import cached, materialize, new_folder
-from millrace.tables.loading import merge_into
 from millrace.tables.staging import in_batches
-from millrace.tables.stored import PartitionedTable
 
-log = logging.getLogger(__name__)
+_ENTRY_ORDER = ("response_id", "entry_no")
 
 
 def skater_season_ingest(
@@ -43,11 +42,10 @@ def skater_season_ingest(
     output_dir: str | None = None,
     season_id: str = CURRENT_SEASON,
     game_type: int = REGULAR_SEASON,
-    discover: bool = False,
 ) -> DataFrame:
     """Bring the skaters' production table up to date with the fetched runs, and return it."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    return SeasonIngest(spark, output_dir, SKATER, season_id, game_type).run(data_dir, discover)
+    return SeasonIngest(spark, output_dir, [SKATER], season_id, game_type).run(data_dir)[SKATER]
 
 
 def goalie_season_ingest(
@@ -56,136 +54,129 @@ def goalie_season_ingest(
     output_dir: str | None = None,
     season_id: str = CURRENT_SEASON,
     game_type: int = REGULAR_SEASON,
-    discover: bool = False,
 ) -> DataFrame:
     """Bring the goalies' production table up to date with the fetched runs, and return it."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    return SeasonIngest(spark, output_dir, GOALIE, season_id, game_type).run(data_dir, discover)
+    return SeasonIngest(spark, output_dir, [GOALIE], season_id, game_type).run(data_dir)[GOALIE]
 
 
 class SeasonIngest:
-    """The ingest of one role, season and game type into the warehouse at ``folder``.
+    """The ingest of one season and game type, for some ``roles``, into the warehouse ``folder``.
 
-    Runs that are already merged are skipped. Production rows remember their batch, so repeating a
-    run, or restarting after a stop, gives the same table.
+    Runs that are already merged are skipped. However many roles there are, a body is parsed once
+    and shuffled at most once, to meet its roster entry.
     """
 
+    table_suffix, key, whole_rows = "performance", DAY_KEY, True
+
     def __init__(
-        self, spark: SparkSession, folder: str, role: Role, season_id: str, game_type: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        roles: Sequence[Role],
+        season_id: str,
+        game_type: int,
     ):
-        self.spark, self.role, self.season_id, self.game_type = spark, role, season_id, game_type
-        table = f"{role.name}_performance"
-        feed = f"{table}_{season_id}_{game_type}"
-        self.production = warehouse.production_table(spark, folder, table)
-        self.staging = warehouse.staging_table(spark, folder, feed, coarse=True)
-        self.failed_answers, self.rejected_games = (
-            PartitionedTable(spark, files.join(folder, name, feed), partition_by="batch_id")
-            for name in ("failed_answers", "rejected")
-        )
-        self._merged = warehouse.merged_batches(spark, folder, feed)
-        self._export_prefix = files.join(folder, "exports", feed)
-
-    def run(self, data_dir: str, discover: bool = False) -> DataFrame:
-        """Merge the pending runs, oldest first, and return production's declared columns.
+        self.spark, self.season_id, self.game_type = spark, season_id, game_type
+        feed = f"{season_id}_{game_type}"
+        self.feeds = {
+            role: SeasonFeed(
+                spark, folder, f"{role.name}_{self.table_suffix}", feed, self.key, self.whole_rows
+            )
+            for role in roles
+        }
+        job = "_".join([*(role.name for role in roles), self.table_suffix, feed])
+        self.failed_dir = files.join(folder, "failed_answers", job)
+        self.rejected_dir = files.join(folder, "rejected", job)
 
-        ``discover`` takes one more pass over the answers to find game fields that are not
-        declared, and gives production a column for each.
-        """
+    def run(self, data_dir: str) -> dict[Role, DataFrame]:
+        """Merge the pending runs, and return each role's production table."""
         teams = read_team_codes(self.spark, data_dir)
-        rosters = self._of_season(read_for_parsing(self.spark, data_dir, "roster_responses"))
-        logs = self._of_season(read_table(self.spark, data_dir, "gamelog_responses"))
+        rosters, logs = (
+            read_table(self.spark, data_dir, name)
+            .where(F.col("season_id") == self.season_id)
+            .withColumn("batch_id", batch_stamp("run_at"))
+            for name in ("roster_responses", "gamelog_responses")
+        )
+        rosters = semi_join(rosters, teams, ["team_abbr"])
         logs = logs.where(F.col("game_type") == self.game_type)
 
-        usable = union_by_name([semi_join(rosters, teams, ["team_abbr"]), logs])
-        pending = self._merged.pending(usable, "run_at")
-        rosters, logs = (part.where(in_batches("run_at", pending)) for part in (rosters, logs))
-        extra_fields = self._extra_fields(logs) if discover else {}
-        games = self._parse(teams, rosters, logs, extra_fields)
-
-        rejected, accepted = split_missing(games, DAY_KEY)
-        stats_by_run, _ = side_by_side(
-            self.spark,
-            lambda: self._stats_to_carry(games, [*self.role.newer_stats, *extra_fields]),
-            lambda: _report("games without a key", rejected, self.rejected_games),
-        )
-        self.production.declare(games.select(*self._columns(()), "batch_id").schema)
-        for batch_id, answers in pending.items():
-            self._merge_run(accepted, batch_id, stats_by_run.get(batch_id, []))
-            self._merged.record({batch_id: answers})
-            self.staging.purge(now=batch_time(batch_id))
-        # A newer statistic that no run has brought yet is returned as null.
-        return self.production.read().to(games.select(self._columns(self.role.newer_stats)).schema)
-
-    def _of_season(self, answers: DataFrame) -> DataFrame:
-        of_season = answers.where(F.col("season_id") == self.season_id)
-        return of_season.withColumn("batch_id", batch_stamp("run_at"))
-
-    def _extra_fields(self, logs: DataFrame) -> dict[str, str]:
-        """The undeclared fields, each as wide as production has it, if that is wider."""
-        stored = dict(self.production.read([]).dtypes) if self.production.exists() else {}
-        return {
-            name: max(kind, stored.get(name, kind), key=("bigint", "double", "string").index)
-            for name, kind in responses.undeclared_game_fields(logs).items()
+        usable = stack({"roster": rosters, "game_log": logs}, "request")
+        pending = {
+            role: feed.merged.pending(usable, "run_at", "request", "response_id")
+            for role, feed in self.feeds.items()
         }
-
-    def _parse(
-        self, teams: DataFrame, rosters: DataFrame, logs: DataFrame, extra_fields: dict[str, str]
-    ) -> DataFrame:
-        """The games of this role's players with their roster entries; failed answers are reported.
-
-        Copies and the logs of all other players are dropped first, so they are never parsed.
-        """
-        logs = logs.distinct().withColumn("player_id", F.col("player_id").cast("long"))
-        with cached(responses.parse_rosters(rosters)) as roster_answers:
-            players = self._players(roster_answers, teams)
-            wanted = lookup(logs, players, {"run_at": "run_at", "player_id": "id"}, "inner")
-            log_answers = materialize(responses.parse_game_logs(wanted, extra_fields), "batch_id")
+        runs = sorted(set().union(*pending.values()))
+        rosters, logs = (part.where(in_batches("run_at", runs)) for part in (rosters, logs))
+        with cached(self._parse_rosters(rosters)) as roster_answers:
+            wanted = lookup(logs, self._players(roster_answers), ["run_at", "player_id"], "inner")
+            log_answers = materialize(self._parse_logs(wanted), "batch_id")
+            rejected, games = split_missing(self._game_entries(log_answers), DAY_KEY)
             failures = {
-                "roster": responses.failed_answers(roster_answers),
-                "game_log": responses.failed_answers(log_answers).drop(*PLAYER_COLUMNS),
+                request: responses.failed_answers(answers).select(*asked.columns, "failure")
+                for request, answers, asked in (
+                    ("roster", roster_answers, rosters),
+                    ("game_log", log_answers, logs),
+                )
             }
-            _report("failed answers", stack(failures, "request"), self.failed_answers)
-        return responses.game_entries(log_answers, keep=["batch_id", *PLAYER_COLUMNS])
-
-    def _players(self, roster_answers: DataFrame, teams: DataFrame) -> DataFrame:
-        """Each run's players of this role. The last entry of a player decides, also the role."""
-        entries = semi_join(responses.roster_entries(roster_answers), teams, ["team_abbr"])
-        players = latest_per_key(entries, ["run_at", "id"], ["response_id", "entry_no"])
-        goalies, skaters = split_by(players, F.col("position_code") == "G")
-        return (goalies if self.role == GOALIE else skaters).select("run_at", *PLAYER_COLUMNS)
-
-    def _stats_to_carry(self, games: DataFrame, stats: list[str]) -> dict[str, list[str]]:
-        """For each run, those of ``stats`` that it or any run before it has brought.
-
-        Once production has a column, every run carries it, so that a withdrawn value is cleared.
-        """
-        known = set(self.production.schema().names) if self.production.exists() else set()
-        counts = games.groupBy("batch_id").agg(*[F.count(stat).alias(stat) for stat in stats])
-        carried = {}
-        for run in sorted(counts.collect()):
-            known.update(stat for stat in stats if run[stat])
-            carried[run.batch_id] = [stat for stat in stats if stat in known]
-        return carried
-
-    def _merge_run(self, games: DataFrame, batch_id: str, newer_stats: list[str]) -> None:
-        """Take one run through its CSV export and staging into production."""
-        columns = self._columns(newer_stats)
-        run = games.where(F.col("batch_id") == batch_id)
-        rows = latest_per_key(run, DAY_KEY, ["run_at", "response_id", "entry_no"]).select(columns)
-
-        export = f"{self._export_prefix}_{batch_id}"
-        write_csv(rows, export, keep_empty=True)
-        loaded = read_csv(self.spark, export, rows.schema, keep_empty=True)
-        staged_rows = self.staging.stage(loaded, time_literal(batch_time(batch_id)))
-        log.info("staged %d rows of run %s", staged_rows, batch_id)
-        staged = self.staging.read([batch_id]).select(*columns, "batch_id")
-        merge_into(self.production, staged, DAY_KEY, version=["batch_id"], known_unique=True)
-
-    def _columns(self, newer_stats: Sequence[str]) -> list[str]:
-        stats = (*self.role.stats, *newer_stats, "toi_in_seconds")
-        return [*DAY_KEY, "season_id", *MATCHUP, *stats, *PLAYER_COLUMNS]
-
-
-def _report(finding: str, rows: DataFrame, table: PartitionedTable) -> None:
-    if count := table.replace_partitions(rows.distinct()):
-        log.warning("%d %s are listed in %s", count, finding, table.folder)
+            side_by_side(
+                self.spark,
+                partial(self._report, stack(failures, "request"), rejected, runs),
+                *[partial(self._load, role, games, pending[role]) for role in self.feeds],
+            )
+        return {role: self._result(role, games) for role in self.feeds}
+
+    def _players(self, roster_answers: DataFrame) -> DataFrame:
+        """Each run's players of the wanted roles. A player's last entry decides, also the role."""
+        entries = self._roster_entries(roster_answers)
+        players = latest_per_key(entries, ["run_at", "id"], _ENTRY_ORDER)
+        role = F.when(F.col("position_code") == "G", GOALIE.name).otherwise(SKATER.name)
+        players = players.withColumns({"role": role, "player_id": F.col("id").cast("string")})
+        return players.where(role.isin([one.name for one in self.feeds])).drop(*_ENTRY_ORDER)
+
+    def _report(self, failures: DataFrame, rejected: DataFrame, runs: Collection[str]) -> None:
+        set_rows_aside("failed answers", failures.distinct(), self.failed_dir, runs)
+        rejected = latest_per_key(rejected, _ENTRY_ORDER, ["run_at"])
+        set_rows_aside("games without a key", rejected, self.rejected_dir, runs)
+
+    def _load(self, role: Role, games: DataFrame, pending: dict[str, str]) -> None:
+        if pending:
+            games = games.where(F.col("role") == role.name)
+            kept = latest_per_key(games, ["batch_id", *DAY_KEY], ["run_at", *_ENTRY_ORDER])
+            self.feeds[role].load(self._rows_by_run(role, kept, pending))
+            self.feeds[role].merged.record(pending)
+
+    def _parse_rosters(self, rosters: DataFrame) -> DataFrame:
+        return responses.parse_rosters(rosters)
+
+    def _parse_logs(self, logs: DataFrame) -> DataFrame:
+        return responses.parse_game_logs(logs)
+
+    def _roster_entries(self, answers: DataFrame) -> DataFrame:
+        return responses.roster_entries(answers).select("run_at", *_ENTRY_ORDER, *PLAYER_COLUMNS)
+
+    def _game_entries(self, answers: DataFrame) -> DataFrame:
+        return responses.game_entries(answers, keep=["batch_id", "role", *PLAYER_COLUMNS])
+
+    def _rows_by_run(
+        self, role: Role, games: DataFrame, runs: Collection[str]
+    ) -> dict[str, DataFrame]:
+        """What each run exports: the usual columns, and the newer statistics that it has."""
+        rows = {}
+        for batch_id in runs:
+            run = games.where(F.col("batch_id") == batch_id)
+            counts = run.agg(*map(F.count, role.newer_stats)).first()
+            brought = [stat for stat, count in zip(role.newer_stats, counts) if count]
+            rows[batch_id] = run.select(_columns(role, brought))
+        return rows
+
+    def _result(self, role: Role, games: DataFrame) -> DataFrame:
+        """Production, with nulls for a newer statistic that no run has brought yet."""
+        production = self.feeds[role].production
+        production.declare(games.select(_columns(role, ())).schema)
+        return production.read().to(games.select(_columns(role, role.newer_stats)).schema)
+
+
+def _columns(role: Role, newer_stats: Sequence[str]) -> list[str]:
+    stats = (*role.stats, *newer_stats, "toi_in_seconds")
+    return [*DAY_KEY, "season_id", *MATCHUP, *stats, *PLAYER_COLUMNS]

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import batch_stamp, from_iso, to_iso
+from millrace.functions.times import batch_stamp, to_iso
 from millrace.operators.cleaning import tag
 from millrace.operators.duplicates import latest_per_key
-from millrace.operators.warehouse_types import SPARK_TYPES, discover_fields, with_first_seen
+from millrace.operators.warehouse_types import discover_fields, with_first_seen
 from millrace.plans.hockey.archive import (
     GOALTENDING_STATS,
     MATCHUP,
@@ -20,10 +20,10 @@ from millrace.plans.hockey.archive import (
     typed_games,
 )
 from millrace.sources.json_records import explode_groups, explode_records, with_document
-from millrace.sources.parquet import read_for_parsing, read_table, store, write_output
+from millrace.sources.parquet import read_table, store, write_output
 from millrace.storage import files
 from millrace.storage.scratch import cached, new_folder
-from millrace.tables.staging import RETENTION
+from millrace.tables.staging import expiry
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,6 @@ _GAME_FIELDS = {
     "save_pctg": "double",
 }
 _NICKNAMES = ("common_name", "opponent_common_name")
-_DERIVED = ("entry_no", "toi_in_seconds", "flagged", "expires_at")
 
 
 def json_key(column: str) -> str:
@@ -72,7 +71,8 @@ def _array_of(fields: Mapping[str, str]) -> str:
     return f"array<struct<{','.join(f'{json_key(name)}:{kind}' for name, kind in fields.items())}>>"
 
 
-def _parse_answers(responses: DataFrame, document_type: str) -> DataFrame:
+def parse_answers(responses: DataFrame, document_type: str) -> DataFrame:
+    """Add each answer's ``document``, or else its ``failure``; only failed ones keep a body."""
     status = F.col("http_status")
     body = F.when(status == 200, F.col("body"))
     failure = (
@@ -85,29 +85,16 @@ def _parse_answers(responses: DataFrame, document_type: str) -> DataFrame:
 
 
 def parse_rosters(responses: DataFrame) -> DataFrame:
-    """Add each roster answer's ``document``, or else its ``failure``; only those keep a body."""
+    """:func:`parse_answers` for answers that hold a team's three arrays of players."""
     groups = ",".join(f"{group}:{_array_of(_PLAYER_FIELDS)}" for group in ROSTER_GROUPS)
-    return _parse_answers(responses, f"struct<{groups}>")
+    return parse_answers(responses, f"struct<{groups}>")
 
 
 def parse_game_logs(
     responses: DataFrame, extra_fields: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Like :func:`parse_rosters`, for answers that hold an array of games."""
-    return _parse_answers(responses, _array_of({**_GAME_FIELDS, **(extra_fields or {})}))
-
-
-def undeclared_game_fields(responses: DataFrame) -> dict[str, str]:
-    """The column name and type of each further camelCase field in the answers' games."""
-    sent = discover_fields(responses.where("http_status = 200"), "http_status", "body")
-    taken = {*_GAME_FIELDS, *_NICKNAMES, *_DERIVED, *PLAYER_COLUMNS, *responses.columns}
-    fields = {}
-    for key, kind in sorted(sent.select("field_name", "warehouse_type").collect()):
-        if not re.fullmatch("[a-z][A-Za-z0-9]*", key) or json_key(_column_name(key)) != key:
-            log.warning("the field %r cannot be a column", key)
-        elif _column_name(key) not in taken:
-            fields[_column_name(key)] = SPARK_TYPES[kind]
-    return fields
+    """:func:`parse_answers` for answers that hold an array of games."""
+    return parse_answers(responses, _array_of({**_GAME_FIELDS, **(extra_fields or {})}))
 
 
 def failed_answers(answers: DataFrame) -> DataFrame:
@@ -171,7 +158,7 @@ def roster_dimension(
 ) -> DataFrame:
     """Store one flat row per run, season, team and player, and list the answers that failed."""
     output_dir = output_dir or new_folder(spark, "rosters")
-    with cached(parse_rosters(read_for_parsing(spark, data_dir, "roster_responses"))) as answers:
+    with cached(parse_rosters(read_table(spark, data_dir, "roster_responses"))) as answers:
         _report_failures(answers, files.join(output_dir, "failed_roster_answers"))
         players = latest_per_key(
             roster_entries(answers),
@@ -185,7 +172,7 @@ def roster_dimension(
 def game_log_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the games of each request's last readable answer, and list the answers that failed."""
     output_dir = output_dir or new_folder(spark, "game-logs")
-    with cached(parse_game_logs(read_for_parsing(spark, data_dir, "gamelog_responses"))) as answers:
+    with cached(parse_game_logs(read_table(spark, data_dir, "gamelog_responses"))) as answers:
         _report_failures(answers, files.join(output_dir, "failed_game_log_answers"))
         newest = latest_per_key(
             answers.where(F.col("failure").isNull()),
@@ -196,14 +183,19 @@ def game_log_facts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def games_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game of every readable answer, its fields untouched; absent ones are null."""
-    answers = parse_game_logs(read_for_parsing(spark, data_dir, "gamelog_responses"))
-    return raw_game_entries(answers, ["response_id"])
+    """Every game of every readable answer, its fields untouched; absent ones are null.
+
+    The teams' nicknames, which are objects of spellings, come as JSON text.
+    """
+    nicknames = dict.fromkeys(_NICKNAMES, "variant")
+    answers = parse_game_logs(read_table(spark, data_dir, "gamelog_responses"), nicknames)
+    as_text = {name: F.nullif(F.to_json(name), F.lit("null")) for name in nicknames}
+    return raw_game_entries(answers, ["response_id"]).withColumns(as_text)
 
 
 def games_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which request brought each game. A body itself names neither the player nor the season."""
-    answers = parse_game_logs(read_for_parsing(spark, data_dir, "gamelog_responses"))
+    answers = parse_game_logs(read_table(spark, data_dir, "gamelog_responses"))
     return game_entries(answers).select(
         "response_id", "entry_no", "game_id", "player_id", "season_id", "game_type"
     )
@@ -211,18 +203,18 @@ def games_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player of every readable roster answer, numbered across its three position groups."""
-    answers = parse_rosters(read_for_parsing(spark, data_dir, "roster_responses"))
+    answers = parse_rosters(read_table(spark, data_dir, "roster_responses"))
     return roster_entries(answers).select("response_id", "entry_no", *PLAYER_COLUMNS)
 
 
 def fetch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game-log answer's batch, its fetch time as ISO text, and when staging would drop it."""
-    answers = read_table(spark, data_dir, "gamelog_responses").select(
+    return read_table(spark, data_dir, "gamelog_responses").select(
         "response_id",
         batch_stamp("run_at").alias("batch_id"),
         to_iso("fetched_at").alias("fetched_at_iso"),
+        expiry("run_at").alias("expires_at"),
     )
-    return answers.withColumn("expires_at", from_iso("fetched_at_iso") + F.lit(RETENTION))
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def _spelling(column: str) -> str:
 
 ROSTER_ENTRIES = f"""(
     SELECT response_id, run_at, season_id::BIGINT AS season_id, team_abbr AS current_team, entry_no,
-        {_fields("BIGINT", ["id", "sweater_number"])},
+        entry, {_fields("BIGINT", ["id", "sweater_number"])},
         {_fields("BIGINT", ["height_in_centimeters", "weight_in_kilograms"])},
         {_fields("VARCHAR", ["headshot", "position_code", "shoots_catches"])},
         {_fields("VARCHAR", ["birth_date", "birth_country"])},
@@ -42,7 +42,7 @@ def game_entries(answers: str = _READABLE_LOGS) -> str:
     """One row per game in the readable answers, its fields as they were sent."""
     return f"""(
     SELECT response_id, run_at, player_id::BIGINT AS player_id, season_id::BIGINT AS season_id,
-        game_type, entry_no,
+        game_type, entry_no, entry,
         {_fields("BIGINT", sorted({"game_id", *ALL_STATS} - {"decision", "save_pctg"}))},
         {_fields("VARCHAR", ["game_date", *MATCHUP.split(", "), "decision", "toi"])},
         {_fields("DOUBLE", ["save_pctg"])}
@@ -66,7 +66,10 @@ SELECT response_id, entry_no, player_id, season_id, game_type, game_id, game_dat
 FROM {typed(game_entries(_LAST_LOGS))}"""
 
 GAMES_AS_SENT = f"""
-SELECT response_id, entry_no, game_id, {_STATS}, game_date, {MATCHUP}, toi FROM {game_entries()}"""
+SELECT response_id, entry_no, game_id, {_STATS}, game_date, {MATCHUP}, toi,
+    nullif((entry -> 'commonName')::VARCHAR, 'null') AS common_name,
+    nullif((entry -> 'opponentCommonName')::VARCHAR, 'null') AS opponent_common_name
+FROM {game_entries()}"""
 
 GAMES_BY_REQUEST = f"""
 SELECT response_id, entry_no, game_id, player_id, season_id, game_type FROM {game_entries()}"""
@@ -76,7 +79,7 @@ ROSTER_LISTINGS = f"SELECT response_id, entry_no, {PLAYER_COLUMNS} FROM {ROSTER_
 FETCH_TIMES = """
 SELECT response_id, strftime(run_at, '%Y-%m-%d-%H-%M-%S') AS batch_id,
     replace(strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS fetched_at_iso,
-    fetched_at + INTERVAL 5 DAY AS expires_at
+    date_trunc('second', run_at) + INTERVAL 5 DAY AS expires_at
 FROM gamelog_responses"""
 
 RESPONSE_SCHEMA_DRIFT = f"""

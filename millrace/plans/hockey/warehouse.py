@@ -1,6 +1,7 @@
 """The warehouse: loads pass through expiring staging into day-partitioned production tables."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.measures import zero_if_null
 from millrace.functions.times import batch_stamp, batch_time, time_literal, whole_seconds
 from millrace.operators.cleaning import stack
+from millrace.operators.duplicates import latest_per_key
 from millrace.operators.joins import lookup
 from millrace.plans.hockey.archive import (
     DAY_KEY,
@@ -23,17 +25,25 @@ from millrace.session import side_by_side
 from millrace.sources.parquet import read_table
 from millrace.storage import files
 from millrace.storage.scratch import new_folder
-from millrace.tables.loading import merge_into, replace_into
-from millrace.tables.staging import RETENTION, MergedBatches, StagingTable, in_batches
+from millrace.tables.loading import merge_into
+from millrace.tables.staging import HandledFiles, MergedBatches, StagingTable, expiry, in_batches
 from millrace.tables.stored import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+_STORED_COLUMNS = [*SKATER.game_columns, "batch_id"]
 
-def production_table(spark: SparkSession, warehouse_dir: str, name: str) -> PartitionedTable:
+
+def production_table(
+    spark: SparkSession,
+    warehouse_dir: str,
+    name: str,
+    day: str = "game_date",
+    game: str = "game_id",
+) -> PartitionedTable:
     """A production table of games: one folder per game day, its files sorted by game."""
     folder = files.join(warehouse_dir, "production", name)
-    return PartitionedTable(spark, folder, partition_by="game_date", cluster_by=["game_id"])
+    return PartitionedTable(spark, folder, partition_by=day, cluster_by=[game])
 
 
 def staging_table(
@@ -54,39 +64,58 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     The result is that of merging the loads one by one. To get there without rewriting each day
     once per load, the backlog is caught up in one merge before the newest load has its own. Rows
     remember their batch, so neither a repeated nor a late batch overwrites a newer one.
+    Only loads from the earliest in a new or changed file onwards are looked at.
     """
     output_dir = output_dir or new_folder(spark, "warehouse")
-    staging = staging_table(spark, output_dir, SKATER.table)
+    records = read_table(spark, data_dir, SKATER.table)
     production = production_table(spark, output_dir, SKATER.table)
-    merged = merged_batches(spark, output_dir, SKATER.table)
+    production.declare(_typed_and_rejected(records)[0].select(_STORED_COLUMNS).schema)
+
+    handled = HandledFiles(spark, files.join(output_dir, "handled_files", SKATER.table))
+    if new_files := handled.new_in(records):
+        paths = [files.literal_path(file["uri"]) for file in new_files]
+        arrivals = spark.read.schema(records.schema).parquet(*paths)
+        since = arrivals.agg(whole_seconds(F.min("loaded_at"))).first()[0]
+        _load(records.where(F.col("loaded_at") >= time_literal(since)), production, output_dir)
+        handled.record(new_files)
+    return production.read()
 
-    records = read_table(spark, data_dir, SKATER.table)
-    pending = merged.pending(records, "loaded_at")
-    games, rejected = split_by_date(records.where(in_batches("loaded_at", pending)))
-    columns = [*SKATER.game_columns, "batch_id"]
-    games = games.withColumn("batch_id", batch_stamp("loaded_at")).select(*columns, *LANDING_ORDER)
-    production.declare(games.select(columns).schema)
-    if not pending:
-        return production.read()
 
-    quarantine_dir = files.join(output_dir, "rejected", SKATER.table)
-    quarantine = PartitionedTable(spark, quarantine_dir, partition_by="season_id")
-    staged_rows, _ = side_by_side(
+def _typed_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_by_date(records.withColumn("batch_id", batch_stamp("loaded_at")))
+
+
+def _load(records: DataFrame, production: PartitionedTable, warehouse_dir: str) -> None:
+    spark = records.sparkSession
+    merged = merged_batches(spark, warehouse_dir, SKATER.table)
+    pending = merged.pending(records, "loaded_at", "record_id")
+    if not pending:
+        return
+    games, rejected = _typed_and_rejected(records.where(in_batches("loaded_at", pending)))
+    games = games.select(*_STORED_COLUMNS, *LANDING_ORDER)
+    rejected = latest_per_key(rejected, ["record_id"], LANDING_ORDER)
+    staging = staging_table(spark, warehouse_dir, SKATER.table)
+    quarantine_dir = files.join(warehouse_dir, "rejected", SKATER.table)
+    side_by_side(
         spark,
-        lambda: staging.stage(games, "loaded_at"),
-        lambda: replace_into(quarantine, rejected, ["season_id", "record_id"], LANDING_ORDER),
+        lambda: staging.stage(games, "loaded_at", pending),
+        lambda: set_rows_aside("rejected records", rejected, quarantine_dir, pending),
     )
-    log.info("staged %d records and set %d aside", staged_rows, sum(pending.values()) - staged_rows)
+    staging.report(pending)
 
     *backlog, newest = pending
     for batch_ids in filter(None, [backlog, [newest]]):
-        for batch_id in batch_ids:
-            log.info("merging batch %s of %d records", batch_id, pending[batch_id])
         staged = staging.read(batch_ids)
-        merge_into(production, staged, DAY_KEY, LANDING_ORDER, columns, version=["batch_id"])
+        merge_into(production, staged, DAY_KEY, LANDING_ORDER, _STORED_COLUMNS, ["batch_id"])
         merged.record({batch_id: pending[batch_id] for batch_id in batch_ids})
     staging.purge(now=batch_time(newest))
-    return production.read()
+
+
+def set_rows_aside(finding: str, rows: DataFrame, folder: str, batch_ids: Iterable[str]) -> None:
+    """Make ``rows`` what the table at ``folder`` lists for these batches, and warn of them."""
+    table = PartitionedTable(rows.sparkSession, folder, partition_by="batch_id")
+    if count := table.replace_partitions(rows, batch_ids):
+        log.warning("%d %s are listed in %s", count, finding, folder)
 
 
 def stage_with_retention(
@@ -106,7 +135,8 @@ def stage_with_retention(
         staging.stage(records[name], "loaded_at")
         if now is not None:
             staging.purge(now)
-        return name, staging.read().groupBy("batch_id").agg(F.count("*").alias("readable_rows"))
+        live = staging.read_live(now).groupBy("batch_id")
+        return name, live.agg(F.count("*").alias("readable_rows"))
 
     kept = dict(side_by_side(spark, *[partial(stage_and_purge, name) for name in records]))
     batches = loads.groupBy(
@@ -114,7 +144,7 @@ def stage_with_retention(
         batch_stamp("loaded_at").alias("batch_id"),
         whole_seconds("loaded_at").alias("staged_at"),
     ).agg(F.sum("count").alias("staged_rows"))
-    expires_at = F.col("staged_at") + F.lit(RETENTION)
+    expires_at = expiry("staged_at")
     return lookup(batches, stack(kept, "table"), ["table", "batch_id"]).select(
         F.concat_ws("_", "table", "batch_id").alias("batch_name"),
         "staged_at",
@@ -135,7 +165,7 @@ def goalie_games_by_day(
     output_dir = output_dir or new_folder(spark, "warehouse")
     games = with_real_date(read_games(spark, data_dir, GOALIE)).select(*GOALIE.game_columns)
     table = production_table(spark, output_dir, "goalie_games_by_day")
-    table.replace_partitions(games)
+    table.replace_partitions(games, table.partitions())
     return table.read().groupBy("game_date").agg(
         F.count("*").alias("row_count"),
         F.min("game_id").alias("first_game_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
 from millrace.functions.times import batch_stamp, batch_time, time_literal, whole_seconds
+from millrace.operators.duplicates import latest_per_key
 from millrace.storage import files
 from millrace.storage.journal import Journal
 from millrace.tables.stored import PartitionedTable
@@ -18,6 +19,11 @@ log = logging.getLogger(__name__)
 RETENTION = timedelta(days=5)
 
 
+def expiry(time: ColumnOrName, retention: timedelta = RETENTION) -> Column:
+    """When the batch of rows with this ``time`` expires."""
+    return whole_seconds(time) + F.lit(retention)
+
+
 def in_batches(time: str, batch_ids: Collection[str]) -> Column:
     """Whether the column ``time`` falls in one of the batches. Older files are skipped unread."""
     if not batch_ids:
@@ -38,22 +44,21 @@ class StagingTable(PartitionedTable):
     ):
         super().__init__(spark, folder, partition_by="batch_id", coarse=coarse)
         self.retention = retention
-        self._own_batches = files.OwnFolders(spark)
 
-    def stage(self, rows: DataFrame, time: ColumnOrName) -> int:
+    def stage(self, rows: DataFrame, time: ColumnOrName, batch_ids: Collection[str] = ()) -> int:
         """Store ``rows`` as one batch per whole second of ``time``, and return their number.
 
-        Staging a batch again replaces it, so it is never doubled.
+        Staging a batch again replaces it, so it is never doubled. The batches ``batch_ids`` are
+        replaced even if they now have no rows.
         """
-        earlier = self.partitions()
-        expiry = whole_seconds(time) + F.lit(self.retention)
-        staged_rows = self.replace_partitions(
-            rows.withColumns({"batch_id": batch_stamp(time), "expires_at": expiry})
-        )
-        for batch_id, folder in self.partitions().items():
-            if batch_id not in earlier:
-                self._own_batches.add(folder)
-        return staged_rows
+        stamps = {"batch_id": batch_stamp(time), "expires_at": expiry(time, self.retention)}
+        return self.replace_partitions(rows.withColumns(stamps), batch_ids)
+
+    def report(self, batch_ids: Collection[str]) -> None:
+        """Log how many rows each of the batches holds."""
+        counts = dict(self.read(batch_ids).groupBy("batch_id").count().collect())
+        for batch_id in batch_ids:
+            log.info("staged %d rows as %s in %s", counts.get(batch_id, 0), batch_id, self.folder)
 
     def read_live(self, now: datetime) -> DataFrame:
         """The rows of the batches that have not expired by ``now``."""
@@ -65,15 +70,10 @@ class StagingTable(PartitionedTable):
         A job deletes nothing that an earlier run made. The folders of such expired batches are
         returned and logged, for the storage's lifecycle rule or an operator to remove.
         """
-        left = []
-        for batch_id, folder in self.partitions().items():
-            if batch_time(batch_id) + self.retention > now:
-                continue
-            if folder in self._own_batches:
-                self._own_batches.remove(folder)
-            else:
-                left.append(folder)
-                log.warning("%s has expired and can be removed", folder)
+        expired = [one for one in self.partitions() if batch_time(one) + self.retention <= now]
+        left = self.drop_own_partitions(expired)
+        for folder in left:
+            log.warning("%s has expired and can be removed", folder)
         return left
 
 
@@ -83,15 +83,45 @@ class MergedBatches:
     def __init__(self, spark: SparkSession, folder: str):
         self._journal = Journal(spark, folder)
 
-    def pending(self, rows: DataFrame, time: str) -> dict[str, int]:
-        """The batches in ``rows`` still to be merged, oldest first, with their row counts.
+    def pending(self, rows: DataFrame, time: str, *row_id: str) -> dict[str, str]:
+        """The batches in ``rows`` still to be merged, oldest first, each with a checksum.
 
-        A merged batch is pending again once late rows have made it grow.
+        The checksum covers the ``row_id`` of every row, in any order. So a merged batch is pending
+        again once any of its rows has come or gone.
         """
-        counts = rows.groupBy(time).count().groupBy(batch_stamp(time)).sum("count").collect()
-        merged = self._journal.last() or {}
-        return {batch: size for batch, size in sorted(counts) if merged.get(batch) != size}
-
-    def record(self, batches: dict[str, int]) -> None:
+        sums = rows.groupBy(time).agg(F.sum(F.xxhash64(*row_id).cast("decimal(38,0)")).alias("sum"))
+        batches = sums.groupBy(batch_stamp(time).alias("key")).agg(F.sum("sum").cast("string"))
+        if self._journal.size():
+            entries = self._journal.as_table("number bigint, batches map<string,string>")
+            recorded = entries.select("number", F.explode("batches"))
+            batches = batches.subtract(latest_per_key(recorded, ["key"], ["number"]).drop("number"))
+        return dict(sorted(batches.collect()))
+
+    def record(self, batches: dict[str, str]) -> None:
         """Note that ``batches`` are in production."""
-        self._journal.append({**(self._journal.last() or {}), **batches})
+        self._journal.append({"number": self._journal.size(), "batches": batches})
+
+
+class HandledFiles:
+    """Which source files a load has dealt with, so that it need not read them again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._journal = Journal(spark, folder)
+
+    def new_in(self, source: DataFrame) -> list[dict]:
+        """The ``uri``, ``size`` and ``modified`` time of each file that is new or has changed."""
+        paths = [files.literal_path(uri) for uri in source.inputFiles()]
+        if not paths:
+            return []
+        listing = source.sparkSession.read.format("binaryFile").load(paths)
+        stamps = listing.selectExpr(
+            "_metadata.file_path AS uri", "length AS size", "unix_millis(modificationTime) modified"
+        )
+        if self._journal.size():
+            entries = self._journal.as_table(f"files array<{stamps.schema.simpleString()}>")
+            stamps = stamps.subtract(entries.select(F.inline("files")))
+        return [stamp.asDict() for stamp in stamps.collect()]
+
+    def record(self, stamps: list[dict]) -> None:
+        """Note that all rows of these files are in production."""
+        self._journal.append({"files": stamps})

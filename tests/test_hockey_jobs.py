@@ -6,22 +6,26 @@ from pathlib import Path
 
 import pytest
 
+from millrace.errors import SchemaConflict
 from millrace.plans.hockey import (
     audits,
     goalies,
     ingest,
     league_database,
     performance,
+    reconciliation,
     responses,
+    sync,
     warehouse,
 )
-from millrace.plans.hockey.archive import SKATER
+from millrace.plans.hockey.archive import GOALIE, SKATER
 from millrace.plans.hockey.fetcher import Fetcher
-from millrace.plans.hockey.ingest_sql import SKATER_SEASON_INGEST
+from millrace.plans.hockey.ingest_sql import GOALIE_SEASON_INGEST, SKATER_SEASON_INGEST
 from millrace.plans.hockey.league_database_sql import LEAGUE_DATABASE_LOAD
 from millrace.plans.hockey.warehouse_sql import WAREHOUSE_LOAD
 from millrace.sources.parquet import read_table
 from millrace.tables.staging import MergedBatches
+from millrace.tables.stored import PartitionedTable
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -67,23 +71,25 @@ def test_from_the_service_to_production(spark, tmp_path, output_dir):
 
     def fetch_and_ingest(day: int, **game):
         service(**game).run(spark, data_dir, datetime(2024, 10, day))
-        job = ingest.SeasonIngest(spark, output_dir, SKATER, "20242025", 2)
-        return job, job.run(data_dir).select(
+        job = ingest.SeasonIngest(spark, output_dir, [SKATER], "20242025", 2)
+        return job, job.run(data_dir)[SKATER].select(
             "player_id", "first_name", "current_team", "goals", "hits"
         )
 
     job, rows = fetch_and_ingest(6, goals=1)
     assert_rows(rows, [(1, "Al", "BBB", 1, None)])
-    assert "hits" not in job.production.schema().names
-    failures = job.failed_answers.read().select("team_abbr", "player_id", "failure")
-    assert_rows(failures, [("CCC", None, "http_error"), (None, 2, "unreadable")])
-    assert_rows(job.rejected_games.read().select("game_id"), [[11]])
-    assert_rows(job.staging.read().select("expires_at"), [[datetime(2024, 10, 11)]])
+    feed = job.feeds[SKATER]
+    assert "hits" not in feed.production.schema().names
+    failures = spark.read.parquet(job.failed_dir).select("team_abbr", "player_id", "failure")
+    assert_rows(failures, [("CCC", None, "http_error"), (None, "2", "unreadable")])
+    assert_rows(spark.read.parquet(job.rejected_dir).select("game_id"), [[11]])
+    for expiring in (feed.staging.read(), responses.fetch_times(spark, data_dir)):
+        assert_rows(expiring.select("expires_at").distinct(), [[datetime(2024, 10, 11)]])
 
     for _ in range(2):
         job, rows = fetch_and_ingest(7, goals=2, hits=4)
         assert_rows(rows, [(1, "Al", "BBB", 2, 4)])
-    assert job.production.schema().names[-1] == "hits"
+    assert feed.production.schema().names[-1] == "hits"
     assert [
         "hits" in header(e) for e in sorted(Path(output_dir, "exports").iterdir())
     ] == [False, True]
@@ -96,14 +102,56 @@ def test_from_the_service_to_production(spark, tmp_path, output_dir):
 
 def test_production_can_grow_by_fields_that_nobody_declared(spark, tmp_path, output_dir):
     write_table(tmp_path / "teams.parquet", "teams", [{"abbr": "BBB"}])
-    job = ingest.SeasonIngest(spark, output_dir, SKATER, "20242025", 2)
-    runs = [{"topSpeed": 30.5, "odd key": 1, "commonName": {}}, {"topSpeed": 31, "rink": "north"}]
-    for day, game in enumerate(runs, start=6):
-        service(**game).run(spark, str(tmp_path), datetime(2024, 10, day))
-        declared = job.run(str(tmp_path), discover=True).columns
-    added = job.production.read().drop(*declared, "batch_id")
-    assert added.dtypes == [("top_speed", "double"), ("rink", "string")]
-    assert_rows(added, [(31.0, "north")])
+
+    def cells_after(day: int, **game):
+        options = {"fetcher": service(**game), "run_at": datetime(2024, 10, day)}
+        cells = sync.season_warehouse_sync(spark, str(tmp_path), output_dir, **options)
+        return cells.where("player_role = 'goalie'").select(cells.columns[4:])
+
+    cells_after(6, topSpeed=30.0, laps=3, commonName={"default": "B"}, **{"odd.key 1": [True]})
+    expected = [
+        ("topSpeed", "FLOAT", None, 31.0, None),
+        ("laps", "INT64", 3, None, None),
+        ("odd.key 1", "STRING", None, None, "[true]"),
+        ("rink", "STRING", None, None, ""),
+        ("id", "INT64", 3, None, None),
+        ("positionCode", "STRING", None, None, "G"),
+        ("currentTeam", "STRING", None, None, "BBB"),
+        ("seasonId", "INT64", 20242025, None, None),
+    ]
+    assert_rows(cells_after(7, topSpeed=31, rink=""), expected)
+    with pytest.raises(SchemaConflict, match="laps is INT64"):
+        cells_after(8, laps=3.5)
+
+
+def test_one_ingest_serves_both_roles_and_merges_a_backlog_once(
+    spark, odd_dir, output_dir, monkeypatch
+):
+    stop_at_call(monkeypatch, responses, "parse_game_logs", 2)
+    stop_at_call(monkeypatch, PartitionedTable, "rewrite", 3)
+    tables = ingest.SeasonIngest(spark, output_dir, [SKATER, GOALIE], "20242025", 2).run(odd_dir)
+    assert_matches_sql(tables[SKATER], odd_dir, SKATER_SEASON_INGEST)
+    assert_matches_sql(tables[GOALIE], odd_dir, GOALIE_SEASON_INGEST)
+
+
+def test_reconciliation_names_each_way_in_which_the_stores_part(spark, tmp_path):
+    reports = [(1, "TBD", 2), (2, "2024-1-1", 1), (2, "2024-1-2", 3), (3, "2024-1-1", 1)]
+    reports += [(3, None, None), (4, "2024-1-1", 1), (4, "2024-01-01", 5)]
+    game = {"player_id": 1, "season_id": 1, "loaded_at": datetime(2024, 2, 1)}
+    records = [
+        game | {"record_id": n, "game_id": game_id, "game_date": day, "points": points}
+        for n, (game_id, day, points) in enumerate(reports)
+    ]
+    data_dir = write_tables(tmp_path, skater_games=records)
+    found = reconciliation.warehouse_reconciliation(spark, data_dir)
+    assert_rows(
+        found.drop("player_id", "season_id", "game_date"),
+        [
+            (1, "missing", 0, None, -2),
+            (2, "doubled", 2, "game_date,points", 1),
+            (3, "differs", 1, "game_date,points", 1),
+        ],
+    )
 
 
 def test_the_ingest_survives_a_stop_and_late_answers(
@@ -118,7 +166,7 @@ def test_the_ingest_survives_a_stop_and_late_answers(
     ]
     early_dir = write_tables(tmp_path / "early", **tables)
 
-    stop_at_call(monkeypatch, MergedBatches, "record", 2)
+    stop_at_call(monkeypatch, MergedBatches, "record", 1)
     with pytest.raises(Stop):
         ingest.skater_season_ingest(spark, early_dir, output_dir)
     for data_dir in (early_dir, odd_dir):

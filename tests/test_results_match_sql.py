@@ -17,12 +17,16 @@ from millrace.plans.hockey import (
     league_database_sql,
     performance,
     performance_sql,
+    reconciliation,
+    reconciliation_sql,
     responses,
     responses_sql,
     rosters,
     rosters_sql,
     scoring,
     scoring_sql,
+    sync,
+    sync_sql,
     teams,
     teams_sql,
     warehouse,
@@ -44,7 +48,7 @@ from millrace.plans.subscribers import (
 )
 from millrace.plans.words import vocabulary, vocabulary_sql
 from millrace.streaming import fetches, games, results_sql, subscribers, words
-from tests.support import assert_matches_sql
+from tests.support import as_folders, assert_matches_sql
 
 STATEMENTS = {
     mart.subscriber_mart: mart_sql.SUBSCRIBER_MART,
@@ -143,6 +147,11 @@ STATEMENTS = {
     browsing.goalie_bounds: browsing_sql.GOALIE_BOUNDS,
     overview.check_primary_keys: overview_sql.CHECK_PRIMARY_KEYS,
     overview.describe_numeric: overview_sql.DESCRIBE_NUMERIC,
+    reconciliation.warehouse_reconciliation: reconciliation_sql.WAREHOUSE_RECONCILIATION,
+    sync.season_warehouse_sync: sync_sql.SEASON_WAREHOUSE_SYNC,
+}
+
+STREAMS = {
     games.stream_incremental_upsert: results_sql.STREAM_INCREMENTAL_UPSERT,
     games.stream_top_scorers: results_sql.STREAM_TOP_SCORERS,
     games.stream_goalie_form: results_sql.STREAM_GOALIE_FORM,
@@ -201,6 +210,13 @@ def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
 
 
+@each(STREAMS)
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_streams(spark, request, tmp_path, tables, job):
+    data_dir = as_folders(request.getfixturevalue(tables), tmp_path)
+    assert_matches_sql(job(spark, data_dir), data_dir, STREAMS[job])
+
+
 @each(NEEDS_TEAMS)
 def test_ingest_aborts_without_teams(spark, empty_dir, job):
     with pytest.raises(SourceError, match="no teams"):
