@@ -70,8 +70,7 @@ def learn_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = 20_000
 
     positives = _sample(shapes.where("trusted"), good, sample_size)
     unlabelled = _sample(shapes, total, sample_size)
-    ranker = _fit(positives, unlabelled, _ranking_gradient)
-    prior = estimate_prior(*_rank_histograms(shapes, ranker))
+    prior = estimate_prior(*_rank_histograms(shapes, _fit_rankers(positives, unlabelled)))
     weights = _fit(positives, unlabelled, lambda p, u: risk_gradient(p, u, prior))
     return QualityModel(weights, prior)
 
@@ -105,6 +104,28 @@ def risk_gradient(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return gradient
 
 
+def _fit_rankers(positives: np.ndarray, unlabelled: np.ndarray) -> list[np.ndarray]:
+    """For each half of the texts, a ranker that has seen only the other half.
+
+    One that ranked its own examples would favour the trusted ones and understate the prior.
+    """
+    rankers = []
+    for half in (0, 1):
+        seen = [rows[_half(rows) != half] for rows in (positives, unlabelled)]
+        can_fit = all(map(len, seen))
+        rankers.append(_fit(*seen, _ranking_gradient) if can_fit else np.zeros(FEATURE_COUNT + 1))
+    return rankers
+
+
+def _half(features: np.ndarray) -> np.ndarray:
+    return features.view(np.int32).sum(axis=1) % 2
+
+
+def _rank_bins(features: np.ndarray, rankers: list[np.ndarray]) -> np.ndarray:
+    ranks = np.choose(_half(features), [_predict(features, ranker) for ranker in rankers])
+    return (ranks * _RANK_BINS).astype(np.int64)
+
+
 def _ranking_gradient(positives: np.ndarray, unlabelled: np.ndarray) -> Gradient:
     """The gradient of the logistic loss for telling the two samples apart."""
 
@@ -162,12 +183,12 @@ def _sample(shapes: DataFrame, count: int, size: int) -> np.ndarray:
     return _loaded_features(likely.orderBy(draw).limit(size).toArrow()[0].combine_chunks())
 
 
-def _rank_histograms(shapes: DataFrame, ranker: np.ndarray) -> np.ndarray:
-    """How many trusted texts, and how many of all texts, fall in each bin of the ranker's score."""
+def _rank_histograms(shapes: DataFrame, rankers: list[np.ndarray]) -> np.ndarray:
+    """How many trusted texts, and how many of all texts, fall in each bin of the rankers' score."""
 
     @F.arrow_udf("bigint")
     def rank_bin(stored: pa.Array) -> pa.Array:
-        return pa.array((_predict(_loaded_features(stored), ranker) * _RANK_BINS).astype(np.int64))
+        return pa.array(_rank_bins(_loaded_features(stored), rankers))
 
     bins = shapes.select(rank_bin("features").alias("bin"), "trusted").groupBy("bin")
     histograms = np.zeros((2, _RANK_BINS + 1))
