@@ -86,13 +86,6 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def shard_slices(sorted_hashes: np.ndarray, shards: int) -> dict[int, slice]:
-    """Where the hashes of each shard lie, if the 64-bit range is cut into equal shards."""
-    shard = ((sorted_hashes >> 32) * np.uint64(shards)) >> 32
-    bounds = run_bounds(shard).tolist()
-    return {int(shard[start]): slice(start, end) for start, end in zip(bounds, bounds[1:])}
-
-
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A ragged array as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -18,9 +18,11 @@ from millrace.llm.linking import (
     TALLY_SCHEMA,
     TILE_PAIR,
     LinkTally,
+    any_tile,
     deal_to_tile_pairs,
     representatives,
     tile_sides,
+    tiles_below,
     with_classes,
 )
 from millrace.operators.joins import lookup
@@ -63,8 +65,9 @@ def embedding_classes(
 
     tiles = F.least(F.ceil(F.sum("length") / tile_values), F.count("*")).alias("tiles")
     sized = lookup(distinct.drop("fingerprint"), distinct.groupBy("length").agg(tiles), ["length"])
-    pairs = deal_to_tile_pairs(sized, F.col("tiles")).groupBy("length", *TILE_PAIR)
-    tallies = pairs.applyInArrow(lambda pair: _join_tiles(pair, threshold), TALLY_SCHEMA)
+    dealt = deal_to_tile_pairs(sized, any_tile(F.col("tiles")), tiles_below(F.col("tiles")))
+    pairs = dealt.groupBy("length", *TILE_PAIR)
+    tallies = materialize(pairs.applyInArrow(lambda two: _join_tiles(two, threshold), TALLY_SCHEMA))
     return with_classes(items.select("id", "fingerprint"), distinct, tallies).select(
         F.col("id").alias("vec_id"),
         "n_links",

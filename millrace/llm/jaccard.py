@@ -1,57 +1,45 @@
 """An exact Jaccard self-join of word shingles, by dual traversal of signature trees.
 
 One tree over a whole corpus would have saturated bitmaps, so Spark first deals the documents into
-blocks, and the trees are built and traversed per block:
-
-1. All shingles are put in one order, with the corpus's frequent ones last. Two similar sets must
-   share a shingle in their prefixes under that order, so no link is lost by looking only there.
-2. The documents that share such a shingle join the block named after the least of them. Near
-   copies share many shingles but meet in only a few blocks. The block of a frequent shingle is
-   looked up in a broadcast table, so no hot shingle is ever shuffled.
-3. A large block is cut into tiles, and each pair of tiles is joined by :mod:`signature_tree`:
-   first on compact signatures, and then exactly, on the texts of the documents that are left.
+blocks (:mod:`shingle_blocks`) and cuts large blocks into tiles. Each pair of tiles is then joined
+by :mod:`signature_tree`: first on compact signatures, and then exactly, on the texts of the
+documents that are left. Documents with equal sets take part only through one representative.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.llm import arrays
+from millrace.llm.arrays import ragged
 from millrace.llm.linking import (
     TALLY_SCHEMA,
     TILE_PAIR,
     LinkTally,
+    any_tile,
     deal_to_tile_pairs,
     representatives,
+    roots_of,
     tile_sides,
+    tiles_below,
     with_classes,
 )
+from millrace.llm.shingle_blocks import blocks_of, census_of, shingles_of
 from millrace.llm.signature_tree import Pairs, Sets, candidate_pairs, similar_pairs
-from millrace.llm.tasks import PerWorker, portions, text_slices
-from millrace.llm.texts import binary_array, shingle_sets, split_words
 from millrace.operators.joins import anti_join, lookup, semi_join
 from millrace.storage.scratch import materialize
 
-_PORTION_BYTES = 16 * 2**20
-_SHARD_POSTINGS = 2**20
-_REPEATS_IN_PORTION = 3
+# In a tile a document takes up at least the room of so many shingles.
 _LEAST_WEIGHT = 512
-_FREQUENT = np.uint64(2**63)
-
-# Packed columns for one shard: shingles, ids and set sizes, or blocks and their members' ids.
-_PARCEL = pa.schema({"shard": pa.int64(), "columns": pa.list_(pa.binary())})
 
 
 def jaccard_classes(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.75,
+    count_links: bool = True,
     frequent_shingles: int = 2**19,
     tile_shingles: int = 2**20,
 ) -> DataFrame:
@@ -65,8 +53,10 @@ def jaccard_classes(
     differ, the one with the least hash counts. A row without an id links with nothing and has a
     null ``component_id``. Texts of any length are read whole, and no rows give no rows.
 
-    ``frequent_shingles`` bounds the broadcast table and ``tile_shingles`` the size of a tile.
-    Neither changes the result.
+    To count links, all different texts of a group must be compared. Without ``count_links`` there
+    is no ``n_links``, and a flood of near copies takes time only in proportion to its size.
+    ``frequent_shingles`` bounds the broadcast table and ``tile_shingles`` the size of a tile;
+    neither changes the result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -74,27 +64,26 @@ def jaccard_classes(
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
     texts = texts.withColumn("version", _version("text"))
 
-    census = materialize(_take_census(texts, width))
+    census = materialize(census_of(texts, width))
     rows = census.select(F.inline("documents"))
     items = _one_row_per_id(rows, "n_shingles", "fingerprint")
     items = items.unionByName(rows.where("id IS NULL").select(items.columns))
     distinct = materialize(representatives(items, "n_shingles"))
 
-    shards = int((rows.agg(F.sum("n_shingles")).first()[0] or 0) * (1 - least)) // _SHARD_POSTINGS
-    frequent = _frequent_table(census, frequent_shingles)
-    members = _join_blocks(texts.where("id IS NOT NULL"), frequent, width, least, shards + 1)
+    members = blocks_of(texts, census, width, least, frequent_shingles)
     members = members.join(distinct.drop("fingerprint"), "id")
     seats = _seats(members.join(_one_row_per_id(rows, "signature"), "id"), tile_shingles)
 
-    tile_pair = ("block", *TILE_PAIR)
-    promising = seats.groupBy(*tile_pair).applyInArrow(
-        lambda pair: _screen_tiles(pair, least), seats.drop("signature").schema.toNullable()
-    )
-    promising = promising.join(_one_row_per_id(texts, "text"), "id").groupBy(*tile_pair)
-    tallies = promising.applyInArrow(lambda pair: _join_tiles(pair, width, least), TALLY_SCHEMA)
-    return with_classes(items, distinct, tallies).select(
-        F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
-    )
+    tiles = F.col("tiles")
+    neighbours = F.array_distinct(F.array(*[F.pmod(F.col("tile") + n, tiles) for n in (-1, 0, 1)]))
+    partners = tiles_below(tiles) if count_links else neighbours
+    tallies = _join(deal_to_tile_pairs(seats, any_tile(tiles), partners), texts, width, least)
+    if not count_links and not (crowded := seats.where(tiles > 3)).isEmpty():
+        unsettled = _pairs_left(crowded, tallies, tile_shingles)
+        tallies = tallies.union(_join(unsettled, texts, width, least))
+
+    classes = with_classes(items, distinct, tallies).withColumnRenamed("id", "doc_id")
+    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -102,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
     Rows without an id all stay.
     """
-    classes = jaccard_classes(docs, width, threshold)
+    classes = jaccard_classes(docs, width, threshold, count_links=False)
     surplus = materialize(classes.where("doc_id != component_id").select("doc_id"))
     kept = anti_join(docs.select("doc_id", F.struct("*").alias("row")), surplus, ["doc_id"])
     ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
@@ -119,161 +108,17 @@ def _version(text: str) -> Column:
     return F.xxhash64(F.col(text).cast("string"))
 
 
-def _shingles(texts: pa.Array, width: int) -> Sets:
-    parts = [shingle_sets(split_words(texts[part]), width) for part in text_slices(texts)]
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-    return Sets(np.concatenate([tokens for tokens, _ in parts]), arrays.bounds_of(sizes))
-
-
-def _take_census(texts: DataFrame, width: int) -> DataFrame:
-    """Per portion of the corpus: its documents' sets in brief, and the shingles that recur."""
-
-    def take_census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, _PORTION_BYTES):
-            sets = _shingles(portion["text"], width)
-            sizes = np.diff(sets.bounds)
-            prints = [xxhash.xxh3_128_digest(s) for s in np.split(sets.tokens, sets.bounds[1:-1])]
-            documents = pa.record_batch(
-                {
-                    "id": portion["id"],
-                    "version": portion["version"],
-                    "n_shingles": sizes,
-                    "fingerprint": pa.array(prints, pa.binary(), mask=sizes == 0),
-                    "signature": binary_array(*sets.signatures()).cast(pa.binary()),
-                }
-            ).to_struct_array()
-            recurring = _recurring(sets, portion["id"].fill_null(0).to_numpy())
-            lists = [arrays.list_array(rows, [0, len(rows)]) for rows in (documents, recurring)]
-            yield pa.record_batch(lists, ["documents", "recurring"])
-
-    schema = """
-        documents array<struct<
-            id:bigint, version:bigint, n_shingles:bigint, fingerprint:binary, signature:binary>>,
-        recurring array<struct<shingle:bigint, holders:bigint, block:bigint>>
-    """
-    return texts.mapInArrow(take_census, schema)
-
-
-def _recurring(sets: Sets, ids: np.ndarray) -> pa.StructArray:
-    """The shingles that several of the sets hold, how many do, and the least of their ids."""
-    shingles, holders = np.unique(sets.tokens, return_counts=True)
-    shingles, holders = (column[holders >= _REPEATS_IN_PORTION] for column in (shingles, holders))
-    number = arrays.HashTable.of(shingles, np.arange(len(shingles))).get(sets.tokens)
-    least = np.full(len(shingles), np.iinfo(np.int64).max)
-    np.minimum.at(least, number[number >= 0], np.repeat(ids, np.diff(sets.bounds))[number >= 0])
-    columns = [shingles.view(np.int64), holders, least]
-    return pa.StructArray.from_arrays(columns, ["shingle", "holders", "block"])
-
-
 def _one_row_per_id(rows: DataFrame, *columns: str) -> DataFrame:
     first = F.min_by(F.struct(*columns), "version").alias("first")
     return rows.where("id IS NOT NULL").groupBy("id").agg(first).select("id", "first.*")
 
 
-class _FrequentShingles:
-    """The most frequent shingles, ranked from the rarest of them, and the block of each."""
-
-    def __init__(self, shingles: np.ndarray, blocks: np.ndarray):
-        self.ranks = arrays.HashTable.of(shingles, np.arange(len(shingles), dtype=np.int32))
-        self.blocks = blocks
-
-
-def _frequent_table(census: DataFrame, limit: int) -> PerWorker:
-    totals = census.select(F.inline("recurring")).groupBy("shingle")
-    totals = totals.agg(F.sum("holders").alias("holders"), F.min("block").alias("block"))
-    top = totals.orderBy(F.desc("holders"), "shingle").limit(limit).toArrow().sort_by("holders")
-    shingles = top["shingle"].to_numpy().view(np.uint64)
-    return PerWorker(census.sparkSession, _FrequentShingles, shingles, top["block"].to_numpy())
-
-
-def _join_blocks(
-    texts: DataFrame, frequent: PerWorker, width: int, least: Fraction, shards: int
-) -> DataFrame:
-    """Each ``id`` that has a prefix shingle in common with another, and its ``blocks``."""
-
-    def post_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, _PORTION_BYTES):
-            sets = _shingles(portion["text"], width)
-            prefixes, rows = _prefixes(sets, frequent.get(), least)
-            ids, sizes = portion["id"].to_numpy()[rows], sets.sizes(rows)
-            hot = prefixes >= _FREQUENT
-            blocks = frequent.get().blocks[prefixes[hot] - _FREQUENT]
-            blocks, members = _distinct_pairs(blocks, ids[hot])
-            keys = arrays.mix(prefixes[~hot])
-            yield from _parcels(arrays.mix(members.view(np.uint64)), shards, blocks, members)
-            yield from _parcels(keys, shards, keys, ids[~hot], sizes[~hot])
-
-    def name_blocks(shard: pa.Table) -> pa.Table:
-        parcels = _opened(shard)
-        memberships = [parcel for parcel in parcels if len(parcel) == 2]
-        if postings := [parcel for parcel in parcels if len(parcel) == 3]:
-            memberships.append(_group_holders(*_stacked(postings), least))
-        blocks, ids = _distinct_pairs(*_stacked(memberships))
-        by_member = _parcels(arrays.mix(ids.view(np.uint64)), shards, blocks, ids)
-        return pa.Table.from_batches(by_member, _PARCEL)
-
-    def list_blocks(shard: pa.Table) -> pa.Table:
-        blocks, ids = _distinct_pairs(*_stacked(_opened(shard)))
-        bounds = arrays.run_bounds(ids)
-        return pa.table({"id": ids[bounds[:-1]], "blocks": arrays.list_array(blocks, bounds)})
-
-    schema = from_arrow_schema(_PARCEL)
-    by_shingle = texts.mapInArrow(post_prefixes, schema).groupBy("shard")
-    by_member = by_shingle.applyInArrow(name_blocks, schema).groupBy("shard")
-    return by_member.applyInArrow(list_blocks, "id bigint, blocks array<bigint>")
-
-
-def _prefixes(
-    sets: Sets, frequent: _FrequentShingles, least: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """So many of each set's first shingles that any similar set holds one, and their rows."""
-    ranks = frequent.ranks.get(sets.tokens)
-    tokens = np.where(ranks < 0, sets.tokens, ranks.astype(np.uint64) | _FREQUENT)
-    tokens, bounds = arrays.distinct_per_row(tokens, sets.bounds)
-    sizes = np.diff(bounds)
-    must_share = -(-sizes * least.numerator // least.denominator)
-    lengths = np.minimum(sizes - must_share + 1, sizes)
-    return tokens[arrays.ranges(bounds[:-1], lengths)], arrays.owners(lengths)
-
-
-def _distinct_pairs(blocks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((blocks, ids))
-    order = order[arrays.changes(blocks[order]) | arrays.changes(ids[order])]
-    return blocks[order], ids[order]
-
-
-def _parcels(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each shard, with the packed part of ``columns`` that ``hashes`` sends there."""
-    order = np.argsort(hashes)
-    if parts := arrays.shard_slices(hashes[order], shards):
-        packed = [[arrays.pack(c[order[part]]) for c in columns] for part in parts.values()]
-        yield pa.record_batch([list(parts), packed], _PARCEL)
-
-
-def _opened(shard: pa.Table) -> list[list[np.ndarray]]:
-    return [list(map(arrays.unpack, parcel)) for parcel in shard["columns"].to_pylist()]
-
-
-def _stacked(parcels: list) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*parcels)]
-
-
-def _group_holders(
-    keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, least: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """Group the holders of each shingle, parting them at gaps in size that no link can span."""
-    order = np.lexsort((sizes, keys))
-    keys, ids, sizes = keys[order], ids[order], sizes[order]
-    opens = arrays.changes(keys)
-    opens[1:] |= sizes[:-1] * least.denominator < sizes[1:] * least.numerator
-    starts = np.flatnonzero(opens)
-    counts = np.diff(starts, append=len(ids))
-    in_company = np.repeat(counts > 1, counts)
-    return np.repeat(np.minimum.reduceat(ids, starts), counts)[in_company], ids[in_company]
+def _weight() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
 
 
 def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """A row for each member and pair of tiles that it is in, with its ``earlier`` blocks.
+    """A row per member and ``block``, with the block's ``tiles`` and the member's ``earlier`` ones.
 
     A pair belongs to the first block in which it meets. So a block is spare if all its members
     have the same, earlier first block.
@@ -281,15 +126,46 @@ def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
     seats = materialize(members).withColumn("block", F.explode("blocks"))
     first = F.array_min("blocks")
     is_spare = (F.min(first) == F.max(first)) & (F.max(first) < F.col("block"))
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     blocks = seats.groupBy("block").agg(
-        F.least(F.ceil(weight / tile_shingles), F.count("*")).alias("tiles"),
+        F.least(F.ceil(_weight() / tile_shingles), F.count("*")).alias("tiles"),
         ((F.count("*") > 1) & ~is_spare).alias("wanted"),
     )
     seats = lookup(seats, blocks.where("wanted").drop("wanted"), ["block"], "inner")
     earlier = F.filter("blocks", lambda block: block < F.col("block"))
-    seats = seats.withColumn("earlier", earlier).drop("blocks")
-    return deal_to_tile_pairs(seats, F.col("tiles")).drop("tiles")
+    return seats.withColumn("earlier", earlier).drop("blocks")
+
+
+def _pairs_left(seats: DataFrame, tallies: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal blocks anew once neighbouring tiles have met, sparing each block's largest class.
+
+    That class is connected already, so its tiles meet only those of the block's other members.
+    """
+    seats = lookup(seats, roots_of(tallies), ["id"]).withColumn("root", F.coalesce("root", "id"))
+    classes = seats.groupBy("block", "root").agg(_weight().alias("weight"))
+    blocks = classes.groupBy("block").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("open_tiles"),
+    )
+    seats = lookup(seats, blocks.where("open_tiles > 0"), ["block"], "inner")
+    tiles, is_open = F.col("tiles"), F.col("root") != F.col("largest")
+    open_tiles = F.least("open_tiles", tiles)
+    return deal_to_tile_pairs(
+        seats,
+        F.when(is_open, any_tile(open_tiles)).otherwise(open_tiles + any_tile(tiles)),
+        tiles_below(F.when(is_open, open_tiles + tiles).otherwise(open_tiles)),
+    )
+
+
+def _join(seats: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """The tallies of all pairs of tiles. Only seats that pass the screen are given their texts."""
+    tile_pair = ("block", *TILE_PAIR)
+    seats = seats.select(*tile_pair, "tile", "id", "copies", "earlier", "n_shingles", "signature")
+    promising = seats.groupBy(*tile_pair).applyInArrow(
+        lambda pair: _screen_tiles(pair, least), seats.drop("signature").schema.toNullable()
+    )
+    pairs = promising.join(_one_row_per_id(texts, "text"), "id").groupBy(*tile_pair)
+    tallies = pairs.applyInArrow(lambda pair: _join_tiles(pair, width, least), TALLY_SCHEMA)
+    return materialize(tallies)
 
 
 def _screen_tiles(pair: pa.Table, least: Fraction) -> pa.Table:
@@ -302,7 +178,7 @@ def _screen_tiles(pair: pa.Table, least: Fraction) -> pa.Table:
 
 
 def _join_tiles(pair: pa.Table, width: int, least: Fraction) -> pa.Table:
-    sets, tally = _shingles(pair["text"].combine_chunks(), width), LinkTally(pair)
+    sets, tally = shingles_of(pair["text"].combine_chunks(), width), LinkTally(pair)
     for a, b in _first_meetings(pair, similar_pairs(sets, *tile_sides(pair), least)):
         tally.add(a, b)
     return tally.table()
@@ -313,7 +189,7 @@ def _first_meetings(pair: pa.Table, batches: Pairs) -> Pairs:
     visited = None
     for a, b in (batch for batch in batches if len(batch[0])):
         if visited is None:
-            earlier, rows = Sets(*arrays.ragged(pair["earlier"])), np.arange(len(pair))
+            earlier, rows = Sets(*ragged(pair["earlier"])), np.arange(len(pair))
             visited = earlier.bitmaps(rows, earlier.shared_tokens(rows, rows))
         is_new = ~(visited[a] & visited[b]).any(axis=1)
         yield a[is_new], b[is_new]

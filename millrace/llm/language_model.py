@@ -7,7 +7,7 @@ deleted from the counts, and expectation-maximisation fits the weights to that p
 
 The model is never gathered anywhere. The corpus is cut into blocks and the n-grams into shards.
 Each block sends each shard its distinct n-grams with their counts, and gets the corpus's counts
-back in the same order. So even the most frequent n-gram travels only once per block.
+back. So even the most frequent n-gram travels only once per block.
 """
 
 from collections.abc import Iterator
@@ -16,13 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from millrace.errors import NotConverged
 from millrace.llm import arrays
+from millrace.llm.exchange import PARCELS, Exchange, address_of, received
 from millrace.llm.tasks import portions
 from millrace.llm.texts import split_words
+from millrace.operators.ordered import number_rows
 from millrace.storage.scratch import materialize
 
 _BLOCK_BYTES = 12 * 2**20
@@ -30,7 +32,7 @@ _SHARD_NGRAMS = 2**21
 _STEP_TOKENS = 2**17
 
 # What a block's texts are for.
-_SCORED_ONLY, _RETAINED, _DELETED = range(3)
+_ROLES = _DELETED, _RETAINED, _SCORED_ONLY = range(3)
 
 # The hashes that stand for the end of a text, and for what precedes its first token.
 _END, _START = arrays.mix(np.array([1, 2], np.uint64))
@@ -42,8 +44,6 @@ _EM_TOLERANCE = 1e-7
 _MAX_EM_STEPS = 10_000
 
 _BLOCKS = "role bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, tokens binary"
-_REQUESTS = "shard bigint, block bigint, role bigint, ngrams binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, retained binary, words bigint"
 _SCORES = """
     doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, base_score double, score double
 """
@@ -74,23 +74,30 @@ def score_texts(
     is_deleted = F.pmod(F.xxhash64(text), F.lit(deleted_one_in)) == 0
     role = F.when(train & is_deleted, _DELETED).when(train, _RETAINED).otherwise(_SCORED_ONLY)
     texts = docs.select(F.col("doc_id").cast("bigint"), text, role.alias("role"))
-    blocks = texts.mapInArrow(_cut_blocks, _BLOCKS)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-    sizes = np.zeros((3, 2), np.int64)
-    lengths = blocks.select("role", F.explode("lengths").alias("length")).groupBy("role")
-    for number, *totals in lengths.agg(F.sum("length"), F.count("*")).collect():
-        sizes[number] = totals
-    shards = int(sizes[:, 0].sum()) * order // _SHARD_NGRAMS + 1
-
-    requests = blocks.mapInArrow(lambda batches: _request(batches, order, shards), _REQUESTS)
-    answers = materialize(requests.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+    blocks = _numbered_blocks(texts)
+
+    sizes = np.zeros((len(_ROLES), 3), np.int64)
+    by_role = blocks.select("role", F.posexplode("lengths")).groupBy("role")
+    for row in by_role.agg(F.sum("col"), F.count("*"), F.count_if(F.col("pos") == 0)).collect():
+        sizes[row.role] = row[1:]
+    tokens, text_counts, block_counts = sizes.T.tolist()
+    to_shards = Exchange(sum(tokens) * order // _SHARD_NGRAMS + 1)
+    to_blocks = Exchange(sum(block_counts))
+
+    requests = blocks.mapInArrow(lambda batches: _request(batches, order, to_shards), PARCELS)
+    answers = to_shards.deliver(requests).applyInArrow(
+        lambda shard: _answer(shard, to_blocks), f"{PARCELS}, words bigint"
+    )
+    answers = materialize(answers)
     words = answers.agg(F.sum("words")).first()[0] or 0
-    retained = _Totals(*sizes[_RETAINED].tolist(), words)
-    trained = _Totals(*(sizes[_RETAINED] + sizes[_DELETED]).tolist(), words)
-
-    weights = fit_weights(*_deleted_events(blocks, answers, retained, order))
-    scores = _by_block(blocks, answers.drop("retained")).applyInArrow(
+    retained = _Totals(tokens[_RETAINED], text_counts[_RETAINED], words)
+    trained = _Totals(sum(tokens[:_SCORED_ONLY]), sum(text_counts[:_SCORED_ONLY]), words)
+
+    deleted = blocks.where(F.col("role") == _DELETED).groupBy("block")
+    deleted = deleted.cogroup(to_blocks.deliver(answers, below=block_counts[_DELETED]))
+    weights = fit_weights(*_deleted_events(deleted, retained, order))
+    answered = blocks.groupBy("block").cogroup(to_blocks.deliver(answers))
+    scores = answered.applyInArrow(
         lambda block, replies: _score(_Block.of(block), replies, trained, weights), _SCORES
     )
     scores = scores.withColumn("train_tokens", F.lit(trained.tokens).cast("bigint"))
@@ -132,10 +139,12 @@ class _Block:
             keys[k] = arrays.mix(contexts * arrays.GOLDEN + self.tokens) << 1
         return keys
 
-    def counts(self, order: int, replies: pa.Table, column: str) -> Iterator[tuple]:
+    def counts(self, order: int, replies: pa.Table, retained_only: bool) -> Iterator[tuple]:
         """For a few texts at a time: the answered counts of their n-grams, and their bounds."""
-        packed = replies.sort_by("shard")[column].to_pylist()
-        answered = np.concatenate([arrays.unpack(part) for part in packed])
+        places, total, retained = received(replies)
+        answered = np.empty_like(total)
+        answered[places] = retained if retained_only else total
+        del places, total, retained
         counts = answered[_ranks(self.ngrams(order).ravel())].reshape(order, -1)
         for texts in arrays.slices(np.diff(self.bounds), _STEP_TOKENS):
             bounds = self.bounds[texts.start : texts.stop + 1]
@@ -157,6 +166,14 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _numbered_blocks(texts: DataFrame) -> DataFrame:
+    """The stored blocks, numbered from 0 in the order of their roles."""
+    blocks = texts.mapInArrow(_cut_blocks, _BLOCKS)
+    blocks = materialize(blocks.withColumn("id", F.monotonically_increasing_id()))
+    numbers = number_rows(blocks.select("role", "id"), ["role", "id"], "number")
+    return blocks.join(materialize(numbers.selectExpr("id", "number - 1 AS block")), "id")
+
+
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, _BLOCK_BYTES):
         for role in sorted(portion["role"].unique().to_pylist()):
@@ -175,50 +192,25 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _request(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int
+    batches: Iterator[pa.RecordBatch], order: int, to_shards: Exchange
 ) -> Iterator[pa.RecordBatch]:
+    """Send each distinct n-gram of a block with its count, its place and who is asking."""
     for block in (_Block.of(batch[n : n + 1]) for batch in batches for n in range(len(batch))):
         ngrams, counts = np.unique(block.ngrams(order), return_counts=True)
-        counts *= block.role != _SCORED_ONLY
-        parts = arrays.shard_slices(ngrams, shards)
-        yield pa.record_batch(
-            {
-                "shard": list(parts),
-                "block": [block.number] * len(parts),
-                "role": [block.role] * len(parts),
-                "ngrams": [arrays.pack(ngrams[part]) for part in parts.values()],
-                "counts": [arrays.pack(counts[part]) for part in parts.values()],
-            }
-        )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up a shard's counts. Its number of distinct training words goes in the first answer."""
-    ngrams = [arrays.unpack(part, np.uint64) for part in requests["ngrams"].to_pylist()]
-    sizes, ngrams = list(map(len, ngrams)), np.concatenate(ngrams)
-    counts = np.concatenate([arrays.unpack(part) for part in requests["counts"].to_pylist()])
-    roles, ranks = requests["role"].to_numpy(), _ranks(ngrams)
-    total = np.bincount(ranks, counts)
-    retained = np.bincount(ranks, counts * np.repeat(roles == _RETAINED, sizes))
-    words = np.count_nonzero(np.bincount(ranks[(ngrams & 1 == 1) & (counts > 0)]))
-    asked = np.split(ranks, np.cumsum(sizes)[:-1])
-    to_deleted = [
-        arrays.pack(retained[part]) if role == _DELETED else None
-        for part, role in zip(asked, roles)
-    ]
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "counts": [arrays.pack(total[part]) for part in asked],
-            "retained": pa.array(to_deleted, pa.binary()),
-            "words": [words] + [0] * (len(requests) - 1),
-        }
-    )
+        sender = np.broadcast_to(block.number * len(_ROLES) + block.role, len(ngrams))
+        columns = (ngrams, counts, np.arange(len(ngrams)), sender)
+        yield from to_shards.send(block.number, to_shards.shard_of(ngrams), *columns).to_batches()
 
 
-def _by_block(blocks: DataFrame, answers: DataFrame):
-    return blocks.groupBy("block").cogroup(answers.drop("words").groupBy("block"))
+def _answer(shard: pa.Table, to_blocks: Exchange) -> pa.Table:
+    """Add up a shard's counts. Its number of distinct training words goes in the first answer."""
+    ngrams, counts, places, senders = received(shard)
+    (blocks, roles), ranks = np.divmod(senders.astype(np.int32), len(_ROLES)), _ranks(ngrams)
+    total = np.bincount(ranks, counts * (roles != _SCORED_ONLY))
+    retained = np.bincount(ranks, counts * (roles == _RETAINED))[ranks] * (roles == _DELETED)
+    answers = to_blocks.send(address_of(shard), blocks, places, total[ranks], retained)
+    words = np.count_nonzero(total[np.flatnonzero(np.bincount(ranks[ngrams & 1 == 1]))])
+    return answers.append_column("words", [[words] + [0] * (len(answers) - 1)])
 
 
 def _estimates(
@@ -241,7 +233,7 @@ def _estimates(
 
 
 def _deleted_events(
-    blocks: DataFrame, answers: DataFrame, retained: _Totals, order: int
+    deleted: PandasCogroupedOps, retained: _Totals, order: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All deleted tokens as a histogram: buckets, estimates from the retained counts, and tallies.
 
@@ -251,15 +243,14 @@ def _deleted_events(
 
     def tally(block: pa.Table, replies: pa.Table) -> pa.Table:
         cells = []
-        for counts, bounds in _Block.of(block).counts(order, replies, "retained"):
+        for counts, bounds in _Block.of(block).counts(order, replies, retained_only=True):
             buckets, estimates = _estimates(counts, bounds, retained)
             octaves = -np.log2(estimates[1:], out=np.zeros(counts.shape), where=counts > 0)
             levels = np.rint(octaves * _STEPS_PER_OCTAVE).astype(np.int64) + (counts > 0)
             cells.append(np.ravel_multi_index([buckets, *levels], shape))
         return pa.table(list(np.unique(np.concatenate(cells), return_counts=True)), ["cell", "n"])
 
-    deleted = blocks.where(F.col("role") == _DELETED), answers.where("retained IS NOT NULL")
-    cells = _by_block(*deleted).applyInArrow(tally, "cell bigint, n bigint")
+    cells = deleted.applyInArrow(tally, "cell bigint, n bigint")
     cells = cells.groupBy("cell").sum("n").toArrow().sort_by("cell")
     buckets, *levels = np.unravel_index(cells[0].to_numpy(), shape)
     estimates = [(level > 0) * 2.0 ** ((1 - level) / _STEPS_PER_OCTAVE) for level in levels]
@@ -289,7 +280,7 @@ def fit_weights(buckets: np.ndarray, estimates: np.ndarray, tallies: np.ndarray)
 
 def _score(block: _Block, replies: pa.Table, totals: _Totals, weights: np.ndarray) -> pa.Table:
     sums = []
-    for counts, bounds in block.counts(len(weights) - 1, replies, "counts"):
+    for counts, bounds in block.counts(len(weights) - 1, replies, retained_only=False):
         buckets, estimates = _estimates(counts, bounds, totals)
         base = (counts[0] + _ADDED_COUNT) / (totals.tokens + _ADDED_COUNT * (totals.words + 1))
         mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights, estimates))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from millrace.operators.graph import star_forest
 from millrace.operators.joins import lookup
-from millrace.storage.scratch import materialize
 
 TALLY_SCHEMA = "id bigint, root bigint, links bigint"
 TILE_PAIR = ("low_tile", "high_tile")
@@ -25,10 +24,19 @@ def representatives(items: DataFrame, *shared: str) -> DataFrame:
     )
 
 
-def deal_to_tile_pairs(items: DataFrame, tiles: Column) -> DataFrame:
-    """Put each item in one of its group's ``tiles``, and repeat it for each tile it must meet."""
-    placed = items.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
+def any_tile(tiles: Column) -> Column:
+    """One of so many tiles, chosen by the hash of ``id``."""
+    return F.pmod(F.xxhash64("id"), tiles)
+
+
+def tiles_below(count: Column) -> Column:
+    """The first ``count`` tiles; it must be positive."""
+    return F.sequence(F.lit(0).cast("bigint"), count - 1)
+
+
+def deal_to_tile_pairs(items: DataFrame, tile: Column, partners: Column) -> DataFrame:
+    """Put each item in its ``tile``, and repeat it for each of the tiles that it must meet."""
+    paired = items.withColumn("tile", tile).withColumn("other", F.explode(partners))
     ends = (F.least("tile", "other"), F.greatest("tile", "other"))
     return paired.withColumns(dict(zip(TILE_PAIR, ends))).drop("other")
 
@@ -70,12 +78,15 @@ class LinkTally:
         return pa.table(list(columns), ["id", "root", "links"])
 
 
+def roots_of(tallies: DataFrame) -> DataFrame:
+    """The least id that each linked ``id`` reaches, as ``root``, unless it is that id itself."""
+    return star_forest(tallies.select("id", "root")).toDF("id", "root")
+
+
 def with_classes(items: DataFrame, distinct: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to ``items``, from their representatives' tallies."""
-    tallies = materialize(tallies)
-    roots = star_forest(tallies.select("id", "root")).toDF("id", "root")
     facts = distinct.select("id", "fingerprint", (F.col("copies") - 1).alias("links"))
-    for more in (tallies.select("id", "links"), roots):
+    for more in (tallies.select("id", "links"), roots_of(tallies)):
         facts = facts.unionByName(more, allowMissingColumns=True)
     classes = facts.groupBy("id").agg(
         F.max("fingerprint").alias("fingerprint"),

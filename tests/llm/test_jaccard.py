@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.llm import jobs, jobs_sql, signature_tree
+from millrace.llm import exchange, jaccard, jobs, jobs_sql, shingle_blocks, signature_tree
 from millrace.llm.arrays import bounds_of
 from millrace.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tests.llm.support import (
@@ -124,6 +124,27 @@ def test_classes_and_links_equal_those_of_all_pairs(table, texts, options):
     assert_rows(found, brute_force(texts, options.get("width", 5), threshold))
 
 
+def test_classes_alone_are_the_same_with_small_tiles_and_relays(table, texts, monkeypatch):
+    monkeypatch.setattr(shingle_blocks, "_SHARD_POSTINGS", 3000)
+    monkeypatch.setattr(exchange, "_FAN_OUT", 4)
+    found = jaccard_classes(table(DOCS, *texts.items()), count_links=False, tile_shingles=1500)
+    assert_rows(found, [row[:3] for row in brute_force(texts)])
+
+
+def test_a_flood_of_near_copies_is_not_compared_in_all_pairs(table, monkeypatch):
+    template, dealt, join = prose(random.Random(0), 100), [], jaccard._join
+
+    def counting(seats, *rest):
+        dealt.append(seats.count())
+        return join(seats, *rest)
+
+    monkeypatch.setattr(jaccard, "_join", counting)
+    docs = table(DOCS, *[(n, f"{template} page {n}") for n in range(3000)])
+    found = jaccard_classes(docs, count_links=False, tile_shingles=512 * 60)
+    assert_rows(found.groupBy("component_id").count(), [(0, 3000)])
+    assert sum(dealt) <= 3 * 3000
+
+
 def test_null_and_repeated_ids_and_clashing_columns(table):
     rows = [(1, "a b"), (1, "a b"), (2, "A b"), (None, "a b"), (None, "a b"), (3, None), (3, None)]
     rows += [(4, "this one"), (4, "or that")]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import jobs, language_model
+from millrace.llm import exchange, jobs, language_model
 from millrace.llm.language_model import fit_weights, score_texts
 from tests.llm.support import DOCS, ODD_TEXTS, column_by_id, prose, words_of
 from tests.support import assert_rows
@@ -68,6 +68,7 @@ def test_scores_over_many_blocks_and_shards_with_odd_rows(table, monkeypatch, fi
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 3000)
     monkeypatch.setattr(language_model, "_SHARD_NGRAMS", 3000)
     monkeypatch.setattr(language_model, "_STEP_TOKENS", 100)
+    monkeypatch.setattr(exchange, "_FAN_OUT", 6)
     generator = random.Random(0)
     texts = [prose(generator, generator.randint(1, 60)) for _ in range(200)]
     texts += ODD_TEXTS * 2 + [prose(generator, 5000), "ba " * 2000] + [texts[1]] * 50
