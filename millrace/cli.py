@@ -28,10 +28,10 @@ _READERS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[ModuleType] = (plans, streaming)) -> dict[str, Job]:
     """The entry points by name: the public functions of a session and a folder of tables."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             jobs |= {name: value for name, value in vars(module).items() if _is_job(value, module)}
@@ -45,9 +45,9 @@ def _is_job(value: object, module: ModuleType) -> bool:
     return takes_tables and not value.__name__.startswith(("_", "read_"))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 if it fails a check or lacks its source."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     options = parser.parse_intermixed_args(argv)
     job = jobs[options.job]
