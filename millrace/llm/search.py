@@ -4,6 +4,9 @@ A shard is the run of index segments that one task reads. It is searched by :mod
 document frequencies and mean length of the whole corpus, so scores are comparable across shards
 and the best of the shards' lists are the true top k. The index never moves: the queries are sent
 to it, in blocks of bounded size.
+
+Documents of like size share a shard, which makes the block maxima tight. The shards of the longest
+documents are searched first, and each query's k-th score there is its floor in all the others.
 """
 
 from collections.abc import Iterator
@@ -15,21 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays, wand
-from millrace.llm.tasks import PerWorker, map_texts, portions
+from millrace.llm.tasks import PerWorker, map_texts
 from millrace.llm.texts import split_words
+from millrace.operators.cleaning import split_by
 from millrace.storage import files
 from millrace.storage.scratch import materialize, new_folder
 
-_PORTION_BYTES = 32 * 2**20
+_SHARD_BYTES = 32 * 2**20
+_DOC_BYTES = 256
+_LEADING_SHARE = 0.2
 _SHARDS_PER_MERGE = 1024
 _HITS = "query_id bigint, rank bigint, doc_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The ``segments``, the ``terms`` with their numbers of holders, and the ranking function."""
+    """The segments to search first and the rest, the terms' holders, and the ranking function."""
 
-    segments: DataFrame
+    leading: DataFrame
+    others: DataFrame
     terms: DataFrame
     ranking: wand.Bm25
 
@@ -54,15 +61,22 @@ class SearchIndex:
         folder = new_folder(spark, "hits")
         files.make_temporary_folder(spark, folder)
         for block in range(blocks):
-            shared = self._broadcast(asked.where(F.col("block") == block))
-            _merge(self._search_shards(shared, k), k).write.parquet(folder, mode="append")
+            ids, parts = self._read_block(asked.where(F.col("block") == block))
+            shared, floors = PerWorker(spark, wand.Queries, *parts), np.zeros(len(ids))
+            first = self._search_shards(self.leading, shared, ids, floors, k)
+            first = materialize(_merge(first, k))
+            full = first.where(F.size("hits") == k)
+            reached = full.select("query_id", -F.col("hits")[k - 1]["loss"]).toArrow()
+            floors[np.searchsorted(ids, reached[0].to_numpy())] = reached[1].to_numpy()
+            rest = self._search_shards(self.others, shared, ids, floors, k)
+            _ranked(_merge(rest.union(first), k)).write.parquet(folder, mode="append")
             shared.release()
         return spark.read.schema(_HITS).parquet(folder)
 
-    def _broadcast(self, block: DataFrame) -> PerWorker:
-        """One block of queries, less the words that no document holds."""
+    def _read_block(self, block: DataFrame) -> tuple[np.ndarray, tuple]:
+        """The sorted ids of some queries and their terms, less those that no document holds."""
         words = block.select(F.explode("terms").alias("term")).distinct()
-        known = self.terms.join(words, "term").toArrow()
+        known = self.terms.join(words, "term").toArrow().sort_by([("holders", "descending")])
         vocabulary = known["term"].to_numpy().view(np.uint64)
         rows = block.select("query_id", "terms").toArrow().sort_by("query_id")
         hashes, bounds = arrays.ragged(rows["terms"])
@@ -73,25 +87,26 @@ class SearchIndex:
         terms = arrays.HashTable.of(vocabulary, numbers).get(hashes.view(np.uint64))
         terms, bounds = terms[terms >= 0], arrays.bounds_of(arrays.row_sums(terms >= 0, bounds))
         parts = (vocabulary, self.ranking.idf(known["holders"].to_numpy()), terms, bounds)
-        return PerWorker(block.sparkSession, _open_block, ids[arrays.changes(ids)], parts)
+        return ids[arrays.changes(ids)], parts
 
-    def _search_shards(self, shared: PerWorker, k: int) -> DataFrame:
+    def _search_shards(
+        self, segments: DataFrame, shared: PerWorker, ids: np.ndarray, floors: np.ndarray, k: int
+    ) -> DataFrame:
         """Per query and shard, the ``hits`` as structs that sort best first."""
         ranking = self.ranking
 
         def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_ids, queries = shared.get()
-            best = wand.TopK(len(query_ids), k)
+            queries, best = shared.get(), wand.TopK(floors, k)
             for stored in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
                 wand.Segment(stored, queries, ranking).search(queries, best)
             found = best.scores > 0
             columns = [-best.scores[found], best.doc_ids[found]]
             hits = pa.StructArray.from_arrays(columns, ["loss", "doc_id"])
             hits = arrays.list_array(hits, arrays.bounds_of(found.sum(axis=1)))
-            yield pa.record_batch({"query_id": query_ids, "hits": hits}).filter(found[:, 0])
+            yield pa.record_batch({"query_id": ids, "hits": hits}).filter(found[:, 0])
 
         schema = "query_id bigint, hits array<struct<loss:double, doc_id:bigint>>"
-        return self.segments.mapInArrow(search_shard, schema)
+        return segments.mapInArrow(search_shard, schema)
 
 
 def build_index(docs: DataFrame, k1: float = 1.2, b: float = 0.75) -> SearchIndex:
@@ -102,23 +117,30 @@ def build_index(docs: DataFrame, k1: float = 1.2, b: float = 0.75) -> SearchInde
     an index that finds nothing.
     """
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, _PORTION_BYTES):
-            words = split_words(portion["text"])
-            yield from wand.build_segments(portion["doc_id"].to_numpy(), words)
+    def index(shard: pa.Table) -> pa.Table:
+        words = split_words(shard["text"].combine_chunks())
+        segments = pa.Table.from_batches(wand.build_segments(shard["doc_id"].to_numpy(), words))
+        return segments.append_column("octave", pa.repeat(shard["octave"][0], len(segments)))
 
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _DOC_BYTES
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    segments = materialize(texts.dropna(subset="doc_id").mapInArrow(index, wand.SEGMENT_SCHEMA))
+    texts = texts.dropna(subset="doc_id").withColumn("octave", F.floor(F.log2(size)))
+    volumes = np.zeros(32, np.int64)
+    for octave, volume in texts.groupBy("octave").agg(F.sum(size)).collect():
+        volumes[octave] = volume
+    shards = F.lit((volumes // _SHARD_BYTES + 1).tolist())[F.col("octave")]
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), shards))
+    schema = f"{wand.SEGMENT_SCHEMA}, octave bigint"
+    segments = materialize(texts.groupBy("octave", "shard").applyInArrow(index, schema), "octave")
+
     lists = segments.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
     terms = materialize(lists.groupBy("term").agg(F.sum("holders").alias("holders")))
     lengths = segments.select(F.explode("lengths").alias("length"))
     documents, words = lengths.agg(F.count("*"), F.sum("length")).first()
     mean_length = words / documents if words else 1.0
-    return SearchIndex(segments, terms, wand.Bm25(documents, mean_length, k1, b))
-
-
-def _open_block(query_ids: np.ndarray, parts: tuple) -> tuple[np.ndarray, wand.Queries]:
-    return query_ids, wand.Queries(*parts)
+    first_octave = np.searchsorted(volumes.cumsum(), (1 - _LEADING_SHARE) * volumes.sum())
+    leading, others = split_by(segments, F.col("octave") >= int(first_octave))
+    return SearchIndex(leading, others, terms, wand.Bm25(documents, mean_length, k1, b))
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -136,7 +158,10 @@ def _merge(lists: DataFrame, k: int) -> DataFrame:
     """Merge the shards' lists in two steps, so that no row gathers those of all shards."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
     lists = lists.withColumn("group", F.floor(F.spark_partition_id() / _SHARDS_PER_MERGE))
-    merged = lists.groupBy("query_id", "group").agg(best).groupBy("query_id").agg(best)
+    return lists.groupBy("query_id", "group").agg(best).groupBy("query_id").agg(best)
+
+
+def _ranked(merged: DataFrame) -> DataFrame:
     return merged.select("query_id", F.posexplode("hits")).select(
         "query_id",
         (F.col("pos") + 1).cast("bigint").alias("rank"),

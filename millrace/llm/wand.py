@@ -3,15 +3,15 @@
 The pruning rule is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes"
 (2011): a document is scored only if the upper bounds of the query's posting lists at that document
 add up to the query's threshold, the k-th best score so far. Queries here are whole documents with
-hundreds of terms, so the cursors move a window of documents at a time and for a batch of queries
-together, rather than one posting at a time:
+hundreds of terms, so the lists are not walked one posting at a time. The pivots of a whole segment
+are found together, for a batch of queries:
 
 1. A query skips the segment if the maxima of its lists fall short.
 2. The long lists are cut into blocks at common document boundaries, each with its maximum. In a
    short list every posting is a block of its own. A pivot is a document at which these reach the
    threshold.
-3. The long lists are read only for the queries with a pivot in the window. The thresholds then
-   rise, and prune the next window.
+3. The long lists are read only at the pivots, the most promising first. The threshold rises as
+   they are scored, and prunes the pivots that are left.
 """
 
 from collections.abc import Iterator
@@ -28,17 +28,24 @@ SEGMENT_SCHEMA = """
     postings binary, frequencies binary
 """
 
-_SEGMENT_DOCS = 2048
+_SEGMENT_DOCS = 4096
 _SEGMENT_WORDS = 2**21
 _PROFILE_WIDTH = 64
-_BLOCK_DOCS = 8
-_WINDOW_DOCS = 256
 _BATCH_QUERIES = 256
 _STEP_POSTINGS = 2**16
 
-# A list counts as long if it serves more than one in so many pairs of a query and a document.
-_LONG_ONE_IN = 600
-_MAX_LONG_LISTS = 2048
+# A block's maxima say little once its documents have much more than the mean length together.
+_BLOCK_LENGTH = 1.5
+_MAX_BLOCK_DOCS = 16
+_MANY_PIVOTS = 0.01
+
+# A list counts as long if it serves more than one in so many pairs of a query and a block.
+_LONG_ONE_IN = 1500
+_MAX_LONG_LISTS = 4096
+_MAX_LONG_CELLS = 2**22
+
+# Covers the rounding of the bounds, which are added up in single precision.
+_ROUNDING = 1.001
 
 # Weights are multiples of this, so their sums are exact in any order and ties are true ties.
 _GRAIN = 2.0**-30
@@ -46,10 +53,8 @@ _GRAIN = 2.0**-30
 
 def build_segments(doc_ids: np.ndarray, words: Words) -> Iterator[pa.RecordBatch]:
     """Index some documents. Like ones share a segment and the longest come first, for pruning."""
-    for cluster in _clusters(_profiles(words), np.arange(len(doc_ids))):
-        cluster = cluster[np.argsort(-words.counts[cluster], kind="stable")]
-        for part in arrays.slices(words.counts[cluster], _SEGMENT_WORDS):
-            yield _invert(doc_ids, words, cluster[part])
+    for cluster in _clusters(_profiles(words), words.counts, np.arange(len(doc_ids))):
+        yield _invert(doc_ids, words, cluster[np.argsort(-words.counts[cluster], kind="stable")])
 
 
 def _profiles(words: Words) -> np.ndarray:
@@ -60,15 +65,15 @@ def _profiles(words: Words) -> np.ndarray:
     return np.sqrt(counts.reshape(-1, _PROFILE_WIDTH) / np.maximum(words.counts, 1)[:, None])
 
 
-def _clusters(profiles: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+def _clusters(profiles: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     """Split ``rows`` across their main axis until every part fits in a segment."""
-    if len(rows) <= _SEGMENT_DOCS:
+    if len(rows) == 1 or (len(rows) <= _SEGMENT_DOCS and lengths[rows].sum() <= _SEGMENT_WORDS):
         return [rows]
     centred = profiles[rows] - profiles[rows].mean(axis=0)
     along = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-    cut = np.clip(np.count_nonzero(along < 0), len(rows) // 8, len(rows) * 7 // 8)
+    cut = np.clip(np.count_nonzero(along < 0), len(rows) // 8 + 1, len(rows) * 7 // 8)
     front, back = np.split(rows[np.argsort(along)], [cut])
-    return _clusters(profiles, front) + _clusters(profiles, back)
+    return _clusters(profiles, lengths, front) + _clusters(profiles, lengths, back)
 
 
 def _invert(doc_ids: np.ndarray, words: Words, rows: np.ndarray) -> pa.RecordBatch:
@@ -122,110 +127,147 @@ class Queries:
 
 
 class TopK:
-    """Each query's best documents so far. Of equal scores, the least id is best."""
+    """Each query's best documents so far, of those that reach its floor; least ids win ties."""
 
-    def __init__(self, queries: int, k: int):
-        self.scores = np.zeros((queries, k))
-        self.doc_ids = np.zeros((queries, k), np.int64)
-        self.scored = 0
-
-    def thresholds(self, queries: np.ndarray) -> np.ndarray:
-        """The score that a document needs to have a chance."""
-        return np.maximum(self.scores[queries, -1], _GRAIN)
+    def __init__(self, floors: np.ndarray, k: int):
+        self.thresholds = np.maximum(floors, _GRAIN)
+        self.scores = np.zeros((len(floors), k))
+        self.doc_ids = np.zeros((len(floors), k), np.int64)
+        self.k, self.offers = k, 0
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
-        """Take in the ``scores`` of some queries (rows) for some documents (columns)."""
-        self.scored += scores.size
-        k, floors = self.scores.shape[1], self.thresholds(queries)
-        improved = scores.max(axis=1) >= floors
-        queries, scores, floors = queries[improved], scores[improved], floors[improved]
-        crowded = np.count_nonzero(scores >= floors[:, None], axis=1) > k
-        if crowded.any():
-            floors[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
-        rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
-        values = np.append(self.scores[queries], scores[rows, columns])
-        ids = np.append(self.doc_ids[queries], doc_ids[columns])
-        rows = np.append(np.arange(len(queries)).repeat(k), rows)
-        order = np.lexsort((ids, -values, rows.astype(np.int16)))
-        best = order[np.flatnonzero(arrays.changes(rows[order]))[:, None] + np.arange(k)]
-        self.scores[queries], self.doc_ids[queries] = values[best], ids[best]
+        """Take in scored pairs of a query and a document, listed by query."""
+        self.offers += len(scores)
+        good = scores >= self.thresholds[queries]
+        if not good.any():
+            return
+        opens = arrays.changes(queries[good])
+        changed = queries[good][opens]
+        rows = np.append(np.arange(len(changed)).repeat(self.k), np.cumsum(opens) - 1)
+        scores = np.append(self.scores[changed], scores[good])
+        doc_ids = np.append(self.doc_ids[changed], doc_ids[good])
+        order = np.lexsort((doc_ids, -scores, rows.astype(np.int16)))
+        best = order[np.flatnonzero(arrays.changes(rows[order]))[:, None] + np.arange(self.k)]
+        self.scores[changed], self.doc_ids[changed] = scores[best], doc_ids[best]
+        self.thresholds[changed] = np.maximum(self.thresholds[changed], self.scores[changed, -1])
 
 
 class Segment:
     """A stored segment's posting lists for the terms of some queries, weighted and bounded.
 
-    ``lists`` maps a query term to its list here, or to -1, an empty list that stands last.
+    ``lists`` maps a query term to its list here, or to -1. The long lists come first.
     """
 
     def __init__(self, stored: pa.RecordBatch, queries: Queries, ranking: Bm25):
         self.doc_ids, lengths, terms, holders = (
             stored[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "holders")
         )
-        places = queries.places.get(terms.view(np.uint64))
-        is_asked = np.repeat(places >= 0, holders)
+        fitting = _BLOCK_LENGTH * ranking.mean_length // max(lengths.mean(), 1)
+        self.block_docs = int(np.clip(fitting, 1, _MAX_BLOCK_DOCS))
+        self.blocks = -(-len(lengths) // self.block_docs)
+
+        places, starts = queries.places.get(terms.view(np.uint64)), arrays.bounds_of(holders)
+        asked = np.flatnonzero(places >= 0)
+        use = queries.shares[places[asked]] * holders[asked] / self.blocks
+        room = min(_MAX_LONG_CELLS // len(lengths), _MAX_LONG_LISTS)
+        self.long = min(np.count_nonzero(use * _LONG_ONE_IN > 1), room)
+        asked = asked[np.argsort(-use)]
+        places, holders = places[asked], holders[asked]
+        found = arrays.ranges(starts[asked], holders)
         docs, frequencies = (
-            arrays.unpack(stored[name][0].as_py())[is_asked] for name in ("postings", "frequencies")
+            arrays.unpack(stored[name][0].as_py())[found] for name in ("postings", "frequencies")
         )
-        places, holders = places[places >= 0], holders[places >= 0]
-        idf = np.repeat(queries.idf[places], holders)
+        idf = queries.idf[places].repeat(holders)
         self.weights = ranking.weights(idf, frequencies, lengths[docs])
-        self.starts = arrays.bounds_of(holders)
+        self.starts, self.sizes = arrays.bounds_of(holders), holders
+        blocks, in_block = np.divmod(docs.astype(np.uint16), self.block_docs)
+        self.cells = in_block * self.blocks + blocks
         self.lists = np.full(len(queries.idf), -1, np.int32)
         self.lists[places] = np.arange(len(places))
-        self.term_maxima = np.zeros(len(queries.idf))
-        self.term_maxima[places] = np.maximum.reduceat(self.weights, self.starts[:-1])
-
-        use = queries.shares[places] * holders / len(self.doc_ids)
-        long = np.flatnonzero(use * _LONG_ONE_IN > 1)
-        long = long[np.argsort(-use[long])[:_MAX_LONG_LISTS]]
-        self.long_numbers = np.full(len(places) + 1, -1, np.int32)
-        self.long_numbers[long] = np.arange(len(long))
-        self.short_sizes = np.where(self.long_numbers < 0, np.append(holders, 0), 0)
-
-        blocks = -(-len(self.doc_ids) // _BLOCK_DOCS)
-        self.long_weights = np.zeros((blocks * _BLOCK_DOCS, len(long)))
-        found = arrays.ranges(self.starts[long], holders[long])
-        self.long_weights[docs[found], arrays.owners(holders[long])] = self.weights[found]
-        self.block_maxima = self.long_weights.reshape(blocks, _BLOCK_DOCS, len(long)).max(axis=1)
-        self.cells = docs % _BLOCK_DOCS * blocks + docs // _BLOCK_DOCS
+        self.list_maxima = np.append(np.maximum.reduceat(self.weights, self.starts[:-1]), 0)
+
+        in_long, lists = slice(self.starts[self.long]), arrays.owners(holders[: self.long])
+        self.long_weights = np.zeros((self.blocks * self.block_docs, self.long))
+        self.long_weights[docs[in_long], lists] = self.weights[in_long]
+        by_block = self.long_weights.reshape(self.blocks, self.block_docs, self.long)
+        self.doc_maxima = by_block.transpose(1, 0, 2).astype(np.float32, "C")
+        self.doc_maxima *= _ROUNDING
+        self.block_maxima = self.doc_maxima.max(axis=0)
 
     def search(self, queries: Queries, best: TopK) -> None:
         """Offer ``best`` every document here that belongs in a query's top k."""
-        ceilings = arrays.row_sums(self.term_maxima.take(queries.terms), queries.bounds)
-        live = np.flatnonzero(ceilings >= best.thresholds(np.arange(len(ceilings))))
+        lists = self.lists.take(queries.terms)
+        ceilings = arrays.row_sums(self.list_maxima.take(lists), queries.bounds)
+        live = np.flatnonzero(ceilings >= best.thresholds)
         for first in range(0, len(live), _BATCH_QUERIES):
             batch = live[first : first + _BATCH_QUERIES]
-            terms = queries.terms[arrays.ranges(queries.bounds[batch], queries.sizes[batch])]
-            self._search(batch, arrays.owners(queries.sizes[batch]), self.lists.take(terms), best)
+            asked = lists.take(arrays.ranges(queries.bounds[batch], queries.sizes[batch]))
+            self._search(batch, arrays.owners(queries.sizes[batch]), asked, best)
 
     def _search(self, batch: np.ndarray, rows: np.ndarray, lists: np.ndarray, best: TopK) -> None:
         """Query ``batch[rows[i]]`` asks for list ``lists[i]``."""
-        numbers = self.long_numbers.take(lists)
-        is_long = np.flatnonzero(numbers >= 0)
-        asks_long = np.zeros((len(batch), self.long_weights.shape[1]))
-        asks_long[rows[is_long], numbers[is_long]] = 1
-        from_short = self._short_scores(len(batch), rows, lists)
-        bounds = asks_long @ self.block_maxima.T + from_short.max(axis=1)
-
-        for first in range(0, len(self.doc_ids), _WINDOW_DOCS):
-            blocks = slice(first // _BLOCK_DOCS, (first + _WINDOW_DOCS) // _BLOCK_DOCS)
-            pivoting = np.flatnonzero(bounds[:, blocks].max(axis=1) >= best.thresholds(batch))
-            if len(pivoting):
-                window = slice(first, first + _WINDOW_DOCS)
-                scores = asks_long[pivoting] @ self.long_weights[window].T
-                scores += from_short[pivoting, :, blocks].transpose(0, 2, 1).reshape(scores.shape)
-                best.offer(batch[pivoting], scores, self.doc_ids[window])
+        is_short = np.flatnonzero(lists >= self.long)
+        is_long = np.flatnonzero((lists >= 0) & (lists < self.long))
+        from_short = self._short_scores(len(batch), rows.take(is_short), lists.take(is_short))
+        rows, lists = rows.take(is_long), lists.take(is_long)
+        bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+
+        live, ceilings = self._ceilings(from_short, lists, bounds, best.thresholds[batch])
+        for at, in_block, blocks in _pivots(ceilings, batch[live], best):
+            rows, docs = live[at], blocks * self.block_docs + in_block
+            scores, sizes = from_short[rows, in_block, blocks], bounds[rows + 1] - bounds[rows]
+            for part in arrays.slices(sizes, _STEP_POSTINGS):
+                cells = lists.take(arrays.ranges(bounds[rows[part]], sizes[part]))
+                cells += np.repeat(docs[part] * self.long, sizes[part])
+                weights = self.long_weights.take(cells)
+                scores[part] += arrays.row_sums(weights, arrays.bounds_of(sizes[part]))
+            best.offer(batch[rows], scores, self.doc_ids.take(docs, mode="clip"))
+
+    def _ceilings(
+        self, from_short: np.ndarray, lists: np.ndarray, bounds: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries that may have a pivot, and for them an upper bound on each document's score.
+
+        ``lists`` and ``bounds`` hold each query's long lists.
+        """
+        needed = thresholds - from_short.reshape(len(thresholds), -1).max(axis=1)
+        live = np.flatnonzero(arrays.row_sums(self.list_maxima.take(lists), bounds) >= needed)
+        sizes, asks = np.diff(bounds)[live], np.zeros((len(live), self.long), np.float32)
+        cells = lists.take(arrays.ranges(bounds[live], sizes)) + arrays.owners(sizes) * self.long
+        asks.ravel()[cells] = 1
+        from_blocks = asks @ self.block_maxima.T
+        keep = np.flatnonzero(from_blocks.max(axis=1) >= needed[live])
+        live = live[keep]
+        ceilings = from_short[live] + from_blocks[keep, None]
+        if self.block_docs > 1:
+            # Where the blocks leave many pivots, bounding single documents beats scoring them.
+            loose = (ceilings >= thresholds[live, None, None]).mean(axis=(1, 2)) > _MANY_PIVOTS
+            from_docs = asks[keep[loose]] @ self.doc_maxima.transpose(0, 2, 1)
+            ceilings[loose] = from_short[live[loose]] + from_docs.transpose(1, 0, 2)
+        return live, ceilings
 
     def _short_scores(self, queries: int, rows: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """What the short lists add, by query, place within the block, and block."""
-        sizes = self.short_sizes.take(lists)
-        is_short = np.flatnonzero(sizes)
-        rows, starts, sizes = rows[is_short], self.starts.take(lists[is_short]), sizes[is_short]
-        blocks = len(self.block_maxima)
-        scores = np.zeros(queries * _BLOCK_DOCS * blocks)
+        starts, sizes = self.starts.take(lists), self.sizes.take(lists)
+        scores = np.zeros((queries, self.block_docs, self.blocks))
         for part in arrays.slices(sizes, _STEP_POSTINGS):
             found = arrays.ranges(starts[part], sizes[part])
-            cells = np.repeat(rows[part] * (_BLOCK_DOCS * blocks), sizes[part])
+            cells = np.repeat(rows[part] * scores[0].size, sizes[part])
             cells += self.cells.take(found)
-            np.add.at(scores, cells, self.weights.take(found))
-        return scores.reshape(queries, _BLOCK_DOCS, blocks)
+            np.add.at(scores.ravel(), cells, self.weights.take(found))
+        return scores
+
+
+def _pivots(ceilings: np.ndarray, queries: np.ndarray, best: TopK) -> Iterator[tuple]:
+    """In growing rounds, each query's highest ceilings that still reach its threshold."""
+    left, count = ceilings.reshape(len(queries), np.prod(ceilings.shape[1:])), best.k
+    while True:
+        floors = best.thresholds[queries]
+        crowded = np.count_nonzero(left >= floors[:, None], axis=1) > 4 * count
+        if crowded.any():
+            floors[crowded] = np.partition(left[crowded], -count, axis=1)[:, -count]
+        chosen = np.flatnonzero(left >= floors[:, None])
+        yield np.unravel_index(chosen, ceilings.shape)
+        if not crowded.any():
+            return
+        left.ravel()[chosen], count = 0, 8 * count

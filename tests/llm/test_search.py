@@ -47,18 +47,19 @@ def test_pruning_skips_most_documents_and_changes_nothing():
     vocabulary, places = np.unique(hashes, return_inverse=True)
     ranking = wand.Bm25(len(texts), words.counts.mean())
     idf = ranking.idf(np.array([np.count_nonzero(held == term) for term in vocabulary]))
-    queries, best = wand.Queries(vocabulary, idf, places, bounds), wand.TopK(len(asked), 1)
+    queries = wand.Queries(vocabulary, idf, places, bounds)
+    best = wand.TopK(np.zeros(len(asked)), 1)
     for stored in wand.build_segments(np.arange(len(texts)), words):
         wand.Segment(stored, queries, ranking).search(queries, best)
     found = [(n, 1, best.doc_ids[n, 0], best.scores[n, 0]) for n in range(len(asked))]
     assert found == brute_force(list(enumerate(texts)), list(enumerate(asked)), 1)
-    assert best.scored < 0.5 * len(texts) * len(asked)
+    assert best.offers < 0.01 * len(texts) * len(asked)
 
 
 @pytest.mark.parametrize("k, block_terms", [(3, 2**22), (40, 1500)])
 def test_shards_merge_exactly_with_ties_and_odd_texts(table, monkeypatch, k, block_terms):
     monkeypatch.setattr(wand, "_SEGMENT_DOCS", 40)
-    monkeypatch.setattr(wand, "_WINDOW_DOCS", 16)
+    monkeypatch.setattr(wand, "_BLOCK_LENGTH", 4)
     monkeypatch.setattr(wand, "_LONG_ONE_IN", 20)
     generator = random.Random(k)
     texts = [prose(generator, generator.randint(1, 80)) for _ in range(400)]
