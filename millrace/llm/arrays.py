@@ -12,8 +12,8 @@ import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_FIRST_MIXER = np.uint64(0xBF58476D1CE4E5B9)
-_SECOND_MIXER = np.uint64(0x94D049BB133111EB)
+_FIRST_MIXER = 0xBF58476D1CE4E5B9
+_SECOND_MIXER = 0x94D049BB133111EB
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -26,6 +26,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def mix_one(value: int) -> int:
+    """:func:`mix` for the low 64 bits of a Python integer."""
+    value %= 2**64
+    value = (value ^ value >> 30) * _FIRST_MIXER % 2**64
+    value = (value ^ value >> 27) * _SECOND_MIXER % 2**64
+    return value ^ value >> 31
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

@@ -11,6 +11,7 @@ stretches with agendas of their own. These are worked off side by side in NumPy
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ _PORTION_IDS = 2**18
 _PLACE_BITS = 6
 _WIDTHS = (4, 8, 16, 2**_PLACE_BITS)
 _NO_MERGE = 2**24
+_GOLDEN = int(arrays.GOLDEN)
 
 
 class PieceCodec:
@@ -117,6 +119,7 @@ class Vocabulary:
             ],
             np.int32,
         ).reshape(-1, 3)
+        self.merges = {(a, b): (int(self.ranks[n]), n) for a, b, n in merges.tolist()}
         # Most lookups fail, and in a sparse table they do so at the first slot.
         self._merges = arrays.HashTable.empty(4 * len(merges), np.int32)
         self._merges.add(self._pair(*merges.T[:2])[::-1], merges[::-1, 2])
@@ -202,7 +205,7 @@ class _Merger:
             if len(chosen):
                 self._merge_side_by_side(starts[chosen], lengths[chosen])
         for stretch in np.flatnonzero(lengths > _WIDTHS[-1]):
-            self._merge_long(starts[stretch], lengths[stretch])
+            self._merge_long(int(starts[stretch]), int(lengths[stretch]))
 
     def _goes_ahead(self, at: np.ndarray, left: np.ndarray, merged: np.ndarray) -> np.ndarray:
         """Whether the hash lets ``left``, at character ``at``, grow into ``merged``."""
@@ -249,25 +252,27 @@ class _Merger:
 
     def _merge_long(self, start: int, length: int) -> None:
         """One long stretch with a heap for its agenda, in time near to its length."""
-        vocabulary = self._vocabulary
-        symbols = np.append(self._symbols[start : start + length], np.int32(vocabulary.size))
-        after, before = list(range(1, length + 2)), list(range(-1, length))
-
-        def entries(lefts: list[int], rights: list[int]) -> list[tuple]:
-            left, right = symbols[lefts], symbols[rights]
-            merged = vocabulary.merged(left, right)
-            allowed = (merged >= 0) & self._goes_ahead(start + np.array(lefts), left, merged)
-            columns = np.array([vocabulary.ranks[merged], lefts, left, right, merged])
-            return columns[:, allowed].T.tolist()
-
-        agenda = entries(list(range(length)), after[:length])
-        heapq.heapify(agenda)
+        merges, first_place = self._vocabulary.merges, int(self._places[start])
+        symbols = [*self._symbols[start : start + length].tolist(), -1]
+        after, before = array("q", range(1, length + 2)), array("q", range(-1, length))
+        agenda = []
+
+        def enter(at: int) -> None:
+            if at >= 0 and (merge := merges.get((symbols[at], symbols[after[at]]))):
+                heapq.heappush(agenda, merge[0] * length + at)
+
+        for at in range(length):
+            enter(at)
         while agenda:
-            _, at, left, right, merged = heapq.heappop(agenda)
-            if symbols[at] == left and symbols[after[at]] == right:
+            rank, at = divmod(heapq.heappop(agenda), length)
+            current, merged = merges.get((symbols[at], symbols[after[at]]), (None, None))
+            if current != rank:
+                continue
+            draw = arrays.mix_one((first_place + at) * _GOLDEN ^ (symbols[at] << 32 | merged))
+            if draw >> 32 >= self._skip_below:
                 symbols[at], symbols[after[at]] = merged, -1
                 after[at] = after[after[at]]
                 before[after[at]] = at
-                for entry in entries([before[at], at], [at, after[at]]):
-                    heapq.heappush(agenda, entry)
+                enter(before[at])
+                enter(at)
         self._symbols[start : start + length] = symbols[:length]

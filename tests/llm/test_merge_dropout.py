@@ -74,6 +74,11 @@ def test_any_text_comes_back(vocabulary, texts):
     assert vocabulary.decode(lists).to_pylist() == texts
 
 
+def test_a_very_long_word_is_encoded_like_the_library_does(library, vocabulary):
+    word = "intheater" * 30_000
+    assert encode(vocabulary, [word], 0) == [library.encode(word)]
+
+
 def test_a_merge_is_skipped_as_often_as_asked(library, vocabulary):
     (ids,) = encode(vocabulary, [" ".join("a" * 20_000)], 0.1)
     assert ids.count(library.piece_to_id("a")) == pytest.approx(2000, abs=150)
