@@ -17,6 +17,8 @@ from millrace.operators.ordered import Groups, last_known, running_sum, trailing
 from millrace.operators.ranking import top_k
 from millrace.storage.scratch import materialize
 
+_LAP_DAYS = 2_000
+
 
 def rolling_mean(
     groups: Groups, order: Sequence[str], column: str, size: int, min_values: int = 1
@@ -46,7 +48,8 @@ def densify_calendar(
     """
     spans = daily.groupBy(*keys).agg(F.min(day).alias("_from"), F.max(day).alias("_to"))
     spans = with_group_aggregates(spans, within, _first=F.min("_from"), _last=F.max("_to"))
-    grid = spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias(day))
+    steps = _count_off(spans, F.datediff("_last", "_first") + 1)
+    grid = steps.select(*keys, F.date_add("_first", "_step").alias(day))
     return lookup(grid, daily, [*keys, day], match_nulls=True)
 
 
@@ -65,10 +68,8 @@ def interpolate_inside(daily: DataFrame, keys: Sequence[str], day: str, column:
         F.coalesce(F.datediff(F.lead(day).over(by_day), day), F.lit(1)).alias("_gap"),
         (F.lead(value).over(by_day) - value).alias("_rise"),
     )
-    steps = F.when(gap > 0, F.sequence(F.lit(0), gap - 1)).otherwise(
-        F.raise_error(f"a key has two rows for one {day}")
-    )
-    return segments.withColumn("_step", F.explode(steps)).select(
+    days = F.when(gap > 0, gap).otherwise(F.raise_error(f"a key has two rows for one {day}"))
+    return _count_off(segments, days).select(
         *keys,
         F.date_add(day, step).alias(day),
         (value + zero_if_null(F.col("_rise") * step / gap)).alias(column),
@@ -76,6 +77,13 @@ def interpolate_inside(daily: DataFrame, keys: Sequence[str], day: str, column:
     )
 
 
+def _count_off(rows: DataFrame, count: Column) -> DataFrame:
+    """Repeat each row with a ``_step`` from 0 to below ``count``, never in one long array."""
+    laps = rows.withColumn("_step", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_LAP_DAYS))))
+    lap = F.sequence("_step", F.least(F.col("_step") + _LAP_DAYS, count) - 1)
+    return laps.withColumn("_step", F.explode(lap))
+
+
 def totals_to_date(
     rows: DataFrame, keys: Sequence[str], day: str, including_day: bool, **amounts: Column
 ) -> DataFrame:

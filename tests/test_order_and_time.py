@@ -171,3 +171,13 @@ def test_an_event_sees_the_state_of_its_own_time_and_no_later_one(table, any_gro
     seen = {(1, 2): "a", (1, 4): "a"}
     expected = [(*event, seen.get(event)) for event in events.collect()]
     assert_rows(timeseries.as_of_join(events, states, ["k"], "at"), expected)
+
+
+def test_a_gap_of_many_years_is_filled_day_by_day(table):
+    first, last = date(2000, 1, 1), date(2020, 1, 1)
+    days = (last - first).days
+    daily = table("k int, day date, v double", (1, first, 0.0), (1, last, float(days)))
+    values = timeseries.interpolate_inside(daily, ["k"], "day", "v").select("v")
+    assert_rows(values, [[float(day)] for day in range(days + 1)])
+    grid = timeseries.densify_calendar(daily, ["k"], "day")
+    assert grid.count() == grid.select("day").distinct().count() == days + 1
