@@ -31,18 +31,19 @@ SEGMENT_SCHEMA = """
 _SEGMENT_DOCS = 4096
 _SEGMENT_WORDS = 2**21
 _PROFILE_WIDTH = 64
-_BATCH_QUERIES = 256
+_BATCH_QUERIES = 512
 _STEP_POSTINGS = 2**16
+_PAGE_POSTINGS = 4
 
 # A block's maxima say little once its documents have much more than the mean length together.
-_BLOCK_LENGTH = 1.5
+_BLOCK_LENGTH = 1.25
 _MAX_BLOCK_DOCS = 16
 _MANY_PIVOTS = 0.01
 
-# A list counts as long if it serves more than one in so many pairs of a query and a block.
-_LONG_ONE_IN = 1500
-_MAX_LONG_LISTS = 4096
-_MAX_LONG_CELLS = 2**22
+# About so many block maxima are added up in the time that it takes to read one posting.
+_BLOCKS_PER_POSTING = 400
+_MAX_BOUNDED_LISTS = 2048
+_MAX_BOUNDED_CELLS = 2**22
 
 # Covers the rounding of the bounds, which are added up in single precision.
 _ROUNDING = 1.001
@@ -116,14 +117,14 @@ class Bm25:
 
 
 class Queries:
-    """Queries as a ragged array of ``terms``: places in a vocabulary with a global ``idf``."""
+    """Queries as lists of ``terms``: places in a vocabulary with a global ``idf``."""
 
     def __init__(
         self, vocabulary: np.ndarray, idf: np.ndarray, terms: np.ndarray, bounds: np.ndarray
     ):
         self.places = arrays.HashTable.of(vocabulary, np.arange(len(idf), dtype=np.int32))
         self.idf, self.terms, self.bounds, self.sizes = idf, terms, bounds, np.diff(bounds)
-        self.shares = np.bincount(terms, minlength=len(idf)) / max(len(self.sizes), 1)
+        self.askers = np.bincount(terms, minlength=len(idf))
 
 
 class TopK:
@@ -155,7 +156,8 @@ class TopK:
 class Segment:
     """A stored segment's posting lists for the terms of some queries, weighted and bounded.
 
-    ``lists`` maps a query term to its list here, or to -1. The long lists come first.
+    ``lists`` maps a query term to its list here, or to -1. The most used lists come first, and
+    only those have block maxima. A document's ``cell`` orders it by place in its block, then block.
     """
 
     def __init__(self, stored: pa.RecordBatch, queries: Queries, ranking: Bm25):
@@ -168,37 +170,50 @@ class Segment:
 
         places, starts = queries.places.get(terms.view(np.uint64)), arrays.bounds_of(holders)
         asked = np.flatnonzero(places >= 0)
-        use = queries.shares[places[asked]] * holders[asked] / self.blocks
-        room = min(_MAX_LONG_CELLS // len(lengths), _MAX_LONG_LISTS)
-        self.long = min(np.count_nonzero(use * _LONG_ONE_IN > 1), room)
-        asked = asked[np.argsort(-use)]
-        places, holders = places[asked], holders[asked]
-        found = arrays.ranges(starts[asked], holders)
-        docs, frequencies = (
-            arrays.unpack(stored[name][0].as_py())[found] for name in ("postings", "frequencies")
-        )
-        idf = queries.idf[places].repeat(holders)
-        self.weights = ranking.weights(idf, frequencies, lengths[docs])
-        self.starts, self.sizes = arrays.bounds_of(holders), holders
-        blocks, in_block = np.divmod(docs.astype(np.uint16), self.block_docs)
-        self.cells = in_block * self.blocks + blocks
+        asked = asked[np.argsort(-queries.askers[places[asked]] * holders[asked])]
+        places, self.sizes = places[asked], holders[asked]
+        bounds = arrays.bounds_of(self.sizes)
         self.lists = np.full(len(queries.idf), -1, np.int32)
         self.lists[places] = np.arange(len(places))
-        self.list_maxima = np.append(np.maximum.reduceat(self.weights, self.starts[:-1]), 0)
 
-        in_long, lists = slice(self.starts[self.long]), arrays.owners(holders[: self.long])
-        self.long_weights = np.zeros((self.blocks * self.block_docs, self.long))
-        self.long_weights[docs[in_long], lists] = self.weights[in_long]
-        by_block = self.long_weights.reshape(self.blocks, self.block_docs, self.long)
-        self.doc_maxima = by_block.transpose(1, 0, 2).astype(np.float32, "C")
-        self.doc_maxima *= _ROUNDING
-        self.block_maxima = self.doc_maxima.max(axis=0)
+        found = arrays.ranges(starts[asked], self.sizes)
+        docs, frequencies = (
+            arrays.unpack(stored[name][0].as_py())[found] for name in ("postings", "frequencies")
+        )
+        idf = queries.idf[places].repeat(self.sizes)
+        weights = ranking.weights(idf, frequencies, lengths[docs])
+        blocks, in_block = np.divmod(np.arange(len(lengths), dtype=np.uint16), self.block_docs)
+        cells = (in_block * self.blocks + blocks)[docs]
+        self.greatest_score = np.bincount(docs, weights, minlength=1).max()
+        self.list_maxima = np.append(np.maximum.reduceat(weights, bounds[:-1]), 0)
+
+        # Lists are read in whole pages, which are filled up with postings of no weight.
+        self.page_bounds = arrays.bounds_of(-(-self.sizes // _PAGE_POSTINGS))
+        self.weights = np.zeros((self.page_bounds[-1], _PAGE_POSTINGS))
+        self.cells = np.zeros(self.weights.shape, np.uint16)
+        paged = arrays.ranges(self.page_bounds[:-1] * _PAGE_POSTINGS, self.sizes)
+        self.weights.ravel()[paged], self.cells.ravel()[paged] = weights, cells
+
+        bounded = min(_MAX_BOUNDED_CELLS // len(lengths), _MAX_BOUNDED_LISTS, len(places))
+        lists, postings = arrays.owners(self.sizes[:bounded]), slice(bounds[bounded])
+        self.by_document = np.zeros((self.blocks * self.block_docs, bounded))
+        self.by_document[docs[postings], lists] = weights[postings]
+        self.doc_maxima = np.zeros((bounded, self.block_docs * self.blocks), np.float32)
+        self.doc_maxima[lists, cells[postings]] = weights[postings]
+        by_block = self.doc_maxima.reshape(bounded, self.block_docs, self.blocks)
+        self.block_maxima = by_block.max(axis=1) if self.block_docs > 1 else self.doc_maxima
 
     def search(self, queries: Queries, best: TopK) -> None:
         """Offer ``best`` every document here that belongs in a query's top k."""
-        lists = self.lists.take(queries.terms)
-        ceilings = arrays.row_sums(self.list_maxima.take(lists), queries.bounds)
-        live = np.flatnonzero(ceilings >= best.thresholds)
+        lists, ceilings = np.empty_like(queries.terms), np.empty(len(queries.sizes))
+        for part in arrays.slices(queries.sizes, _STEP_POSTINGS):
+            bounds = queries.bounds[part.start : part.stop + 1]
+            span = slice(bounds[0], bounds[-1])
+            lists[span] = self.lists.take(queries.terms[span])
+            ceilings[part] = arrays.row_sums(self.list_maxima.take(lists[span]), bounds - bounds[0])
+        live = np.flatnonzero(np.minimum(ceilings, self.greatest_score) >= best.thresholds)
+        # Queries that find about as much here share a batch, and so the choice of long lists.
+        live = live[np.argsort(ceilings[live])]
         for first in range(0, len(live), _BATCH_QUERIES):
             batch = live[first : first + _BATCH_QUERIES]
             asked = lists.take(arrays.ranges(queries.bounds[batch], queries.sizes[batch]))
@@ -206,68 +221,73 @@ class Segment:
 
     def _search(self, batch: np.ndarray, rows: np.ndarray, lists: np.ndarray, best: TopK) -> None:
         """Query ``batch[rows[i]]`` asks for list ``lists[i]``."""
-        is_short = np.flatnonzero(lists >= self.long)
-        is_long = np.flatnonzero((lists >= 0) & (lists < self.long))
+        long = self._count_long(len(batch), lists)
+        is_short = np.flatnonzero(lists >= long)
         from_short = self._short_scores(len(batch), rows.take(is_short), lists.take(is_short))
+        is_long = np.flatnonzero((lists >= 0) & (lists < long))
         rows, lists = rows.take(is_long), lists.take(is_long)
         bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+        asks = np.zeros((len(batch), long), np.float32)
+        asks.ravel()[rows * long + lists] = 1
 
-        live, ceilings = self._ceilings(from_short, lists, bounds, best.thresholds[batch])
-        for at, in_block, blocks in _pivots(ceilings, batch[live], best):
-            rows, docs = live[at], blocks * self.block_docs + in_block
-            scores, sizes = from_short[rows, in_block, blocks], bounds[rows + 1] - bounds[rows]
+        live, ceilings = self._ceilings(from_short, asks, best.thresholds[batch])
+        for at, cells in _pivots(ceilings, batch[live], best):
+            rows, docs = live[at], cells % self.blocks * self.block_docs + cells // self.blocks
+            scores, sizes = from_short[rows, cells], bounds[rows + 1] - bounds[rows]
             for part in arrays.slices(sizes, _STEP_POSTINGS):
-                cells = lists.take(arrays.ranges(bounds[rows[part]], sizes[part]))
-                cells += np.repeat(docs[part] * self.long, sizes[part])
-                weights = self.long_weights.take(cells)
+                wanted = np.repeat(docs[part] * self.by_document.shape[1], sizes[part])
+                wanted += lists.take(arrays.ranges(bounds[rows[part]], sizes[part]))
+                weights = self.by_document.take(wanted)
                 scores[part] += arrays.row_sums(weights, arrays.bounds_of(sizes[part]))
             best.offer(batch[rows], scores, self.doc_ids.take(docs, mode="clip"))
 
+    def _count_long(self, queries: int, lists: np.ndarray) -> int:
+        """How many of the first lists are cheaper to bound by blocks than to read, for a batch."""
+        bounded = len(self.block_maxima)
+        askers = np.bincount(lists.clip(-1, bounded) + 1, minlength=bounded + 2)[1:-1]
+        savings = askers * self.sizes[:bounded] * _BLOCKS_PER_POSTING - queries * self.blocks
+        return int(arrays.bounds_of(savings).argmax())
+
+    def _short_scores(self, queries: int, rows: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """What the short lists add, by query and cell."""
+        starts = self.page_bounds.take(lists)
+        sizes = self.page_bounds.take(lists + 1) - starts
+        scores = np.zeros((queries, self.block_docs * self.blocks))
+        for part in arrays.slices(sizes, _STEP_POSTINGS // _PAGE_POSTINGS):
+            pages = arrays.ranges(starts[part], sizes[part])
+            cells = np.repeat(rows[part] * scores.shape[1], sizes[part] * _PAGE_POSTINGS)
+            cells += self.cells.take(pages, axis=0).ravel()
+            np.add.at(scores.ravel(), cells, self.weights.take(pages, axis=0).ravel())
+        return scores
+
     def _ceilings(
-        self, from_short: np.ndarray, lists: np.ndarray, bounds: np.ndarray, thresholds: np.ndarray
+        self, from_short: np.ndarray, asks: np.ndarray, thresholds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The queries that may have a pivot, and for them an upper bound on each document's score.
-
-        ``lists`` and ``bounds`` hold each query's long lists.
-        """
-        needed = thresholds - from_short.reshape(len(thresholds), -1).max(axis=1)
-        live = np.flatnonzero(arrays.row_sums(self.list_maxima.take(lists), bounds) >= needed)
-        sizes, asks = np.diff(bounds)[live], np.zeros((len(live), self.long), np.float32)
-        cells = lists.take(arrays.ranges(bounds[live], sizes)) + arrays.owners(sizes) * self.long
-        asks.ravel()[cells] = 1
-        from_blocks = asks @ self.block_maxima.T
-        keep = np.flatnonzero(from_blocks.max(axis=1) >= needed[live])
-        live = live[keep]
-        ceilings = from_short[live] + from_blocks[keep, None]
+        """The queries that have a pivot, and for them an upper bound on the score in each cell."""
+        long = asks.shape[1]
+        ceilings = from_short.astype(np.float32)
+        by_block = ceilings.reshape(len(asks), self.block_docs, self.blocks)
+        by_block += (asks @ self.block_maxima[:long])[:, None]
+        live = np.flatnonzero(ceilings.max(axis=1) * _ROUNDING >= thresholds)
         if self.block_docs > 1:
             # Where the blocks leave many pivots, bounding single documents beats scoring them.
-            loose = (ceilings >= thresholds[live, None, None]).mean(axis=(1, 2)) > _MANY_PIVOTS
-            from_docs = asks[keep[loose]] @ self.doc_maxima.transpose(0, 2, 1)
-            ceilings[loose] = from_short[live[loose]] + from_docs.transpose(1, 0, 2)
-        return live, ceilings
-
-    def _short_scores(self, queries: int, rows: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        """What the short lists add, by query, place within the block, and block."""
-        starts, sizes = self.starts.take(lists), self.sizes.take(lists)
-        scores = np.zeros((queries, self.block_docs, self.blocks))
-        for part in arrays.slices(sizes, _STEP_POSTINGS):
-            found = arrays.ranges(starts[part], sizes[part])
-            cells = np.repeat(rows[part] * scores[0].size, sizes[part])
-            cells += self.cells.take(found)
-            np.add.at(scores.ravel(), cells, self.weights.take(found))
-        return scores
+            pivots = ceilings[live] >= thresholds[live, None].astype(np.float32)
+            loose = live[pivots.sum(axis=1, dtype=np.int16) > _MANY_PIVOTS * pivots.shape[1]]
+            ceilings[loose] = from_short[loose] + asks[loose] @ self.doc_maxima[:long]
+            live = np.flatnonzero(ceilings.max(axis=1) * _ROUNDING >= thresholds)
+        return live, ceilings[live].astype(np.float64) * _ROUNDING
 
 
 def _pivots(ceilings: np.ndarray, queries: np.ndarray, best: TopK) -> Iterator[tuple]:
     """In growing rounds, each query's highest ceilings that still reach its threshold."""
-    left, count = ceilings.reshape(len(queries), np.prod(ceilings.shape[1:])), best.k
-    while True:
+    count = best.k
+    while len(queries):
         floors = best.thresholds[queries]
-        crowded = np.count_nonzero(left >= floors[:, None], axis=1) > 4 * count
+        crowded = np.count_nonzero(ceilings >= floors[:, None], axis=1) > 4 * count
         if crowded.any():
-            floors[crowded] = np.partition(left[crowded], -count, axis=1)[:, -count]
-        chosen = np.flatnonzero(left >= floors[:, None])
-        yield np.unravel_index(chosen, ceilings.shape)
+            floors[crowded] = np.partition(ceilings[crowded], -count, axis=1)[:, -count]
+        chosen = np.divmod(np.flatnonzero(ceilings >= floors[:, None]), ceilings.shape[1])
+        yield chosen
         if not crowded.any():
             return
-        left.ravel()[chosen], count = 0, 8 * count
+        ceilings[chosen], count = 0, 8 * count

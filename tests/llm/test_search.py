@@ -60,7 +60,7 @@ def test_pruning_skips_most_documents_and_changes_nothing():
 def test_shards_merge_exactly_with_ties_and_odd_texts(table, monkeypatch, k, block_terms):
     monkeypatch.setattr(wand, "_SEGMENT_DOCS", 40)
     monkeypatch.setattr(wand, "_BLOCK_LENGTH", 4)
-    monkeypatch.setattr(wand, "_LONG_ONE_IN", 20)
+    monkeypatch.setattr(wand, "_BLOCKS_PER_POSTING", 20)
     generator = random.Random(k)
     texts = [prose(generator, generator.randint(1, 80)) for _ in range(400)]
     texts += ODD_TEXTS + [prose(generator, 20_000)] + [texts[0]] * 200
