@@ -118,8 +118,8 @@ def build_index(docs: DataFrame, k1: float = 1.2, b: float = 0.75) -> SearchInde
     """
 
     def index(shard: pa.Table) -> pa.Table:
-        words = split_words(shard["text"].combine_chunks())
-        segments = pa.Table.from_batches(wand.build_segments(shard["doc_id"].to_numpy(), words))
+        built = wand.build_segments(shard["doc_id"].to_numpy(), shard["text"].combine_chunks())
+        segments = pa.Table.from_batches(built)
         return segments.append_column("octave", pa.repeat(shard["octave"][0], len(segments)))
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _DOC_BYTES
@@ -135,8 +135,9 @@ def build_index(docs: DataFrame, k1: float = 1.2, b: float = 0.75) -> SearchInde
 
     lists = segments.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
     terms = materialize(lists.groupBy("term").agg(F.sum("holders").alias("holders")))
-    lengths = segments.select(F.explode("lengths").alias("length"))
-    documents, words = lengths.agg(F.count("*"), F.sum("length")).first()
+    entries = segments.select(F.inline(F.arrays_zip("doc_ids", "lengths")))
+    copies = F.size("doc_ids")
+    documents, words = entries.agg(F.sum(copies), F.sum(copies * F.col("lengths"))).first()
     mean_length = words / documents if words else 1.0
     first_octave = np.searchsorted(volumes.cumsum(), (1 - _LEADING_SHARE) * volumes.sum())
     leading, others = split_by(segments, F.col("octave") >= int(first_octave))

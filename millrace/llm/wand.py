@@ -21,11 +21,13 @@ import numpy as np
 import pyarrow as pa
 
 from millrace.llm import arrays
-from millrace.llm.texts import Words
+from millrace.llm.texts import Words, split_words
 
+# Copies of a text are one entry with all their ids. They count in a term's holders, but a posting
+# list names the entry only once.
 SEGMENT_SCHEMA = """
-    doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, holders array<bigint>,
-    postings binary, frequencies binary
+    doc_ids array<array<bigint>>, lengths array<bigint>, terms array<bigint>, holders array<bigint>,
+    sizes binary, postings binary, frequencies binary
 """
 
 _SEGMENT_DOCS = 4096
@@ -52,10 +54,14 @@ _ROUNDING = 1.001
 _GRAIN = 2.0**-30
 
 
-def build_segments(doc_ids: np.ndarray, words: Words) -> Iterator[pa.RecordBatch]:
+def build_segments(doc_ids: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """Index some documents. Like ones share a segment and the longest come first, for pruning."""
-    for cluster in _clusters(_profiles(words), words.counts, np.arange(len(doc_ids))):
-        yield _invert(doc_ids, words, cluster[np.argsort(-words.counts[cluster], kind="stable")])
+    coded = texts.fill_null("").dictionary_encode()
+    entries, words = coded.indices.to_numpy(), split_words(coded.dictionary)
+    bounds = arrays.bounds_of(np.bincount(entries))
+    ids = arrays.list_array(doc_ids[np.lexsort((doc_ids, entries))], bounds)
+    for cluster in _clusters(_profiles(words), words.counts, np.arange(len(ids))):
+        yield _invert(ids, words, cluster[np.argsort(-words.counts[cluster], kind="stable")])
 
 
 def _profiles(words: Words) -> np.ndarray:
@@ -77,19 +83,21 @@ def _clusters(profiles: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> li
     return _clusters(profiles, lengths, front) + _clusters(profiles, lengths, back)
 
 
-def _invert(doc_ids: np.ndarray, words: Words, rows: np.ndarray) -> pa.RecordBatch:
+def _invert(doc_ids: pa.Array, words: Words, rows: np.ndarray) -> pa.RecordBatch:
     lengths = words.counts[rows]
     hashes = words.hashes[arrays.ranges(words.bounds[rows], lengths)]
     coded = pa.array(hashes.view(np.int64)).dictionary_encode()
     cells = coded.indices.to_numpy().astype(np.int64) * len(rows) + arrays.owners(lengths)
     cells, frequencies = np.unique(cells, return_counts=True)
     lists, postings = np.divmod(cells, len(rows))
+    copies = doc_ids.value_lengths().to_numpy()[rows]
     return pa.record_batch(
         {
-            "doc_ids": [doc_ids[rows]],
+            "doc_ids": arrays.list_array(doc_ids.take(rows), [0, len(rows)]),
             "lengths": [lengths],
             "terms": [coded.dictionary.to_numpy()],
-            "holders": [np.bincount(lists)],
+            "holders": [np.bincount(lists, copies[postings]).astype(np.int64)],
+            "sizes": [arrays.pack(np.bincount(lists))],
             "postings": [arrays.pack(postings)],
             "frequencies": [arrays.pack(frequencies)],
         }
@@ -161,17 +169,17 @@ class Segment:
     """
 
     def __init__(self, stored: pa.RecordBatch, queries: Queries, ranking: Bm25):
-        self.doc_ids, lengths, terms, holders = (
-            stored[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "holders")
-        )
+        self.doc_ids, self.id_bounds = arrays.ragged(stored["doc_ids"][0].values)
+        lengths, terms = (stored[name][0].values.to_numpy() for name in ("lengths", "terms"))
+        sizes = arrays.unpack(stored["sizes"][0].as_py())
         fitting = _BLOCK_LENGTH * ranking.mean_length // max(lengths.mean(), 1)
         self.block_docs = int(np.clip(fitting, 1, _MAX_BLOCK_DOCS))
         self.blocks = -(-len(lengths) // self.block_docs)
 
-        places, starts = queries.places.get(terms.view(np.uint64)), arrays.bounds_of(holders)
+        places, starts = queries.places.get(terms.view(np.uint64)), arrays.bounds_of(sizes)
         asked = np.flatnonzero(places >= 0)
-        asked = asked[np.argsort(-queries.askers[places[asked]] * holders[asked])]
-        places, self.sizes = places[asked], holders[asked]
+        asked = asked[np.argsort(-queries.askers[places[asked]] * sizes[asked])]
+        places, self.sizes = places[asked], sizes[asked]
         bounds = arrays.bounds_of(self.sizes)
         self.lists = np.full(len(queries.idf), -1, np.int32)
         self.lists[places] = np.arange(len(places))
@@ -239,7 +247,10 @@ class Segment:
                 wanted += lists.take(arrays.ranges(bounds[rows[part]], sizes[part]))
                 weights = self.by_document.take(wanted)
                 scores[part] += arrays.row_sums(weights, arrays.bounds_of(sizes[part]))
-            best.offer(batch[rows], scores, self.doc_ids.take(docs, mode="clip"))
+            firsts, ends = (self.id_bounds.take(at, mode="clip") for at in (docs, docs + 1))
+            copies = np.minimum(ends - firsts, best.k)
+            ids = self.doc_ids[arrays.ranges(firsts, copies)]
+            best.offer(batch[rows].repeat(copies), scores.repeat(copies), ids)
 
     def _count_long(self, queries: int, lists: np.ndarray) -> int:
         """How many of the first lists are cheaper to bound by blocks than to read, for a batch."""

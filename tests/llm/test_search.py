@@ -49,13 +49,19 @@ def test_pruning_skips_most_documents_and_changes_nothing():
     idf = ranking.idf(np.array([np.count_nonzero(held == term) for term in vocabulary]))
     queries = wand.Queries(vocabulary, idf, places, bounds)
     best = wand.TopK(np.zeros(len(asked)), 1)
-    for stored in wand.build_segments(np.arange(len(texts)), words):
+    for stored in wand.build_segments(np.arange(len(texts)), pa.array(texts)):
         wand.Segment(stored, queries, ranking).search(queries, best)
     found = [(n, 1, best.doc_ids[n, 0], best.scores[n, 0]) for n in range(len(asked))]
     assert found == brute_force(list(enumerate(texts)), list(enumerate(asked)), 1)
     assert best.offers < 0.01 * len(texts) * len(asked)
 
 
+def test_a_flood_of_copies_is_one_entry_of_its_segment():
+    (stored,) = wand.build_segments(np.arange(9000)[::-1], pa.array(["a b"] * 9000))
+    assert stored["doc_ids"][0].as_py() == [list(range(9000))]
+    assert stored["holders"][0].as_py() == [9000, 9000]
+
+
 @pytest.mark.parametrize("k, block_terms", [(3, 2**22), (40, 1500)])
 def test_shards_merge_exactly_with_ties_and_odd_texts(table, monkeypatch, k, block_terms):
     monkeypatch.setattr(wand, "_SEGMENT_DOCS", 40)
