@@ -166,7 +166,7 @@ class CachingTokenizer:
 
     def lengths_of(self, pretokens: pa.Array) -> np.ndarray:
         """The number of tokens in each pre-token."""
-        return self._look_up(pretokens)[1]
+        return self._look_up(pretokens)[1].astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of the texts, without special tokens added, as a ragged array."""
