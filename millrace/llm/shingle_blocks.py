@@ -25,10 +25,12 @@ from millrace.llm.exchange import PARCELS, Exchange, address_of, received
 from millrace.llm.signature_tree import Sets
 from millrace.llm.tasks import PerWorker, portions, text_slices
 from millrace.llm.texts import binary_array, shingle_sets, split_words
+from millrace.storage.scratch import cached
 
 _PORTION_BYTES = 16 * 2**20
 _SHARD_POSTINGS = 2**20
 _REPEATS_IN_PORTION = 3
+_GRADES_PER_OCTAVE = 256
 _FREQUENT = np.uint64(2**63)
 
 
@@ -88,9 +90,16 @@ class _FrequentShingles:
 
 
 def _frequent_table(census: DataFrame, limit: int) -> PerWorker:
+    """Broadcast at most ``limit`` shingles. A histogram finds the cut, so no task sorts all."""
     totals = census.select(F.inline("recurring")).groupBy("shingle")
     totals = totals.agg(F.sum("holders").alias("holders"), F.min("block").alias("block"))
-    top = totals.orderBy(F.desc("holders"), "shingle").limit(limit).toArrow().sort_by("holders")
+    grade = F.floor(F.log2("holders")) * _GRADES_PER_OCTAVE + F.col("shingle") % _GRADES_PER_OCTAVE
+    with cached(totals.withColumn("grade", grade)) as graded:
+        histogram = graded.groupBy("grade").count().toArrow().sort_by([("grade", "descending")])
+        grades, counts = (column.to_numpy() for column in histogram.columns)
+        too_rare = int(grades[counts.cumsum() > limit].max(initial=0))
+        top = graded.where(F.col("grade") > too_rare).toArrow()
+    top = top.sort_by([("holders", "ascending"), ("shingle", "ascending")])
     shingles = top["shingle"].to_numpy().view(np.uint64)
     return PerWorker(census.sparkSession, _FrequentShingles, shingles, top["block"].to_numpy())
 
