@@ -60,10 +60,9 @@ def load_rows(data_dir: str | Path, *names: str) -> dict[str, list[dict]]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{pattern}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         described = connection.sql(f"DESCRIBE {statement}").fetchall()
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
         return columns, connection.sql(statement).fetchall()
