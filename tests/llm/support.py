@@ -5,11 +5,7 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-
-from tests.support import assert_rows
 
 DOCS = "doc_id bigint, text string"
 
@@ -81,13 +77,3 @@ def column_by_id(data_dir: str, table: str, column: str) -> dict:
     """One column of a sample table, by the table's first column."""
     rows = pq.read_table(Path(data_dir, f"{table}.parquet"))
     return dict(zip(rows[0].to_pylist(), rows[column].to_pylist()))
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """``result`` has the columns and rows of a DuckDB statement over the corpus tables."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = connection.sql(statement)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())

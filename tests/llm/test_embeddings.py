@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm import jobs, jobs_sql
 from millrace.llm.embeddings import Quantised, embedding_classes, error_bound
-from tests.llm.support import assert_matches_sql, classes_of
-from tests.support import assert_rows
+from tests.llm.support import classes_of
+from tests.support import assert_matches_sql, assert_rows
 
 VECTORS = "vec_id bigint, embedding array<float>"
 

@@ -13,16 +13,8 @@ from pyspark.sql import functions as F
 from millrace.llm import exchange, jaccard, jobs, jobs_sql, shingle_blocks, signature_tree
 from millrace.llm.arrays import bounds_of
 from millrace.llm.jaccard import drop_near_duplicates, jaccard_classes
-from tests.llm.support import (
-    DOCS,
-    ODD_TEXTS,
-    assert_matches_sql,
-    classes_of,
-    edited,
-    prose,
-    words_of,
-)
-from tests.support import assert_rows
+from tests.llm.support import DOCS, ODD_TEXTS, classes_of, edited, prose, words_of
+from tests.support import assert_matches_sql, assert_rows
 
 
 def as_sets(sets: list[set]) -> signature_tree.Sets:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from millrace.llm import arrays, jobs, jobs_sql, wand
 from millrace.llm.search import build_index
 from millrace.llm.texts import split_words
-from tests.llm.support import DOCS, ODD_TEXTS, assert_matches_sql, prose, words_of
+from tests.llm.support import DOCS, ODD_TEXTS, prose, words_of
+from tests.support import assert_matches_sql
 
 QUERIES = "query_id bigint, text string"
 
