@@ -4,8 +4,13 @@ A unit vector ``x`` is ``s * q + r``: a scale, int8 codes and a residual whose l
 known. By Cauchy-Schwarz the product of two coded vectors is within ``e1 + e2 + e1 * e2`` of their
 cosine. That interval settles nearly every pair, and only a pair whose interval holds the threshold
 is computed again in double precision. The result is that of comparing all pairs exactly.
+
+Each tile is coded once and travels to the other tiles as a single row of codes. A vector follows in
+full precision only to the pairs of tiles in which the bound allows it a link.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +35,24 @@ from millrace.storage.scratch import materialize
 
 _CODE_LIMIT = 127
 _STEP_VALUES = 2**20
+_BLOCK_ROWS, _BLOCK_COLUMNS = 256, 1024
+
+# What a coded vector takes up besides its codes: an id, a scale and an error.
+_VECTOR_BYTES = 24
+
+_TILE_SCHEMA = """
+    length int, tiles bigint, tile bigint,
+    ids array<bigint>, codes binary, scales array<double>, errors array<double>
+"""
+_MEETING = ("length", *TILE_PAIR)
+_CANDIDATE_SCHEMA = "length int, low_tile bigint, high_tile bigint, tile bigint, id bigint"
 
 # Covers the rounding of the single-precision products and comparisons in the screen.
 _ROUNDING = 1e-6
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.95, tile_values: int = 2**19
+    vectors: DataFrame, threshold: float = 0.95, tile_bytes: int = 2**23
 ) -> DataFrame:
     """Link all vectors with a cosine of at least ``threshold``, and keep one of each class.
 
@@ -48,7 +64,8 @@ def embedding_classes(
     vector; if they differ, the least usable one counts. A row without an id links with nothing,
     has a null ``component_id`` and is kept. No rows give no rows.
 
-    A task holds two tiles of about ``tile_values`` components each.
+    A task holds two coded tiles of at most about ``tile_bytes`` each, or their vectors that may
+    have a link. The size of the tiles does not change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -63,10 +80,10 @@ def embedding_classes(
     items = materialize(items.withColumn("length", F.size("vector")))
     distinct = materialize(representatives(items, "length", "vector"))
 
-    tiles = F.least(F.ceil(F.sum("length") / tile_values), F.count("*")).alias("tiles")
-    sized = lookup(distinct.drop("fingerprint"), distinct.groupBy("length").agg(tiles), ["length"])
-    dealt = deal_to_tile_pairs(sized, any_tile(F.col("tiles")), tiles_below(F.col("tiles")))
-    pairs = dealt.groupBy("length", *TILE_PAIR)
+    tiles = _coded_tiles(distinct, tile_bytes)
+    pairs = deal_to_tile_pairs(tiles, F.col("tile"), tiles_below(F.col("tiles"))).groupBy(*_MEETING)
+    candidates = pairs.applyInArrow(lambda two: _screen_tiles(two, threshold), _CANDIDATE_SCHEMA)
+    pairs = candidates.join(distinct.select("id", "copies", "vector"), "id").groupBy(*_MEETING)
     tallies = materialize(pairs.applyInArrow(lambda two: _join_tiles(two, threshold), TALLY_SCHEMA))
     return with_classes(items.select("id", "fingerprint"), distinct, tallies).select(
         F.col("id").alias("vec_id"),
@@ -108,36 +125,89 @@ def error_bound(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first + second + first * second + _ROUNDING
 
 
-def _join_tiles(pair: pa.Table, threshold: float) -> pa.Table:
-    tally = LinkTally(pair)
-    left, right = tile_sides(pair)
-    if not len(right):
-        return tally.table()
-    vectors = arrays.ragged(pair["vector"])[0].astype(np.float64).reshape(len(pair), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-    norms = np.linalg.norm(vectors, axis=1)
+def _coded_tiles(distinct: DataFrame, tile_bytes: int) -> DataFrame:
+    """One row per tile of vectors of one length. There are pairs of tiles for all task slots."""
+    fewest = math.isqrt(2 * distinct.sparkSession.sparkContext.defaultParallelism) + 1
+    by_size = F.ceil(F.sum(F.col("length") + _VECTOR_BYTES) / tile_bytes)
+    tiles = F.least(F.greatest(by_size, F.lit(fewest)), F.count("*")).alias("tiles")
+    counts = distinct.groupBy("length").agg(tiles)
+    sized = lookup(distinct.select("id", "length", "vector"), counts, ["length"])
+    placed = sized.withColumn("tile", any_tile(F.col("tiles")))
+    return placed.groupBy("length", "tile").applyInArrow(_code_tile, _TILE_SCHEMA)
+
+
+def _code_tile(tile: pa.Table) -> pa.Table:
+    vectors, norms = _vectors_and_norms(tile)
     coded = Quantised.of(vectors / norms[:, None])
+    return pa.table(
+        {
+            **{name: tile[name][:1] for name in ("length", "tiles", "tile")},
+            "ids": [tile["id"].to_numpy()],
+            "codes": [coded.codes.tobytes()],
+            "scales": [coded.scales],
+            "errors": [coded.errors],
+        }
+    )
+
 
-    columns, column_scales = coded.operand(right).T, coded.scales[right].astype(np.float32)
-    floors = (threshold - error_bound(coded.errors, coded.errors[right].max())) / coded.scales
-    for rows in _steps(left, len(right)):
-        products = coded.operand(rows) @ columns
-        products *= column_scales
-        hits = np.flatnonzero(products >= floors[rows, None].astype(np.float32))
-        a, b = rows[hits // len(right)], right[hits % len(right)]
-        if right is left:
-            hits, a, b = hits[a < b], a[a < b], b[a < b]
+def _screen_tiles(pair: pa.Table, threshold: float) -> pa.Table:
+    """One row for each vector of two coded tiles that may have a link between them."""
+    (ids, bounds), (scales, _), (errors, _) = (
+        arrays.ragged(pair[name]) for name in ("ids", "scales", "errors")
+    )
+    codes = np.frombuffer(b"".join(pair["codes"].to_pylist()), np.int8).reshape(len(ids), -1)
+    coded, promising = Quantised(codes, scales, errors), np.zeros(len(ids), bool)
+    seats = pair.select([*_MEETING, "tile"]).take(arrays.owners(np.diff(bounds)))
+    for rows, columns, _, possible in _possible_links(coded, *tile_sides(seats), threshold):
+        promising[rows[possible.any(axis=1)]] = promising[columns[possible.any(axis=0)]] = True
+    return seats.append_column("id", pa.array(ids)).filter(promising)
+
+
+def _join_tiles(pair: pa.Table, threshold: float) -> pa.Table:
+    vectors, norms = _vectors_and_norms(pair)
+    coded, tally = Quantised.of(vectors / norms[:, None]), LinkTally(pair)
+    pairs_per_step = max(_STEP_VALUES // vectors.shape[1], 1)
+    for rows, columns, products, possible in _possible_links(coded, *tile_sides(pair), threshold):
+        hits = np.flatnonzero(possible)
+        a, b = rows[hits // len(columns)], columns[hits % len(columns)]
         margins = products.ravel()[hits] * coded.scales[a] - threshold
         bounds = error_bound(coded.errors[a], coded.errors[b])
         linked = margins > bounds
-        for unsure in _steps(np.flatnonzero(np.abs(margins) <= bounds), vectors.shape[1]):
+        for unsure in _steps(np.flatnonzero(np.abs(margins) <= bounds), pairs_per_step):
             dots = np.einsum("ij,ij->i", vectors[a[unsure]], vectors[b[unsure]])
             linked[unsure] = dots / (norms[a[unsure]] * norms[b[unsure]]) >= threshold
         tally.add(a[linked], b[linked])
     return tally.table()
 
 
-def _steps(rows: np.ndarray, values_per_row: int) -> list[np.ndarray]:
-    step = max(_STEP_VALUES // values_per_row, 1)
-    return [rows[start : start + step] for start in range(0, len(rows), step)]
+def _vectors_and_norms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = arrays.ragged(rows["vector"])[0].astype(np.float64).reshape(len(rows), -1)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+    return vectors, np.linalg.norm(vectors, axis=1)
+
+
+def _possible_links(
+    coded: Quantised, left: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The blocks of the tiles' product in which the bound allows a link.
+
+    A block is its rows, its columns, their products short of the rows' scales, and a mask of the
+    possible links. If a tile meets itself, each pair is marked once.
+    """
+    for columns in _steps(right, _BLOCK_COLUMNS):
+        operand, scales = coded.operand(columns).T, coded.scales[columns].astype(np.float32)
+        worst = coded.errors[columns].max()
+        for rows in _steps(left[left < columns[-1]] if left is right else left, _BLOCK_ROWS):
+            products = coded.operand(rows) @ operand
+            products *= scales
+            floors = (threshold - error_bound(coded.errors[rows], worst)) / coded.scales[rows]
+            possible = products >= floors[:, None].astype(np.float32)
+            if left is right and rows[-1] >= columns[0]:
+                possible &= rows[:, None] < columns
+            if possible.any():
+                yield rows, columns, products, possible
+
+
+def _steps(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]

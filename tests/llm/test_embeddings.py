@@ -1,6 +1,7 @@
 """The int8 screen, against all cosines in double precision."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ def test_the_error_bound_holds_for_every_pair(length):
     assert (errors <= error_bound(coded.errors[:, None], coded.errors)).all()
 
 
-@pytest.mark.parametrize("tile_values", [2**19, 1500])
-def test_links_around_the_threshold_are_exact(table, tile_values):
+@pytest.mark.parametrize("tile_bytes", [2**23, 1500])
+def test_links_around_the_threshold_are_exact(table, tile_bytes):
     generator = np.random.default_rng(0)
     centres = units(generator.normal(size=(12, 24)))
     vectors = centres.repeat(30, axis=0) + generator.normal(0, 0.055, (360, 24))
@@ -41,10 +42,20 @@ def test_links_around_the_threshold_are_exact(table, tile_values):
     expected = classes_of(ids.tolist(), links)
 
     rows = table(VECTORS, *zip(ids.tolist(), vectors.tolist()))
-    found = embedding_classes(rows, tile_values=tile_values)
+    found = embedding_classes(rows, tile_bytes=tile_bytes)
     assert_rows(found, [(n, count, least, n == least) for n, (least, count) in expected.items()])
 
 
+def test_planted_pairs_are_found_in_tiles_of_several_blocks(spark):
+    generator = np.random.default_rng(1)
+    vectors = units(generator.normal(size=(12_000, 48)))
+    vectors[-300:] = vectors[:300] + generator.normal(0, 0.01, (300, 48))
+    rows = pa.table({"vec_id": np.arange(12_000), "embedding": list(vectors)})
+    linked = embedding_classes(spark.createDataFrame(rows)).where("n_links > 0")
+    originals = [(n, 1, n, True) for n in range(300)]
+    assert_rows(linked, originals + [(11_700 + n, 1, n, False) for n in range(300)])
+
+
 def test_odd_vectors_and_ids_and_clashing_columns(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + n, vector) for n, vector in enumerate(unusable * 2)]
