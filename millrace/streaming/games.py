@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import zero_if_null
-from millrace.operators.joins import lookup
+from millrace.operators.joins import anti_join, lookup
 from millrace.operators.ranking import top_k
 from millrace.plans.hockey.archive import (
     DAY_KEY,
@@ -70,6 +70,8 @@ def stream_top_scorers(
     """Keep each season's ``k`` best scorers current, and return the leaderboard.
 
     A correction adds only its difference to the player's stored totals, so it can lower them.
+    A batch ranks the stored leaders and the players whom it changes. It reads all totals of a
+    season only if one of that season's leaders has lost points, or if places are vacant.
     """
     output_dir = output_dir or new_folder(spark, "scorer-stream")
     columns = [*LANDING_ORDER, *GAME_KEY, *SCORING]
@@ -86,15 +88,26 @@ def stream_top_scorers(
             F.isnull("replaced").cast("long").alias("games"),
             *[(zero_if_null(s) - zero_if_null(f"replaced.{s}")).alias(s) for s in SCORING],
         )
-        seasons = leaderboard.touched_by(add_to_totals(totals, differences, batch_no))
-        players = totals.read().where(F.col("season_id").isin([int(one) for one in seasons]))
-        leaders = top_k(players, k, [F.desc("points"), "player_id"], ["season_id"])
-        leaderboard.replace_partitions(leaders)
+        changed = add_to_totals(totals, differences, batch_no)
+        leaders = leaderboard.read(leaderboard.touched_by(changed)).drop("place")
+        reopened = totals.before(batch_no + 1, _open_seasons(leaders, changed, k))
+        steady = anti_join(leaders, changed, PLAYER_SEASON)
+        players = steady.unionByName(changed).unionByName(reopened).distinct()
+        best_first = [F.desc("points"), "player_id"]
+        leaderboard.replace_partitions(top_k(players, k, best_first, ["season_id"]))
 
     catch_up(records, refresh, output_dir)
     return leaderboard.read()
 
 
+def _open_seasons(leaders: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+    """The seasons in which fewer than ``k`` leaders have held their points, so others may enter."""
+    now = changed.select(*PLAYER_SEASON, F.col("points").alias("points_now"))
+    held = F.count_if(F.coalesce("points_now", "points") >= F.col("points")).alias("held")
+    seasons = lookup(leaders, now, PLAYER_SEASON).groupBy("season_id").agg(held)
+    return seasons.where(F.col("held") < k).select("season_id")
+
+
 def stream_goalie_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -171,3 +171,31 @@ def test_a_correction_can_take_a_goalie_s_only_game_away(spark, tmp_path, output
     for record_id, game_date, goalies in ((2, "2024-1-1", 1), (3, "TBD", 0), (1, "2024-1-1", 0)):
         land(tmp_path, "goalie_games", [game | {"record_id": record_id, "game_date": game_date}])
         assert games.stream_goalie_form(spark, str(tmp_path), output_dir).count() == goalies
+
+
+def test_a_season_is_ranked_anew_only_when_a_leader_loses_points(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    feed, reread, before = tmp_path / "feed", [], ChangeLog.before
+
+    def counting_before(log, batch_no, wanted):
+        rows = before(log, batch_no, wanted)
+        if wanted.columns == ["season_id"]:
+            reread.append(rows.count())
+        return rows
+
+    def leaders_after(day: int, points_by_player: dict[int, int]):
+        game = {"season_id": 20232024, "game_id": 1, "loaded_at": datetime(2024, 1, day)}
+        records = [
+            game | {"record_id": 10 * day + player, "player_id": player, "points": points}
+            for player, points in points_by_player.items()
+        ]
+        land(feed, "skater_games", records)
+        leaders = games.stream_top_scorers(spark, str(feed), output_dir, k=2)
+        return leaders.select("place", "player_id", "points")
+
+    monkeypatch.setattr(ChangeLog, "before", counting_before)
+    assert_rows(leaders_after(1, {1: 5, 2: 4, 3: 3, 4: 2}), [(1, 1, 5), (2, 2, 4)])
+    assert_rows(leaders_after(2, {4: 6}), [(1, 4, 6), (2, 1, 5)])
+    assert_rows(leaders_after(3, {1: 0}), [(1, 4, 6), (2, 2, 4)])
+    assert reread == [0, 0, 4]
