@@ -28,8 +28,8 @@ _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^
 class Propagation:
     """How reputation spreads, and when it blocks a host.
 
-    A host keeps ``1 - damping`` of what reaches it and passes the rest on, until less than
-    ``tolerance`` of the seeds' weight is under way. It is blocked if its distrust is at least
+    A host keeps ``1 - damping`` of what reaches it and passes the rest on, until at most
+    ``tolerance`` of each seed's weight is under way. It is blocked if its distrust is at least
     ``min_distrust`` and more than ``distrust_ratio`` times its trust. For scale: a host whose
     pages are all blocked by rules starts with a distrust of ``1 - damping``.
     """
@@ -88,14 +88,16 @@ def propagate(
 
     ``links`` has ``source`` and ``target``; a link counts once, and not at all within a host.
     ``seeds`` has the same columns as the result. A host without onward links passes nothing on.
-    What is under way shrinks by ``damping`` in each pass, so the tolerance is always reached.
+    What is under way shrinks by ``damping`` in each pass, so the tolerance is always reached. It
+    holds for every seed alone, so a host's result never depends on unrelated parts of the graph.
     """
     steps = materialize(_steps(links))
     passes, damping = Passes(links.sparkSession), propagation.damping
     started = seeds.unpivot("host", ["trust", "distrust"], "kind", "total").where("total > 0")
-    state, seeded = _store(passes, started.withColumn("moving", F.col("total")))
-    moving = seeded
-    while moving > propagation.tolerance * seeded:
+    state, moving = _store(passes, started.withColumn("moving", F.col("total")))
+    greatest_share = 1.0
+    while moving > 0 and greatest_share > propagation.tolerance:
+        greatest_share *= damping
         sent = lookup(steps, state.where("moving > 0"), ["kind", "host"], "inner")
         amount = F.col("moving") * F.col("share") * damping
         arrived = sent.select(F.col("next").alias("host"), "kind", amount.alias("total"))

@@ -67,6 +67,14 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(table):
     assert_rows(judged, [("bad.test", "bad.test/"), ("farm.test", None), ("feeder.test", None)])
 
 
+def test_seeds_elsewhere_in_the_graph_do_not_cut_a_chain_short(table):
+    links = table("source string, target string", ("farm", "bad"), ("feeder", "farm"))
+    seeds = [("bad", 0.0, 1.0)] + [(f"unrelated{n}", 1.0, 1.0) for n in range(2000)]
+    found = propagate(links, table("host string, trust double, distrust double", *seeds))
+    distrust = dict(found.select("host", "distrust").collect())
+    assert distrust.get("feeder") == pytest.approx(0.15 * 0.85**2)
+
+
 def test_odd_addresses_repeated_rows_and_clashing_columns(table):
     urls = [None, "", "example.org/es/", "://", "x://org/", "http://org", "http://borg/"]
     urls += ["HTTP://WWW.Example.ORG/es/1?a#b", "http://example.org/ES/", "http://É.org/en/1"]
