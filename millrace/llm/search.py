@@ -118,8 +118,10 @@ def build_index(docs: DataFrame, k1: float = 1.2, b: float = 0.75) -> SearchInde
     """
 
     def index(shard: pa.Table) -> pa.Table:
-        built = wand.build_segments(shard["doc_id"].to_numpy(), shard["text"].combine_chunks())
+        built = wand.build_segments(shard["doc_id"].to_numpy(), shard["text"])
         segments = pa.Table.from_batches(built)
+        # The worker lives on for the search, whose arrays cannot reuse what Arrow holds back.
+        pa.default_memory_pool().release_unused()
         return segments.append_column("octave", pa.repeat(shard["octave"][0], len(segments)))
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _DOC_BYTES

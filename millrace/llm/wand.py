@@ -19,9 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from millrace.llm import arrays
-from millrace.llm.texts import Words, split_words
+from millrace.llm.tasks import text_slices
+from millrace.llm.texts import Words, split_words, utf8_bytes
 
 # Copies of a text are one entry with all their ids. They count in a term's holders, but a posting
 # list names the entry only once.
@@ -54,14 +56,31 @@ _ROUNDING = 1.001
 _GRAIN = 2.0**-30
 
 
-def build_segments(doc_ids: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Index some documents. Like ones share a segment and the longest come first, for pruning."""
-    coded = texts.fill_null("").dictionary_encode()
-    entries, words = coded.indices.to_numpy(), split_words(coded.dictionary)
+def build_segments(
+    doc_ids: np.ndarray, texts: pa.Array | pa.ChunkedArray
+) -> Iterator[pa.RecordBatch]:
+    """Index some documents. Like ones share a segment and the longest come first, for pruning.
+
+    The texts are read a portion at a time and never copied as a whole.
+    """
+    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    portions = (_read_portion(chunk[part]) for chunk in chunks for part in text_slices(chunk))
+    digests, hashes, lengths, profiles = map(np.concatenate, zip(*portions))
+    _, firsts, entries = np.unique(digests, return_index=True, return_inverse=True)
     bounds = arrays.bounds_of(np.bincount(entries))
     ids = arrays.list_array(doc_ids[np.lexsort((doc_ids, entries))], bounds)
-    for cluster in _clusters(_profiles(words), words.counts, np.arange(len(ids))):
-        yield _invert(ids, words, cluster[np.argsort(-words.counts[cluster], kind="stable")])
+    starts, lengths = arrays.bounds_of(lengths)[firsts], lengths[firsts]
+    for cluster in _clusters(profiles[firsts], lengths, np.arange(len(ids))):
+        rows = cluster[np.argsort(-lengths[cluster], kind="stable")]
+        yield _invert(ids.take(rows), hashes, starts[rows], lengths[rows])
+
+
+def _read_portion(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The texts' 128-bit digests, the hashes of their words, their lengths and their profiles."""
+    data, bounds = utf8_bytes(texts)
+    digests = [xxhash.xxh3_128_digest(text) for text in np.split(data, bounds[1:-1])]
+    words = split_words(texts)
+    return np.array(digests, "S16"), words.hashes, words.counts, _profiles(words).astype(np.float32)
 
 
 def _profiles(words: Words) -> np.ndarray:
@@ -83,17 +102,20 @@ def _clusters(profiles: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> li
     return _clusters(profiles, lengths, front) + _clusters(profiles, lengths, back)
 
 
-def _invert(doc_ids: pa.Array, words: Words, rows: np.ndarray) -> pa.RecordBatch:
-    lengths = words.counts[rows]
-    hashes = words.hashes[arrays.ranges(words.bounds[rows], lengths)]
-    coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-    cells = coded.indices.to_numpy().astype(np.int64) * len(rows) + arrays.owners(lengths)
-    cells, frequencies = np.unique(cells, return_counts=True)
-    lists, postings = np.divmod(cells, len(rows))
-    copies = doc_ids.value_lengths().to_numpy()[rows]
+def _invert(
+    doc_ids: pa.Array, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> pa.RecordBatch:
+    coded = pa.array(hashes[arrays.ranges(starts, lengths)].view(np.int64)).dictionary_encode()
+    cells = np.multiply(coded.indices.to_numpy(), len(lengths), dtype=np.int64)
+    cells += np.arange(len(lengths), dtype=np.uint16).repeat(lengths)
+    cells.sort()
+    runs = arrays.run_bounds(cells)
+    cells, frequencies = cells[runs[:-1]], np.diff(runs)
+    lists, postings = np.divmod(cells, len(lengths), out=(cells, runs[:-1]))
+    copies = doc_ids.value_lengths().to_numpy()
     return pa.record_batch(
         {
-            "doc_ids": arrays.list_array(doc_ids.take(rows), [0, len(rows)]),
+            "doc_ids": arrays.list_array(doc_ids, [0, len(doc_ids)]),
             "lengths": [lengths],
             "terms": [coded.dictionary.to_numpy()],
             "holders": [np.bincount(lists, copies[postings]).astype(np.int64)],
@@ -184,30 +206,34 @@ class Segment:
         self.lists = np.full(len(queries.idf), -1, np.int32)
         self.lists[places] = np.arange(len(places))
 
-        found = arrays.ranges(starts[asked], self.sizes)
-        docs, frequencies = (
-            arrays.unpack(stored[name][0].as_py())[found] for name in ("postings", "frequencies")
-        )
-        idf = queries.idf[places].repeat(self.sizes)
-        weights = ranking.weights(idf, frequencies, lengths[docs])
+        all_docs = arrays.unpack(stored["postings"][0].as_py()).astype(np.uint16)
+        frequencies = arrays.unpack(stored["frequencies"][0].as_py())
         blocks, in_block = np.divmod(np.arange(len(lengths), dtype=np.uint16), self.block_docs)
-        cells = (in_block * self.blocks + blocks)[docs]
-        self.greatest_score = np.bincount(docs, weights, minlength=1).max()
-        self.list_maxima = np.append(np.maximum.reduceat(weights, bounds[:-1]), 0)
+        cells, totals = in_block * self.blocks + blocks, np.zeros(len(lengths))
+        self.list_maxima = np.zeros(len(places) + 1)
 
         # Lists are read in whole pages, which are filled up with postings of no weight.
         self.page_bounds = arrays.bounds_of(-(-self.sizes // _PAGE_POSTINGS))
         self.weights = np.zeros((self.page_bounds[-1], _PAGE_POSTINGS))
         self.cells = np.zeros(self.weights.shape, np.uint16)
-        paged = arrays.ranges(self.page_bounds[:-1] * _PAGE_POSTINGS, self.sizes)
-        self.weights.ravel()[paged], self.cells.ravel()[paged] = weights, cells
 
         bounded = min(_MAX_BOUNDED_CELLS // len(lengths), _MAX_BOUNDED_LISTS, len(places))
-        lists, postings = arrays.owners(self.sizes[:bounded]), slice(bounds[bounded])
         self.by_document = np.zeros((self.blocks * self.block_docs, bounded))
-        self.by_document[docs[postings], lists] = weights[postings]
         self.doc_maxima = np.zeros((bounded, self.block_docs * self.blocks), np.float32)
-        self.doc_maxima[lists, cells[postings]] = weights[postings]
+        for part in arrays.slices(self.sizes, _STEP_POSTINGS):
+            sizes = self.sizes[part]
+            found = arrays.ranges(starts[asked[part]], sizes)
+            docs, idf = all_docs[found].astype(np.int64), queries.idf[places[part]].repeat(sizes)
+            weights = ranking.weights(idf, frequencies[found], lengths[docs])
+            totals += np.bincount(docs, weights, minlength=len(lengths))
+            self.list_maxima[part] = np.maximum.reduceat(weights, bounds[part] - bounds[part.start])
+            paged = arrays.ranges(self.page_bounds[part] * _PAGE_POSTINGS, sizes)
+            self.weights.ravel()[paged], self.cells.ravel()[paged] = weights, cells[docs]
+
+            lists = arrays.owners(sizes[: max(bounded - part.start, 0)]) + part.start
+            docs, weights = docs[: len(lists)], weights[: len(lists)]
+            self.by_document[docs, lists] = self.doc_maxima[lists, cells[docs]] = weights
+        self.greatest_score = totals.max()
         by_block = self.doc_maxima.reshape(bounded, self.block_docs, self.blocks)
         self.block_maxima = by_block.max(axis=1) if self.block_docs > 1 else self.doc_maxima
 

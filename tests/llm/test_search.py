@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,27 @@ def test_a_flood_of_copies_is_one_entry_of_its_segment():
     assert stored["holders"][0].as_py() == [9000, 9000]
 
 
+def test_indexing_a_shard_does_not_copy_its_texts():
+    texts = pa.array([f"{n} " + ("long" * 7 + " ") * 100 for n in range(3000)])
+    before = pa.total_allocated_bytes()
+    for _ in wand.build_segments(np.arange(len(texts)), texts):
+        assert pa.total_allocated_bytes() - before < texts.nbytes / 10
+
+
+def test_opening_a_segment_takes_little_more_memory_than_it_keeps():
+    words = " ".join(map(str, range(1000)))
+    texts = pa.array([f"{words} {n}" for n in range(1000)])
+    (stored,) = wand.build_segments(np.arange(1000), texts)
+    vocabulary = split_words(pa.array([words])).hashes
+    queries = wand.Queries(vocabulary, np.ones(1000), np.arange(1000), np.array([0, 1000]))
+    tracemalloc.start()
+    segment = wand.Segment(stored, queries, wand.Bm25(1000, 1001))
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert segment.sizes.sum() == 1000 * 1000
+    assert peak < 2 * kept
+
+
 @pytest.mark.parametrize("k, block_terms", [(3, 2**22), (40, 1500)])
 def test_shards_merge_exactly_with_ties_and_odd_texts(table, monkeypatch, k, block_terms):
     monkeypatch.setattr(wand, "_SEGMENT_DOCS", 40)
