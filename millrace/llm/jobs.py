@@ -144,10 +144,10 @@ def sampled_segmentations(
     """Each document's piece ids under merge dropout, and whether they decode to its text."""
     codec = PieceCodec(spark, PIECE_MODEL, tokenizer_dir)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("ids", codec.encode("text", dropout, seed, F.col("doc_id")))
-    return encoded.select(
+    encoded = docs.withColumn("trip", codec.round_trip("text", dropout, seed, F.col("doc_id")))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         "ids",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        codec.decode("ids").eqNullSafe(F.col("text")).alias("lossless"),
+        "lossless",
     )

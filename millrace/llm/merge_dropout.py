@@ -12,10 +12,11 @@ stretches with agendas of their own. These are worked off side by side in NumPy
 
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -57,18 +58,50 @@ class PieceCodec:
         A null text gives null and an empty one no ids. A literal U+2581, which the library would
         turn into a space, is spelled in byte pieces so that it comes back.
         """
+        return self._encoded(text, dropout, seed, key, "array<int>", lambda _, ids: ids)
+
+    def round_trip(
+        self, text: Column | str, dropout: float = 0.1, seed: int = 0, key: Column | None = None
+    ) -> Column:
+        """A struct of the ``ids`` of :meth:`encode`, and whether decoding them is ``lossless``.
+
+        Each portion is decoded by the worker that encoded it. With :meth:`decode` on top of
+        :meth:`encode`, every task would need a second worker and send all its ids there.
+        """
+        vocabulary = self._vocabulary
+
+        def checked(texts: pa.Array, ids: pa.Array) -> pa.Array:
+            back = vocabulary.get().decode(ids)
+            same = pc.equal(back.cast(pa.large_binary()), texts.cast(pa.large_binary()))
+            lossless = pc.coalesce(same, pc.and_(back.is_null(), texts.is_null()))
+            return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
+
+        returns = "struct<ids:array<int>, lossless:boolean>"
+        return self._encoded(text, dropout, seed, key, returns, checked)
+
+    def _encoded(
+        self,
+        text: Column | str,
+        dropout: float,
+        seed: int,
+        key: Column | None,
+        returns: str,
+        finish: Callable[[pa.Array, pa.Array], pa.Array],
+    ) -> Column:
+        """The column that ``finish`` makes from each portion of texts and their ids."""
         if not 0 <= dropout <= 1:
             raise ValueError("dropout must be from 0 to 1")
         vocabulary = self._vocabulary
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf(returns)
         def piece_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for texts, keys in batches:
                 for part in text_slices(texts, _PORTION_BYTES):
                     some, their_keys = strings(texts[part]), keys[part].to_numpy().view(np.uint64)
                     ids, bounds = vocabulary.get().encode(some, their_keys, dropout)
                     offsets = pa.array(bounds, pa.int32())
-                    yield pa.ListArray.from_arrays(offsets, ids, mask=texts[part].is_null())
+                    lists = pa.ListArray.from_arrays(offsets, ids, mask=texts[part].is_null())
+                    yield finish(texts[part], lists)
 
         text = (F.col(text) if isinstance(text, str) else text).cast("string")
         keys = [F.lit(seed).cast("bigint"), text] + ([] if key is None else [key])

@@ -14,6 +14,7 @@ from millrace.llm import arrays, jobs
 from millrace.llm.merge_dropout import PieceCodec, Vocabulary
 from millrace.llm.tokenizing import read_tokenizer
 from tests.llm.support import DOCS, ODD_TEXTS, column_by_id, prose
+from tests.support import executed_plan
 
 MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [" ", "  ", "\n", "\r", "the", "a", "in", "er", "tion", "=" * 40, ".", "é", "日", "🦩"]
@@ -115,3 +116,19 @@ def test_the_job_decodes_in_the_library(spark, corpus_dir, library):
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in rows)
     usual = sum(map(len, library.encode(list(texts.values()))))
     assert 1.05 * usual < sum(row.n_tokens for row in rows) < 1.4 * usual
+
+
+def test_the_job_encodes_and_decodes_in_one_worker(spark, table, tmp_path):
+    docs, codec = table(DOCS, *enumerate(ODD_TEXTS)), PieceCodec(spark, MODEL)
+    # Made up for the test: a byte that is not UTF-8, and so cannot come back.
+    docs = docs.union(spark.sql("SELECT 99L, CAST(X'61FF' AS string)"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.sampled_segmentations(spark, str(tmp_path))
+    plan = executed_plan(found)
+    assert plan.count("ArrowEvalPython") == plan.count("piece_ids(") == 1
+
+    encoded = docs.withColumn("ids", codec.encode("text", key=F.col("doc_id")))
+    apart = encoded.select("doc_id", "ids", codec.decode("ids").eqNullSafe(F.col("text")))
+    rows = found.drop("n_tokens").collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, apart.collect()))
+    assert [row.doc_id for row in rows if not row.lossless] == [99]
