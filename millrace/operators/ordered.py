@@ -24,6 +24,9 @@ from millrace.storage.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.millrace.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 # With more hot groups than this, they are not told apart and all groups are treated as hot.
 _MAX_LISTED_GROUPS = 1_000
 
@@ -113,6 +116,7 @@ class Groups:
 
     Ordinary groups are shuffled once, and all work within them, such as deduplicating and then
     scanning, shares that shuffle. Hot groups stay spread out and shuffle as each step needs.
+    A larger table gets more tasks rather than larger ones.
     """
 
     keys: tuple[str, ...]
@@ -127,10 +131,10 @@ class Groups:
         If ``rows`` is costly to compute, pass as ``sized_like`` a table with the same keys whose
         groups are at least as large; it is measured instead.
         """
-        is_hot, slices = _find_hot_groups(rows if sized_like is None else sized_like, keys)
+        size, is_hot, slices = _measure_groups(rows if sized_like is None else sized_like, keys)
         if is_hot is None:
-            return cls(tuple(keys), rows.repartition(*keys))
-        return cls(tuple(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot), slices)
+            return cls(tuple(keys), _deal(rows, keys, size))
+        return cls(tuple(keys), _deal(rows.where(~is_hot), keys, size), rows.where(is_hot), slices)
 
     def transform(self, step: Callable[..., DataFrame], *arguments, **options) -> Self:
         """Apply ``step(rows, ...)``, which must treat each group on its own."""
@@ -153,8 +157,22 @@ class Groups:
         return scanned.unionByName(sliced)
 
 
-def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
-    """A condition for the groups too large for one task, if any, and the slices that they need.
+def _deal(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Shuffle about ``size`` rows by ``keys`` into tasks of a bounded number of rows.
+
+    Spark sizes tasks by compressed bytes, of which sorts and hash tables take many times as much,
+    and never makes more than the session's shuffle partitions. Only a small table is left to it.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
+def _measure_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[float, Column | None, int]:
+    """The rows in ordinary groups, a condition for the hot ones, if any, and the slices for those.
 
     The sizes are estimates. They only choose how a group is processed, never which rows are.
     """
@@ -162,15 +180,17 @@ def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | Non
     limit = int(settings.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     group, share = F.xxhash64(*keys), min(1.0, _PROBE_ROWS / limit)
-    probe = rows.select(*keys).sample(share, seed=0).groupBy(group).count()
-    largest = probe.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    hot = dict(largest.limit(_MAX_LISTED_GROUPS + 1).collect())
+    probe = rows.select(*keys).sample(share, seed=0).select(group.alias("key"))
+    counts = probe.rollup("key").count()
+    largest = counts.where(F.isnull("key") | (F.col("count") > limit * share))
+    hot = dict(largest.orderBy(F.desc("count")).limit(_MAX_LISTED_GROUPS + 2).collect())
+    ordinary = (hot.pop(None, 0) - sum(hot.values())) / share
     if not hot:
-        return None, 0
+        return ordinary, None, 0
     if len(hot) > _MAX_LISTED_GROUPS:
-        return F.lit(True), tasks * _SLICES_PER_TASK
+        return 0, F.lit(True), tasks * _SLICES_PER_TASK
     tasks = min(tasks, math.ceil(sum(hot.values()) / share / limit))
-    return group.isin(*hot), tasks * _SLICES_PER_TASK
+    return ordinary, group.isin(*hot), tasks * _SLICES_PER_TASK
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
