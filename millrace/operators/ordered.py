@@ -125,16 +125,24 @@ class Groups:
     slices: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        sized_like: DataFrame | None = None,
+        in_ranges: bool = False,
+    ) -> Self:
         """Measure the groups of ``rows``, which reads only the key columns of a stored table.
 
         If ``rows`` is costly to compute, pass as ``sized_like`` a table with the same keys whose
-        groups are at least as large; it is measured instead.
+        groups are at least as large; it is measured instead. With ``in_ranges``, the ordinary
+        groups of a task have consecutive keys, at the price of reading ``rows`` once more.
         """
         size, is_hot, slices = _measure_groups(rows if sized_like is None else sized_like, keys)
         if is_hot is None:
-            return cls(tuple(keys), _deal(rows, keys, size))
-        return cls(tuple(keys), _deal(rows.where(~is_hot), keys, size), rows.where(is_hot), slices)
+            return cls(tuple(keys), _deal(rows, keys, size, in_ranges))
+        ordinary = _deal(rows.where(~is_hot), keys, size, in_ranges)
+        return cls(tuple(keys), ordinary, rows.where(is_hot), slices)
 
     def transform(self, step: Callable[..., DataFrame], *arguments, **options) -> Self:
         """Apply ``step(rows, ...)``, which must treat each group on its own."""
@@ -157,7 +165,7 @@ class Groups:
         return scanned.unionByName(sliced)
 
 
-def _deal(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+def _deal(rows: DataFrame, keys: Sequence[str], size: float, in_ranges: bool) -> DataFrame:
     """Shuffle about ``size`` rows by ``keys`` into tasks of a bounded number of rows.
 
     Spark sizes tasks by compressed bytes, of which sorts and hash tables take many times as much,
@@ -166,9 +174,10 @@ def _deal(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
     spark = rows.sparkSession
     tasks = math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
     if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
-        return rows.repartition(*keys)
-    return rows.repartition(tasks, *keys)
+        return shuffle(*keys)
+    return shuffle(tasks, *keys)
 
 
 def _measure_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[float, Column | None, int]:

@@ -6,11 +6,13 @@ a real date is missing from the warehouse, and one whose date was corrected is t
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import total, zero_if_null
 from millrace.functions.text import names_where
+from millrace.operators.cleaning import tag
+from millrace.operators.ordered import Groups
 from millrace.plans.hockey.archive import GAME_KEY, SKATER
 from millrace.plans.hockey.league_database import SKATER_LOGS
 from millrace.plans.hockey.warehouse import production_table, warehouse_load
@@ -20,6 +22,8 @@ from millrace.storage import files
 from millrace.storage.scratch import new_folder
 from millrace.tables.stored import PartitionedTable
 
+_COMPARED = sorted(set(SKATER.game_columns) - set(GAME_KEY))
+
 
 def reconcile_games(spark: SparkSession, production_dir: str, game_logs_dir: str) -> DataFrame:
     """The games of the stored league table that the stored production table does not match.
@@ -30,14 +34,23 @@ def reconcile_games(spark: SparkSession, production_dir: str, game_logs_dir: str
     """
     production = PartitionedTable(spark, production_dir, "game_date").read()
     game_logs = PartitionedTable(spark, game_logs_dir, SKATER_LOGS.partition_by).read()
-    compared = sorted(set(SKATER.game_columns) - set(GAME_KEY))
-    stored = production.select(*GAME_KEY, F.struct(*compared).alias("stored"))
+    both = tag(game_logs.select(*SKATER.game_columns), is_stored=False).union(
+        tag(production.select(*SKATER.game_columns), is_stored=True)
+    )
+    # Both tables are clustered by game, whose rows compress far better if they travel together.
+    return Groups.of(both, ["game_id"]).transform(_findings).rows()
+
 
-    # A game has at most one production row per day, so no key of this join can be hot.
-    pairs = game_logs.join(stored, list(GAME_KEY), "left")
+def _findings(both: DataFrame) -> DataFrame:
+    """Compare each league row with the rows of its key that production has stored."""
+    values, is_stored = F.struct(*_COMPARED), F.col("is_stored")
+    # A game has at most one production row per day, so no key of this window can be hot.
+    logged = F.first(F.when(~is_stored, values), True).over(Window.partitionBy(*GAME_KEY))
+    sides = both.withColumns({"logged": logged, "stored": F.when(is_stored, values)})
+    pairs = sides.where(F.isnotnull("logged")).select(*GAME_KEY, "logged.*", "stored")
     differs = {
         name: F.bool_or(F.isnotnull("stored") & ~F.col("stored")[name].eqNullSafe(F.col(name)))
-        for name in compared
+        for name in _COMPARED
     }
     games = pairs.groupBy(*GAME_KEY, "game_date").agg(
         F.count("stored").alias("warehouse_rows"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.operators.duplicates import latest_per_key
+from millrace.operators.ordered import Groups
 from millrace.operators.upsert import merge, replace_rows, require_unique
 from millrace.tables.stored import StoredTable
 
@@ -27,7 +28,11 @@ def merge_into(
     :func:`millrace.operators.upsert.merge`.
     """
     source = _prepare(table, batch, keys, order, columns, known_unique)
-    table.rewrite(batch, lambda stored: merge(stored, source, keys, version, action_column))
+    table.rewrite(
+        batch,
+        lambda stored: merge(stored, source, keys, version, action_column),
+        in_ranges=bool(order) and _is_first_fill(table, keys),
+    )
 
 
 def replace_into(
@@ -40,7 +45,24 @@ def replace_into(
 ) -> None:
     """Like :func:`merge_into`, but a row replaces the whole stored row of its key."""
     source = _prepare(table, batch, keys, order, columns, known_unique)
-    table.rewrite(batch, lambda stored: replace_rows(stored, source, keys))
+    table.rewrite(
+        batch,
+        lambda stored: replace_rows(stored, source, keys),
+        in_ranges=bool(order) and _is_first_fill(table, keys),
+    )
+
+
+def _is_first_fill(table: StoredTable, keys: Sequence[str]) -> bool:
+    """Whether ``table`` is clustered by a part of ``keys`` and has no rows to join with yet."""
+    clustered = bool(table.cluster_by) and set(table.cluster_by) <= set(keys)
+    return clustered and not table.partitions()
+
+
+def _grouped(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Groups:
+    """Bring each key's rows together, in a shuffle that also serves the write or else the join."""
+    if _is_first_fill(table, keys):
+        return Groups.of(batch, [table.partition_by, *table.cluster_by], in_ranges=True)
+    return Groups.of(batch, keys)
 
 
 def _prepare(
@@ -55,7 +77,7 @@ def _prepare(
     if table.partition_by is not None and table.partition_by not in keys:
         raise ValueError(f"the key must include the partition column {table.partition_by}")
     if order:
-        batch = latest_per_key(batch, keys, order)
+        batch = _grouped(table, batch, keys).transform(latest_per_key, keys, order).rows()
     elif not known_unique:
         require_unique(batch, keys)
     source = batch.select(*columns) if columns else batch

@@ -37,6 +37,7 @@ class StoredTable(ABC):
     """A folder of Parquet files, read under the schema that is recorded beside them."""
 
     partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -83,10 +84,13 @@ class StoredTable(ABC):
         """All rows, as they are now."""
 
     @abstractmethod
-    def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, batch: DataFrame, change: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+    ) -> None:
         """Replace the part of the table that ``batch`` can affect with ``change`` of that part.
 
-        A task or job that fails leaves the table as it was.
+        A task or job that fails leaves the table as it was. Changed rows that come ``in_ranges``
+        of the partition column, one range per task, are written without another shuffle.
         """
 
 
@@ -146,16 +150,18 @@ class PartitionedTable(StoredTable):
         self._write(rows, self.folder)
         return added
 
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable[str | None] = ()) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, emptied: Iterable[str | None] = (), in_ranges: bool = False
+    ) -> int:
         """Make ``rows`` the content of the partitions that they fall in, and return their number.
 
         The partitions ``emptied`` are replaced even if no row falls in them. Others keep their
-        files.
+        files. For ``in_ranges`` see :meth:`StoredTable.rewrite`.
         """
         self.declare(rows.schema)
         work_folder = files.join(self.folder, _INCOMING, uuid.uuid4().hex)
         self._own_folders.add(work_folder)
-        written = self._write(rows, work_folder)
+        written = self._write(rows, work_folder, in_ranges)
         self._move_complete_work()
         stored = self.partitions()
         for value in stored.keys() & set(emptied) - self._partitions_in(work_folder).keys():
@@ -165,9 +171,11 @@ class PartitionedTable(StoredTable):
         self._own_folders.remove(work_folder)
         return written
 
-    def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, batch: DataFrame, change: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+    ) -> None:
         touched = self.touched_by(batch) if self.partitions() else []
-        self.replace_partitions(change(self.read(touched)), touched)
+        self.replace_partitions(change(self.read(touched)), touched, in_ranges)
 
     def drop_own_partitions(self, partitions: Iterable[str | None]) -> list[str]:
         """Remove those of the partitions that this object wrote, and return the others' folders."""
@@ -204,9 +212,9 @@ class PartitionedTable(StoredTable):
                 if work_folder in self._own_folders:
                     self._own_folders.add(target)
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
+    def _write(self, rows: DataFrame, folder: str, in_ranges: bool = False) -> int:
         arranged, written = rows.to(self.schema()), Observation()
-        if not self.coarse:
+        if not (self.coarse or in_ranges):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             arranged = arranged.hint("rebalance", self.partition_by)
         arranged = arranged.observe(written, F.count("*").alias("rows"))
@@ -241,5 +249,7 @@ class SnapshotTable(StoredTable):
         self._own_snapshots.add(self._releases.publish(draft).folder)
         self._own_snapshots.keep_newest(2)
 
-    def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, batch: DataFrame, change: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+    ) -> None:
         self.replace(change(self.read()))

@@ -5,7 +5,12 @@ import re
 import pytest
 
 from millrace.operators import ordered
-from millrace.plans.hockey import scoring, scoring_sql
+from millrace.plans.hockey import (
+    reconciliation,
+    reconciliation_sql,
+    scoring,
+    scoring_sql,
+)
 from millrace.session import session_settings
 from millrace.sources.parquet import read_table
 from tests.support import assert_matches_sql, executed_plan
@@ -46,3 +51,13 @@ def fixed_tasks(plan: str) -> list[int]:
 def test_the_points_race_takes_tasks_by_its_rows(spark, odd_dir, skater_tasks, written_plans):
     assert_matches_sql(scoring.points_race(spark, odd_dir), odd_dir, scoring_sql.POINTS_RACE)
     assert [fixed_tasks(plan) for _, plan in written_plans] == [[skater_tasks]]
+
+
+def test_filling_and_comparing_the_stores_takes_one_shuffle_each(spark, odd_dir, written_plans):
+    found = reconciliation.warehouse_reconciliation(spark, odd_dir)
+    backlog = next(plan for folder, plan in written_plans if "/production/" in folder)
+    league = next(plan for folder, plan in written_plans if "/league/" in folder)
+    assert backlog.count("Exchange") == league.count("Exchange") == 1
+    (shuffle,) = re.findall("Exchange .*", executed_plan(found))
+    assert re.findall(r"(\w+)#", shuffle) == ["game_id"]
+    assert_matches_sql(found, odd_dir, reconciliation_sql.WAREHOUSE_RECONCILIATION)
