@@ -11,7 +11,7 @@ email of one person with thousands of accounts weighs as much as any other.
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from math import prod
 
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from millrace.errors import NotConverged
 from millrace.functions import evaluated_once
 from millrace.operators.graph import connected_components
-from millrace.operators.joins import lookup, with_group_aggregates
+from millrace.operators.joins import join_one_to_one, lookup, with_group_aggregates
+from millrace.operators.ordered import Groups
 from millrace.sources.literals import literal_table
 from millrace.storage.scratch import materialize
 
@@ -54,7 +55,7 @@ def link_records(
     ``identifying`` fields, such as an email, are those that different people hardly ever share.
     """
     names = list(fields)
-    levels, keys = [f"{name}_level" for name in names], [f"{name}_key" for name in names]
+    levels, strangers = ([f"{name}_{part}" for name in names] for part in ("level", "strangers"))
     ids = materialize(_profiles_of_ids(records, id_column, fields))
     # However many ids have one profile, they are evidence of one pair.
     profiles = ids.groupBy("profile", "keys").agg(
@@ -64,23 +65,24 @@ def link_records(
     )
     profiles = materialize(profiles)
     signatures = _signatures(materialize(_shared_keys(profiles, names)), names)
-    groups = signatures.groupBy(*levels, *keys).agg(
+    groups = signatures.groupBy("signature", *levels, *strangers, "weight").agg(
         F.sum("size").alias("size"), F.min("first").alias("hub"), F.max("last").alias("last")
     )
     groups = materialize(groups.where("size > 1"))
 
-    pairs = _pairs_per_pattern(groups, levels, keys)
+    pairs = _pairs_per_pattern(groups, levels)
     odds, by_chance = _match_odds(pairs, [names.index(name) for name in identifying])
     # There is one verdict per combination of levels, whatever the data.
     verdicts = F.broadcast(_verdicts(records.sparkSession, names, odds))
     probability = _probability(names, by_chance, profiles.count()).alias("match_probability")
     merit = F.struct(probability, sum(map(F.col, levels)).alias("agreement"), "evidence")
     scored = groups.where("hub < last").join(verdicts, levels)
-    scored = scored.select(*levels, *keys, "hub", merit.alias("merit"))
-    agreeing = signatures.where(sum(map(F.col, levels)) > 0)
-    matches = materialize(
-        lookup(agreeing, scored, [*levels, *keys], "inner").select("profile", "hub", "merit")
-    )
+    pattern = sum(F.col(level) * len(_LEVELS) ** n for n, level in enumerate(levels))
+    group = [pattern.alias("pattern"), "signature"]
+    scored = scored.select(*group, "hub", merit.alias("merit"))
+    agreeing = signatures.where(pattern > 0).select(*group, "profile")
+    matches = lookup(agreeing, scored, ["pattern", "signature"], "inner")
+    matches = materialize(matches.select("profile", "hub", "merit"))
 
     is_link = F.col("merit.match_probability") >= threshold
     outcomes = matches.groupBy("profile").agg(
@@ -113,37 +115,62 @@ def _shared_keys(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
     few signatures. The others come with how many ``strangers`` hold them besides any one pair,
     and with a ``weight`` that is less than 1 as far as those are more than a usual key's owners.
     """
-    # The exact key includes the partial one, so full agreement always implies the other.
-    known = F.isnotnull("partial") & F.isnotnull("exact")
-    nested = F.create_map(
-        F.lit(_PARTIAL),
-        F.when(known, F.col("partial")),
-        F.lit(_EXACT),
-        F.when(known, F.xxhash64("partial", "exact")),
-    )
-    cells = profiles.select("*", F.inline("keys"))
-    cells = cells.select(*profiles.columns, "field", F.explode(nested).alias("level", "key"))
-
-    # A key has as many owners as its holders have different values in the median other field.
     elsewhere = [F.coalesce(F.col("keys")[n]["partial"], "profile") for n in range(len(names))]
-    owners = F.sort_array(F.array(*map(F.count_distinct, elsewhere)))[len(names) // 2]
-    values = cells.dropna(subset="key").groupBy("field", "level", "key")
-    values = materialize(values.agg(F.sum("size").alias("holders"), owners.alias("owners")))
+    fields = profiles.select(
+        "profile",
+        "size",
+        *[value.alias(f"value_{n}") for n, value in enumerate(elsewhere)],
+        F.posexplode("keys").alias("field", "of_field"),
+    )
+    fields = fields.withColumns({part: F.col("of_field")[part] for part in ("partial", "exact")})
+    fields = fields.drop("of_field").dropna(subset=["partial", "exact"])
+    values = materialize(_holders_and_owners(fields, len(names)))
     values = with_group_aggregates(values, ["field", "level"], usual=F.avg("owners"))
     strangers = F.greatest(F.col("owners") - 2, F.lit(0))
     shared = _key(F.col("key"), strangers, F.col("usual") / F.greatest("usual", strangers))
     values = values.where("holders > 1").select("field", "level", "key", shared.alias("shared"))
-    cells = lookup(cells.drop("keys"), values, ["field", "level", "key"])
+    cells = _by_level(fields).select("profile", "field", "level", "key")
+    cells = lookup(cells, values, ["field", "level", "key"], "inner")
+
+    def at(field: int, level: int) -> Column:
+        is_there = (F.col("field") == field) & (F.col("level") == level)
+        return F.max(F.when(is_there, F.col("shared"))).alias(f"key_{field}_{level}")
+
+    # A profile's cells come from different tasks, so gathering them early would only widen them.
+    by_profile = cells.repartition("profile").groupBy("profile")
+    held = by_profile.agg(*[at(n, one) for n in range(len(names)) for one in (_PARTIAL, _EXACT)])
+    anything = _key(F.lit(0), F.lit(0), F.lit(1.0))
+    keys = [
+        F.array(anything, f"key_{n}_{_PARTIAL}", f"key_{n}_{_EXACT}").alias(name)
+        for n, name in enumerate(names)
+    ]
+    everyone = join_one_to_one(profiles, held, ["profile"], "left")
+    return everyone.select("profile", "size", "first", "last", *keys)
 
-    def field_keys(name: str) -> Column:
-        def at(level: int) -> Column:
-            is_there = (F.col("field") == name) & (F.col("level") == level)
-            return F.max(F.when(is_there, F.col("shared")))
 
-        anything = _key(F.lit(0), F.lit(0), F.lit(1.0))
-        return F.array(anything, at(_PARTIAL), at(_EXACT)).alias(name)
+def _by_level(fields: DataFrame) -> DataFrame:
+    """Each row once per ``level`` of agreement, with its ``key`` there."""
+    # The exact key includes the partial one, so full agreement always implies the other.
+    nested = F.create_map(F.lit(_PARTIAL), "partial", F.lit(_EXACT), F.xxhash64("partial", "exact"))
+    return fields.select("*", F.explode(nested).alias("level", "key"))
+
+
+def _holders_and_owners(fields: DataFrame, count: int) -> DataFrame:
+    """A key has as many owners as its holders have different values in the median other field.
+
+    Counting distinct values shuffles a row once per field and level, so that is left to the hot
+    keys. The values of any other key fit in a task.
+    """
 
-    return cells.groupBy("profile", "size", "first", "last").agg(*map(field_keys, names))
+    def counted(rows: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
+        different = F.sort_array(F.array(*[distinct(f"value_{n}") for n in range(count)]))
+        owners = different[count // 2].cast("long").alias("owners")
+        keys = _by_level(rows).groupBy("field", "partial", "level", "key")
+        return keys.agg(F.sum("size").alias("holders"), owners).drop("partial")
+
+    groups = Groups.of(fields, ["field", "partial"])
+    values = counted(groups.ordinary, lambda value: F.size(F.collect_set(value)))
+    return values if groups.hot is None else values.union(counted(groups.hot, F.count_distinct))
 
 
 def _key(value: Column, strangers: Column, weight: Column) -> Column:
@@ -155,19 +182,33 @@ def _hashed(key: Column, name: str) -> Column:
 
 
 def _signatures(shared_keys: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per profile and pattern that it could reach, with that pattern's combined key."""
+    """One row per profile and pattern that it could reach.
+
+    The ``signature`` is a hash of that pattern's combined key, and ``weight`` the product of its
+    keys' weights. There are many such rows, so they hold no more than that and the strangers.
+    """
     for name in names:
         choices = F.posexplode(name).alias(f"{name}_level", f"{name}_key")
         shared_keys = shared_keys.select("*", choices).dropna(subset=[f"{name}_key"])
-    return shared_keys
+    keys = {name: F.col(f"{name}_key") for name in names}
+    return shared_keys.select(
+        "profile",
+        "size",
+        "first",
+        "last",
+        F.xxhash64(*[key["value"] for key in keys.values()]).alias("signature"),
+        prod(key["weight"] for key in keys.values()).alias("weight"),
+        *[f"{name}_level" for name in names],
+        *[key["strangers"].alias(f"{name}_strangers") for name, key in keys.items()],
+    )
 
 
-def _pairs_per_pattern(groups: DataFrame, levels: Sequence[str], keys: Sequence[str]) -> np.ndarray:
+def _pairs_per_pattern(groups: DataFrame, levels: Sequence[str]) -> np.ndarray:
     """How many pairs of records have exactly each pattern, with one axis per field.
 
     A record counts in a group by its keys' weights, so common values do not swamp the rest.
     """
-    size, weight = F.col("size").cast("double"), prod(F.col(key)["weight"] for key in keys)
+    size, weight = F.col("size").cast("double"), F.col("weight")
     weighted = (size * (size - 1) / 2 * weight**2).cast("decimal(32,6)")
     pairs = np.zeros([len(_LEVELS)] * len(levels), dtype=object)
     for *pattern, count in groups.groupBy(*levels).agg(F.sum(weighted)).collect():
@@ -216,7 +257,7 @@ def _probability(names: Sequence[str], by_chance: Sequence[np.ndarray], profiles
     odds = F.col("odds")
     for name, rates in zip(names, by_chance):
         usual = F.lit(rates.tolist())[F.col(f"{name}_level")]
-        odds *= usual / F.greatest(usual, F.col(f"{name}_key.strangers") / max(profiles, 1))
+        odds *= usual / F.greatest(usual, F.col(f"{name}_strangers") / max(profiles, 1))
     return F.round(odds / (1 + odds), 6)
 
 

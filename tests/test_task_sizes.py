@@ -11,9 +11,10 @@ from millrace.plans.hockey import (
     scoring,
     scoring_sql,
 )
+from millrace.plans.subscribers import identity
 from millrace.session import session_settings
 from millrace.sources.parquet import read_table
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, assert_rows, executed_plan
 
 TASK_ROWS = 300
 
@@ -61,3 +62,11 @@ def test_filling_and_comparing_the_stores_takes_one_shuffle_each(spark, odd_dir,
     (shuffle,) = re.findall("Exchange .*", executed_plan(found))
     assert re.findall(r"(\w+)#", shuffle) == ["game_id"]
     assert_matches_sql(found, odd_dir, reconciliation_sql.WAREHOUSE_RECONCILIATION)
+
+
+def test_linkage_multiplies_only_the_rows_of_hot_keys(spark, odd_dir, written_plans):
+    people = identity.learned_subscriber_linkage(spark, odd_dir).collect()
+    assert not any(re.search("Expand|Exchange.*name_key", plan) for _, plan in written_plans)
+    with session_settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "1"}):
+        assert_rows(identity.learned_subscriber_linkage(spark, odd_dir), people)
+    assert any("Expand" in plan for _, plan in written_plans)
