@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.functions.measures import zero_if_null
-from millrace.operators.joins import lookup
+from millrace.operators.joins import JoinKeys, join_one_to_one, lookup
 from millrace.sources.literals import literal_table
 from millrace.storage.scratch import materialize
 
@@ -153,6 +153,14 @@ class Groups:
         """The rows of all groups."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    def attach(self, dimension: DataFrame, on: JoinKeys) -> DataFrame:
+        """The rows with their group's row of ``dimension``, or nulls. ``on`` names the keys.
+
+        Ordinary groups are joined where they are, and hot ones so that Spark can split them.
+        """
+        joined = join_one_to_one(self.ordinary, dimension, on, "left")
+        return joined if self.hot is None else joined.unionByName(lookup(self.hot, dimension, on))
+
     def scan(self, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
         """The rows with running ``columns`` over each group in ascending ``order``.
 

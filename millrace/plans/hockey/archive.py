@@ -15,7 +15,7 @@ from millrace.functions.measures import nan_to_null
 from millrace.functions.parsing import parse_date, parse_duration
 from millrace.operators.cleaning import split_by, unwrap
 from millrace.operators.duplicates import latest_per_key
-from millrace.operators.joins import join_one_to_one, lookup
+from millrace.operators.joins import join_one_to_one
 from millrace.operators.ordered import Groups
 from millrace.sources.parquet import read_table
 
@@ -119,8 +119,9 @@ def group_games(records: DataFrame, keys: Sequence[str]) -> Groups:
     """One typed row per player and game, grouped by a part of ``GAME_KEY``.
 
     Finding the record that counts, and whatever follows within a group, then take one shuffle.
+    The records are typed before it, which makes them smaller.
     """
-    return Groups.of(records, keys).transform(latest_games).transform(typed_games)
+    return Groups.of(typed_games(records), keys).transform(latest_games)
 
 
 def read_grouped_games(spark: SparkSession, data_dir: str, role: Role, *keys: str) -> Groups:
@@ -154,9 +155,9 @@ def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("season_id", *PLAYER_COLUMNS)
 
 
-def with_roster(games: DataFrame, rosters: DataFrame, how: str = "left") -> DataFrame:
-    """Attach the player's roster entry of the same season."""
-    return lookup(games, rosters, _ROSTER_KEYS, how)
+def with_roster(seasons: Groups, rosters: DataFrame) -> DataFrame:
+    """Games grouped by ``PLAYER_SEASON``, with the player's roster entry of that season, if any."""
+    return seasons.attach(rosters, _ROSTER_KEYS)
 
 
 def rostered(totals: DataFrame, rosters: DataFrame) -> DataFrame:

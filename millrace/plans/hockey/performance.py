@@ -17,10 +17,12 @@ from millrace.plans.hockey.archive import (
     LANDING_ORDER,
     MATCHUP,
     PLAYER_COLUMNS,
+    PLAYER_SEASON,
     SKATER,
     Role,
     latest_games,
     read_games,
+    read_grouped_games,
     read_rosters,
     with_roster,
 )
@@ -28,7 +30,7 @@ from millrace.session import side_by_side
 from millrace.sources.csv_files import write_csv
 from millrace.sources.parquet import read_table, store
 from millrace.storage import files
-from millrace.storage.scratch import new_folder
+from millrace.storage.scratch import materialize, new_folder
 
 _AGE_BAND_YEARS = 5
 
@@ -42,10 +44,10 @@ def player_performance(
 ) -> DataFrame:
     """Every game of every player with that season's roster entry, stored and exported per role."""
     output_dir = output_dir or new_folder(spark, "performance")
-    rosters = read_rosters(spark, data_dir)
+    rosters = materialize(read_rosters(spark, data_dir))
 
     def export(role: Role) -> tuple[str, DataFrame]:
-        rows = with_roster(read_games(spark, data_dir, role), rosters)
+        rows = with_roster(read_grouped_games(spark, data_dir, role, *PLAYER_SEASON), rosters)
         folder = files.join(output_dir, f"{role.name}_performance")
         table = store(rows.select(_performance_columns(*role.stats)), folder)
         write_csv(table, f"{folder}_csv")
@@ -58,7 +60,8 @@ def player_performance(
 
 def goalie_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every goalie game with that season's roster entry, or nulls for an unlisted goalie."""
-    games = with_roster(read_games(spark, data_dir, GOALIE), read_rosters(spark, data_dir))
+    seasons = read_grouped_games(spark, data_dir, GOALIE, *PLAYER_SEASON)
+    games = with_roster(seasons, read_rosters(spark, data_dir))
     return games.select(_performance_columns(*GOALIE.stats))
 
 
@@ -102,7 +105,7 @@ def scoring_by_player_attributes(spark: SparkSession, data_dir: str) -> DataFram
     )
     age = completed_years("birth_date", "game_date")
     return (
-        with_roster(read_games(spark, data_dir, SKATER), rosters)
+        with_roster(read_grouped_games(spark, data_dir, SKATER, *PLAYER_SEASON), rosters)
         .withColumn("age_band", age - age % _AGE_BAND_YEARS)
         .fillna({"position_code": "Unknown", "birth_country": "Unknown", "age_band": -1})
         .groupBy("season_id", "position_code", "birth_country", "age_band")

@@ -6,6 +6,8 @@ import pytest
 
 from millrace.operators import ordered
 from millrace.plans.hockey import (
+    performance,
+    performance_sql,
     reconciliation,
     reconciliation_sql,
     scoring,
@@ -70,3 +72,15 @@ def test_linkage_multiplies_only_the_rows_of_hot_keys(spark, odd_dir, written_pl
     with session_settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "1"}):
         assert_rows(identity.learned_subscriber_linkage(spark, odd_dir), people)
     assert any("Expand" in plan for _, plan in written_plans)
+
+
+def test_games_meet_their_roster_in_one_shuffle(spark, odd_dir, skater_tasks, written_plans):
+    found = performance.player_performance(spark, odd_dir)
+    plan = next(plan for folder, plan in written_plans if "skater_performance" in folder)
+    assert plan.count("Exchange") == 2 and fixed_tasks(plan) == [skater_tasks]
+    assert_matches_sql(found, odd_dir, performance_sql.PLAYER_PERFORMANCE)
+
+
+def test_hot_seasons_get_their_roster_too(spark, odd_dir, tiny_group_limit):
+    found = performance.goalie_performance(spark, odd_dir)
+    assert_matches_sql(found, odd_dir, performance_sql.GOALIE_PERFORMANCE)
