@@ -99,7 +99,8 @@ def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skater statistic that a later record changed, with its old and new value."""
     records = read_table(spark, data_dir, SKATER.table)
     games = Groups.of(records.select(*GAME_KEY, *LANDING_ORDER, *SKATER.stats), GAME_KEY)
-    without_copies = games.transform(lambda raw: raw.distinct())
+    # Copies are neighbours in the order of the versions, so one sort serves both steps.
+    without_copies = games.transform(latest_per_key, [*GAME_KEY, *LANDING_ORDER], ["record_id"])
     versions = with_previous_version(without_copies, LANDING_ORDER, SKATER.stats)
     return changed_values(versions, [*GAME_KEY, *LANDING_ORDER], "stat_name").select(
         "record_id", "stat_name", *GAME_KEY, "loaded_at", "old_value", "new_value"

@@ -6,6 +6,7 @@ import pytest
 
 from millrace.operators import ordered
 from millrace.plans.hockey import (
+    audits,
     performance,
     performance_sql,
     reconciliation,
@@ -84,3 +85,9 @@ def test_games_meet_their_roster_in_one_shuffle(spark, odd_dir, skater_tasks, wr
 def test_hot_seasons_get_their_roster_too(spark, odd_dir, tiny_group_limit):
     found = performance.goalie_performance(spark, odd_dir)
     assert_matches_sql(found, odd_dir, performance_sql.GOALIE_PERFORMANCE)
+
+
+def test_corrections_hold_their_records_in_one_bounded_sort(spark, odd_dir, skater_tasks):
+    plan = executed_plan(audits.stat_corrections(spark, odd_dir))
+    assert fixed_tasks(plan) == [skater_tasks]
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
