@@ -113,23 +113,29 @@ class SeasonSync(SeasonIngest):
         ).dropna(subset="id")
 
     def _game_entries(self, answers: DataFrame) -> DataFrame:
-        games = answers.select("*", F.posexplode("document").alias("entry_no", "game"))
-        added = {
+        of_player = {
             "currentTeam": F.col("current_team"),
             "seasonId": F.col("season_id").cast("bigint"),
-            "toiInSeconds": parse_duration(_value("game", "toi", "string")),
             **{name: variant_member(F.col("player")[name], "default") for name in NAMES},
         }
-        taken = [name.lower() for name in (*added, *_KEY, *BOOKKEEPING)]
+        of_game = {"toiInSeconds": parse_duration(_value("game", "toi", "string"))}
+        taken = [name.lower() for name in (*of_player, *of_game, *_KEY, *BOOKKEEPING)]
+
+        def free(sent: str) -> Column:
+            return F.map_filter(
+                sent, lambda key, _: ~key.isin(*LEFT_OUT, "") & ~F.lower(key).isin(taken)
+            )
 
-        def is_free(key: Column) -> Column:
-            return ~key.isin(*LEFT_OUT, "") & ~F.lower(key).isin(taken)
+        def as_maps(added: dict[str, Column]) -> list[Column]:
+            return [F.create_map(F.lit(name), one.cast("variant")) for name, one in added.items()]
 
-        fields = F.map_concat(
-            F.map_filter("game", lambda key, _: is_free(key)),
-            F.map_filter("player", lambda key, _: is_free(key) & F.isnull(F.col("game")[key])),
-            *[F.create_map(F.lit(name), value.cast("variant")) for name, value in added.items()],
+        # A player's fields are worked out once per answer, not for each of its games.
+        answers = answers.withColumn("player", F.map_concat(free("player"), *as_maps(of_player)))
+        games = answers.select("*", F.posexplode("document").alias("entry_no", "game"))
+        own = F.map_filter(
+            "player", lambda key, _: key.isin(*of_player) | F.isnull(F.col("game")[key])
         )
+        fields = F.map_concat(free("game"), own, *as_maps(of_game))
         return games.select(
             "run_at",
             "batch_id",
@@ -170,9 +176,12 @@ def _value(fields: str, key: str, data_type: str) -> Column:
 def _types_sent(games: DataFrame, runs: int) -> dict[str, dict[str, str]]:
     """For each run and each field with a value, the narrowest type that holds all its values."""
     cells = games.select("batch_id", F.explode("fields"))
-    kind = F.schema_of_variant("value")
-    width = F.when(kind == "BIGINT", 0).when(kind.rlike("^(DECIMAL|DOUBLE)"), 1).otherwise(2)
-    fields = cells.where(kind != "VOID").groupBy("batch_id", "key").agg(F.max(width))
+    # Each value's kind is found once, and only the few different kinds are judged.
+    kinds = cells.groupBy("batch_id", "key", F.schema_of_variant("value").alias("kind")).count()
+    kind = F.col("kind")
+    width = F.when(kind == "BIGINT", 0).when(kind.rlike("^(DECIMAL|DOUBLE)"), 1)
+    widest = F.max(width.when(kind != "VOID", 2)).alias("width")
+    fields = materialize(kinds).groupBy("batch_id", "key").agg(widest).dropna(subset="width")
     found = fields.limit(runs * MAX_COLUMNS + 1).collect()
     if len(found) > runs * MAX_COLUMNS:
         raise SchemaConflict(f"the answers hold more than {MAX_COLUMNS} different fields")

@@ -13,6 +13,7 @@ from millrace.plans.hockey import (
     reconciliation_sql,
     scoring,
     scoring_sql,
+    sync,
 )
 from millrace.plans.subscribers import identity
 from millrace.session import session_settings
@@ -91,3 +92,12 @@ def test_corrections_hold_their_records_in_one_bounded_sort(spark, odd_dir, skat
     plan = executed_plan(audits.stat_corrections(spark, odd_dir))
     assert fixed_tasks(plan) == [skater_tasks]
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_the_kind_of_a_sent_value_is_found_once(table, written_plans):
+    sent = ['{"a": 1, "b": 1, "c": null, "d": 1}', '{"a": null, "b": 1.5, "c": null, "d": {}}']
+    games = table("batch_id string, body string", *[("run", body) for body in sent]).selectExpr(
+        "batch_id", "CAST(parse_json(body) AS map<string,variant>) AS fields"
+    )
+    assert sync._types_sent(games, 1) == {"run": {"a": "INT64", "b": "FLOAT", "d": "STRING"}}
+    assert [plan.count("schemaOfVariant(") for _, plan in written_plans] == [1]
