@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.cleaning import cast_numeric, fill_defaults, stack
+from millrace.operators.ordered import Groups
 from millrace.operators.profiling import approx_profile
 from millrace.operators.quality import primary_key_report
 from millrace.operators.quantiles import describe
@@ -30,7 +31,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         if "record_id" in table.columns:
             # The id tells copies apart by itself, so the other columns need not be read.
             table = table.select("record_id", *keys)
-        reports[name] = primary_key_report(table.distinct(), keys)
+        without_copies = Groups.of(table, keys).transform(lambda rows: rows.distinct())
+        reports[name] = primary_key_report(without_copies.rows(), keys)
     return stack(reports, "table_name")
 
 

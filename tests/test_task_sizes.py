@@ -5,6 +5,7 @@ import re
 import pytest
 
 from millrace.operators import ordered
+from millrace.plans import overview, overview_sql
 from millrace.plans.hockey import (
     audits,
     performance,
@@ -101,3 +102,15 @@ def test_the_kind_of_a_sent_value_is_found_once(table, written_plans):
     )
     assert sync._types_sent(games, 1) == {"run": {"a": "INT64", "b": "FLOAT", "d": "STRING"}}
     assert [plan.count("schemaOfVariant(") for _, plan in written_plans] == [1]
+
+
+def test_keys_are_checked_in_tasks_of_bounded_size(spark, odd_dir, skater_tasks):
+    plan = executed_plan(overview.check_primary_keys(spark, odd_dir))
+    assert skater_tasks in fixed_tasks(plan)
+    assert plan.count("Exchange hashpartitioning") == len(overview.PRIMARY_KEYS)
+
+
+def test_hot_keys_are_checked_like_any_other(spark, odd_dir):
+    with session_settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "1"}):
+        found = overview.check_primary_keys(spark, odd_dir)
+    assert_matches_sql(found, odd_dir, overview_sql.CHECK_PRIMARY_KEYS)
