@@ -15,6 +15,8 @@ from millrace.plans.hockey import (
     scoring,
     scoring_sql,
     sync,
+    warehouse,
+    warehouse_sql,
 )
 from millrace.plans.subscribers import identity
 from millrace.session import session_settings
@@ -114,3 +116,16 @@ def test_hot_keys_are_checked_like_any_other(spark, odd_dir):
     with session_settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "1"}):
         found = overview.check_primary_keys(spark, odd_dir)
     assert_matches_sql(found, odd_dir, overview_sql.CHECK_PRIMARY_KEYS)
+
+
+def test_a_backlog_is_sorted_only_in_bounded_tasks(spark, odd_dir, skater_tasks, written_plans):
+    found = warehouse.warehouse_load(spark, odd_dir)
+    plan = next(plan for folder, plan in written_plans if "/production/" in folder)
+    assert fixed_tasks(plan) == [pytest.approx(skater_tasks, abs=1)]
+    assert "Sort" not in plan.partition("Exchange")[2]
+    assert_matches_sql(found, odd_dir, warehouse_sql.WAREHOUSE_LOAD)
+
+
+def test_a_backlog_of_hot_games_is_loaded_whole(spark, odd_dir, tiny_group_limit):
+    found = warehouse.warehouse_load(spark, odd_dir)
+    assert_matches_sql(found, odd_dir, warehouse_sql.WAREHOUSE_LOAD)
