@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
@@ -123,6 +123,7 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None = None
     slices: int = 0
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -131,18 +132,21 @@ class Groups:
         keys: Sequence[str],
         sized_like: DataFrame | None = None,
         in_ranges: bool = False,
+        room_for: int = 0,
     ) -> Self:
         """Measure the groups of ``rows``, which reads only the key columns of a stored table.
 
         If ``rows`` is costly to compute, pass as ``sized_like`` a table with the same keys whose
         groups are at least as large; it is measured instead. With ``in_ranges``, the ordinary
         groups of a task have consecutive keys, at the price of reading ``rows`` once more.
+        The tasks leave ``room_for`` so many rows of a table that the groups will be joined with.
         """
         size, is_hot, slices = _measure_groups(rows if sized_like is None else sized_like, keys)
+        tasks = tasks_for(rows.sparkSession, size + room_for)
         if is_hot is None:
-            return cls(tuple(keys), _deal(rows, keys, size, in_ranges))
-        ordinary = _deal(rows.where(~is_hot), keys, size, in_ranges)
-        return cls(tuple(keys), ordinary, rows.where(is_hot), slices)
+            return cls(tuple(keys), _deal(rows, keys, tasks, in_ranges), tasks=tasks)
+        ordinary = _deal(rows.where(~is_hot), keys, tasks, in_ranges)
+        return cls(tuple(keys), ordinary, rows.where(is_hot), slices, tasks)
 
     def transform(self, step: Callable[..., DataFrame], *arguments, **options) -> Self:
         """Apply ``step(rows, ...)``, which must treat each group on its own."""
@@ -173,19 +177,54 @@ class Groups:
         return scanned.unionByName(sliced)
 
 
-def _deal(rows: DataFrame, keys: Sequence[str], size: float, in_ranges: bool) -> DataFrame:
-    """Shuffle about ``size`` rows by ``keys`` into tasks of a bounded number of rows.
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task should hold."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, size: float) -> int | None:
+    """How many tasks of a bounded number of rows ``size`` rows need, or None if Spark may choose.
 
     Spark sizes tasks by compressed bytes, of which sorts and hash tables take many times as much,
     and never makes more than the session's shuffle partitions. Only a small table is left to it.
     """
-    spark = rows.sparkSession
-    tasks = math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    tasks = math.ceil(size / task_rows(spark))
+    return tasks if tasks > _parallel_tasks(spark) else None
+
+
+def deal_by_sizes(
+    rows: DataFrame, group: Column, sizes: Mapping[str | None, int], row_hash: Column
+) -> DataFrame:
+    """Shuffle ``rows`` into equal tasks of bounded size, each with a range of the text ``group``.
+
+    The groups are laid end to end by their ``sizes`` and cut into tasks. So a small group mostly
+    stays whole, and a large one is spread by ``row_hash``. Unlike a shuffle by sampled ranges,
+    this computes ``rows`` only once. A group of unknown size is spread over all tasks.
+    """
+    spark, total = rows.sparkSession, max(1, sum(sizes.values()))
+    tasks = tasks_for(spark, total) or _parallel_tasks(spark)
+    names = sorted((name for name in sizes if sizes[name]), key=lambda name: name or "")
+    lengths = [sizes[name] for name in names]
+    spans = literal_table(
+        spark,
+        zip(names, accumulate(lengths, initial=0), lengths),
+        "_span string, _span_start bigint, _span_length bigint",
+    )
+    within = F.pmod(row_hash, F.coalesce("_span_length", F.lit(total)))
+    task = (zero_if_null("_span_start") + within) / math.ceil(total / tasks)
+    placed = rows.join(F.broadcast(spans), group.eqNullSafe(F.col("_span")), "left")
+    placed = placed.withColumn("_span_task", task.cast("int")).drop(*spans.columns)
+    return placed.repartitionById(tasks, "_span_task").drop("_span_task")
+
+
+def _parallel_tasks(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism)
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], tasks: int | None, in_ranges: bool) -> DataFrame:
     shuffle = rows.repartitionByRange if in_ranges else rows.repartition
-    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
-        return shuffle(*keys)
-    return shuffle(tasks, *keys)
+    return shuffle(*keys) if tasks is None else shuffle(tasks, *keys)
 
 
 def _measure_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[float, Column | None, int]:

@@ -92,13 +92,14 @@ def _load(records: DataFrame, production: PartitionedTable, warehouse_dir: str)
     if not pending:
         return
     games, rejected = _typed_and_rejected(records.where(in_batches("loaded_at", pending)))
+    recent = records.where(F.col("loaded_at") >= time_literal(batch_time(min(pending))))
     games = games.select(*_STORED_COLUMNS, *LANDING_ORDER)
     rejected = latest_per_key(rejected, ["record_id"], LANDING_ORDER)
     staging = staging_table(spark, warehouse_dir, SKATER.table)
     quarantine_dir = files.join(warehouse_dir, "rejected", SKATER.table)
     side_by_side(
         spark,
-        lambda: staging.stage(games, "loaded_at", pending),
+        lambda: staging.stage(games, "loaded_at", pending, source=recent),
         lambda: set_rows_aside("rejected records", rejected, quarantine_dir, pending),
     )
     staging.report(pending)
@@ -132,7 +133,7 @@ def stage_with_retention(
 
     def stage_and_purge(name: str) -> tuple[str, DataFrame]:
         staging = staging_table(spark, output_dir, name)
-        staging.stage(records[name], "loaded_at")
+        staging.stage(records[name], "loaded_at", source=records[name])
         if now is not None:
             staging.purge(now)
         live = staging.read_live(now).groupBy("batch_id")

@@ -1,11 +1,12 @@
 """Loading batches into stored tables by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from millrace.operators.duplicates import latest_per_key
-from millrace.operators.ordered import Groups
+from millrace.operators.ordered import Groups, tasks_for
 from millrace.operators.upsert import merge, replace_rows, require_unique
 from millrace.tables.stored import StoredTable
 
@@ -27,12 +28,9 @@ def merge_into(
     by default all. For ``version`` and ``action_column`` see
     :func:`millrace.operators.upsert.merge`.
     """
-    source = _prepare(table, batch, keys, order, columns, known_unique)
-    table.rewrite(
-        batch,
-        lambda stored: merge(stored, source, keys, version, action_column),
-        in_ranges=bool(order) and _is_first_fill(table, keys),
-    )
+    _prepare(table, batch, keys, order, columns, known_unique)
+    fold = partial(merge, version=version, action_column=action_column)
+    _fold_into(table, batch, keys, order, columns, fold)
 
 
 def replace_into(
@@ -44,12 +42,8 @@ def replace_into(
     known_unique: bool = False,
 ) -> None:
     """Like :func:`merge_into`, but a row replaces the whole stored row of its key."""
-    source = _prepare(table, batch, keys, order, columns, known_unique)
-    table.rewrite(
-        batch,
-        lambda stored: replace_rows(stored, source, keys),
-        in_ranges=bool(order) and _is_first_fill(table, keys),
-    )
+    _prepare(table, batch, keys, order, columns, known_unique)
+    _fold_into(table, batch, keys, order, columns, replace_rows)
 
 
 def _is_first_fill(table: StoredTable, keys: Sequence[str]) -> bool:
@@ -58,13 +52,6 @@ def _is_first_fill(table: StoredTable, keys: Sequence[str]) -> bool:
     return clustered and not table.partitions()
 
 
-def _grouped(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Groups:
-    """Bring each key's rows together, in a shuffle that also serves the write or else the join."""
-    if _is_first_fill(table, keys):
-        return Groups.of(batch, [table.partition_by, *table.cluster_by], in_ranges=True)
-    return Groups.of(batch, keys)
-
-
 def _prepare(
     table: StoredTable,
     batch: DataFrame,
@@ -72,15 +59,53 @@ def _prepare(
     order: Sequence[str],
     columns: Sequence[str] | None,
     known_unique: bool,
-) -> DataFrame:
-    """Reduce ``batch`` to one row per key and make sure that ``table`` can hold it."""
+) -> None:
+    """Make sure that ``batch`` comes down to one row per key and that ``table`` can hold it."""
     if table.partition_by is not None and table.partition_by not in keys:
         raise ValueError(f"the key must include the partition column {table.partition_by}")
-    if order:
-        batch = _grouped(table, batch, keys).transform(latest_per_key, keys, order).rows()
-    elif not known_unique:
+    if not (order or known_unique):
         require_unique(batch, keys)
-    source = batch.select(*columns) if columns else batch
-    table.declare(source.schema)
+    table.declare((batch.select(*columns) if columns else batch).schema)
+
+
+def _fold_into(
+    table: StoredTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str] | None,
+    fold: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
+) -> None:
+    """Rewrite ``table`` as ``fold`` of its rows and the one row per key that ``batch`` brings."""
+    in_ranges = bool(order) and _is_first_fill(table, keys)
     spellings = {name.lower(): name for name in table.schema().names}
-    return source.toDF(*[spellings[name.lower()] for name in source.columns])
+
+    def change(stored: DataFrame) -> DataFrame:
+        if in_ranges:
+            # With nothing to join, the shuffle that brings a key's rows together serves the write.
+            groups = Groups.of(batch, [table.partition_by, *table.cluster_by], in_ranges=True)
+            source = groups.transform(latest_per_key, keys, order).rows()
+        else:
+            stored, source = _join_sides(stored, batch, keys, order)
+        source = source.select(*columns) if columns else source
+        source = source.toDF(*[spellings[name.lower()] for name in source.columns])
+        return fold(stored, source, keys)
+
+    table.rewrite(batch, change, in_ranges)
+
+
+def _join_sides(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows and each key's row of ``batch``, shuffled alike into tasks of bounded size.
+
+    A small batch can touch much of a large table, so the stored rows count towards the tasks.
+    """
+    size = stored.count()
+    if order:
+        groups = Groups.of(batch, keys, room_for=size)
+        tasks, batch = groups.tasks, groups.transform(latest_per_key, keys, order).rows()
+    else:
+        tasks = tasks_for(stored.sparkSession, size)
+        batch = batch.repartition(tasks, *keys) if tasks else batch
+    return (stored.repartition(tasks, *keys) if size and tasks else stored), batch

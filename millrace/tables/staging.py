@@ -1,13 +1,14 @@
 """Staging: every load is kept as a time-stamped batch for a few days."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName
+from millrace.functions import ColumnOrName, as_column
 from millrace.functions.times import batch_stamp, batch_time, time_literal, whole_seconds
 from millrace.operators.duplicates import latest_per_key
 from millrace.storage import files
@@ -32,6 +33,11 @@ def in_batches(time: str, batch_ids: Collection[str]) -> Column:
     return recent & batch_stamp(time).isin(*batch_ids)
 
 
+def _batch_sizes(rows: DataFrame, time: ColumnOrName) -> Counter[str | None]:
+    loads = rows.groupBy(as_column(time).alias("time")).count()
+    return Counter(dict(loads.groupBy(batch_stamp("time")).sum("count").collect()))
+
+
 class StagingTable(PartitionedTable):
     """A table with one partition per ``batch_id``, whose rows carry the batch's ``expires_at``."""
 
@@ -45,14 +51,29 @@ class StagingTable(PartitionedTable):
         super().__init__(spark, folder, partition_by="batch_id", coarse=coarse)
         self.retention = retention
 
-    def stage(self, rows: DataFrame, time: ColumnOrName, batch_ids: Collection[str] = ()) -> int:
+    def stage(
+        self,
+        rows: DataFrame,
+        time: ColumnOrName,
+        batch_ids: Collection[str] = (),
+        source: DataFrame | None = None,
+    ) -> int:
         """Store ``rows`` as one batch per whole second of ``time``, and return their number.
 
         Staging a batch again replaces it, so it is never doubled. The batches ``batch_ids`` are
         replaced even if they now have no rows.
+
+        The batches are counted first, to write them in tasks of bounded size. If ``rows`` only
+        filters and converts the records of a Parquet table, pass these as ``source``: they are
+        cheaper to count, and their place in their file lets even copies be spread over tasks.
         """
         stamps = {"batch_id": batch_stamp(time), "expires_at": expiry(time, self.retention)}
-        return self.replace_partitions(rows.withColumns(stamps), batch_ids)
+        stamped = rows.withColumns(stamps)
+        if self.coarse:
+            return self.replace_partitions(stamped, batch_ids)
+        sizes = _batch_sizes(rows if source is None else source, time)
+        position = [] if source is None else [F.col("_metadata.row_index")]
+        return self._replace_in_bounded_tasks(stamped, batch_ids, sizes, position)
 
     def report(self, batch_ids: Collection[str]) -> None:
         """Log how many rows each of the batches holds."""

@@ -1,17 +1,21 @@
 """Parquet tables with a declared schema that can grow."""
 
 import logging
+import re
 import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaConflict, SourceError
+from millrace.functions import named
 from millrace.operators.cleaning import union_by_name
+from millrace.operators.ordered import deal_by_sizes, task_rows
 from millrace.sources.literals import empty_table
 from millrace.storage import files
 from millrace.storage.journal import Journal
@@ -26,6 +30,8 @@ _NARROWER_TYPES = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
 }
+# Spark hashes no type that holds one of these.
+_UNHASHABLE = re.compile(r"\b(map|variant)\b")
 # Spark's name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -104,6 +110,7 @@ class PartitionedTable(StoredTable):
 
     Rows are shuffled by partition before a write, or every task would leave a small file in every
     folder. Set ``coarse`` where a write spans only a few partitions, to save that shuffle.
+    A rewrite counts its rows first, so that more of them take more tasks rather than larger ones.
     """
 
     def __init__(
@@ -129,8 +136,7 @@ class PartitionedTable(StoredTable):
 
     def touched_by(self, batch: DataFrame) -> list[str | None]:
         """The partition values in ``batch``, as text: one per folder that it would write."""
-        values = batch.select(self.partition_by).distinct()
-        return [v or None for (v,) in values.select(values[0].cast("string")).collect()]
+        return list(self._sizes(batch))
 
     def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no others are listed."""
@@ -174,8 +180,17 @@ class PartitionedTable(StoredTable):
     def rewrite(
         self, batch: DataFrame, change: Callable[[DataFrame], DataFrame], in_ranges: bool = False
     ) -> None:
-        touched = self.touched_by(batch) if self.partitions() else []
-        self.replace_partitions(change(self.read(touched)), touched, in_ranges)
+        filled = bool(self.partitions())
+        if self.coarse or in_ranges:
+            touched = self.touched_by(batch) if filled else []
+            self.replace_partitions(change(self.read(touched)), touched, in_ranges)
+            return
+        sizes = self._sizes(batch)
+        touched = list(sizes)
+        stored = self.read(touched)
+        if filled:
+            sizes += self._sizes(stored)
+        self._replace_in_bounded_tasks(change(stored), touched, sizes)
 
     def drop_own_partitions(self, partitions: Iterable[str | None]) -> list[str]:
         """Remove those of the partitions that this object wrote, and return the others' folders."""
@@ -187,6 +202,34 @@ class PartitionedTable(StoredTable):
                 left.append(folder)
         return left
 
+    def _partition_text(self) -> Column:
+        return F.nullif(F.col(self.partition_by).cast("string"), F.lit(""))
+
+    def _sizes(self, rows: DataFrame) -> Counter[str | None]:
+        """How many of ``rows`` fall in each partition, by its value as text."""
+        counts, sizes = rows.groupBy(self.partition_by).agg(F.count("*").alias("_rows")), Counter()
+        for value, count in counts.select(self._partition_text(), "_rows").collect():
+            sizes[value] += count
+        return sizes
+
+    def _replace_in_bounded_tasks(
+        self,
+        rows: DataFrame,
+        emptied: Iterable[str | None],
+        sizes: Counter[str | None],
+        position: Sequence[Column] = (),
+    ) -> int:
+        """:meth:`replace_partitions` for ``rows`` of which each partition gets ``sizes`` at most.
+
+        A task sorts all that it writes, so a large partition is spread by the values of its rows,
+        and equal rows by their ``position``.
+        """
+        if sizes.total() <= task_rows(self.spark):
+            return self.replace_partitions(rows, emptied)
+        values = [named(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        dealt = deal_by_sizes(rows, self._partition_text(), sizes, F.xxhash64(*values, *position))
+        return self.replace_partitions(dealt, emptied, in_ranges=True)
+
     def _partitions_in(self, parent: str) -> dict[str | None, str]:
         prefix, folders = f"{self.partition_by}=", {}
         for name in files.list_names(self.spark, parent):

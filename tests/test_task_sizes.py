@@ -1,8 +1,12 @@
 """Larger tables take more tasks rather than larger ones, and no shuffle that can be saved."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import ordered
 from millrace.plans import overview, overview_sql
@@ -21,6 +25,9 @@ from millrace.plans.hockey import (
 from millrace.plans.subscribers import identity
 from millrace.session import session_settings
 from millrace.sources.parquet import read_table
+from millrace.tables.loading import merge_into, replace_into
+from millrace.tables.staging import StagingTable
+from millrace.tables.stored import PartitionedTable
 from tests.support import assert_matches_sql, assert_rows, executed_plan
 
 TASK_ROWS = 300
@@ -56,6 +63,14 @@ def fixed_tasks(plan: str) -> list[int]:
     return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
 
 
+def most_rows_of_a_writer(folder: str) -> int:
+    """The most rows of a table that one task wrote. A file is named after its task and job."""
+    written = Counter()
+    for file in Path(folder).glob("*=*/part-*.parquet"):
+        written[file.name.partition(".")[0]] += pq.read_metadata(file).num_rows
+    return max(written.values())
+
+
 def test_the_points_race_takes_tasks_by_its_rows(spark, odd_dir, skater_tasks, written_plans):
     assert_matches_sql(scoring.points_race(spark, odd_dir), odd_dir, scoring_sql.POINTS_RACE)
     assert [fixed_tasks(plan) for _, plan in written_plans] == [[skater_tasks]]
@@ -129,3 +144,46 @@ def test_a_backlog_is_sorted_only_in_bounded_tasks(spark, odd_dir, skater_tasks,
 def test_a_backlog_of_hot_games_is_loaded_whole(spark, odd_dir, tiny_group_limit):
     found = warehouse.warehouse_load(spark, odd_dir)
     assert_matches_sql(found, odd_dir, warehouse_sql.WAREHOUSE_LOAD)
+
+
+def test_loads_are_staged_in_bounded_tasks(spark, odd_dir, skater_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(StagingTable, "purge", lambda self, now: [])
+    for job in (warehouse.warehouse_load, warehouse.stage_with_retention):
+        folder = str(tmp_path / job.__name__)
+        job(spark, odd_dir, folder)
+        assert most_rows_of_a_writer(f"{folder}/staging/skater_games") < 1.25 * TASK_ROWS
+
+
+def test_a_load_of_copies_is_staged_in_tasks_of_bounded_size(spark, skater_tasks, tmp_path):
+    copies = spark.range(3000, numPartitions=1).selectExpr("timestamp_seconds(0) at", "map(1, 2) m")
+    copies.write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+    staging = StagingTable(spark, str(tmp_path / "staging"))
+    assert staging.stage(source, "at", source=source) == 3000
+    assert staging.read().columns == ["at", "m", "batch_id", "expires_at"]
+    assert most_rows_of_a_writer(staging.folder) < 1.25 * TASK_ROWS
+
+
+@pytest.mark.parametrize("order", [["v"], []])
+@pytest.mark.parametrize("load", [merge_into, replace_into])
+def test_a_small_batch_meets_large_partitions_in_bounded_tasks(
+    spark, table, output_dir, skater_tasks, written_plans, load, order
+):
+    schema = "p string, k bigint, v string"
+    rows = [({0: None, 1: "a/b"}.get(k % 10, "large"), k, "old") for k in range(2990)]
+    stored = PartitionedTable(spark, output_dir, "p", ["k"])
+    stored.append(table(schema, *rows))
+    batch = [("a/b", 1, "new"), ("large", 2, "new"), (None, -1, "new"), ("added", 0, "new")]
+    load(stored, table(schema, *batch), ["p", "k"], order)
+
+    assert_rows(stored.read(), [rows[0], *rows[3:], *batch])
+    assert most_rows_of_a_writer(output_dir) < 1.25 * TASK_ROWS
+    join_tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", written_plans[-1][1])
+    assert set(join_tasks) == {"10"}
+
+
+@pytest.mark.parametrize("sizes", [{}, {"0": 0, "1": 1}, {"2": 5000, "absent": 7, None: 1}])
+def test_wrong_sizes_lose_no_row(spark, skater_tasks, sizes):
+    group = (F.col("id") % 3).cast("string")
+    dealt = ordered.deal_by_sizes(spark.range(100), group, sizes, F.xxhash64("id"))
+    assert_rows(dealt, [[number] for number in range(100)])
